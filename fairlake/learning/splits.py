@@ -1,0 +1,98 @@
+"""Choosing the best split of every growing node from the counts of all blocks."""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fairlake.learning.settings import ForestSettings
+
+
+def count_columns(strata: int) -> list[str]:
+    """The columns of the counts that :func:`split_chooser` takes."""
+    return ["forest", "node", "feature", "cut", *(f"rows_{stratum}" for stratum in range(strata))]
+
+
+class _Side(NamedTuple):
+    """Some rows of a node: how many they are, and what their two labels weigh."""
+
+    rows: Column
+    low: Column
+    high: Column
+
+    def gini(self) -> Column:
+        return F.try_divide(self.low * self.high, self.low + self.high)
+
+    def entropy(self) -> Column:
+        def bits(part: Column) -> Column:
+            return F.when(part > 0, part * F.log((self.low + self.high) / part)).otherwise(0.0)
+
+        return bits(self.low) + bits(self.high)
+
+
+def split_chooser(
+    settings: Sequence[ForestSettings], weights: np.ndarray, labels: Sequence[int]
+) -> Callable[[DataFrame], DataFrame]:
+    """A transformation from counts to the split of lowest impurity in each node that has one.
+
+    ``settings`` and the rows of ``weights`` are by forest; ``labels`` and the columns of
+    ``weights`` are by stratum. Counts stay integers until they have been added up, so the choice
+    doesn't depend on the order in which blocks arrive. A node has at most one row per bin of its
+    candidate features, so no group grows with the data.
+    """
+    counts = count_columns(len(labels))[4:]
+
+    def of_forest(values: Sequence) -> Column:
+        return F.get(F.lit(np.asarray(values, float)), F.col("forest").cast("int"))
+
+    min_split = of_forest([max(own.min_samples_split, 2 * own.min_samples_leaf) for own in settings])
+    min_leaf = of_forest([own.min_samples_leaf for own in settings])
+    uses_gini = of_forest([own.criterion == "gini" for own in settings]) == 1
+    stratum_weights = [of_forest(column) for column in weights.T]
+
+    def side(rows: Sequence[Column]) -> _Side:
+        weighed = [F.lit(0.0), F.lit(0.0)]
+        for label, count, weight in zip(labels, rows, stratum_weights):
+            weighed[label] += count * weight
+        return _Side(sum(rows), *weighed)
+
+    def may_split(part: _Side) -> Column:
+        return (part.rows >= min_split) & (part.low > 0) & (part.high > 0)
+
+    bins = Window.partitionBy("node", "forest", "feature").orderBy("cut")
+    up_to_cut = bins.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_bins = bins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = [F.sum(name).alias(name) for name in counts]
+    running = [F.sum(name).over(up_to_cut).alias(f"left_{name}") for name in counts]
+    running += [F.sum(name).over(all_bins).alias(f"all_{name}") for name in counts]
+
+    whole = side([F.col(f"all_{name}") for name in counts])
+    left = side([F.col(f"left_{name}") for name in counts])
+    right = side([F.col(f"all_{name}") - F.col(f"left_{name}") for name in counts])
+    allowed = may_split(whole) & (left.rows >= min_leaf) & (right.rows >= min_leaf)
+    impurity = F.when(uses_gini, left.gini() + right.gini())
+    impurity = impurity.otherwise(left.entropy() + right.entropy())
+    tallies = [f"{part}_{name}" for part in ("left", "all") for name in counts]
+    best = F.min(F.struct(impurity, "cut", *tallies)).alias("best")
+    children = [
+        value.alias(f"{name}_{field}")
+        for name, part in (("left", left), ("right", right))
+        for field, value in (("low", part.low), ("high", part.high), ("grows", may_split(part)))
+    ]
+
+    def choose(block_counts: DataFrame) -> DataFrame:
+        return (
+            block_counts.repartition("node", "forest")
+            .groupBy("node", "forest", "feature", "cut")
+            .agg(*summed)
+            .select("node", "forest", "cut", *running)
+            .where(allowed)
+            .groupBy("node", "forest")
+            .agg(best)
+            .select("forest", "node", "best.*")
+            .select("forest", "node", "cut", *children)
+        )
+
+    return choose

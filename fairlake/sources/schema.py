@@ -1,0 +1,48 @@
+"""Declaring schemas and holding frames to them."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+FLAG = T.BooleanType()
+INTEGER = T.LongType()
+NUMBER = T.DoubleType()
+TEXT = T.StringType()
+INSTANT = T.TimestampType()
+
+
+class SchemaError(ValueError):
+    """A frame lacks a column that is needed, or holds it in another type."""
+
+
+def schema_of(**types: T.DataType) -> T.StructType:
+    """A schema of nullable columns, in the order given."""
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
+def require_columns(df: DataFrame, columns: Iterable[str], what: str = "the table") -> None:
+    """Fail unless ``df`` has all ``columns``. Spark lets some misspelled names pass in silence."""
+    missing = sorted(set(columns) - set(df.columns))
+    if missing:
+        raise SchemaError(f"{what} lacks the columns {', '.join(missing)}")
+
+
+def require_schema(df: DataFrame, schema: T.StructType, what: str = "the table") -> None:
+    """Fail unless ``df`` has every column of ``schema`` in its type. It may have further ones."""
+    require_columns(df, schema.names, what)
+    found = df.schema
+    wrong = [
+        f"{field.name} is {found[field.name].dataType.simpleString()}, "
+        f"not {field.dataType.simpleString()}"
+        for field in schema
+        if found[field.name].dataType != field.dataType
+    ]
+    if wrong:
+        raise SchemaError(f"in {what}, {'; '.join(wrong)}")
+
+
+def conform(df: DataFrame, schema: T.StructType, what: str = "the table") -> DataFrame:
+    """The declared columns of ``df`` in their declared order, once they have been checked."""
+    require_schema(df, schema, what)
+    return df.select(*schema.names)
