@@ -21,7 +21,7 @@ INCOME = Roles(KEY, FEATURES, LABEL)
 
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete gold rows with ``in_biased``, encoded once for the passes that follow."""
-    return stash(views.complete_gold_rows(spark, data_dir))
+    return stash(views.gold_rows(spark, data_dir)).where(is_complete(FEATURES))
 
 
 def train_and_test(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -73,6 +73,11 @@ INPUTS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, checked against its declared schema."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), INPUTS[name], name)
+    """An input table, checked against its declared schema."""
+    return conform(spark.read.parquet(input_path(data_dir, name)), INPUTS[name], name)

@@ -9,6 +9,11 @@ def indicator(value: Column, positive: object) -> Column:
     return value.eqNullSafe(positive).cast("long")
 
 
+def sum_where(condition: Column, value: Column | int) -> Column:
+    """Aggregate: the sum of ``value`` over a group's rows that meet ``condition``; 0 if none do."""
+    return F.sum(F.when(condition, value).otherwise(0))
+
+
 def share_where(condition: Column, among: Column | None = None) -> Column:
     """Aggregate: the share of a group's rows, or of those ``among`` picks, that meet ``condition``.
 

@@ -13,8 +13,12 @@ def normalize_label(label: Column) -> Column:
 
     The order matters: ``'>50K. '`` keeps its dot. Tabs, case and nulls stay as they are.
     """
-    undotted = F.when(label.contains("."), F.regexp_replace(label, FINAL_DOT, "")).otherwise(label)
-    return F.trim(undotted)
+    # The pattern alone would do, but costs several times as much as the plain cases around it.
+    return F.trim(
+        F.when(label.endswith("."), F.substring(label, 1, F.length(label) - 1))
+        .when(label.contains("."), F.regexp_replace(label, FINAL_DOT, ""))
+        .otherwise(label)
+    )
 
 
 def is_dirty_label(label: Column) -> Column:

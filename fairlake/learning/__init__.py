@@ -1 +1,8 @@
 """Models fitted by Spark jobs: random forests with their search and storage, a tree, a logit."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# What tasks call here travels with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairlake.learning.kernels import LEAF, Router, level_slice, to_bins
+from fairlake.learning.kernels import LEAF, Router, impurity, level_slice, to_bins
 from fairlake.learning.settings import ForestSettings
+from fairlake.operators import metrics
 from fairlake.operators.features import is_complete
+from fairlake.operators.profiling import value_counts
 from fairlake.sources.schema import require_schema
 
 DECISION_THRESHOLD = 0.5
@@ -81,10 +83,7 @@ class Forest:
 
     def _impurity(self, level: int) -> np.ndarray:
         weights = self._weights(level)
-        shares = _shares(weights)
-        if self.settings.criterion == "gini":
-            return (weights * (1 - shares)).sum(axis=-1)
-        return -(weights * np.log(np.where(shares > 0, shares, 1))).sum(axis=-1)
+        return impurity(weights[..., 0], weights[..., 1], self.settings.criterion)
 
     def _split_features(self, level: int) -> np.ndarray:
         """The feature that each node of a level splits on; one past the last for a leaf."""
@@ -103,12 +102,26 @@ def probabilities(forests: Sequence[Forest]) -> Column:
     return _leaf_means(forests, [_shares(forest.leaves)[..., 1:] for forest in forests])
 
 
-def predict_with_each(df: DataFrame, column: str, forests: Mapping[Hashable, Forest]) -> DataFrame:
-    """Each complete row once per forest, named in ``column``, with that forest's ``prediction``."""
-    require_schema(df, next(iter(forests.values())).signature, "the models' input")
+def outcomes_of(
+    forests: Mapping[Hashable, Forest],
+    column: str,
+    rows: DataFrame,
+    label: str,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The outcome counts on complete ``rows`` of each forest, named in ``column``, per group.
+
+    Equal rows get equal predictions, so each distinct row is scored once.
+    """
+    signature = next(iter(forests.values())).signature
+    require_schema(rows, signature, "the models' input")
+    distinct = value_counts(rows, list(dict.fromkeys([*signature.names, label, *by])), "_rows")
     by_name = F.map_from_arrays(F.lit(list(forests)), probabilities(list(forests.values())))
-    scored = df.select("*", F.explode(by_name).alias(column, "probability"))
-    return scored.withColumn("prediction", decide(F.col("probability")))
+    scored = distinct.select(
+        *by, "_rows", F.col(label).alias("label"), F.explode(by_name).alias(column, "probability")
+    )
+    scored = scored.withColumn("prediction", decide(F.col("probability")))
+    return metrics.outcomes(scored, [column, *by], weight=F.col("_rows"))
 
 
 def _shares(weights: np.ndarray) -> np.ndarray:

@@ -1,29 +1,29 @@
-"""The per-row work on forests that runs inside tasks: finding a row's node and counting it there.
+"""The array arithmetic that tasks do for forests: routing rows, counting them, comparing cuts.
 
 A feature's values are sorted into bins, and the bins of all features are numbered through. A *cut*
 is such a number: rows in a higher bin of that feature go right. A tree is its cuts level by level.
 The node at position ``p`` of level ``l`` has its children at ``p`` and ``p + 2**l`` of the next, so
 a leaf, which sends every row left, keeps its position all the way down.
+
+A *histogram* has a column for each pair of node and bin that holds rows. Its first row numbers the
+pair, as position times bins plus bin, and the others count the rows of each stratum.
 """
 
 import math
-import sys
-from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark import cloudpickle
 
-# This module travels with the tasks, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from fairlake.learning.settings import ForestSettings
 
 LEAF = -1
+_TINY = 1e-300
 
 # The Poisson distribution of mean 1, as the outcome of each 16-bit random number.
 _POISSON_ONE = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)]),
     (np.arange(2**16) + 0.5) / 2**16,
-)
+).astype(np.uint8)
 
 
 def level_slice(level: int) -> slice:
@@ -45,19 +45,17 @@ class Router:
             np.packbits(column > np.arange(count, dtype=np.uint8)[:, None], axis=1)
             for column, count in zip(bins, bin_counts)
         ]
-        nobody = np.zeros_like(above[0][:1])
-        self._goes_right = np.concatenate([*above, nobody])
-        self._everybody = ~nobody
+        self._goes_right = np.concatenate([*above, np.zeros_like(above[0][:1])])
 
     def positions(self, cuts: np.ndarray) -> np.ndarray:
         """Each row's position in the level below ``cuts``."""
         positions = np.zeros(self._rows, np.uint16)
-        members = right = self._everybody
+        members = self._goes_right[np.append(LEAF, cuts)]
+        members[0] = 0xFF
         for level in range(len(cuts).bit_length()):
-            if level:
-                members = np.concatenate([members ^ right, right])
-            right = self._goes_right[cuts[level_slice(level)]]
-            right &= members
+            left, right = members[: 2**level], members[2**level : 2 ** (level + 1)]
+            right &= left
+            left ^= right
             turned = np.unpackbits(np.bitwise_or.reduce(right), count=self._rows)
             positions |= turned.astype(np.uint16) << level
         return positions
@@ -68,94 +66,104 @@ class Router:
         return sum(reached) / len(cuts)
 
 
-class Recipe(NamedTuple):
-    """All that decides a forest's random draws. Forests with the same recipe share them."""
-
-    training_set: int
-    bootstrap: bool
-    features: tuple[int, ...]
-    candidates: int
-
-
-class Frontier(NamedTuple):
-    """A forest's cuts so far, and which nodes of the next level may split, both by tree."""
-
-    forest: int
-    cuts: np.ndarray
-    growing: np.ndarray
-
-
-class Level(NamedTuple):
-    """One level of all the forests that are growing together."""
-
-    depth: int
-    seed: int
-    bin_counts: Sequence[int]
-    strata: int
-    frontiers: Mapping[Recipe, Sequence[Frontier]]
+class Counter:
+    """Makes the histograms of a batch of binned rows for one level of any tree."""
+
+    def __init__(
+        self,
+        bins: np.ndarray,
+        bin_counts: Sequence[int],
+        stratum: np.ndarray,
+        strata: int,
+        level: int,
+    ):
+        self._router = Router(bins, bin_counts)
+        self._width = sum(bin_counts)
+        self._shape = strata, 2**level * self._width
+        first_bins = np.cumsum([0, *bin_counts[:-1]])[:, None]
+        self._cells = (bins + first_bins + stratum.astype(int) * self._shape[1]).astype(np.int32)
+
+    def histogram(
+        self, cuts: np.ndarray, candidates: np.ndarray, rows: np.ndarray, draws: np.ndarray
+    ) -> np.ndarray:
+        """Count ``rows``, each ``draws`` times, in the bins of their node's candidate features."""
+        positions = self._router.positions(cuts).take(rows).astype(np.intp)
+        starts = positions * self._width
+        counts = np.zeros(self._shape, np.int64)
+        for feature_starts in candidates.T * self._cells.shape[1]:
+            cells = self._cells.take(feature_starts.take(positions) + rows)
+            np.add.at(counts.ravel(), starts + cells, draws)
+        return _occupied(counts)
+
+
+def bootstrap(
+    rows: np.ndarray, copies: np.ndarray, chance: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that a bootstrap sample draws, and how often: once per copy on average.
+
+    Poisson draws need no agreement between tasks (Oza and Russell, "Online Bagging and Boosting",
+    2001). Most rows have one copy, and for those a table lookup is several times faster.
+    """
+    draws = _POISSON_ONE.take(chance.integers(2**16, size=len(rows), dtype=np.uint16)).astype(int)
+    repeated = np.flatnonzero(copies > 1)
+    draws[repeated] = chance.poisson(copies[repeated])
+    drawn = np.flatnonzero(draws > 0)
+    return rows.take(drawn), draws.take(drawn)
 
 
-class Block(NamedTuple):
-    """Distinct rows: their bins by feature, their stratum, and their copies by training set."""
+def add_histograms(parts: Iterable[np.ndarray], strata: int, cells: int) -> np.ndarray:
+    """The sum of histograms, taking in one at a time."""
+    counts = np.zeros((strata, cells), np.int64)
+    for part in parts:
+        for total, added in zip(counts, part[1:]):
+            np.add.at(total, part[0], added)
+    return _occupied(counts)
 
-    number: int
-    bins: np.ndarray
-    stratum: np.ndarray
-    copies: np.ndarray
 
+def _occupied(counts: np.ndarray) -> np.ndarray:
+    occupied = np.flatnonzero(counts.any(axis=0))
+    return np.vstack([occupied, counts.take(occupied, axis=1)])
 
-def bootstrap(copies: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    """How often a bootstrap sample draws each distinct row: once per copy on average.
 
-    Poisson draws need no agreement between blocks (Oza and Russell, "Online Bagging and Boosting",
-    2001). Most rows have one copy, and for those a table lookup is several times faster.
-    """
-    draws = _POISSON_ONE.take(chance.integers(2**16, size=len(copies), dtype=np.uint16))
-    repeated = np.flatnonzero(copies > 1)
-    draws[repeated] = chance.poisson(copies[repeated])
-    return draws
+def impurity(low: np.ndarray, high: np.ndarray, criterion: str) -> np.ndarray:
+    """The impurity, times the weight, of nodes whose two labels weigh ``low`` and ``high``."""
+    weight = np.maximum(low + high, _TINY)
+    if criterion == "gini":
+        return 2 * low * high / weight
+    return -sum(part * np.log(np.maximum(part / weight, _TINY)) for part in (low, high))
 
 
-def count_block(level: Level, block: Block, trees: slice) -> Iterator[np.ndarray]:
-    """Count a block's rows in the growing nodes of ``trees``, by candidate feature and bin.
+def best_cuts(
+    histogram: np.ndarray, feature_of: np.ndarray, weights: np.ndarray, settings: ForestSettings
+) -> np.ndarray:
+    """Each node's allowed cut of lowest impurity, ties to the lowest cut.
 
-    Yields tables with the rows: forest, node, feature, cut, and one count per stratum.
+    ``weights`` says what a row of each stratum adds to each label. The result has a column per node
+    that can split: its position, the cut, and the rows of each stratum that go left, then right.
     """
-    router = Router(block.bins, level.bin_counts)
-    nodes, width, size = 2**level.depth, sum(level.bin_counts), len(block.stratum)
-    feature_of = np.repeat(np.arange(len(level.bin_counts)), level.bin_counts)
-    first_cut = np.cumsum([0, *level.bin_counts[:-1]])[:, None]
-    cells = (block.bins + first_cut + block.stratum.astype(int) * nodes * width).astype(np.int32)
-
-    def histogram(cuts, rows, draws, candidates):
-        positions = router.positions(cuts).take(rows).astype(np.intp)
-        starts = positions * width
-        counts = np.zeros((level.strata, nodes * width), np.int64)
-        for offsets in candidates.T * size:
-            np.add.at(counts.ravel(), starts + cells.take(offsets.take(positions) + rows), draws)
-        occupied = np.flatnonzero(counts.any(axis=0))
-        position, cut = np.divmod(occupied, width)
-        return np.array([np.zeros_like(cut), position, feature_of[cut], cut, *counts[:, occupied]])
-
-    for recipe, frontiers in level.frontiers.items():
-        members = np.flatnonzero(block.copies[recipe.training_set])
-        copies = block.copies[recipe.training_set, members]
-        for tree in range(max(len(frontier.cuts) for frontier in frontiers))[trees]:
-            rows, draws = members, copies
-            if recipe.bootstrap:
-                draws = bootstrap(copies, np.random.default_rng([level.seed, 0, tree, block.number]))
-                drawn = np.flatnonzero(draws > 0)
-                rows, draws = members.take(drawn), draws.take(drawn)
-            chance = np.random.default_rng([level.seed, 1, tree, level.depth])
-            shuffled = chance.permuted(np.tile(recipe.features, (nodes, 1)), axis=1)
-            # Trees with the same draws are alike until their settings part them.
-            counted = {}
-            for frontier in frontiers:
-                if tree < len(frontier.cuts):
-                    cuts = frontier.cuts[tree]
-                    if (shape := cuts.tobytes()) not in counted:
-                        counted[shape] = histogram(cuts, rows, draws, shuffled[:, : recipe.candidates])
-                    table = counted[shape].compress(frontier.growing[tree][counted[shape][1]], axis=1)
-                    table[0] = frontier.forest
-                    table[1] += tree * nodes
-                    yield table
+    position, cut = np.divmod(histogram[0], len(feature_of))
+    counts = histogram[1:]
+    starts, lengths = _runs(position * len(feature_of) + feature_of[cut])
+    running = counts.cumsum(axis=1)
+    left = running - (running - counts)[:, starts].repeat(lengths, axis=1)
+    right = running[:, starts + lengths - 1].repeat(lengths, axis=1) - running
+
+    sides = [np.einsum("ls,sn->ln", weights, side.astype(float)) for side in (left, right)]
+    cost = sum(impurity(*side, settings.criterion) for side in sides)
+    left_rows, right_rows = left.sum(axis=0), right.sum(axis=0)
+    allowed = np.minimum(left_rows, right_rows) >= settings.min_samples_leaf
+    allowed &= (left_rows + right_rows >= settings.min_samples_split) & sum(sides).all(axis=0)
+    cost[~allowed] = np.inf
+
+    starts, lengths = _runs(position)
+    best = np.flatnonzero(allowed & (cost == np.minimum.reduceat(cost, starts).repeat(lengths)))
+    best = best[_runs(position[best])[0]]
+    return np.vstack([position[best], cut[best], left[:, best], right[:, best]])
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and how long it is."""
+    changes = np.ones(len(keys) + 1, bool)
+    changes[1:-1] = keys[1:] != keys[:-1]
+    bounds = np.flatnonzero(changes)
+    return bounds[:-1], bounds[1:] - bounds[:-1]

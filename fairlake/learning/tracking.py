@@ -62,10 +62,10 @@ class Tracker:
             & (F.col("fingerprint") == fingerprint)
         )
         states = same.groupBy("run_id").agg(F.every(F.col("run_status") == RUNNING).alias("open"))
-        stopped = states.where("open").first()
-        run = Run(experiment, stopped.run_id if stopped else uuid.uuid4().hex, run_name, fingerprint)
-        if not stopped:
-            self._log_event(run, RUNNING)
+        if stopped := states.where("open").first():
+            return Run(experiment, stopped.run_id, run_name, fingerprint)
+        run = Run(experiment, uuid.uuid4().hex, run_name, fingerprint)
+        self._log_event(run, RUNNING)
         return run
 
     def log_trials(self, run: Run, trials: Mapping[int, tuple[ForestSettings, float]]) -> None:

@@ -1,33 +1,32 @@
 """Growing many random forests in the same few passes over the data.
 
-A study fits several forests and a search a hundred, all on subsets of one table. Fitted one by one
+A study fits several forests and a search a hundred, all on subsets of one table. Fitted one by one,
 each would take a pass per level. Here the table is reduced once to its distinct rows, with the
-number of copies that each training set holds, and cut into blocks. Then one Spark job per level
-serves every tree of every forest: tasks count their block's rows per node and bin, a shuffle adds
-the counts up, and a window picks the splits (Panda et al., "PLANET: Massively Parallel Learning of
-Tree Ensembles with MapReduce", 2009). Only the splits come back to the application.
+number of copies that each training set holds, and one job per level then serves every tree of every
+forest. Only the chosen splits come back to the application.
 
 A forest depends on the rows and the seed, not on their order, their files or the cluster's size.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlake.functions.literals import constant
 from fairlake.learning.forest import Forest
-from fairlake.learning.kernels import LEAF, Block, Frontier, Level, Recipe, count_block, to_bins
+from fairlake.learning.kernels import LEAF
+from fairlake.learning.levels import Blocks, Level, Recipe, Sapling
 from fairlake.learning.settings import BASELINE, ForestSettings, Roles
-from fairlake.learning.splits import count_columns, split_chooser
 from fairlake.operators.features import is_complete
 from fairlake.operators.sampling import SEED, equalizing_weights
-from fairlake.operators.strata import in_order, per_stratum, stratum_totals
-from fairlake.session import checkpoint
+from fairlake.operators.strata import Stratum, in_order, per_stratum, stratum_totals
+from fairlake.session import checkpoint, concurrently
 
 # A feature with up to this many values is split exactly; beyond, neighbouring values share a bin.
 MAX_BINS = 255
@@ -37,6 +36,8 @@ BLOCK_ROWS = 2**18
 # and what comes back. More forests than that grow in turns.
 MAX_LEAVES = 2**23
 
+Request = tuple[Hashable, ForestSettings]
+
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
@@ -52,53 +53,69 @@ class TrainingSet:
     withheld: Sequence[str] = ()
 
 
-class _Growth:
-    """A forest part of the way down."""
+class _Strata(NamedTuple):
+    """The strata that occur, the label first, and their sizes by training set."""
+
+    columns: list[str]
+    values: list[Stratum]
+    sizes: np.ndarray
+    distinct_rows: int
+
+    def weights(self, training_set: int, balance: Sequence[str] | None) -> np.ndarray:
+        """What a row of each stratum adds to each label."""
+        places = [0] if balance is None else [self.columns.index(column) for column in balance]
+        cells = [tuple(stratum[place] for place in places) for stratum in self.values]
+        sizes = defaultdict(int)
+        for cell, size in zip(cells, self.sizes[training_set].tolist()):
+            sizes[cell] += size
+        weights = equalizing_weights(sizes)
+        has_label = np.array([[stratum[0] == label for stratum in self.values] for label in (0, 1)])
+        return has_label * np.array([weights.get(cell, 0.0) for cell in cells])
+
 
-    def __init__(self, settings: ForestSettings, root_weights: np.ndarray):
-        trees = settings.n_estimators
-        self.settings = settings
-        self.cuts = np.empty((trees, 0), np.int32)
-        self.leaves = np.tile(root_weights, (trees, 1, 1))
-        self.growing = np.ones((trees, 1), bool)
+class _Features(NamedTuple):
+    """Each feature's bin edges, and the features' means and deviations by training set."""
 
-    def add_level(self, splits: Mapping[str, np.ndarray]) -> None:
-        nodes = self.growing.shape[1]
-        tree, position = np.divmod(splits["node"], nodes)
-        cuts = np.full(self.growing.shape, LEAF, np.int32)
-        cuts[tree, position] = splits["cut"]
-        self.cuts = np.hstack([self.cuts, cuts])
-        self.leaves = np.hstack([self.leaves, np.zeros_like(self.leaves)])
-        self.growing = np.zeros(self.leaves.shape[:2], bool)
-        for side, child in (("left", position), ("right", position + nodes)):
-            self.leaves[tree, child, 0] = splits[f"{side}_low"]
-            self.leaves[tree, child, 1] = splits[f"{side}_high"]
-            self.growing[tree, child] = splits[f"{side}_grows"]
+    edges: list[np.ndarray]
+    means: np.ndarray
+    deviations: np.ndarray
 
 
 class ForestTrainer:
     """Complete, labelled rows, prepared once for any number of forests on the named ``sets``."""
 
     def __init__(
-        self,
-        rows: DataFrame,
-        roles: Roles,
-        sets: Mapping[Hashable, TrainingSet],
-        seed: int = SEED,
-        block_rows: int = BLOCK_ROWS,
+        self, rows: DataFrame, roles: Roles, sets: Mapping[Hashable, TrainingSet], seed: int = SEED
     ):
-        self._roles, self._sets, self._seed = roles, dict(sets), seed
+        self._sets, self._seed = dict(sets), seed
+        self._numbers = {name: number for number, name in enumerate(sets)}
         self._signature = rows.select(*roles.features).schema
-        self._copies = [f"_copies_{index}" for index in range(len(sets))]
-        balanced = (name for own in sets.values() for name in own.balance or ())
-        self._stratum_columns = list(dict.fromkeys([roles.label, *balanced]))
+        balanced = (column for own in sets.values() for column in own.balance or ())
+        stratum_columns = list(dict.fromkeys([roles.label, *balanced]))
+        identity = list(dict.fromkeys([*roles.features, *stratum_columns]))
+
+        distinct = _distinct_rows(rows, identity, list(sets.values()))
+        copies = distinct.columns[len(identity) :]
+        self._strata, self._features = concurrently(
+            rows.sparkSession,
+            lambda: _measure_strata(distinct, roles, stratum_columns, copies),
+            lambda: _measure_features(distinct, roles.features, copies),
+        )
+        numbers = {stratum: number for number, stratum in enumerate(self._strata.values)}
+        self._blocks = Blocks(
+            distinct,
+            identity,
+            edges=dict(zip(roles.features, self._features.edges)),
+            stratum=per_stratum(stratum_columns, numbers),
+            copies=copies,
+            count=math.ceil(self._strata.distinct_rows / BLOCK_ROWS),
+        )
 
-        distinct = self._distinct_rows(rows)
-        distinct_rows = self._measure_strata(distinct)
-        self._measure_features(distinct)
-        self._cut_into_blocks(distinct, math.ceil(distinct_rows / block_rows))
+    def rows_in(self, name: Hashable) -> int:
+        """The size of a training set, copies included."""
+        return int(self._strata.sizes[self._numbers[name]].sum())
 
-    def fit(self, requests: Sequence[tuple[Hashable, ForestSettings]]) -> list[Forest]:
+    def fit(self, requests: Sequence[Request]) -> list[Forest]:
         """One forest for each pair of a training set's name and settings."""
         if sum(settings.leaves for _, settings in requests) <= MAX_LEAVES:
             return self._grow(requests)
@@ -107,153 +124,107 @@ class ForestTrainer:
         half = len(requests) // 2
         return self.fit(requests[:half]) + self.fit(requests[half:])
 
-    def _distinct_rows(self, rows: DataFrame) -> DataFrame:
-        copies = {
-            name: F.lit(1) if own.copies is None else F.zeroifnull(own.copies.cast("long"))
-            for name, own in zip(self._copies, self._sets.values())
-        }
-        used = rows.withColumns(copies).where(sum(map(F.col, copies)) > 0)
-        distinct = used.groupBy(*dict.fromkeys([*self._roles.features, *self._stratum_columns]))
-        return checkpoint(distinct.agg(*(F.sum(name).alias(name) for name in copies)))
-
-    def _measure_strata(self, distinct: DataFrame) -> int:
-        """Find each training set's rows per stratum, and return the number of distinct rows."""
-        usable = is_complete(self._roles.features) & F.col(self._roles.label).isin(0, 1)
-        sums = F.count("*"), F.count_if(usable), *map(F.sum, self._copies)
-        totals = stratum_totals(distinct, self._stratum_columns, *sums)
-        if not totals:
-            raise ValueError("there are no rows to train on")
-        self._strata = in_order(totals)
-        found, fit_for_use, *sizes = np.array([totals[stratum] for stratum in self._strata]).T
-        if found.sum() > fit_for_use.sum():
-            raise ValueError("training rows must have every feature and a label of 0 or 1")
-        self._sizes = dict(zip(self._sets, sizes))
-        return int(found.sum())
-
-    def _measure_features(self, distinct: DataFrame) -> None:
-        """Find each feature's bin edges, and its mean and deviation in each training set."""
-        numbers = (F.col(name).cast("double") for name in self._roles.features)
-        values = distinct.select(*self._copies, F.posexplode(F.array(*numbers)))
-        values = values.groupBy("pos", "col").agg(*(F.sum(n).alias(n) for n in self._copies))
-        value = F.col("col")
-
-        def means(of: Column) -> Column:
-            return F.array(*(F.try_divide(F.sum(F.col(n) * of), F.sum(n)) for n in self._copies))
-
-        quantiles = F.lit((np.arange(MAX_BINS) + 0.5) / MAX_BINS)
-        edges = F.array_distinct(F.percentile_approx(value, quantiles))
-        found = sorted(values.groupBy("pos").agg(edges, means(value), means(value**2)).collect())
-        _, edges, mean, mean_square = zip(*found)
-        # The last bin takes everything above the others.
-        self._edges = [np.array([*own[:-1], np.inf]) for own in edges]
-        mean, mean_square = np.array(mean, float).T, np.array(mean_square, float).T
-        variance = mean_square - mean**2
-        self._means = dict(zip(self._sets, mean))
-        self._deviations = dict(zip(self._sets, np.sqrt(np.where(variance > 0, variance, 1))))
-
-    def _cut_into_blocks(self, distinct: DataFrame, blocks: int) -> None:
-        """Pack the rows into blocks by their hash. No row occurs twice, so no block is hot."""
-        features, copies, edges = list(self._roles.features), self._copies, self._edges
-
-        def pack(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("_hash")
-            arrays = {
-                "bins": to_bins([rows[name].to_numpy() for name in features], edges),
-                "stratum": rows["_stratum"].to_numpy().astype(np.uint8),
-                "copies": np.array([rows[name].to_numpy() for name in copies]),
-            }
-            packed = {name: array.tobytes() for name, array in arrays.items()}
-            return pa.Table.from_pylist([{"number": rows["_block"][0].as_py(), **packed}])
-
-        numbers = {stratum: number for number, stratum in enumerate(self._strata)}
-        packed = (
-            distinct.withColumn("_stratum", per_stratum(self._stratum_columns, numbers))
-            .withColumn("_hash", F.xxhash64(*features, "_stratum"))
-            .withColumn("_block", F.pmod("_hash", F.lit(blocks)))
-            .groupBy("_block")
-            .applyInArrow(pack, "number long, bins binary, stratum binary, copies binary")
-        )
-        # With fewer blocks than cores, each block is copied to several lanes that share the trees.
-        self._lanes = max(1, distinct.sparkSession.sparkContext.defaultParallelism // blocks)
-        laned = packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
-        task = (F.col("number") * self._lanes + F.col("lane")).cast("int")
-        self._blocks = checkpoint(laned.repartitionById(blocks * self._lanes, task))
-
-    def rows_in(self, name: Hashable) -> int:
-        """The size of a training set, copies included."""
-        return int(self._sizes[name].sum())
-
-    def _stratum_weights(self, name: Hashable) -> list[float]:
-        balance = self._sets[name].balance
-        columns = [self._roles.label] if balance is None else balance
-        places = [self._stratum_columns.index(column) for column in columns]
-        cells = [tuple(stratum[place] for place in places) for stratum in self._strata]
-        sizes = defaultdict(int)
-        for cell, size in zip(cells, self._sizes[name].tolist()):
-            sizes[cell] += size
-        weights = equalizing_weights(sizes)
-        return [weights.get(cell, 0.0) for cell in cells]
-
-    def _recipe(self, name: Hashable, settings: ForestSettings) -> Recipe:
+    def _grow(self, requests: Sequence[Request]) -> list[Forest]:
+        saplings, leaves = map(list, zip(*(self._plant(*request) for request in requests)))
+        bin_counts, strata = list(map(len, self._features.edges)), len(self._strata.values)
+        for depth in range(max(settings.max_depth for _, settings in requests)):
+            deeper = {n: own for n, own in enumerate(saplings) if depth < own.settings.max_depth}
+            splits = self._blocks.best_splits(Level(depth, self._seed, bin_counts, strata, deeper))
+            for number, sapling in deeper.items():
+                own = splits[1:, splits[0] == number]
+                saplings[number], leaves[number] = _add_level(sapling, leaves[number], own)
+        names = (name for name, _ in requests)
+        return list(map(self._finish, names, saplings, leaves))
+
+    def _plant(self, name: Hashable, settings: ForestSettings) -> tuple[Sapling, np.ndarray]:
+        """Trees that are nothing but a root, and what the labels weigh there."""
         if not self.rows_in(name):
             raise ValueError(f"the training set {name!r} has no rows")
-        withheld = {self._signature.names.index(feature) for feature in self._sets[name].withheld}
+        number, own, trees = self._numbers[name], self._sets[name], settings.n_estimators
+        withheld = set(map(self._signature.names.index, own.withheld))
         features = tuple(sorted(set(range(len(self._signature))) - withheld))
-        number = list(self._sets).index(name)
-        return Recipe(number, settings.bootstrap, features, settings.candidates(len(features)))
-
-    def _grow(self, requests: Sequence[tuple[Hashable, ForestSettings]]) -> list[Forest]:
-        recipes = [self._recipe(*request) for request in requests]
-        labels = [int(stratum[0]) for stratum in self._strata]
-        weights = np.array([self._stratum_weights(name) for name, _ in requests])
-        choose_splits = split_chooser([settings for _, settings in requests], weights, labels)
-        growths = [
-            _Growth(settings, np.bincount(labels, own * self._sizes[name], minlength=2))
-            for (name, settings), own in zip(requests, weights)
-        ]
-        for depth in range(max(settings.max_depth for _, settings in requests)):
-            deeper = {n: own for n, own in enumerate(growths) if depth < own.settings.max_depth}
-            frontiers = defaultdict(list)
-            for number, growth in deeper.items():
-                frontiers[recipes[number]].append(Frontier(number, growth.cuts, growth.growing))
-            chosen = choose_splits(self._count(depth, frontiers)).toArrow()
-            splits = {name: chosen[name].to_numpy() for name in chosen.column_names}
-            for number, growth in deeper.items():
-                own = np.flatnonzero(splits["forest"] == number)
-                growth.add_level({name: values[own] for name, values in splits.items()})
-        return [self._finished(name, growth) for (name, _), growth in zip(requests, growths)]
-
-    def _count(self, depth: int, frontiers: Mapping[Recipe, Sequence[Frontier]]) -> DataFrame:
-        """Every block's counts for one level."""
-        level = Level(depth, self._seed, list(map(len, self._edges)), len(self._strata), frontiers)
-        columns, lanes = count_columns(level.strata), self._lanes
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                stratum = np.frombuffer(row["stratum"], np.uint8)
-                bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(stratum))
-                copies = np.frombuffer(row["copies"], np.int64).reshape(-1, len(stratum))
-                block = Block(row["number"], bins, stratum, copies)
-                for table in count_block(level, block, slice(row["lane"], None, lanes)):
-                    yield pa.record_batch(list(table), names=columns)
-
-        return self._blocks.mapInArrow(count, ", ".join(f"{name} long" for name in columns))
-
-    def _finished(self, name: Hashable, growth: _Growth) -> Forest:
-        means, deviations = self._means[name], self._deviations[name]
-        thresholds = [(own - m) / d for own, m, d in zip(self._edges, means, deviations)]
+        recipe = Recipe(number, settings.bootstrap, features, settings.candidates(len(features)))
+        weights = self._strata.weights(number, own.balance)
+        cuts, growing = np.empty((trees, 0), np.int32), np.ones((trees, 1), bool)
+        roots = np.tile(weights @ self._strata.sizes[number], (trees, 1, 1))
+        return Sapling(recipe, settings, weights, cuts, growing), roots
+
+    def _finish(self, name: Hashable, sapling: Sapling, leaves: np.ndarray) -> Forest:
+        edges, means, deviations = self._features
+        means, deviations = means[self._numbers[name]], deviations[self._numbers[name]]
         return Forest(
-            growth.settings,
+            sapling.settings,
             train_rows=self.rows_in(name),
             signature=self._signature,
             means=means,
             deviations=deviations,
-            thresholds=thresholds,
-            cuts=growth.cuts,
-            leaves=growth.leaves,
+            thresholds=[(own - mean) / scale for own, mean, scale in zip(edges, means, deviations)],
+            cuts=sapling.cuts,
+            leaves=leaves,
         )
 
 
+def _distinct_rows(rows: DataFrame, identity: list[str], sets: list[TrainingSet]) -> DataFrame:
+    """The ``identity`` columns of each distinct row, followed by its copies in each set."""
+    copies = {
+        f"_copies_{number}": F.lit(True) if own.copies is None else own.copies
+        for number, own in enumerate(sets)
+    }
+    sums = (F.zeroifnull(F.sum(own.cast("long"))).alias(name) for name, own in copies.items())
+    return checkpoint(rows.groupBy(*identity).agg(*sums).where(sum(map(F.col, copies)) > 0))
+
+
+def _measure_strata(
+    distinct: DataFrame, roles: Roles, columns: list[str], copies: list[str]
+) -> _Strata:
+    usable = is_complete(roles.features) & F.col(roles.label).isin(0, 1)
+    sums = F.count("*"), F.count_if(usable), *map(F.sum, copies)
+    totals = stratum_totals(distinct, columns, *sums)
+    if not totals:
+        raise ValueError("there are no rows to train on")
+    strata = in_order(totals)
+    counts = np.array([totals[stratum] for stratum in strata]).T
+    distinct_rows, usable_rows = counts[:2].sum(axis=1).tolist()
+    if usable_rows < distinct_rows:
+        raise ValueError("training rows must have every feature and a label of 0 or 1")
+    return _Strata(columns, strata, counts[2:], distinct_rows)
+
+
+def _measure_features(distinct: DataFrame, features: Sequence[str], copies: list[str]) -> _Features:
+    numbers = F.array(*features).cast("array<double>")
+    values = distinct.select(*copies, F.posexplode(numbers).alias("feature", "value"))
+    values = values.groupBy("feature", "value").agg(*(F.sum(name).alias(name) for name in copies))
+    value = F.col("value")
+
+    def means(of: Column) -> Column:
+        return F.array(*(F.try_divide(F.sum(F.col(name) * of), F.sum(name)) for name in copies))
+
+    shares = constant([(n + 0.5) / MAX_BINS for n in range(MAX_BINS)], "array<double>")
+    edges = F.array_distinct(F.percentile_approx(value, shares))
+    found = sorted(values.groupBy("feature").agg(edges, means(value), means(value**2)).collect())
+    mean, mean_square = (np.array([row[place] for row in found], float).T for place in (2, 3))
+    variance = mean_square - mean**2
+    # The last bin takes everything above the others.
+    edges = [np.array([*row[1][:-1], np.inf]) for row in found]
+    return _Features(edges, mean, np.sqrt(np.where(variance > 0, variance, 1)))
+
+
+def _add_level(
+    sapling: Sapling, leaves: np.ndarray, splits: np.ndarray
+) -> tuple[Sapling, np.ndarray]:
+    """The trees and their leaves' weights after ``splits``. A node without one stays a leaf."""
+    (tree, position, cut), sides = splits[:3], np.split(splits[3:], 2)
+    cuts = np.full(sapling.growing.shape, LEAF, np.int32)
+    cuts[tree, position] = cut
+    leaves = np.hstack([leaves, np.zeros_like(leaves)])
+    growing = np.zeros(leaves.shape[:2], bool)
+    for child, rows in zip((position, position + cuts.shape[1]), sides):
+        weights = np.einsum("ls,sn->nl", sapling.weights, rows)
+        leaves[tree, child] = weights
+        growing[tree, child] = weights.all(axis=1)
+    return sapling._replace(cuts=np.hstack([sapling.cuts, cuts]), growing=growing), leaves
+
+
 def fit_forests(
     rows: DataFrame,
     roles: Roles,

@@ -124,7 +124,7 @@ def grow_trees(
         rule = (features[split.feature], split.threshold) if split else (None, None)
         return node, *rule, counts.low + counts.high, counts.high
 
-    nodes = [(group, *describe(tree, k)) for group, tree in trees.items() for k in sorted(tree.counts)]
+    nodes = [(group, *describe(tree, k)) for group, tree in trees.items() for k in tree.counts]
     schema = schema_of(
         **{by: rows.schema[by].dataType},
         node=INTEGER,
@@ -172,4 +172,5 @@ def _shortlist(histogram: DataFrame, by: str, trees: dict) -> Iterator[tuple]:
     splits = with_group_totals(splits.withColumn("cost", cost), [by, "node"], best=F.min("cost"))
     close = splits.where(F.col("cost") <= F.col("best") * (1 + TOLERANCE))
     for row in close.toLocalIterator():
-        yield row[by], row.node, _Split(row.feature, row.value, _Counts(row.left_low, row.left_high))
+        left = _Counts(row.left_low, row.left_high)
+        yield row[by], row.node, _Split(row.feature, row.value, left)

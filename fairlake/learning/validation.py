@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlake.learning.forest import Forest, predict_with_each
+from fairlake.learning.forest import Forest, outcomes_of
 from fairlake.learning.settings import ForestSettings, Roles
 from fairlake.learning.training import ForestTrainer, TrainingSet
 from fairlake.operators import metrics
@@ -42,11 +42,9 @@ class CrossValidation:
         def held_out(fold: int) -> DataFrame:
             own = forests[fold * len(candidates) : (fold + 1) * len(candidates)]
             rows = self._rows.where(F.col("_fold") == fold)
-            scored = predict_with_each(rows, "candidate", dict(enumerate(own)))
-            return scored.select("candidate", F.col(self._label).alias("label"), "prediction")
+            return outcomes_of(dict(enumerate(own)), "candidate", rows, self._label)
 
-        scored = stacked("fold", {fold: held_out(fold) for fold in self.folds})
-        return metrics.outcomes(scored, ["candidate", "fold"])
+        return stacked("fold", {fold: held_out(fold) for fold in self.folds})
 
     def accuracies(self, candidates: Sequence[ForestSettings]) -> list[float]:
         """Each candidate's plain mean of its held-out accuracies."""

@@ -1,11 +1,11 @@
 """Turning categories into numbers with fixed dictionaries."""
 
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlake.functions.literals import constant
 from fairlake.operators.bounded import collect_up_to
 from fairlake.operators.joins import hot_keys, salted_join
 from fairlake.sources.schema import require_columns
@@ -42,9 +42,8 @@ class Codebook:
         return encoded.select(*df.columns)
 
     def _inline_code(self, column: str) -> Column:
-        pairs = ((category, code) for name, category, code in self._entries if name == column)
-        codes = F.create_map(*map(F.lit, chain.from_iterable(pairs))).cast("map<string,bigint>")
-        return F.try_element_at(codes, column)
+        codes = {category: code for name, category, code in self._entries if name == column}
+        return F.try_element_at(constant(codes, "map<string,bigint>"), column)
 
 
 def unmapped_categories(

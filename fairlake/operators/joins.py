@@ -3,9 +3,11 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlake.session import shuffle_partitions
+
 # Hot keys are spotted in a sample of this share of the rows, where they must occur this often.
 SAMPLE_SHARE = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -13,10 +15,6 @@ MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 1000
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stacked(column: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     """The rows of all ``frames``, each under its name in a new first ``column``.
 
@@ -40,7 +38,7 @@ def hot_keys(df: DataFrame, key: str) -> list:
     counts = sampled.rollup(key).agg(F.count("*").alias("_rows"))
     counts = counts.where(F.col("_rows") >= MIN_SAMPLED_ROWS)
     largest = dict(counts.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS + 1).collect())
-    threshold = largest.pop(None, 0) / (2 * _shuffle_partitions(df.sparkSession))
+    threshold = largest.pop(None, 0) / (2 * shuffle_partitions(df.sparkSession))
     return [value for value, rows in largest.items() if rows > threshold]
 
 
@@ -56,7 +54,7 @@ def salted_join(
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     if not hot:
         return facts.join(lookup, key, how)
-    salts = _shuffle_partitions(facts.sparkSession) * 4
+    salts = shuffle_partitions(facts.sparkSession) * 4
     salts_of_key = F.when(F.col(key).isin(*hot), salts).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts_of_key).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))

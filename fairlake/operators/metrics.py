@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairlake.functions.numbers import sum_where
 from fairlake.operators.profiling import subset_name
 
 # The count of each pair of label and prediction.
@@ -25,8 +26,7 @@ def outcomes(
     """
 
     def count(label: int, prediction: int) -> Column:
-        matches = (F.col("label") == label) & (F.col("prediction") == prediction)
-        return F.sum(F.when(matches, weight).otherwise(0))
+        return sum_where((F.col("label") == label) & (F.col("prediction") == prediction), weight)
 
     return scored.groupBy(*by).agg(*(count(*key).alias(n) for key, n in OUTCOMES.items()), *extra)
 

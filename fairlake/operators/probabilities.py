@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairlake.functions.numbers import sum_where
 from fairlake.operators.running import OrderedGroups
 
 
@@ -38,17 +39,14 @@ def area_under_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and ``threshold_pct`` from 0 to 100, what selecting strictly above it would give."""
+    """Per group and ``threshold_pct`` from 0 to 100, what selecting strictly above it gives."""
     probability = F.col("probability")
     # Multiplying by 100 is inexact, so the nearest threshold is compared directly.
     nearest = F.rint(probability * 100).cast("long")
     thresholds_passed = nearest + (probability > nearest / 100).cast("long")
     steps = _label_counts(scored, *by, thresholds_passed.alias("passed"))
-
-    def selected(count: str) -> Column:
-        return F.sum(F.when(F.col("threshold_pct") < F.col("passed"), F.col(count)).otherwise(0))
-
-    true_high, false_high = selected("high"), selected("low")
+    selected = F.col("threshold_pct") < F.col("passed")
+    true_high, false_high = sum_where(selected, F.col("high")), sum_where(selected, F.col("low"))
     return (
         steps.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(100))))
         .groupBy(*by, "threshold_pct")

@@ -18,8 +18,12 @@ QUANTILE_SKETCH_SIZE = 2000
 
 
 def preview(df: DataFrame, key: str, rows: int = 5) -> DataFrame:
-    """The rows with the lowest keys, so that the preview is the same every time."""
-    return df.orderBy(key).limit(rows)
+    """The rows with the lowest unique keys, so that the preview is the same every time.
+
+    The keys are found first. The other columns are then read only where those keys lie.
+    """
+    lowest = [value for (value,) in df.select(key).orderBy(key).limit(rows).collect()]
+    return df.where(F.col(key).isin(lowest)).orderBy(key).limit(rows)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], name: str = "total") -> DataFrame:
@@ -130,12 +134,12 @@ def approx_domain_sizes(df: DataFrame) -> DataFrame:
     """Per column, the exact number of non-null values and an estimate of how many differ."""
 
     def sizes(name: str) -> dict[str, Column]:
-        # The sketch would skip empty text, so it is fed hashes.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
+        sketch = F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS)
         return {"value_count": F.count(name), "distinct_estimate": F.hll_sketch_estimate(sketch)}
 
-    return measures_by_name(df, [], "column_name", {name: sizes(name) for name in df.columns})
+    # The sketch would skip empty text, so it is fed hashes.
+    hashes = df.withColumns({n: F.when(F.col(n).isNotNull(), F.xxhash64(n)) for n in df.columns})
+    return measures_by_name(hashes, [], "column_name", {name: sizes(name) for name in df.columns})
 
 
 def approx_quantiles(

@@ -22,6 +22,7 @@ class OrderedGroups:
     sliced: DataFrame
     groups: Sequence[str]
     order: Sequence[Column | str]
+    slices: int
 
     @classmethod
     def of(
@@ -29,7 +30,8 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         # Range bounds are sampled anew by every job, so the slices have to be pinned.
         sliced = df.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(checkpoint(sliced), groups, order)
+        pinned = checkpoint(sliced)
+        return cls(pinned, groups, order, max(1, pinned.rdd.getNumPartitions()))
 
     def with_row_number(self, name: str) -> "OrderedGroups":
         """Number each group's rows from 1."""
@@ -54,16 +56,19 @@ class OrderedGroups:
         combine: Callable[[Column, Column], Column],
     ) -> "OrderedGroups":
         parts = [*self.groups, "_slice"]
+        so_far = Window.partitionBy(*parts).orderBy(*self.order)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        placed = self.sliced.repartitionById(self.slices, "_slice")
+        own = placed.withColumn(name, aggregate(value).over(so_far))
+        if self.slices == 1:
+            return replace(self, sliced=own)
+
         earlier_slices = Window.partitionBy(*self.groups).orderBy("_slice")
         earlier_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, -1)
         totals = self.sliced.groupBy(*parts).agg(aggregate(value).alias("_total"))
         past = aggregate(F.col("_total")).over(earlier_slices).alias("_past")
-        # Only a slice's first group can have begun earlier: at most one row per partition is left.
+        # Only a slice's first group can have begun earlier: at most one row per slice is left.
         carried = F.broadcast(totals.select(*parts, past).where(F.col("_past").isNotNull()))
-
-        so_far = Window.partitionBy(*parts).orderBy(*self.order)
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        own = self.sliced.withColumn(name, aggregate(value).over(so_far))
         whole = join_groups(own, carried, parts)
         whole = whole.withColumn(name, combine(F.col(name), F.col("_past"))).drop("_past")
         return replace(self, sliced=whole)

@@ -43,7 +43,7 @@ def apportion(places: int, sizes: Mapping[Stratum, int]) -> dict[Stratum, int]:
 def held_out(
     df: DataFrame, key: str, strata: Sequence[str], share: float = TEST_SHARE, seed: int = SEED
 ) -> Column:
-    """True for a random ``share`` of the rows, rounded up, in which each stratum keeps its share."""
+    """True for a random ``share`` of the rows, rounded up, with the strata in proportion."""
     order = OrderedStrata(df, strata, random_order(key, seed, "split"))
     places = _part_of(sum(order.sizes.values()), share)
     return order.leading(apportion(places, order.sizes))[0]

@@ -120,7 +120,7 @@ class OrderedStrata:
         return {place: span.low for place, (span, _) in located.items()}
 
     def _within(self, stratum: Stratum, span: _Range) -> Column:
-        return in_stratum(self._columns, stratum) & F.col("_key").between(span.low, span.high)
+        return F.col("_key").between(span.low, span.high) & in_stratum(self._columns, stratum)
 
     def _count_ranges(
         self, keys: DataFrame, key_bits: int, spans: int

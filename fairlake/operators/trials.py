@@ -144,8 +144,9 @@ def parameter_effects(log: DataFrame) -> DataFrame:
         best_trials(trials).select("run_name", *as_text, F.lit(True).alias("won")),
         allowMissingColumns=True,
     )
+    kept = ["run_name", "cv_accuracy", "won"]
     return (
-        entries.unpivot(["run_name", "cv_accuracy", "won"], [*SETTINGS], "param_name", "param_value")
+        entries.unpivot(kept, list(SETTINGS), "param_name", "param_value")
         .dropna(subset="param_value")
         .groupBy("run_name", "param_name", "param_value")
         .agg(

@@ -13,6 +13,7 @@ from fairlake.census.schemas import (
     TEXT_ANSWERS,
     read_input,
 )
+from fairlake.functions.numbers import sum_where
 from fairlake.operators import profiling
 from fairlake.operators.joins import stacked
 from fairlake.sources.lake import Lake
@@ -22,7 +23,7 @@ PERCENTILES = (5, 25, 50, 75, 95)
 
 def _high_share_by_sex(spellings: DataFrame, bronze_income: Column) -> DataFrame:
     """From counts by sex and income, so that each spelling is read once and not once per record."""
-    high = F.sum(F.when(rules.reads_as_high(bronze_income), F.col("total")).otherwise(0))
+    high = sum_where(rules.reads_as_high(bronze_income), F.col("total"))
     percent = 100.0 * high / F.sum("total")
     return spellings.groupBy("sex").agg(F.sum("total").alias("total"), percent.alias("pct_gt50k"))
 

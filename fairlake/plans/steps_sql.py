@@ -49,7 +49,8 @@ SELECT * EXCLUDE (no_work) REPLACE (
     if(no_work, 'Not-Informed', workclass) AS workclass,
     if(no_work, 'Not-Informed', occupation) AS occupation)
 FROM (
-    SELECT *, workclass IS NOT DISTINCT FROM occupation AND coalesce(workclass, '?') = '?' AS no_work
+    SELECT *,
+        workclass IS NOT DISTINCT FROM occupation AND coalesce(workclass, '?') = '?' AS no_work
     FROM repaired
 )"""
 

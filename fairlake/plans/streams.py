@@ -7,7 +7,7 @@ give the same feeds a stream from ``streaming.arrivals.read_arrivals``.
 from pyspark.sql import DataFrame, SparkSession
 
 from fairlake.census import model, views
-from fairlake.census.schemas import INPUTS, read_input
+from fairlake.census.schemas import INPUTS, input_path, read_input
 from fairlake.operators.joins import stacked
 from fairlake.sources.lake import Lake
 from fairlake.streaming import monitors, records
@@ -15,7 +15,8 @@ from fairlake.streaming.arrivals import catch_up, replay
 
 
 def _replayed(lake: Lake, data_dir: str, name: str) -> DataFrame:
-    return replay(read_input(lake.spark, data_dir, name), lake.folder("replays", name))
+    path = input_path(data_dir, name)
+    return replay(lake.spark, path, INPUTS[name], lake.folder("replays", name))
 
 
 def stream_gold_records(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

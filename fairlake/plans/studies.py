@@ -12,15 +12,15 @@ from fairlake.census import layers, model, rules, views
 from fairlake.census.model import INCOME
 from fairlake.census.rules import BIASED, FULL, MAN, WOMAN
 from fairlake.census.schemas import FEATURES, KEY, LABEL, read_input
-from fairlake.functions.numbers import share_where
-from fairlake.learning.forest import Forest, decide, predict_with_each, probabilities
+from fairlake.functions.numbers import sum_where
+from fairlake.learning.forest import Forest, decide, outcomes_of, probabilities
 from fairlake.learning.search import Search, tune
-from fairlake.learning.settings import BASELINE
 from fairlake.learning.store import load_model
 from fairlake.learning.training import TrainingSet, fit_forest, fit_forests
 from fairlake.operators import metrics, sampling
 from fairlake.operators.bounded import local_frame
 from fairlake.operators.features import is_complete
+from fairlake.operators.profiling import value_counts
 from fairlake.operators.strata import per_stratum
 from fairlake.plans.preparation import WOMEN_KEPT
 from fairlake.session import checkpoint
@@ -42,13 +42,23 @@ def _train_rows(column: str, forests: Mapping[Hashable, Forest]) -> Column:
     return _by_name(column, {name: forest.train_rows for name, forest in forests.items()})
 
 
-def _scored(rows: DataFrame, column: str, forests: Mapping[Hashable, Forest]) -> DataFrame:
-    return predict_with_each(rows, column, forests).withColumnRenamed(LABEL, "label")
+def _rate_of(sex: int, rate: str) -> Column:
+    return F.max(F.when(F.col("sex") == sex, F.col(rate)))
+
+
+def _rates_by_sex(forests: Mapping[Hashable, Forest], column: str, test: DataFrame) -> DataFrame:
+    counts = outcomes_of(forests, column, test, LABEL, by=["sex"])
+    return counts.select(column, "sex", metrics.correct().alias("correct"), *metrics.rates())
 
 
 def _test_figures() -> list[Column]:
-    accuracy = share_where(F.col("prediction") == F.col("label"))
-    return [F.count("*").alias("test_rows"), accuracy.alias("accuracy"), *model.recall_by_sex()]
+    """Aggregates over one forest's :func:`_rates_by_sex`."""
+    return [
+        F.sum("scored").alias("test_rows"),
+        (F.sum("correct") / F.sum("scored")).alias("accuracy"),
+        _rate_of(WOMAN, "tpr").alias("recall_women"),
+        _rate_of(MAN, "tpr").alias("recall_men"),
+    ]
 
 
 def _forest_per_variant(rows: DataFrame) -> dict[str, Forest]:
@@ -77,8 +87,8 @@ def bias_experiment(
     }
 
     forests = {name: load_model(spark, run.model_path) for name, run in runs.items()}
-    scored = _scored(full.where(rules.evaluation_cohort()), "run_name", forests)
-    counts = checkpoint(metrics.outcomes(scored, ["run_name"]))
+    cohort = full.where(rules.evaluation_cohort())
+    counts = checkpoint(outcomes_of(forests, "run_name", cohort, LABEL))
     reports = {
         "cohort_classification": metrics.classification_report(counts, ["run_name"]),
         "cohort_confusion": metrics.confusion_matrix(counts, ["run_name"]),
@@ -135,21 +145,14 @@ def rebalance_study(spark: SparkSession, data_dir: str) -> DataFrame:
         "reweighted": TrainingSet(reduced, balance=cell),
     }
     forests = fit_forests(train, INCOME, scenarios)
-
-    def gap(among: Column) -> Column:
-        selected, sex = F.col("prediction") == 1, F.col("sex")
-        men, women = (share_where(selected, among & (sex == code)) for code in (MAN, WOMAN))
-        return F.abs(men - women)
-
+    gaps = (
+        F.abs(_rate_of(MAN, rate) - _rate_of(WOMAN, rate)).alias(name)
+        for name, rate in (("parity_gap", "selection_rate"), ("tpr_gap", "tpr"), ("fpr_gap", "fpr"))
+    )
     return (
-        _scored(test, "scenario", forests)
+        _rates_by_sex(forests, "scenario", test)
         .groupBy("scenario", _train_rows("scenario", forests).alias("train_rows"))
-        .agg(
-            *_test_figures(),
-            gap(F.lit(True)).alias("parity_gap"),
-            gap(F.col("label") == 1).alias("tpr_gap"),
-            gap(F.col("label") == 0).alias("fpr_gap"),
-        )
+        .agg(*_test_figures(), *gaps)
     )
 
 
@@ -162,7 +165,7 @@ def imbalance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     forests = fit_forests(train, INCOME, sets)
     train_rows = _train_rows("keep_percent", forests)
     return (
-        _scored(test, "keep_percent", forests)
+        _rates_by_sex(forests, "keep_percent", test)
         .groupBy(
             F.col("keep_percent").cast("long").alias("keep_percent"),
             (train_rows - forests[0].train_rows).alias("cohort_kept"),
@@ -179,7 +182,7 @@ def sex_blind_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     forests = fit_forests(train.where("in_biased"), INCOME, sets)
     counts = {name: len(FEATURES) - len(hidden) for name, hidden in WITHHELD_FEATURES.items()}
     return (
-        _scored(test, "feature_set", forests)
+        _rates_by_sex(forests, "feature_set", test)
         .groupBy("feature_set", _by_name("feature_set", counts).alias("feature_count"))
         .agg(*_test_figures())
     )
@@ -200,20 +203,24 @@ def sex_flip_test(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model.examples(spark, data_dir)
     forests = _forest_per_variant(rows)
     chances = probabilities(list(forests.values()))
-    both_roles = rows.withColumn("recorded_sex", F.col("sex"))
+    both_roles = value_counts(rows, FEATURES).withColumn("recorded_sex", F.col("sex"))
     for role, code in (("woman", WOMAN), ("man", MAN)):
         both_roles = both_roles.withColumn("sex", F.lit(code)).withColumn(role, chances)
     per_model = F.inline(F.arrays_zip(F.lit(list(forests)).alias("variant"), "woman", "man"))
     as_woman, as_man = decide(F.col("woman")) == 1, decide(F.col("man")) == 1
+
+    def records(condition: Column) -> Column:
+        return sum_where(condition, F.col("total"))
+
     return (
-        both_roles.select(F.col("recorded_sex").alias("sex"), per_model)
+        both_roles.select(F.col("recorded_sex").alias("sex"), "total", per_model)
         .groupBy("variant", "sex")
         .agg(
-            F.count("*").alias("record_count"),
-            F.count_if(as_woman).alias("high_as_woman"),
-            F.count_if(as_man).alias("high_as_man"),
-            F.count_if(as_woman & ~as_man).alias("only_as_woman"),
-            F.count_if(as_man & ~as_woman).alias("only_as_man"),
+            F.sum("total").alias("record_count"),
+            records(as_woman).alias("high_as_woman"),
+            records(as_man).alias("high_as_man"),
+            records(as_woman & ~as_man).alias("only_as_woman"),
+            records(as_man & ~as_woman).alias("only_as_man"),
         )
     )
 
@@ -225,7 +232,7 @@ def explain_cohort_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     ``probability``, and ``place`` 1 is the feature that pushed it down the most.
     """
     rows = model.examples(spark, data_dir)
-    forest = fit_forest(rows.where("in_biased"), INCOME, BASELINE)
+    forest = fit_forest(rows.where("in_biased"), INCOME)
     misses = forest.predict(rows.where(rules.evaluation_cohort())).where(F.col("prediction") == 0)
     effects = F.arrays_zip(
         forest.contributions().alias("contribution"),

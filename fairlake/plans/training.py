@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fairlake.census import model, views
 from fairlake.census.model import INCOME
-from fairlake.census.schemas import KEY, LABEL, read_input
+from fairlake.census.schemas import FEATURES, KEY, LABEL, read_input
+from fairlake.functions.numbers import sum_where
 from fairlake.learning.search import Search, tune
 from fairlake.learning.settings import BASELINE, ForestSettings, SearchSpace
 from fairlake.learning.store import load_model, save_model
@@ -13,6 +14,7 @@ from fairlake.learning.training import fit_forest
 from fairlake.learning.validation import CrossValidation
 from fairlake.operators import metrics, trials
 from fairlake.operators.bounded import local_frame
+from fairlake.operators.profiling import value_counts
 from fairlake.sources.lake import Lake
 from fairlake.sources.schema import INTEGER, NUMBER, TEXT, schema_of
 
@@ -74,9 +76,11 @@ def refit_and_save(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     folder = (lake or Lake.scratch(spark)).folder("models", "best_on_record")
     loaded = load_model(spark, save_model(fitted, folder, rows, KEY))
 
-    scored = loaded.predict(fitted.predict(rows, prefix="fitted_")).withColumnRenamed(LABEL, "label")
+    distinct = value_counts(rows.withColumnRenamed(LABEL, "label"), [*FEATURES, "label"])
+    scored = loaded.predict(fitted.predict(distinct, prefix="fitted_"))
     differs = ~F.col("probability").eqNullSafe(F.col("fitted_probability"))
-    counts = metrics.outcomes(scored, [], F.count_if(differs).alias("mismatches"))
+    mismatches = sum_where(differs, F.col("total")).alias("mismatches")
+    counts = metrics.outcomes(scored, [], mismatches, weight=F.col("total"))
     figures = counts.select(metrics.total(), metrics.recall(0), metrics.recall(1), "mismatches")
     return local_frame(spark, [(*best, *figures.first())], REFIT_REPORT)
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -19,6 +20,26 @@ def build_session(app_name: str = "fairlake") -> SparkSession:
     return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings, and put them back on leaving."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -46,6 +67,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_by_key(df: DataFrame, key: str) -> DataFrame:
+    """A checkpoint that joins on ``key`` can use again and again, with no shuffle and no sort."""
+    spark = df.sparkSession
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(df.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key))
+
+
 def stash(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet in the shared folder.
 

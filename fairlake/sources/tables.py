@@ -35,7 +35,8 @@ def _point_catalog_at(spark: SparkSession, name: str, folder: str, schema: Struc
             spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
             return
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, folder, "parquet", schema)
+    definition = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION :folder"
+    spark.sql(definition, {"folder": folder})
 
 
 class Table:
@@ -183,5 +184,5 @@ class StreamTable:
         return stream.writeStream.format("parquet").option("path", self._folder)
 
     def read(self) -> DataFrame:
-        """The rows of all committed batches."""
+        """The rows of all committed batches. A SQL reader sees new ones after ``REFRESH TABLE``."""
         return self._spark.read.parquet(self._folder)

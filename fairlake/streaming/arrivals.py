@@ -1,16 +1,17 @@
 """Reading arriving files, and running the streams that they feed."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fairlake.session import temporary_settings
 from fairlake.sources.folders import NumberedFolders, find
 from fairlake.sources.lake import Lake
+from fairlake.sources.schema import conform
 from fairlake.sources.tables import StreamTable, Table
 
 REPLAY_BATCHES = 3
@@ -26,19 +27,22 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def replay(df: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The rows of a stored table as a stream of several batches, for a backfill.
+def replay(spark: SparkSession, table: str, schema: StructType, spare_folder: str) -> DataFrame:
+    """The Parquet table at the path ``table`` as a stream of several batches, for a backfill.
 
-    They are cut into files under ``folder`` once. A restart finds those files again, so its
-    checkpoint knows which of them it has seen.
+    Its files are read where they lie. Only a table of too few files is first cut into more, once,
+    in ``spare_folder``; a restart finds those again, so its checkpoint knows which it has seen.
     """
-    spark = df.sparkSession
-    copies = NumberedFolders(spark, folder, "copy")
-    if not copies.complete():
-        copies.write(df, maxRecordsPerFile=max(1, math.ceil(df.count() / batches)))
-    inbox = copies.path(copies.complete()[0])
-    files_per_batch = max(1, len(find(spark, inbox, "*.parquet")) // batches)
-    return read_arrivals(spark, inbox, df.schema, min(files_per_batch, MAX_FILES_PER_BATCH))
+    rows = conform(spark.read.parquet(table), schema, table)
+    inbox, files = table, len(rows.inputFiles())
+    if files < REPLAY_BATCHES:
+        copies = NumberedFolders(spark, spare_folder, "copy")
+        if not copies.complete():
+            copies.write(rows, maxRecordsPerFile=math.ceil(rows.count() / REPLAY_BATCHES))
+        inbox = copies.path(copies.complete()[0])
+        files = len(find(spark, inbox, "*.parquet"))
+    files_per_batch = min(max(1, round(files / REPLAY_BATCHES)), MAX_FILES_PER_BATCH)
+    return read_arrivals(spark, inbox, schema, files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,7 @@ class Feed:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start from the checkpoint, with a trigger such as ``processingTime="1 minute"``."""
-        with _temporarily(self.spark, self.settings):
+        with temporary_settings(self.spark, self.settings):
             return self.writer.trigger(**trigger).start()
 
 
@@ -88,19 +92,3 @@ def catch_up(*feeds: Feed) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back at once."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fairlake.census import rules
 from fairlake.census.schemas import KEY
 from fairlake.operators import metrics
-from fairlake.session import checkpoint
+from fairlake.session import checkpoint_by_key
 from fairlake.sources.lake import Lake
 from fairlake.streaming.arrivals import Feed, batch_feed
 
@@ -18,6 +18,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -53,14 +54,11 @@ def fairness_feed(predictions: DataFrame, people: DataFrame, lake: Lake) -> Feed
     """
     table = lake.table("reports", "daily_fairness")
     group = ["scored_day", "model_name", "sex"]
-    # Partitioned once by the join key, so that no batch has to shuffle the census again.
-    partitions = int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
-    people = people.select(KEY, "sex", "label").repartition(partitions, KEY)
-    people = checkpoint(people.sortWithinPartitions(KEY))
+    people = checkpoint_by_key(people.select(KEY, "sex", "label"), KEY)
 
     day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / SECONDS_PER_DAY).cast("int"))
-    usable = predictions.where(F.col("prediction").isin(0, 1))
-    usable = usable.select("prediction_id", KEY, "model_name", "prediction", day.alias("scored_day"))
+    usable = predictions.where(F.col("prediction").isin(0, 1)).withColumn("scored_day", day)
+    usable = usable.select("prediction_id", KEY, "model_name", "prediction", "scored_day")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # Counting per record first means that one scored over and over is no hot key in the join.

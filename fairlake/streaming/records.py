@@ -14,6 +14,7 @@ from fairlake.census.schemas import KEY
 from fairlake.learning.forest import Forest
 from fairlake.operators.bounded import local_frame
 from fairlake.operators.encoding import Codebook
+from fairlake.operators.joins import stacked
 from fairlake.operators.merging import combine_parts
 from fairlake.sources.lake import Lake
 from fairlake.streaming.arrivals import Feed, appending_feed, batch_feed
@@ -33,12 +34,9 @@ def pairing_feed(features: DataFrame, targets: DataFrame, lake: Lake) -> Feed:
     A join of two streams would hold every half in its state and show a lone one only after a
     deadline. Here a half waits in the table itself, flagged by ``has_features`` and ``has_target``.
     """
-    yes, no = F.lit(True), F.lit(False)
-    halves = features.withColumns({"has_features": yes, "has_target": no}).unionByName(
-        rules.repair(targets).withColumns({"has_features": no, "has_target": yes}),
-        allowMissingColumns=True,
-    )
-    halves = halves.select(*features.columns, *targets.drop(KEY).columns, "has_features", "has_target")
+    columns = dict.fromkeys([*features.columns, *targets.columns])
+    halves = stacked("has_features", {True: features, False: rules.repair(targets)})
+    halves = halves.select(*columns, "has_features", (~F.col("has_features")).alias("has_target"))
     combine = partial(combine_parts, key=KEY, is_whole=F.col("has_features") & F.col("has_target"))
     table = lake.merge_table("bronze", "paired_census", combine)
     if not table.exists():
