@@ -1,13 +1,16 @@
 """Input folders and comparisons that the tests share."""
 
+import itertools
 import math
 import os
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,16 +72,25 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+class Stopped(Exception):
+    """Stands in for an application that is killed."""
+
+
 @contextmanager
-def settings(spark, values: dict):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def stopping(owner, method: str, call: int, after: bool = False):
+    """Make the given call of a method raise :class:`Stopped`, before or after doing its work."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stopped("stopped by the test")
+
+    with mock.patch.object(owner, method, interrupted):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 # Makes small inputs take the plans of large ones: shuffled joins and several partitions.

@@ -7,7 +7,8 @@ import pytest
 
 from fairlake.census.schemas import INPUTS
 from fairlake.cli import jobs
-from tests.support import AS_IF_LARGE, SMALL, assert_same_rows, run_sql, settings, write_input
+from fairlake.session import temporary_settings
+from tests.support import AS_IF_LARGE, SMALL, assert_same_rows, run_sql, write_input
 
 
 def statement_of(job) -> str | None:
@@ -34,7 +35,7 @@ def test_on_ordinary_tables(spark, job):
 
 @each_job
 def test_on_awkward_tables(spark, awkward_dir, job):
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, statement_of(job)))
 
 
