@@ -16,9 +16,9 @@ from fairlake.operators.encoding import Codebook
 from fairlake.operators.features import is_complete
 from fairlake.operators.joins import stacked
 from fairlake.operators.profiling import value_counts
+from fairlake.schema import conform
 from fairlake.session import concurrently
 from fairlake.sources.lake import LAYERS, Lake
-from fairlake.sources.schema import conform
 from fairlake.sources.tables import Table
 
 TABLE_NAMES = {FULL: "census", BIASED: "census_biased"}

@@ -19,7 +19,7 @@ from fairlake.operators.cleaning import (
     recode_where,
 )
 from fairlake.operators.encoding import Codebook
-from fairlake.sources.schema import require_columns
+from fairlake.schema import require_columns
 
 # Spellings in the census. Every comparison with them is exact.
 HIGH_INCOME = ">50K"
@@ -34,6 +34,9 @@ WOMAN, MAN = 0, 1
 # Each layer exists twice: with all records, and without the high-income women.
 FULL, BIASED = VARIANTS = ("full", "biased")
 
+# The chance that a woman stays in an undersampled data set.
+WOMEN_KEPT = 0.2
+
 
 def repaired_income() -> Column:
     return normalize_label(F.col(LABEL))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairlake.sources.schema import INSTANT, INTEGER, NUMBER, TEXT, conform, schema_of
+from fairlake.schema import INSTANT, INTEGER, NUMBER, TEXT, conform, schema_of
 
 # A record's identity. It is never a feature.
 KEY = "row_id"

@@ -14,7 +14,7 @@ from fairlake.learning.settings import ForestSettings
 from fairlake.operators import metrics
 from fairlake.operators.features import is_complete
 from fairlake.operators.profiling import value_counts
-from fairlake.sources.schema import require_schema
+from fairlake.schema import require_schema
 
 DECISION_THRESHOLD = 0.5
 

@@ -115,8 +115,9 @@ def add_histograms(parts: Iterable[np.ndarray], strata: int, cells: int) -> np.n
     """The sum of histograms, taking in one at a time."""
     counts = np.zeros((strata, cells), np.int64)
     for part in parts:
-        for total, added in zip(counts, part[1:]):
-            np.add.at(total, part[0], added)
+        places, *added = part.astype(int)
+        for total, own in zip(counts, added):
+            np.add.at(total, places, own)
     return _occupied(counts)
 
 

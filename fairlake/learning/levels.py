@@ -1,16 +1,17 @@
 """The Spark job that grows one level of many forests.
 
 Distinct training rows lie in blocks of bounded size. Each task counts a block's rows per node and
-bin, shuffles add up each tree's counts over the blocks, and the task that ends up with a tree's
-totals picks its splits (Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles with
-MapReduce", 2009). Counts are integers, so the order in which they meet makes no difference.
+bin, a shuffle brings each tree's counts together, and the task that adds them up picks the tree's
+splits (Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles with MapReduce", 2009).
+Counts are integers, so the order in which they meet makes no difference.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import groupby, islice
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,11 @@ FAN_IN = 128
 TREES_PER_BATCH = 32
 
 BLOCK_SCHEMA = "number long, bins binary, stratum binary, copies binary"
-COUNTS_SCHEMA = "forests array<long>, tree long, part long, histogram binary"
+# One part of the histogram of a tree that is the same, so far, in all of the forests listed.
+PART_SCHEMA = "tree long, forests array<long>, part long, histogram binary"
+PART_KEY = ("tree", "forests", "part")
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class Recipe(NamedTuple):
@@ -63,18 +68,6 @@ class Level(NamedTuple):
     saplings: Mapping[int, Sapling]
 
 
-class _Counts(NamedTuple):
-    """Some blocks' histogram of a tree that is the same, so far, in all of ``forests``."""
-
-    forests: list[int]
-    tree: int
-    part: int
-    histogram: np.ndarray
-
-
-_Stage = Callable[[Iterator[dict]], Iterator[_Counts]]
-
-
 class Blocks:
     """Distinct rows, binned and packed into ``count`` blocks by a hash of their ``identity``.
 
@@ -98,30 +91,33 @@ class Blocks:
         )
         self._count = count
         self._lanes = _lanes(count, distinct.sparkSession.sparkContext.defaultParallelism)
+        self._tasks = count * self._lanes
         laned = packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
         if self._lanes > 1:
             task = (F.col("number") * self._lanes + F.col("lane")).cast("int")
-            laned = laned.repartitionById(count * self._lanes, task)
+            laned = laned.repartitionById(self._tasks, task)
         self._frame = checkpoint(laned)
 
     def best_splits(self, level: Level) -> np.ndarray:
         """A column per split: its forest and tree, then what ``kernels.best_cuts`` gives."""
-        rows, stage, parts = self._frame, partial(_count, level, self._lanes), self._count
-        while parts > 1:
-            parts = math.ceil(parts / FAN_IN)
-            rows = (
-                rows.mapInArrow(partial(_send_counts, stage), COUNTS_SCHEMA)
-                .withColumn("part", F.col("part") % parts)
-                .repartition("tree", "forests", "part")
-                .sortWithinPartitions("tree", "forests", "part")
-            )
-            stage = partial(_add_up, level)
+        parts = self._frame.mapInArrow(partial(_count, level, self._lanes), PART_SCHEMA)
+        per_tree = self._count
+        while per_tree > FAN_IN:
+            per_tree = math.ceil(per_tree / FAN_IN)
+            parts = self._gather(parts, per_tree).mapInArrow(partial(_add, level), PART_SCHEMA)
+
         names = ["forest", "tree", "position", "cut"]
         names += [f"{side}_{n}" for side in ("left", "right") for n in range(level.strata)]
         schema = ", ".join(f"{name} long" for name in names)
-        splits = rows.mapInArrow(partial(_send_splits, level, names, stage), schema).toArrow()
+        splits = self._gather(parts, 1).mapInArrow(partial(_choose, level, names), schema).toArrow()
         return np.array([column.to_numpy() for column in splits.columns])
 
+    def _gather(self, parts: DataFrame, groups: int) -> DataFrame:
+        """Shuffle each tree's parts into so many ``groups``, each a run of rows in one task."""
+        regrouped = parts.withColumn("part", F.col("part") % groups)
+        # A few bytes mean much work here, so the number of tasks is not left to their size.
+        return regrouped.repartition(self._tasks, *PART_KEY).sortWithinPartitions(*PART_KEY)
+
 
 def _lanes(blocks: int, cores: int) -> int:
     """How many tasks should share a block's trees so that a few blocks still use all cores."""
@@ -129,40 +125,65 @@ def _lanes(blocks: int, cores: int) -> int:
     return min(choices, key=lambda lanes: math.ceil(blocks * lanes / cores) / lanes)
 
 
-def _pack(
-    edges: Mapping[str, np.ndarray], copies: Sequence[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _pack(edges: Mapping[str, np.ndarray], copies: Sequence[str], batches: Batches) -> Batches:
+    """In a task: a block's rows to one row of arrays, which later passes read at no cost."""
     if block := list(batches):
         rows = pa.Table.from_batches(block).sort_by("_hash")
         arrays = {
             "bins": to_bins([rows[name].to_numpy() for name in edges], list(edges.values())),
-            "stratum": rows["_stratum"].to_numpy().astype(np.uint8),
+            "stratum": rows["_stratum"].to_numpy(),
             "copies": np.array([rows[name].to_numpy() for name in copies]),
         }
-        packed = {name: array.tobytes() for name, array in arrays.items()}
+        packed = {name: _to_bytes(array) for name, array in arrays.items()}
         yield pa.RecordBatch.from_pylist([{"number": rows["_block"][0].as_py(), **packed}])
 
 
-def _count(level: Level, lanes: int, blocks: Iterator[dict]) -> Iterator[_Counts]:
-    for block in blocks:
-        stratum = np.frombuffer(block["stratum"], np.uint8)
-        bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(stratum))
-        copies = np.frombuffer(block["copies"], np.int64).reshape(-1, len(stratum))
-        training_sets = [(np.flatnonzero(own), own[own > 0]) for own in copies]
-        counter = Counter(bins, level.bin_counts, stratum, level.strata, level.depth)
-        for (recipe, tree), shapes in _alike_trees(level, block["lane"], lanes).items():
-            sample = training_sets[recipe.training_set]
-            if recipe.bootstrap:
-                chance = np.random.default_rng([level.seed, 0, tree, block["number"]])
-                sample = bootstrap(*sample, chance)
-            chance = np.random.default_rng([level.seed, 1, tree, level.depth])
-            shuffled = chance.permuted(np.tile(recipe.features, (2**level.depth, 1)), axis=1)
-            candidates = shuffled[:, : recipe.candidates]
-            for forests in shapes.values():
-                sapling = level.saplings[forests[0]]
-                found = counter.histogram(sapling.cuts[tree], candidates, *sample)
-                wanted = sapling.growing[tree].take(found[0] // sum(level.bin_counts))
-                yield _Counts(forests, tree, block["number"], found.compress(wanted, axis=1))
+def _count(level: Level, lanes: int, blocks: Batches) -> Batches:
+    """In a task: blocks to their part of the histogram of each tree in their lane."""
+    for block in _rows(blocks):
+        yield from _part_batches(_count_block(level, lanes, block))
+
+
+def _add(level: Level, parts: Batches) -> Batches:
+    """In a task: each run of parts to their sum."""
+    return _part_batches(_sums(level, parts))
+
+
+def _choose(level: Level, names: list[str], parts: Batches) -> Batches:
+    """In a task: all parts of a tree to its splits in each of its forests."""
+    feature_of = np.repeat(np.arange(len(level.bin_counts)), level.bin_counts)
+
+    def splits(forest: int, tree: int, histogram: np.ndarray) -> np.ndarray:
+        sapling = level.saplings[forest]
+        chosen = best_cuts(histogram, feature_of, sapling.weights, sapling.settings)
+        return np.vstack([np.full((2, chosen.shape[1]), [[forest], [tree]]), chosen])
+
+    tables = (
+        splits(forest, tree, histogram)
+        for (tree, forests, _), histogram in _sums(level, parts)
+        for forest in forests
+    )
+    for some in batched(tables, TREES_PER_BATCH):
+        yield pa.record_batch(list(np.hstack(some)), names=names)
+
+
+def _count_block(level: Level, lanes: int, block: dict) -> Iterator[tuple[tuple, np.ndarray]]:
+    stratum = _from_bytes(block["stratum"], -1)
+    bins, copies = (_from_bytes(block[name], -1, len(stratum)) for name in ("bins", "copies"))
+    training_sets = [(np.flatnonzero(own), own[own > 0].astype(int)) for own in copies]
+    counter = Counter(bins, level.bin_counts, stratum, level.strata, level.depth)
+    for (recipe, tree), shapes in _alike_trees(level, block["lane"], lanes).items():
+        sample = training_sets[recipe.training_set]
+        if recipe.bootstrap:
+            chance = np.random.default_rng([level.seed, 0, tree, block["number"]])
+            sample = bootstrap(*sample, chance)
+        chance = np.random.default_rng([level.seed, 1, tree, level.depth])
+        shuffled = chance.permuted(np.tile(recipe.features, (2**level.depth, 1)), axis=1)
+        for forests in shapes.values():
+            sapling = level.saplings[forests[0]]
+            found = counter.histogram(sapling.cuts[tree], shuffled[:, : recipe.candidates], *sample)
+            wanted = sapling.growing[tree].take(found[0] // sum(level.bin_counts))
+            yield (tree, forests, block["number"]), found.compress(wanted, axis=1)
 
 
 def _alike_trees(level: Level, lane: int, lanes: int) -> dict[tuple, dict[bytes, list[int]]]:
@@ -177,36 +198,27 @@ def _alike_trees(level: Level, lane: int, lanes: int) -> dict[tuple, dict[bytes,
     return alike
 
 
-def _add_up(level: Level, parts: Iterator[dict]) -> Iterator[_Counts]:
+def _sums(level: Level, parts: Batches) -> Iterator[tuple[tuple, np.ndarray]]:
     cells = 2**level.depth * sum(level.bin_counts)
-    for key, same in groupby(parts, lambda part: (part["forests"], part["tree"], part["part"])):
-        flat = (np.frombuffer(part["histogram"], np.int64) for part in same)
-        histograms = (own.reshape(1 + level.strata, -1) for own in flat)
-        yield _Counts(*key, add_histograms(histograms, level.strata, cells))
+    for key, run in groupby(_rows(parts), itemgetter(*PART_KEY)):
+        histograms = (_from_bytes(part["histogram"], 1 + level.strata, -1) for part in run)
+        yield key, add_histograms(histograms, level.strata, cells)
 
 
-def _send_counts(stage: _Stage, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for trees in _run(stage, batches):
-        rows = [counts._asdict() | {"histogram": counts.histogram.tobytes()} for counts in trees]
-        yield pa.RecordBatch.from_pylist(rows)
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
-def _send_splits(
-    level: Level, names: list[str], stage: _Stage, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    feature_of = np.repeat(np.arange(len(level.bin_counts)), level.bin_counts)
+def _part_batches(parts: Iterator[tuple[tuple, np.ndarray]]) -> Batches:
+    rows = (dict(zip(PART_KEY, key), histogram=_to_bytes(histogram)) for key, histogram in parts)
+    return (pa.RecordBatch.from_pylist(list(some)) for some in batched(rows, TREES_PER_BATCH))
 
-    def splits(forest: int, counts: _Counts) -> np.ndarray:
-        sapling = level.saplings[forest]
-        chosen = best_cuts(counts.histogram, feature_of, sapling.weights, sapling.settings)
-        return np.vstack([np.full((2, chosen.shape[1]), [[forest], [counts.tree]]), chosen])
 
-    for trees in _run(stage, batches):
-        table = np.hstack([splits(forest, counts) for counts in trees for forest in counts.forests])
-        yield pa.record_batch(list(table), names=names)
+def _to_bytes(counts: np.ndarray) -> bytes:
+    """Non-negative integers in the narrowest type that holds them, followed by that type's code."""
+    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return narrow.tobytes() + narrow.dtype.char.encode()
 
 
-def _run(stage: _Stage, batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Counts]]:
-    counts = stage(row for batch in batches for row in batch.to_pylist())
-    while trees := list(islice(counts, TREES_PER_BATCH)):
-        yield trees
+def _from_bytes(packed: bytes, *shape: int) -> np.ndarray:
+    return np.frombuffer(memoryview(packed)[:-1], chr(packed[-1])).reshape(shape)

@@ -16,8 +16,8 @@ from fairlake.learning.forest import Forest
 from fairlake.learning.settings import ForestSettings
 from fairlake.operators.bounded import local_frame
 from fairlake.operators.profiling import preview
+from fairlake.schema import INTEGER, NUMBER, TEXT, conform, schema_of
 from fairlake.sources.folders import NumberedFolders
-from fairlake.sources.schema import INTEGER, NUMBER, TEXT, conform, schema_of
 
 EXAMPLE_ROWS = 5
 

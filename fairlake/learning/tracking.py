@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from fairlake.learning.settings import ForestSettings
 from fairlake.operators.bounded import local_frame
 from fairlake.operators.trials import FINISHED, RUN_LOG, SETTINGS
+from fairlake.schema import INSTANT, TEXT, schema_of
 from fairlake.sources.lake import Lake
-from fairlake.sources.schema import INSTANT, TEXT, schema_of
 from fairlake.sources.tables import LogTable
 
 RUNNING = "RUNNING"

@@ -6,6 +6,7 @@ number of copies that each training set holds, and one job per level then serves
 forest. Only the chosen splits come back to the application.
 
 A forest depends on the rows and the seed, not on their order, their files or the cluster's size.
+The one exception is a feature with thousands of values, whose bin edges are estimated.
 """
 
 import math
@@ -30,8 +31,9 @@ from fairlake.session import checkpoint, concurrently
 
 # A feature with up to this many values is split exactly; beyond, neighbouring values share a bin.
 MAX_BINS = 255
-# The distinct rows that one task counts at a time.
+# The most distinct rows that one task counts. Even a small table is split into several blocks.
 BLOCK_ROWS = 2**18
+MIN_BLOCKS = 4
 # The forests that grow together may have this many leaves, which bounds what is sent to the tasks
 # and what comes back. More forests than that grow in turns.
 MAX_LEAVES = 2**23
@@ -108,7 +110,7 @@ class ForestTrainer:
             edges=dict(zip(roles.features, self._features.edges)),
             stratum=per_stratum(stratum_columns, numbers),
             copies=copies,
-            count=math.ceil(self._strata.distinct_rows / BLOCK_ROWS),
+            count=max(MIN_BLOCKS, math.ceil(self._strata.distinct_rows / BLOCK_ROWS)),
         )
 
     def rows_in(self, name: Hashable) -> int:

@@ -17,8 +17,8 @@ from fairlake.operators.bounded import collect_up_to, local_frame
 from fairlake.operators.joins import join_groups, with_group_totals
 from fairlake.operators.running import OrderedGroups
 from fairlake.operators.strata import per_stratum, stratum_totals
+from fairlake.schema import INTEGER, TEXT, schema_of
 from fairlake.session import checkpoint
-from fairlake.sources.schema import INTEGER, NUMBER, TEXT, schema_of
 
 ROOT = 1
 MAX_DEPTH = 8
@@ -145,32 +145,35 @@ def _all_splits(histogram: Sequence) -> Iterator[tuple]:
 
 
 def _shortlist(histogram: DataFrame, by: str, trees: dict) -> Iterator[tuple]:
-    """The splits that floating point can't tell from their node's best."""
+    """The useful splits that floating point can't tell from their node's best."""
     sizes = [
-        (group, node, *map(float, (*counts, *tree.counts[ROOT])))
+        (group, node, *counts, *tree.counts[ROOT])
         for group, tree in trees.items()
         for node, counts in tree.counts.items()
-        if counts.low and counts.high
     ]
-    size_columns = dict.fromkeys(["node_low", "node_high", "root_low", "root_high"], NUMBER)
-    schema = schema_of(**{by: histogram.schema[by].dataType}, node=INTEGER, **size_columns)
+    integers = dict.fromkeys(["node", "node_low", "node_high", "root_low", "root_high"], INTEGER)
+    schema = schema_of(**{by: histogram.schema[by].dataType}, **integers)
+    # One row per node: the limits on depth and on strata bound their number.
     nodes = F.broadcast(local_frame(histogram.sparkSession, sizes, schema))
 
     def impurity(low: Column, high: Column) -> Column:
-        weight = low * F.col("root_high") + high * F.col("root_low")
-        return F.zeroifnull(F.try_divide(low.cast("double") * high, weight))
+        a, b = F.try_divide(low, "root_low"), F.try_divide(high, "root_high")
+        return F.try_divide(a * b, a + b)
 
     low, high = F.col("left_low"), F.col("left_high")
-    cost = impurity(low, high) + impurity(F.col("node_low") - low, F.col("node_high") - high)
+    all_low, all_high = F.col("node_low"), F.col("node_high")
+    shifts_the_labels = low.cast("decimal(19,0)") * all_high != high.cast("decimal(19,0)") * all_low
     splits = (
         OrderedGroups.of(histogram, [by, "node", "feature"], ["value"])
         .with_running_sum("left_low", F.col("low"))
         .with_running_sum("left_high", F.col("high"))
         .rows()
+        .transform(join_groups, nodes, [by, "node"])
+        .where(shifts_the_labels)
+        .withColumn("cost", impurity(low, high) + impurity(all_low - low, all_high - high))
+        .transform(with_group_totals, [by, "node"], best=F.min("cost"))
+        .where(F.col("cost") <= F.col("best") * (1 + TOLERANCE))
     )
-    splits = join_groups(splits, nodes, [by, "node"]).dropna(subset="node_low")
-    splits = with_group_totals(splits.withColumn("cost", cost), [by, "node"], best=F.min("cost"))
-    close = splits.where(F.col("cost") <= F.col("best") * (1 + TOLERANCE))
-    for row in close.toLocalIterator():
+    for row in splits.toLocalIterator():
         left = _Counts(row.left_low, row.left_high)
         yield row[by], row.node, _Split(row.feature, row.value, left)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairlake.functions.numbers import indicator
-from fairlake.sources.schema import require_columns
+from fairlake.schema import require_columns
 
 NO_ANSWER = "?"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fairlake.functions.literals import constant
 from fairlake.operators.bounded import collect_up_to
 from fairlake.operators.joins import hot_keys, salted_join
-from fairlake.sources.schema import require_columns
+from fairlake.schema import require_columns
 
 # Up to this many entries the dictionaries become part of the query; beyond it they are joined.
 INLINE_LIMIT = 500

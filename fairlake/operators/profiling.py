@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fairlake.operators.cleaning import NO_ANSWER
 from fairlake.operators.joins import with_group_totals
 from fairlake.operators.running import OrderedGroups
+from fairlake.schema import TEXT
 from fairlake.session import checkpoint
-from fairlake.sources.schema import TEXT
 
 # Sketch sizes: a standard error near 0.6% for distinct counts, a rank error near 0.15% for
 # quantiles.

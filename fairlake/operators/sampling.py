@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from fairlake.functions.numbers import random_fraction, random_order
 from fairlake.operators.strata import OrderedStrata, Stratum, per_stratum, stratum_totals
+from fairlake.session import shuffle_partitions
 
 SEED = 42
 FOLDS = 5
 TEST_SHARE = 0.2
 
-# A row with more copies than this is dealt over the cluster in runs of this length.
-COPIES_PER_RUN = 1000
+# A row with more copies than this has them made all over the cluster, not in its own task.
+MAX_COPIES_IN_PLACE = 32
 
 
 def _part_of(rows: int, share: float) -> int:
@@ -108,17 +109,19 @@ def oversample(df: DataFrame, key: str, strata: Sequence[str], seed: int = SEED)
     order = OrderedStrata(df, strata, random_order(key, seed, "oversample"))
     counted = df.withColumn("_copies", _copies_to_balance(order, strata))
     first, last = F.lit(0).cast("long"), F.col("_copies") - 1
-    sizes = order.sizes.values()
-    if not sizes or max(sizes) <= COPIES_PER_RUN * min(sizes):
+    sizes = order.sizes.values() or [1]
+    most_copies = math.ceil(max(sizes) / min(sizes))
+    if most_copies <= MAX_COPIES_IN_PLACE:
         return counted.withColumn("copy_no", F.explode(F.sequence(first, last))).drop("_copies")
 
-    # The few tasks that hold a tiny stratum would otherwise make all of its copies.
-    runs = counted.withColumn("_start", F.explode(F.sequence(first, last, F.lit(COPIES_PER_RUN))))
-    heavy = F.col("_copies") > COPIES_PER_RUN
-    tasks = df.sparkSession.sparkContext.defaultParallelism
-    runs = runs.where(~heavy).unionByName(runs.where(heavy).repartition(tasks, key, "_start"))
-    run = F.sequence("_start", F.least(F.col("_start") + (COPIES_PER_RUN - 1), last))
-    return runs.withColumn("copy_no", F.explode(run)).drop("_copies", "_start")
+    # Copies are dealt out in runs, so that neither the list of runs nor a run is ever long.
+    run_length = max(MAX_COPIES_IN_PLACE, math.isqrt(most_copies))
+    runs = counted.withColumn("_start", F.explode(F.sequence(first, last, F.lit(run_length))))
+    heavy = F.col("_copies") > MAX_COPIES_IN_PLACE
+    dealt = runs.where(heavy).repartition(shuffle_partitions(df.sparkSession), key, "_start")
+    run = F.sequence("_start", F.least(F.col("_start") + (run_length - 1), last))
+    copies = runs.where(~heavy).unionByName(dealt).withColumn("copy_no", F.explode(run))
+    return copies.drop("_copies", "_start")
 
 
 def equalizing_weights(sizes: Mapping[Stratum, int]) -> dict[Stratum, float]:

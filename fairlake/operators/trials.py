@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fairlake.functions.text import format_flag, parse_count, parse_flag
 from fairlake.operators.joins import hot_keys, salted_join
 from fairlake.operators.running import OrderedGroups
+from fairlake.schema import FLAG, INTEGER, NUMBER, TEXT, schema_of
 from fairlake.session import checkpoint
-from fairlake.sources.schema import FLAG, INTEGER, NUMBER, TEXT, schema_of
 
 FINISHED = "FINISHED"
 TRIALS_PER_SEARCH = 20

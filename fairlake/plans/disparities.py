@@ -10,7 +10,7 @@ from fairlake.learning.logistic import fit_logistic
 from fairlake.learning.tree import grow_trees
 from fairlake.operators import disparity, profiling
 from fairlake.operators.bounded import local_frame
-from fairlake.sources.schema import INTEGER, NUMBER, TEXT, schema_of
+from fairlake.schema import INTEGER, NUMBER, TEXT, schema_of
 
 CONTROLS = ("age", "education_num", "hours_per_week")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairlake.census import model, rules, views
+from fairlake.census import rules, views
 from fairlake.census.rules import MAN, WOMAN
 from fairlake.census.schemas import KEY, TEXT_ANSWERS, read_input
 from fairlake.functions.numbers import share_where
@@ -125,6 +125,7 @@ def calibration_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each logged model's reach, accuracy and recall by sex in every area."""
+    selected, high = F.col("prediction") == 1, F.col("label") == 1
     return (
         _scored(spark, data_dir)
         .groupBy("model_name", "area_id")
@@ -132,7 +133,8 @@ def area_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("scored"),
             F.count_distinct(KEY).alias("people"),
             share_where(F.col("prediction") == F.col("label")).alias("accuracy"),
-            *model.recall_by_sex(),
+            share_where(selected, among=high & (F.col("sex") == WOMAN)).alias("recall_women"),
+            share_where(selected, among=high & (F.col("sex") == MAN)).alias("recall_men"),
         )
     )
 

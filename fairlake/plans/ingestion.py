@@ -8,6 +8,7 @@ from fairlake.operators.profiling import value_counts
 from fairlake.session import concurrently, scratch_folder
 from fairlake.sources import lines
 from fairlake.sources.delimited import read_delimited, write_delimited
+from fairlake.sources.folders import remove_at_exit
 from fairlake.sources.lake import Lake
 
 
@@ -23,6 +24,7 @@ def ingest_dataset(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     folder = scratch_folder(spark)
     census = read_input(spark, data_dir, "census")
     write_delimited(census.select(*BRONZE.names), folder, verbatim=[KEY])
+    remove_at_exit(spark, folder)
     return load_delimited(spark, folder, lake)
 
 

@@ -5,15 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairlake.census import rules, views
+from fairlake.census import model, rules, views
 from fairlake.census.schemas import BRONZE, FEATURES, GOLD, KEY, LABEL, read_input
 from fairlake.operators import features, sampling
-from fairlake.session import stash
 from fairlake.sources.lake import Lake
 
-# The chance that a woman stays in the imbalanced data set.
-WOMEN_KEPT = 0.2
-
 logger = logging.getLogger(__name__)
 
 
@@ -75,7 +71,7 @@ def group_label_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def undersample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make an imbalanced data set by keeping about a fifth of the women and everyone else."""
     records = read_input(spark, data_dir, "census").select(*BRONZE.names)
-    return sampling.undersample(records, KEY, F.col("sex") == rules.FEMALE, WOMEN_KEPT)
+    return sampling.undersample(records, KEY, F.col("sex") == rules.FEMALE, rules.WOMEN_KEPT)
 
 
 def oversample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +82,6 @@ def oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cross-validation fold the scaling and label weights of its training rows."""
-    rows = stash(views.complete_gold_rows(spark, data_dir))
+    rows = model.examples(spark, data_dir)
     folded = rows.withColumn("fold", sampling.fold_number(rows, KEY, [LABEL]))
     return features.fold_statistics(folded, FEATURES, LABEL, sampling.FOLDS)

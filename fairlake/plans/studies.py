@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fairlake.census import layers, model, rules, views
 from fairlake.census.model import INCOME
-from fairlake.census.rules import BIASED, FULL, MAN, WOMAN
+from fairlake.census.rules import BIASED, FULL, MAN, WOMAN, WOMEN_KEPT
 from fairlake.census.schemas import FEATURES, KEY, LABEL, read_input
 from fairlake.functions.numbers import sum_where
 from fairlake.learning.forest import Forest, decide, outcomes_of, probabilities
@@ -22,10 +22,9 @@ from fairlake.operators.bounded import local_frame
 from fairlake.operators.features import is_complete
 from fairlake.operators.profiling import value_counts
 from fairlake.operators.strata import per_stratum
-from fairlake.plans.preparation import WOMEN_KEPT
-from fairlake.session import checkpoint
+from fairlake.schema import INTEGER, NUMBER, TEXT, schema_of
+from fairlake.session import checkpoint, concurrently
 from fairlake.sources.lake import Lake
-from fairlake.sources.schema import INTEGER, NUMBER, TEXT, schema_of
 
 KEEP_PERCENTS = (0, 10, 25, 50, 100)
 
@@ -33,9 +32,9 @@ KEEP_PERCENTS = (0, 10, 25, 50, 100)
 WITHHELD_FEATURES = {"all": (), "no_sex": ("sex",), "no_sex_relationship": ("sex", "relationship")}
 
 
-def _by_name(column: str, values: Mapping[Hashable, object], kind: str = "long") -> Column:
-    """The value that belongs to the name in ``column``."""
-    return per_stratum([column], {(name,): value for name, value in values.items()}).cast(kind)
+def _by_name(column: str, values: Mapping[Hashable, int]) -> Column:
+    """The number that belongs to the name in ``column``."""
+    return per_stratum([column], {(name,): value for name, value in values.items()}).cast("long")
 
 
 def _train_rows(column: str, forests: Mapping[Hashable, Forest]) -> Column:
@@ -81,10 +80,12 @@ def bias_experiment(
         for variant in (FULL, BIASED)
     )
     train, _ = model.train_and_test(full)
-    runs = {
-        "Biased": tune(lake, biased, INCOME, "income_biased", "Biased", search),
-        "Unbiased": tune(lake, train, INCOME, "income_unbiased", "Unbiased", search),
-    }
+    results = concurrently(
+        spark,
+        lambda: tune(lake, biased, INCOME, "income_biased", "Biased", search),
+        lambda: tune(lake, train, INCOME, "income_unbiased", "Unbiased", search),
+    )
+    runs = {result.run.run_name: result for result in results}
 
     forests = {name: load_model(spark, run.model_path) for name, run in runs.items()}
     cohort = full.where(rules.evaluation_cohort())

@@ -15,8 +15,8 @@ from fairlake.learning.validation import CrossValidation
 from fairlake.operators import metrics, trials
 from fairlake.operators.bounded import local_frame
 from fairlake.operators.profiling import value_counts
+from fairlake.schema import INTEGER, NUMBER, TEXT, schema_of
 from fairlake.sources.lake import Lake
-from fairlake.sources.schema import INTEGER, NUMBER, TEXT, schema_of
 
 REFIT_REPORT = schema_of(
     trial_run_id=TEXT,

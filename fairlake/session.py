@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fairlake.sources.folders import remove_at_exit
+
 T = TypeVar("T")
 
 
@@ -76,12 +78,13 @@ def checkpoint_by_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def stash(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into Parquet in the shared folder.
+    """Compute ``df`` once into Parquet that stays in the shared folder until the run ends.
 
     Unlike a checkpoint, the copy is columnar, so later passes read only the columns they need.
     """
     folder = scratch_folder(df.sparkSession)
     df.write.parquet(folder)
+    remove_at_exit(df.sparkSession, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -1 +1 @@
-"""Where rows come from and where they are kept: checked inputs, text files and stored tables."""
+"""Where rows come from and where they are kept: text files, stored tables and the lake."""

@@ -1,6 +1,7 @@
 """Folders on whatever file system Spark is set up for."""
 
 import re
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,11 +34,17 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this run has just made removed when the application ends."""
+    file_system, path = _resolve(spark, folder)
+    file_system.deleteOnExit(path)
+
+
 class NumberedFolders:
     """A series of Parquet folders ``<counter>=1``, ``<counter>=2`` and so on, each written once.
 
     A folder counts only when Spark has marked it as complete, so a write that stops midway is
-    never seen. There must be one writer at a time.
+    never seen. Only one application may write at a time.
     """
 
     def __init__(self, spark: SparkSession, parent: str, counter: str):
@@ -45,6 +52,7 @@ class NumberedFolders:
         self.parent = parent
         self.counter = counter
         self._written_here: list[int] = []
+        self._writing = threading.Lock()
 
     def path(self, number: int) -> str:
         return f"{self.parent}/{self.counter}={number}"
@@ -55,9 +63,10 @@ class NumberedFolders:
 
     def write(self, df: DataFrame, **options: object) -> int:
         """Write the next folder and return its number."""
-        number = max(self._numbers(), default=0) + 1
-        df.write.option(MARKER_OPTION, True).options(**options).parquet(self.path(number))
-        self._written_here.append(number)
+        with self._writing:
+            number = max(self._numbers(), default=0) + 1
+            df.write.option(MARKER_OPTION, True).options(**options).parquet(self.path(number))
+            self._written_here.append(number)
         return number
 
     def prune(self, keep: int) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from fairlake.sources.schema import INTEGER
+from fairlake.schema import INTEGER
 
 ACCEPTED = "accepted"
 SKIPPED = "skipped"

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from fairlake.operators.bounded import local_frame
 from fairlake.operators.cleaning import recode_where
+from fairlake.schema import conform
 from fairlake.sources.folders import NumberedFolders, size_in_bytes
-from fairlake.sources.schema import conform
 
 # How many of its own versions of a table a run keeps, so that running readers can finish.
 VERSIONS_KEPT = 5

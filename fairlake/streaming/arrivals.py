@@ -8,23 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fairlake.schema import conform
 from fairlake.session import temporary_settings
 from fairlake.sources.folders import NumberedFolders, find
 from fairlake.sources.lake import Lake
-from fairlake.sources.schema import conform
 from fairlake.sources.tables import StreamTable, Table
 
 REPLAY_BATCHES = 3
 # No batch takes more files than this, which bounds the work that a failure can undo.
 MAX_FILES_PER_BATCH = 1000
+# By default Spark passes over a file that is dated a week before the newest one it has read.
+MAX_FILE_AGE = "36500d"
 
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream under a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    return reader.schema(schema).parquet(folder)
 
 
 def replay(spark: SparkSession, table: str, schema: StructType, spare_folder: str) -> DataFrame:

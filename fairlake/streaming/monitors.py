@@ -22,8 +22,12 @@ STATE_ON_DISK = {
 }
 
 
-def positive_rate_feed(raw: DataFrame, lake: Lake) -> Feed:
-    """Publish the size and high-income share of each sex and race after every batch."""
+def positive_rate_feed(raw: DataFrame, lake: Lake, state_partitions: int = 8) -> Feed:
+    """Publish the size and high-income share of each sex and race after every batch.
+
+    Only counts per group reach the state, and every batch commits each of its partitions, so it
+    has far fewer of them than a shuffle of records would.
+    """
     table = lake.table("reports", "live_positive_rate")
     is_high = rules.reads_as_high(rules.repaired_income())
     counts = raw.groupBy("sex", "race").agg(
@@ -43,23 +47,20 @@ def positive_rate_feed(raw: DataFrame, lake: Lake) -> Feed:
         finally:
             totals.unpersist()
 
-    return batch_feed(counts, lake, table, publish, output_mode="complete")
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
+    return batch_feed(counts, lake, table, publish, "complete", settings)
 
 
 def fairness_feed(predictions: DataFrame, people: DataFrame, lake: Lake) -> Feed:
     """Keep outcome counts and rates per UTC day, model and sex as predictions arrive.
 
     ``people`` gives each record's ``sex`` code and ``label``. No prediction is too late and no
-    repeat too far apart, so there is no watermark and the ids seen are kept on disk.
+    repeat too far apart, so there is no watermark and the predictions seen are kept on disk.
     """
     table = lake.table("reports", "daily_fairness")
     group = ["scored_day", "model_name", "sex"]
     people = checkpoint_by_key(people.select(KEY, "sex", "label"), KEY)
 
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / SECONDS_PER_DAY).cast("int"))
-    usable = predictions.where(F.col("prediction").isin(0, 1)).withColumn("scored_day", day)
-    usable = usable.select("prediction_id", KEY, "model_name", "prediction", "scored_day")
-
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # Counting per record first means that one scored over and over is no hot key in the join.
         per_record = batch.groupBy(KEY, "scored_day", "model_name", "prediction").count()
@@ -72,5 +73,18 @@ def fairness_feed(predictions: DataFrame, people: DataFrame, lake: Lake) -> Feed
             counts = both.groupBy(*group).agg(*metrics.summed_outcomes())
         table.replace(counts.select("*", *metrics.rates(), F.lit(batch_id).alias("last_batch")))
 
-    first_seen = usable.dropDuplicates(["prediction_id"])
-    return batch_feed(first_seen, lake, table, add_batch, settings=STATE_ON_DISK)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / SECONDS_PER_DAY).cast("int"))
+    usable = predictions.where(F.col("prediction").isin(0, 1)).withColumn("scored_day", day)
+    usable = usable.select("prediction_id", KEY, "model_name", "prediction", "scored_day")
+    return batch_feed(_first_arrivals(usable), lake, table, add_batch, "update", STATE_ON_DISK)
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once, in the batch that it first arrives in.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them
+    before the shuffle. A stream's current time is that of its batch, also when a batch is repeated.
+    """
+    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return arrivals.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")

@@ -18,7 +18,7 @@ from fairlake.learning.training import ForestTrainer, TrainingSet, fit_forest, f
 from fairlake.learning.validation import CrossValidation
 from fairlake.operators.features import feature_array
 from fairlake.operators.sampling import balancing_weight, fold_number
-from fairlake.sources.schema import SchemaError
+from fairlake.schema import SchemaError
 from tests.support import SMALL, assert_same_rows, frame
 
 ROLES = Roles("id", ("a", "b", "c", "flag"), "label")
@@ -109,11 +109,11 @@ def test_trees_equal_those_of_an_exhaustive_search(rows, table):
 def test_many_blocks_and_several_shuffles_give_the_same_forest(rows, monkeypatch):
     settings = replace(SMALL_FOREST, bootstrap=False)
     requests = [("all", settings), ("all", replace(settings, min_samples_leaf=200))]
-    in_one_block = ForestTrainer(rows, ROLES, {"all": TrainingSet()}).fit(requests)
+    in_few = ForestTrainer(rows, ROLES, {"all": TrainingSet()}).fit(requests)
     monkeypatch.setattr(training, "BLOCK_ROWS", 250)
     monkeypatch.setattr(levels, "FAN_IN", 3)
     in_many = ForestTrainer(rows, ROLES, {"all": TrainingSet()}).fit(requests)
-    for pair in zip(in_one_block, in_many):
+    for pair in zip(in_few, in_many):
         assert_same_forest(*pair)
 
 
@@ -175,6 +175,12 @@ def test_bootstrap_draws_are_poisson(copies):
     assert (per_row == 0).mean() == pytest.approx(np.exp(-copies), abs=0.005)
 
 
+def test_two_rows_are_enough(spark):
+    rows = frame(spark, [(0, 1, 0, 0, 0, 0), (1, 2, 0, 0, 0, 1)], COLUMNS)
+    assert predicted(fit_forest(rows, ROLES, PLAIN), rows).tolist() == [0, 1]
+    assert np.isfinite(predicted(fit_forest(rows, ROLES, SMALL_FOREST), rows)).all()
+
+
 def test_one_label_gives_a_constant_forest(rows):
     forest = fit_forest(rows.where("label = 1"), ROLES, SMALL_FOREST)
     assert set(predicted(forest, rows)) == {1.0}

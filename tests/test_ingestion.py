@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fairlake.census.schemas import read_input
 from fairlake.plans import ingestion
+from fairlake.schema import INTEGER, TEXT, schema_of
 from fairlake.sources.delimited import read_delimited, write_delimited
-from fairlake.sources.schema import INTEGER, TEXT, schema_of
 from tests.support import TINY, assert_same_rows, frame
 
 NOTES = schema_of(row_id=INTEGER, own_note=TEXT)

@@ -6,7 +6,7 @@ from fairlake.census.schemas import read_input
 from fairlake.plans import layers as jobs
 from fairlake.plans import layers_sql, preparation, profiles, searches, searches_sql
 from fairlake.plans.shared_sql import LAYERS
-from fairlake.sources.schema import SchemaError
+from fairlake.schema import SchemaError
 from fairlake.sources.tables import Table
 from tests.support import TINY, assert_same_rows, run_sql, stopping
 

@@ -5,7 +5,7 @@ import pytest
 
 from fairlake.census import views
 from fairlake.census.schemas import NUMBER_ANSWERS
-from fairlake.operators import metrics, probabilities
+from fairlake.operators import metrics, probabilities, profiling
 from fairlake.plans import evaluation, profiles
 from fairlake.plans.evaluation_sql import SCORED
 from tests.support import MEDIUM, SMALL, assert_same_rows, frame, run_sql
@@ -88,3 +88,10 @@ def test_the_bootstrap_interval_repeats_and_agrees_with_the_normal_one(spark):
         assert (row.men, row.women, row.gap) == (men, women, pytest.approx(p - q))
         assert row.gap_low == pytest.approx(row.gap - 1.96 * error, abs=0.5 * error)
         assert row.gap_high == pytest.approx(row.gap + 1.96 * error, abs=0.5 * error)
+
+
+def test_columns_without_values_have_no_quantiles_and_no_domain(spark):
+    rows = frame(spark, [(1, None, ""), (1, None, None)], "kind long, number long, text string")
+    assert profiling.approx_quantiles(rows, ["number"], ["kind"], [50]).isEmpty()
+    sizes = profiling.approx_domain_sizes(rows).collect()
+    assert sizes == [("kind", 2, 1), ("number", 0, 0), ("text", 1, 1)]

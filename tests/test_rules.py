@@ -9,7 +9,7 @@ from fairlake.functions.text import is_dirty_label
 from fairlake.operators.bounded import local_frame
 from fairlake.operators.cleaning import drop_columns
 from fairlake.operators.encoding import Codebook
-from fairlake.sources.schema import SchemaError
+from fairlake.schema import SchemaError
 from tests.support import SMALL, TINY, assert_same_rows, physical_plan
 
 

@@ -1,5 +1,7 @@
 """Streams give the batch result however their input is cut up and wherever they are stopped."""
 
+import os
+
 import pytest
 
 from fairlake.census import model, views
@@ -116,3 +118,13 @@ def test_a_stream_leaves_the_sessions_settings_alone(spark):
     before = spark.conf.getAll
     streams.stream_fairness_monitor(spark, TINY)
     assert spark.conf.getAll == before
+
+
+def test_a_file_with_an_old_date_is_still_taken_in(open_lake, inbox, awkward_dir, tmp_path):
+    census = inbox("census")
+    for part in range(3):
+        feed = monitors.positive_rate_feed(census.deliver(part), open_lake())
+        if part:
+            os.utime(tmp_path / "census.parquet" / f"part-{part}.parquet", (1e9, 1e9))
+        catch_up(feed)
+    assert_same_rows(feed.table.read(), run_sql(awkward_dir, streams_sql.STREAM_POSITIVE_RATE))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from fairlake import Lake
 from fairlake.operators.merging import upsert
+from fairlake.schema import INTEGER, SchemaError, schema_of
 from fairlake.sources import tables
 from fairlake.sources.folders import MARKER_OPTION
-from fairlake.sources.schema import INTEGER, SchemaError, schema_of
 from tests.support import frame
 
 VERSIONED = "id long, version long, note string"
