@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fairlake.census import rules
 from fairlake.census.rules import BIASED, FULL, VARIANTS
 from fairlake.census.schemas import BRONZE, LABEL
+from fairlake.functions.text import is_dirty_label
 from fairlake.operators.encoding import Codebook
 from fairlake.operators.features import is_complete
 from fairlake.operators.joins import stacked
@@ -28,6 +29,18 @@ def layer_table(lake: Lake, layer: str, variant: str) -> Table:
     return lake.table(layer, TABLE_NAMES[variant])
 
 
+def store_raw(lake: Lake, raw: DataFrame) -> Table:
+    """Replace the table of records as they were delivered."""
+    table = lake.table("bronze", "raw_census")
+    table.replace(raw)
+    return table
+
+
+def repair_in_place(table: Table) -> None:
+    """Repair the dirty labels of a stored table once."""
+    table.update({LABEL: rules.repaired_income()}, where=is_dirty_label(F.col(LABEL)))
+
+
 def store_full_bronze(lake: Lake, raw: DataFrame) -> Table:
     """Replace the full bronze table by ``raw`` with its labels repaired."""
     lake.create_layers()

@@ -201,14 +201,29 @@ def _measure_features(distinct: DataFrame, features: Sequence[str], copies: list
     def means(of: Column) -> Column:
         return F.array(*(F.try_divide(F.sum(F.col(name) * of), F.sum(name)) for name in copies))
 
-    shares = constant([(n + 0.5) / MAX_BINS for n in range(MAX_BINS)], "array<double>")
-    edges = F.array_distinct(F.percentile_approx(value, shares))
-    found = sorted(values.groupBy("feature").agg(edges, means(value), means(value**2)).collect())
-    mean, mean_square = (np.array([row[place] for row in found], float).T for place in (2, 3))
-    variance = mean_square - mean**2
+    measures = values.groupBy("feature").agg(
+        F.count("*").alias("values"),
+        _quantiles(value).alias("edges"),
+        means(value).alias("mean"),
+        means(value**2).alias("mean_square"),
+    )
+    found = dict(zip(features, sorted(measures.collect())))
+    edges = {name: own.edges for name, own in found.items()}
+    # Where values have to share bins, the bins are made even in rows and not in values.
+    if crowded := [name for name, own in found.items() if own["values"] > MAX_BINS]:
+        edges |= zip(crowded, distinct.agg(*(_quantiles(F.col(name)) for name in crowded)).first())
+
+    mean = np.array([own.mean for own in found.values()], float).T
+    variance = np.array([own.mean_square for own in found.values()], float).T - mean**2
     # The last bin takes everything above the others.
-    edges = [np.array([*row[1][:-1], np.inf]) for row in found]
-    return _Features(edges, mean, np.sqrt(np.where(variance > 0, variance, 1)))
+    open_ended = [np.array([*(own or [])[:-1], np.inf]) for own in edges.values()]
+    return _Features(open_ended, mean, np.sqrt(np.where(variance > 0, variance, 1)))
+
+
+def _quantiles(value: Column) -> Column:
+    """Aggregate: evenly spaced quantiles, one per bin. Of few enough rows, those are all values."""
+    shares = constant([(n + 0.5) / MAX_BINS for n in range(MAX_BINS)], "array<double>")
+    return F.array_distinct(F.percentile_approx(value.cast("double"), shares))
 
 
 def _add_level(

@@ -48,6 +48,12 @@ def _outcomes_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of each logged model's predictions that is correct."""
+    counts = metrics.outcomes(_scored(spark, data_dir), ["model_name"])
+    return counts.select("model_name", metrics.accuracy().alias("accuracy"))
+
+
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each logged model's accuracy overall and on high-income women."""
     log = read_input(spark, data_dir, "prediction_log")

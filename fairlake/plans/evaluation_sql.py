@@ -12,6 +12,8 @@ scoped AS (
 ),
 classes AS (SELECT DISTINCT model_name, scope, unnest([label, prediction]) AS class FROM scoped)"""
 
+ACCURACY = f"WITH {SCORED} SELECT model_name, avg(hit) AS accuracy FROM scored GROUP BY ALL"
+
 MODEL_ACCURACY = f"""
 WITH {SCORED},
 models AS (

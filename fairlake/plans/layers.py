@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fairlake.census import layers, revisions, views
 from fairlake.census.schemas import INPUTS, KEY, LABEL, read_input
-from fairlake.functions.text import is_dirty_label, normalize_label
+from fairlake.functions.text import is_dirty_label
 from fairlake.operators.joins import attach_labels
 from fairlake.session import concurrently
 from fairlake.sources.lake import Lake
@@ -58,11 +58,9 @@ def repair_labels_in_place(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Update the dirty labels of the stored raw table, and show each label before and after."""
-    table = (lake or Lake.scratch(spark)).table("bronze", "raw_census")
-    table.replace(read_input(spark, data_dir, "census"))
-    label = F.col(LABEL)
-    before = table.read().select(KEY, label.alias("income_before"))
-    table.update({LABEL: normalize_label(label)}, where=is_dirty_label(label))
+    table = layers.store_raw(lake or Lake.scratch(spark), read_input(spark, data_dir, "census"))
+    before = table.read().select(KEY, F.col(LABEL).alias("income_before"))
+    layers.repair_in_place(table)
     compared = before.join(table.read().select(KEY, LABEL), KEY)
     return compared.withColumn("was_dirty", is_dirty_label(F.col("income_before")))
 

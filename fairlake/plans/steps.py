@@ -7,7 +7,8 @@ from fairlake.census import layers, rules, views
 from fairlake.census.schemas import BRONZE, CODED, KEY, LABEL, SILVER, UNUSED_ANSWERS, read_input
 from fairlake.functions.text import is_dirty_label
 from fairlake.operators import cleaning, profiling
-from fairlake.sources.lake import Lake
+from fairlake.operators.joins import stacked
+from fairlake.sources.lake import LAYERS, Lake
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +52,40 @@ def exclude_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.biased_copy(_bronze(spark, data_dir))
 
 
+def create_layers(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Create the three namespaces, fill them from the census, and list their tables' sizes."""
+    lake = lake or Lake.scratch(spark)
+    layers.store_all(lake, read_input(spark, data_dir, "census"), views.codebook(spark, data_dir))
+
+    def sizes(namespace: str) -> DataFrame:
+        listed = (table for table in spark.catalog.listTables(namespace) if not table.isTemporary)
+        tables = {table.name: spark.table(f"{namespace}.{table.name}") for table in listed}
+        rows = F.count("*").alias("row_count")
+        return stacked("table_name", {name: table.agg(rows) for name, table in tables.items()})
+
+    return stacked("layer", {layer: sizes(lake.namespace(layer)) for layer in LAYERS})
+
+
 def overwrite_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Replace the full bronze table by the repaired census, and scan it by its catalog name."""
+    """Replace the full bronze table by the repaired census."""
     census = read_input(spark, data_dir, "census")
-    return spark.table(layers.store_full_bronze(lake or Lake.scratch(spark), census).name)
+    return layers.store_full_bronze(lake or Lake.scratch(spark), census).read()
+
+
+def scan_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Read the full gold table by its catalog name, after storing it if the lake has none."""
+    lake = lake or Lake.scratch(spark)
+    layers.ensure_gold(lake, read_input(spark, data_dir, "census"), views.codebook(spark, data_dir))
+    table = layers.layer_table(lake, "gold", rules.FULL)
+    table.register()
+    return spark.table(table.name)
+
+
+def update_where(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store the raw records, update their dirty labels, and show the whole table afterwards."""
+    table = layers.store_raw(lake or Lake.scratch(spark), read_input(spark, data_dir, "census"))
+    layers.repair_in_place(table)
+    return table.read()
 
 
 def biased_view(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

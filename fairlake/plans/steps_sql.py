@@ -28,8 +28,22 @@ BIASED_VIEW = EXCLUDE_COHORT
 
 REPLACE_TABLE_AS = EXCLUDE_COHORT
 
+CREATE_LAYERS = f"""
+WITH {CENSUS_LAYERS},
+sizes AS (
+    SELECT count(*) FILTER (variant = 'full') AS census,
+        count(*) FILTER (variant = 'biased') AS census_biased
+    FROM bronze
+)
+SELECT unnest(['bronze', 'silver', 'gold']) AS layer, table_name, row_count
+FROM sizes UNPIVOT (row_count FOR table_name IN (census, census_biased))"""
+
 OVERWRITE_TABLE = f"WITH {CENSUS_LAYERS} SELECT * FROM repaired"
 
+SCAN_TABLE = f"WITH {CENSUS_LAYERS} SELECT * EXCLUDE (variant) FROM gold WHERE variant = 'full'"
+
+UPDATE_WHERE = f"SELECT * REPLACE ({REPAIRED_INCOME} AS income) FROM census"
+
 BINARIZE_LABEL = f"""
 WITH {CENSUS_LAYERS}
 SELECT * REPLACE (coalesce(income = '>50K', false)::BIGINT AS income) FROM repaired"""

@@ -58,12 +58,17 @@ class Table:
             raise FileNotFoundError(f"{self.name} has not been written to {self._versions.parent}")
         return self._versions.path(versions[-1])
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame stays on this version when the table is replaced."""
+    def register(self) -> None:
+        """Enter the current version in the catalog, which a new session may not know of."""
         folder = self.location()
         if self._published is None or self._published[0] != folder:
             self._publish(folder, self._spark.read.parquet(folder).schema)
-        return self._spark.read.schema(self._published[1]).parquet(folder)
+
+    def read(self) -> DataFrame:
+        """The current rows. The frame stays on this version when the table is replaced."""
+        self.register()
+        folder, schema = self._published
+        return self._spark.read.schema(schema).parquet(folder)
 
     def replace(self, df: DataFrame) -> None:
         """Store ``df``, which may itself read this table, in place of any earlier rows."""

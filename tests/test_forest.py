@@ -166,6 +166,13 @@ def test_a_feature_with_many_values_is_binned(spark):
     assert forest.predict(rows).where("prediction <> label").count() <= 20_000 / training.MAX_BINS
 
 
+def test_many_rare_values_do_not_crowd_out_the_common_ones(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id < 5000, 1000 + id, id % 10) AS x")
+    rows = rows.selectExpr("*", "hash(id) AS noise", "bigint(x = 4) AS label")
+    forest = fit_forest(rows, Roles("id", ["x", "noise"], "label"), PLAIN)
+    assert forest.predict(rows).where("prediction <> label").isEmpty()
+
+
 @pytest.mark.parametrize("copies", [1, 6])
 def test_bootstrap_draws_are_poisson(copies):
     size, chance = 200_000, np.random.default_rng(0)

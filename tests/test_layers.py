@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from fairlake.census import layers, revisions, views
 from fairlake.census.schemas import read_input
 from fairlake.plans import layers as jobs
-from fairlake.plans import layers_sql, preparation, profiles, searches, searches_sql
+from fairlake.plans import layers_sql, preparation, profiles, searches, searches_sql, steps
 from fairlake.plans.shared_sql import LAYERS
 from fairlake.schema import SchemaError
 from fairlake.sources.tables import Table
@@ -83,6 +83,11 @@ def test_a_stopped_refresh_finishes_when_run_again(spark, open_lake, awkward_dir
     assert_same_rows(layers.read_layer(lake, "gold"), run_sql(awkward_dir, REVISED_GOLD))
 
 
+def test_a_new_session_finds_stored_gold_by_name(spark, open_lake):
+    stored = jobs.gold_layer(spark, TINY, open_lake()).where("variant = 'full'").drop("variant")
+    assert_same_rows(steps.scan_table(spark, TINY, open_lake()), stored)
+
+
 def test_the_run_log_takes_no_trial_twice(spark, open_lake):
     searches.run_log(spark, TINY, open_lake())
     again = searches.run_log(spark, TINY, open_lake())
