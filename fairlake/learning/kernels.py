@@ -84,16 +84,23 @@ class Counter:
         self._cells = (bins + first_bins + stratum.astype(int) * self._shape[1]).astype(np.int32)
 
     def histogram(
-        self, cuts: np.ndarray, candidates: np.ndarray, rows: np.ndarray, draws: np.ndarray
+        self,
+        cuts: np.ndarray,
+        growing: np.ndarray,
+        candidates: np.ndarray,
+        sample: tuple[np.ndarray, np.ndarray],
     ) -> np.ndarray:
-        """Count ``rows``, each ``draws`` times, in the bins of their node's candidate features."""
-        positions = self._router.positions(cuts).take(rows).astype(np.intp)
+        """Count a sample of rows and their draws in the ``growing`` nodes' candidate features."""
+        rows, draws = sample
+        positions = self._router.positions(cuts).take(rows).astype(int)
         starts = positions * self._width
         counts = np.zeros(self._shape, np.int64)
         for feature_starts in candidates.T * self._cells.shape[1]:
-            cells = self._cells.take(feature_starts.take(positions) + rows)
-            np.add.at(counts.ravel(), starts + cells, draws)
-        return _occupied(counts)
+            places = feature_starts.take(positions)
+            places += rows
+            cells = np.add(self._cells.take(places), starts, out=places)
+            np.add.at(counts.ravel(), cells, draws)
+        return _occupied(counts, growing.repeat(self._width))
 
 
 def bootstrap(
@@ -121,8 +128,8 @@ def add_histograms(parts: Iterable[np.ndarray], strata: int, cells: int) -> np.n
     return _occupied(counts)
 
 
-def _occupied(counts: np.ndarray) -> np.ndarray:
-    occupied = np.flatnonzero(counts.any(axis=0))
+def _occupied(counts: np.ndarray, wanted: np.ndarray | bool = True) -> np.ndarray:
+    occupied = np.flatnonzero((counts > 0).any(axis=0) & wanted)
     return np.vstack([occupied, counts.take(occupied, axis=1)])
 
 

@@ -179,11 +179,11 @@ def _count_block(level: Level, lanes: int, block: dict) -> Iterator[tuple[tuple,
             sample = bootstrap(*sample, chance)
         chance = np.random.default_rng([level.seed, 1, tree, level.depth])
         shuffled = chance.permuted(np.tile(recipe.features, (2**level.depth, 1)), axis=1)
+        candidates = shuffled[:, : recipe.candidates]
         for forests in shapes.values():
-            sapling = level.saplings[forests[0]]
-            found = counter.histogram(sapling.cuts[tree], shuffled[:, : recipe.candidates], *sample)
-            wanted = sapling.growing[tree].take(found[0] // sum(level.bin_counts))
-            yield (tree, forests, block["number"]), found.compress(wanted, axis=1)
+            first = level.saplings[forests[0]]
+            histogram = counter.histogram(first.cuts[tree], first.growing[tree], candidates, sample)
+            yield (tree, forests, block["number"]), histogram
 
 
 def _alike_trees(level: Level, lane: int, lanes: int) -> dict[tuple, dict[bytes, list[int]]]:

@@ -1,7 +1,7 @@
-"""Jobs that backfill the streaming tables, by replaying stored inputs in several batches.
+"""Jobs that stream the input tables into the lake, in several batches, until they have caught up.
 
-Run again on the same lake, each one resumes from its checkpoint. To follow files as they arrive,
-give the same feeds a stream from ``streaming.arrivals.read_arrivals``.
+Run again on the same lake, each one resumes from its checkpoint and takes in any new files. To keep
+one running instead, start its feed from ``fairlake.streaming`` with a trigger of your own.
 """
 
 from pyspark.sql import DataFrame, SparkSession

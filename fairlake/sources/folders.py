@@ -21,13 +21,18 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def _find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob ``pattern``."""
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     file_system, path = _resolve(spark, f"{literal}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under ``folder``."""
     file_system, path = _resolve(spark, folder)
@@ -76,5 +81,5 @@ class NumberedFolders:
             file_system.delete(path, True)
 
     def _numbers(self, suffix: str = "") -> list[int]:
-        paths = find(self._spark, self.parent, f"{self.counter}=*{suffix}")
+        paths = _find(self._spark, self.parent, f"{self.counter}=*{suffix}")
         return sorted(int(path.removesuffix(suffix).rpartition("=")[2]) for path in paths)

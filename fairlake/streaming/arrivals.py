@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from fairlake.schema import conform
 from fairlake.session import temporary_settings
-from fairlake.sources.folders import NumberedFolders, find
+from fairlake.sources.folders import NumberedFolders, is_folder
 from fairlake.sources.lake import Lake
 from fairlake.sources.tables import StreamTable, Table
 
@@ -30,21 +30,20 @@ def read_arrivals(
 
 
 def replay(spark: SparkSession, table: str, schema: StructType, spare_folder: str) -> DataFrame:
-    """The Parquet table at the path ``table`` as a stream of several batches, for a backfill.
+    """The Parquet table at the path ``table`` as a stream of several batches.
 
-    Its files are read where they lie. Only a table of too few files is first cut into more, once,
-    in ``spare_folder``; a restart finds those again, so its checkpoint knows which it has seen.
+    A folder is read where it lies, so a later run takes in the files added since. A single file is
+    first cut into several, once, in ``spare_folder``, where a restart finds them again.
     """
-    rows = conform(spark.read.parquet(table), schema, table)
-    inbox, files = table, len(rows.inputFiles())
-    if files < REPLAY_BATCHES:
+    rows, inbox = conform(spark.read.parquet(table), schema, table), table
+    if not is_folder(spark, table):
         copies = NumberedFolders(spark, spare_folder, "copy")
         if not copies.complete():
             copies.write(rows, maxRecordsPerFile=math.ceil(rows.count() / REPLAY_BATCHES))
         inbox = copies.path(copies.complete()[0])
-        files = len(find(spark, inbox, "*.parquet"))
-    files_per_batch = min(max(1, round(files / REPLAY_BATCHES)), MAX_FILES_PER_BATCH)
-    return read_arrivals(spark, inbox, schema, files_per_batch)
+        rows = spark.read.schema(schema).parquet(inbox)
+    files_per_batch = max(1, round(len(rows.inputFiles()) / REPLAY_BATCHES))
+    return read_arrivals(spark, inbox, schema, min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
 @dataclass(frozen=True)

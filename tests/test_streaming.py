@@ -114,6 +114,16 @@ def test_several_files_are_replayed_where_they_lie(spark, lake, inbox, awkward_d
     assert lake.table("reports", "live_positive_rate").location().endswith("version=3")
 
 
+def test_a_folder_that_grows_between_runs_is_counted_once(
+    spark, open_lake, inbox, awkward_dir, tmp_path
+):
+    census = inbox("census")
+    for part in range(3):
+        census.deliver(part)
+        found = streams.stream_positive_rate(spark, str(tmp_path), open_lake())
+    assert_same_rows(found, run_sql(awkward_dir, streams_sql.STREAM_POSITIVE_RATE))
+
+
 def test_a_stream_leaves_the_sessions_settings_alone(spark):
     before = spark.conf.getAll
     streams.stream_fairness_monitor(spark, TINY)
