@@ -1,8 +1,8 @@
 """Splits, folds and resampling.
 
-Each operator returns a column that says what becomes of a row. It depends only on the row's own
-values, so it repeats however the table is ordered or divided, survives retried tasks and needs no
-shuffle. ``key`` always names a column of unique, non-null integers.
+What becomes of a row is a column that depends only on the row's own values. So it repeats however
+the table is ordered or divided, survives retried tasks and needs no shuffle. ``key`` always names
+a column of unique, non-null integers.
 """
 
 import math

@@ -6,6 +6,7 @@ it is complete. A table is found again from its folder alone, also under a fresh
 """
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -39,6 +40,13 @@ def _point_catalog_at(spark: SparkSession, name: str, folder: str, schema: Struc
     spark.sql(definition, {"folder": folder})
 
 
+class Version(NamedTuple):
+    """One complete write of a table."""
+
+    folder: str
+    schema: StructType
+
+
 class Table:
     """A table that is replaced as a whole."""
 
@@ -46,7 +54,7 @@ class Table:
         self.name = name
         self._spark = spark
         self._versions = NumberedFolders(spark, folder, "version")
-        self._published: tuple[str, StructType] | None = None
+        self._published: Version | None = None
 
     def exists(self) -> bool:
         return bool(self._versions.complete())
@@ -58,17 +66,17 @@ class Table:
             raise FileNotFoundError(f"{self.name} has not been written to {self._versions.parent}")
         return self._versions.path(versions[-1])
 
-    def register(self) -> None:
-        """Enter the current version in the catalog, which a new session may not know of."""
+    def register(self) -> Version:
+        """The current version, entered in the catalog in case this session doesn't know it yet."""
         folder = self.location()
-        if self._published is None or self._published[0] != folder:
+        if self._published is None or self._published.folder != folder:
             self._publish(folder, self._spark.read.parquet(folder).schema)
+        return self._published
 
     def read(self) -> DataFrame:
         """The current rows. The frame stays on this version when the table is replaced."""
-        self.register()
-        folder, schema = self._published
-        return self._spark.read.schema(schema).parquet(folder)
+        version = self.register()
+        return self._spark.read.schema(version.schema).parquet(version.folder)
 
     def replace(self, df: DataFrame) -> None:
         """Store ``df``, which may itself read this table, in place of any earlier rows."""
@@ -87,7 +95,7 @@ class Table:
 
     def _publish(self, folder: str, schema: StructType) -> None:
         _point_catalog_at(self._spark, self.name, folder, schema)
-        self._published = (folder, schema)
+        self._published = Version(folder, schema)
 
 
 class MergeTable(Table):
@@ -108,6 +116,7 @@ class MergeTable(Table):
     ):
         super().__init__(spark, name, folder)
         self._apply = apply
+        self._version_bytes: dict[str, int] = {}
 
     def read(self) -> DataFrame:
         rows, pending = super().read(), self._pending()
@@ -118,10 +127,10 @@ class MergeTable(Table):
 
     def merge(self, changes: DataFrame) -> None:
         """Take ``changes``, which have the table's columns, all at once or not at all."""
-        pending = self._pending()
-        writes = pending.write(conform(changes, super().read().schema, "the changes"))
+        version, pending = self.register(), self._pending()
+        writes = pending.write(conform(changes, version.schema, "the changes"))
         pending_bytes = size_in_bytes(self._spark, pending.parent)
-        if writes >= COMPACT_AT_WRITES or self._outgrown_by(pending_bytes):
+        if writes >= COMPACT_AT_WRITES or self._outgrow(version.folder, pending_bytes):
             self.compact()
 
     def compact(self) -> None:
@@ -129,11 +138,13 @@ class MergeTable(Table):
         if self._pending().complete():
             self.replace(self.read())
 
-    def _outgrown_by(self, pending_bytes: int) -> bool:
+    def _outgrow(self, folder: str, pending_bytes: int) -> bool:
+        """Whether the changes are large beside their version, whose files are listed only once."""
         if pending_bytes <= COMPACT_AT_BYTES:
             return False
-        table_bytes = size_in_bytes(self._spark, self.location()) - pending_bytes
-        return pending_bytes > COMPACT_AT_SHARE * table_bytes
+        if folder not in self._version_bytes:
+            self._version_bytes = {folder: size_in_bytes(self._spark, folder) - pending_bytes}
+        return pending_bytes > COMPACT_AT_SHARE * self._version_bytes[folder]
 
     def _pending(self) -> NumberedFolders:
         # Spark passes over names that start with an underscore when it reads the version itself.
