@@ -38,6 +38,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that jobs running beside it keep theirs."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -77,15 +87,20 @@ def checkpoint_by_key(df: DataFrame, key: str) -> DataFrame:
         return checkpoint(df.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key))
 
 
+def write_scratch(df: DataFrame) -> str:
+    """Write ``df`` as Parquet to a new scratch folder that stays until the run ends."""
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(folder)
+    remove_at_exit(df.sparkSession, folder)
+    return folder
+
+
 def stash(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet that stays in the shared folder until the run ends.
 
     Unlike a checkpoint, the copy is columnar, so later passes read only the columns they need.
     """
-    folder = scratch_folder(df.sparkSession)
-    df.write.parquet(folder)
-    remove_at_exit(df.sparkSession, folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(write_scratch(df))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

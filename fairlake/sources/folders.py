@@ -21,10 +21,19 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def _literal(location: str) -> str:
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", location)
+
+
+def as_pattern(location: str) -> str:
+    """A glob that matches only ``location``. A stream reads a single file only through a glob."""
+    parent, slash, name = location.rstrip("/").rpartition("/")
+    return f"{_literal(parent)}{slash}{{{_literal(name)}}}"
+
+
 def _find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob ``pattern``."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, path = _resolve(spark, f"{literal}/{pattern}")
+    file_system, path = _resolve(spark, f"{_literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 

@@ -8,19 +8,10 @@ from fairlake.census.schemas import KEY
 from fairlake.operators import metrics
 from fairlake.session import checkpoint_by_key
 from fairlake.sources.lake import Lake
-from fairlake.streaming.arrivals import Feed, batch_feed
+from fairlake.streaming.arrivals import STATE_ON_DISK, Feed, batch_feed
 
 SECONDS_PER_DAY = 86_400
 
-# Keeps a stream's state on the executors' disks, with only its changes going to the checkpoint.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def positive_rate_feed(raw: DataFrame, lake: Lake, state_partitions: int = 8) -> Feed:
     """Publish the size and high-income share of each sex and race after every batch.

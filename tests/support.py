@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from fairlake.census.schemas import INPUTS
 from fairlake.operators.bounded import local_frame
 
+if "TEST_DATA_DIR" not in os.environ:
+    raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
 TINY, SMALL, MEDIUM = (
     str(Path(os.environ["TEST_DATA_DIR"], scale)) for scale in ("sf0.001", "sf0.01", "sf0.1")
 )
@@ -39,9 +41,8 @@ def read_records(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in INPUTS:
-            if Path(data_dir, f"{name}.parquet").exists():
-                database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 
