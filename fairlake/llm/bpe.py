@@ -30,6 +30,9 @@ CHUNK_CACHE_BYTES = 16 << 20
 
 _ID_BYTES = 4
 _WHITE_SPACE = re.compile(rb"\s")
+_LATIN_LETTERS = [chr(code) for code in [*range(128), *range(0xC0, 0x100)] if chr(code).isalpha()]
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{''.join(_LATIN_LETTERS)}]+)([{_MARKS}]?)")
 
 
 def encode_documents(
@@ -149,13 +152,49 @@ def _encode_shared_chunks(docs: DataFrame, definition: str, digests: set[bytes])
     return {bytes(digest): bytes(ids) for digest, ids in encoded.collect()}
 
 
+class _Words:
+    """A cache of encoded words that spares plain ones the library's costly normalisation.
+
+    What each Latin letter becomes is asked once, and such words then go straight to the BPE model.
+    A tokenizer that treats a letter differently beside others gets no such shortcut.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._encode, self._model = _plain_encoder(tokenizer), tokenizer.model
+        self.ids = Memo(self._with_shortcut, WORD_CACHE_BYTES)
+        self._spelling = {ord(letter): _prepared(tokenizer, letter) for letter in _LATIN_LETTERS}
+        probes = [f"{''.join(_LATIN_LETTERS)}{mark}".encode() for mark in _MARKS]
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        agrees = all(self.ids[probe] == self._encode(probe) for probe in probes)
+        if not agrees or any(map(_PLAIN_WORD.fullmatch, added)):
+            self.ids = Memo(self._encode, WORD_CACHE_BYTES)
+
+    def _with_shortcut(self, word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            return self._encode(word)
+        if plain[2]:
+            return self.ids[word[:-1]] + self.ids[word[-1:]]
+        tokens = self._model.tokenize(plain[1].translate(self._spelling))
+        return array("i", [token.id for token in tokens]).tobytes()
+
+
+def _prepared(tokenizer: Tokenizer, text: str) -> str:
+    """``text`` as it reaches the tokenizer's model."""
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
+
+
 class _Codec:
     """A tokenizer with the broadcast chunks and this worker's caches."""
 
     def __init__(self, definition: str, shared: dict[bytes, bytes]):
         self._tokenizer = Tokenizer.from_str(definition)
         self._shared = shared
-        self._words = Memo(_plain_encoder(self._tokenizer), WORD_CACHE_BYTES)
+        self._words = _Words(self._tokenizer).ids
         self._chunks = Memo(self.encode_words, CHUNK_CACHE_BYTES)
         ids = range(self._tokenizer.get_vocab_size())
         self._tokens = pa.array(map(self._tokenizer.id_to_token, ids), pa.string())
