@@ -2,5 +2,6 @@
 
 from fairlake.session import build_session
 from fairlake.sources.lake import Lake
+from fairlake.sources.tables import Storage
 
-__all__ = ["Lake", "build_session"]
+__all__ = ["Lake", "Storage", "build_session"]

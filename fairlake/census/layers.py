@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlake.census import rules
+from fairlake.census import rules, views
 from fairlake.census.rules import BIASED, FULL, VARIANTS
-from fairlake.census.schemas import BRONZE, LABEL
+from fairlake.census.schemas import BRONZE, KEY, LABEL
 from fairlake.functions.text import is_dirty_label
+from fairlake.operators.bounded import local_frame
 from fairlake.operators.encoding import Codebook
 from fairlake.operators.features import is_complete
 from fairlake.operators.joins import stacked
@@ -23,6 +24,8 @@ from fairlake.sources.lake import LAYERS, Lake
 from fairlake.sources.tables import Table
 
 TABLE_NAMES = {FULL: "census", BIASED: "census_biased"}
+# Which rows with the flag ``in_biased`` belong to each variant, in SQL.
+MEMBERS = {FULL: "true", BIASED: "in_biased"}
 
 
 def layer_table(lake: Lake, layer: str, variant: str) -> Table:
@@ -78,23 +81,24 @@ def store_all(lake: Lake, raw: DataFrame, codebook: Codebook) -> None:
     store_gold(lake, codebook)
 
 
-def gold_copies(raw: DataFrame, codebook: Codebook) -> dict[str, DataFrame]:
-    """Both gold variants of raw records, each as one projection with no table in between."""
-    full = rules.repair(conform(raw, BRONZE, "the raw records"))
-    bronze = {FULL: full, BIASED: rules.biased_copy(full)}
-    return {variant: rules.encode(rules.clean(bronze[variant]), codebook) for variant in VARIANTS}
+def ensure_gold(lake: Lake, data_dir: str) -> None:
+    """Store the census's gold tables by key, unless an earlier call did so from the same files."""
+    source = views.gold_source(lake.spark, data_dir)
 
+    def ensure(variant: str) -> None:
+        table = layer_table(lake, "gold", variant)
+        if not table.is_from(source):
+            rows = views.gold_rows(lake.spark, data_dir)
+            table.replace(rows.where(MEMBERS[variant]).drop("in_biased"), KEY, source)
 
-def ensure_gold(lake: Lake, raw: DataFrame, codebook: Codebook) -> None:
-    """Store whichever gold table is absent, straight from raw records."""
+    concurrently(lake.spark, *(partial(ensure, variant) for variant in VARIANTS))
 
-    def ensure(variant: str, rows: DataFrame) -> None:
-        table = layer_table(lake, "gold", variant)
-        if not table.exists():
-            table.replace(rows)
 
-    copies = gold_copies(raw, codebook)
-    concurrently(lake.spark, *(partial(ensure, *copy) for copy in copies.items()))
+def flagged_gold(raw: DataFrame, codebook: Codebook) -> DataFrame:
+    """Raw records as gold rows with ``in_biased``, in one projection with no table in between."""
+    bronze = rules.repair(conform(raw, BRONZE, "the raw records"))
+    flagged = bronze.withColumn("in_biased", rules.in_biased_copy())
+    return rules.encode(rules.clean(flagged), codebook)
 
 
 def _derive(lake: Lake, source: str, target: str, step: Callable[[DataFrame], DataFrame]) -> None:
@@ -109,9 +113,14 @@ def read_layer(lake: Lake, layer: str) -> DataFrame:
     return stacked("variant", {name: layer_table(lake, layer, name).read() for name in VARIANTS})
 
 
-def label_repair_counts(raw: DataFrame) -> DataFrame:
-    """Records per spelling of the label, at each ``stage``: before and after the repair."""
-    spellings = value_counts(raw, [LABEL]).select(
+def label_repair_counts(raw: DataFrame, unlabelled: int = 0) -> DataFrame:
+    """Records per spelling of the label, at each ``stage``: before and after the repair.
+
+    ``unlabelled`` is the number of records beyond ``raw`` whose label is null.
+    """
+    beyond = [(None, unlabelled)] if unlabelled else []
+    counts = value_counts(raw, [LABEL])
+    spellings = counts.union(local_frame(raw.sparkSession, beyond, counts.schema)).select(
         "total", F.col(LABEL).alias("before"), rules.repaired_income().alias("after")
     )
     stages = spellings.unpivot("total", ["before", "after"], "stage", LABEL)

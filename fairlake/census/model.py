@@ -12,6 +12,7 @@ from fairlake.operators.encoding import Codebook
 from fairlake.operators.features import is_complete
 from fairlake.operators.sampling import held_out
 from fairlake.session import stash
+from fairlake.sources.folders import is_written, qualified, source_of
 from fairlake.sources.lake import Lake
 
 INCOME = Roles(KEY, FEATURES, LABEL)
@@ -28,14 +29,25 @@ def train_and_test(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~is_test), rows.where(is_test)
 
 
-def saved_baseline(lake: Lake, data_dir: str) -> Forest:
-    """The lake's baseline forest, loaded. If there is none yet, it is fitted and saved first."""
-    folder = lake.folder("models", "baseline")
+def saved_baseline(lake: Lake, data_dir: str) -> str:
+    """Where the baseline forest of this census lies. If the lake has none, it is fitted first."""
+    folder, source = lake.folder("models", "baseline"), views.gold_source(lake.spark, data_dir)
     path = latest_model(lake.spark, folder)
-    if path is None:
+    if path is None or source_of(lake.spark, path) != source:
         rows = examples(lake.spark, data_dir)
-        path = save_model(fit_forest(rows, INCOME), folder, rows, KEY)
-    return load_model(lake.spark, path)
+        path = save_model(fit_forest(rows, INCOME), folder, rows, KEY, source)
+    return path
+
+
+def chosen_model(lake: Lake, data_dir: str, choice: str | None) -> str:
+    """Where a model lies, given its path, or its run id or name in the lake; else the baseline."""
+    if choice is None:
+        return saved_baseline(lake, data_dir)
+    folder = qualified(lake.spark, choice) if "/" in choice else lake.folder("models", choice)
+    path = folder if is_written(lake.spark, folder) else latest_model(lake.spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"no model is saved in {folder}")
+    return path
 
 
 def score_answers(answers: DataFrame, codebook: Codebook, forest: Forest) -> DataFrame:

@@ -8,18 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlake.census import rules
-from fairlake.census.layers import TABLE_NAMES, layer_table
-from fairlake.census.rules import FULL, VARIANTS
+from fairlake.census.layers import MEMBERS, TABLE_NAMES, flagged_gold, layer_table
+from fairlake.census.rules import VARIANTS
 from fairlake.census.schemas import INPUTS, KEY
 from fairlake.operators.encoding import Codebook
 from fairlake.operators.joins import stacked
-from fairlake.operators.merging import apply_changes, latest_per_key, net_changes, upsert
-from fairlake.session import concurrently
+from fairlake.operators.merging import apply_changes, latest_per_key, net_changes, newest_wins
+from fairlake.session import concurrently, stash
+from fairlake.sources.folders import signature
 from fairlake.sources.lake import Lake
 from fairlake.sources.tables import MergeTable
 
 VERSION = ("revised_at", "revision_id")
+NEWEST_WINS = newest_wins(KEY, VERSION)
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def revisable_table(lake: Lake, initial: DataFrame) -> MergeTable:
 
     Each record keeps the version of its revision, so a late, older one can be told from a new one.
     """
-    table = lake.merge_table("bronze", "revised_census", partial(upsert, key=KEY, version=VERSION))
+    table = lake.merge_table("bronze", "revised_census", NEWEST_WINS)
     if not table.exists():
         declared = INPUTS["census_revisions"]
         unrevised = {name: F.lit(None).cast(declared[name].dataType) for name in VERSION}
@@ -42,23 +43,36 @@ def revisable_table(lake: Lake, initial: DataFrame) -> MergeTable:
 def refresh_gold(lake: Lake, revisions: DataFrame, codebook: Codebook) -> DataFrame:
     """Bring both stored gold tables up to date, and return the net changes by ``variant``.
 
-    Only revised records are cleaned and encoded. The winning revisions are kept in the lake, so
-    those that come again, or after a newer one, change nothing.
+    The winning revisions are kept in the lake. Only those that are new among them are cleaned and
+    encoded, and only the key ranges that they fall into are read and written.
     """
-    winners = lake.table("bronze", "winning_revisions")
-    known = revisions.unionByName(winners.read()) if winners.exists() else revisions
-    winners.replace(winning_revisions(known))
-    bronze = rules.repair(winners.read()).withColumn("in_biased", rules.in_biased_copy())
-    revised = rules.encode(rules.clean(bronze), codebook)
+    golds = {variant: layer_table(lake, "gold", variant) for variant in VARIANTS}
+    for gold in golds.values():
+        if not gold.register().ranges:
+            gold.replace(gold.read(), KEY)
+    arrived = stash(winning_revisions(revisions))
+    # Gold tables that were made anew have taken no revision yet.
+    source = signature(*(gold.location() for gold in golds.values()))
+    winners, fresh = lake.table("bronze", "winning_revisions"), arrived
+    if continues := winners.is_from(source):
+        known = winners.read_around(arrived.select(KEY))
+        known = known.select(KEY, F.struct(*VERSION).alias("known"))
+        is_newer = F.col("known").isNull() | (F.struct(*VERSION) > F.col("known"))
+        fresh = stash(arrived.join(known, KEY, "left").where(is_newer).select(*arrived.columns))
+    revised = flagged_gold(fresh, codebook)
 
     def refresh(variant: str) -> DataFrame:
-        gold = layer_table(lake, "gold", variant)
-        changes = lake.table("gold", f"{TABLE_NAMES[variant]}_changes")
-        belongs = F.lit(True) if variant == FULL else F.col("in_biased")
-        changes.replace(net_changes(gold.read(), revised, KEY, belongs))
-        if not changes.read().isEmpty():
-            gold.replace(apply_changes(gold.read(), changes.read(), KEY))
-        return changes.read()
+        gold, table = golds[variant], lake.table("gold", f"{TABLE_NAMES[variant]}_changes")
+        stored = gold.read_around(fresh.select(KEY))
+        table.replace(net_changes(stored, revised, KEY, F.expr(MEMBERS[variant])))
+        changes = table.read()
+        gold.rewrite(changes.select(KEY), lambda rows: apply_changes(rows, changes, KEY))
+        return changes
 
     refreshed = concurrently(lake.spark, *(partial(refresh, variant) for variant in VARIANTS))
+    # The winners are recorded last, so that after a stop they count as new again.
+    if continues:
+        winners.rewrite(fresh.select(KEY), lambda rows: NEWEST_WINS.apply(rows, fresh))
+    else:
+        winners.replace(fresh, KEY, source)
     return stacked("variant", dict(zip(VARIANTS, refreshed)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fairlake.schema import INSTANT, INTEGER, NUMBER, TEXT, conform, schema_of
+from fairlake.sources.folders import files_signature
 
 # A record's identity. It is never a feature.
 KEY = "row_id"
@@ -78,6 +79,11 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def input_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A name for the present state of some input tables, which changes when their files do."""
+    return files_signature(spark, *(input_path(data_dir, name) for name in names))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, checked against its declared schema."""
     return conform(spark.read.parquet(input_path(data_dir, name)), INPUTS[name], name)

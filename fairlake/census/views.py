@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fairlake.census import rules
-from fairlake.census.schemas import BRONZE, FEATURES, read_input
+from fairlake.census.schemas import BRONZE, FEATURES, input_signature, read_input
 from fairlake.operators import trials
 from fairlake.operators.encoding import Codebook
 from fairlake.operators.features import is_complete
@@ -13,6 +13,11 @@ def codebook(spark: SparkSession, data_dir: str) -> Codebook:
     return Codebook(read_input(spark, data_dir, "category_codes"))
 
 
+def gold_source(spark: SparkSession, data_dir: str) -> str:
+    """The signature of all that the census's gold rows are made from."""
+    return input_signature(spark, data_dir, "census", "category_codes")
+
+
 def labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw census with its 0/1 training ``label``."""
     return read_input(spark, data_dir, "census").withColumn("label", rules.label_of_raw())

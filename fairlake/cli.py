@@ -57,13 +57,15 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(job=job, job_name=name, lake=None)
+        command.set_defaults(job=job, job_name=name, lake=None, model=None)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output", help="write the result to this new folder, as Parquet")
         command.add_argument("--show", type=int, default=20, help="otherwise, print so many rows")
         if "lake" in inspect.signature(job).parameters:
             command.add_argument("--lake", help="the folder to keep tables and models in")
             command.add_argument("--prefix", default="", help="put before the lake's namespaces")
+        if "model" in inspect.signature(job).parameters:
+            command.add_argument("--model", help="a saved model's path, or its run id in the lake")
     return parser
 
 
@@ -74,6 +76,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session(f"fairlake {arguments.job_name}")
     options = {"lake": Lake(spark, arguments.lake, arguments.prefix)} if arguments.lake else {}
+    if arguments.model:
+        options["model"] = arguments.model
     result = arguments.job(spark, arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

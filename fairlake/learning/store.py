@@ -33,10 +33,12 @@ MODEL_COLUMNS = {
 }
 
 
-def save_model(forest: Forest, folder: str, rows: DataFrame, key: str) -> str:
+def save_model(
+    forest: Forest, folder: str, rows: DataFrame, key: str, source: str | None = None
+) -> str:
     """Save ``forest`` as the next version in ``folder`` and return that version's path.
 
-    The ``rows`` with the lowest ``key`` are saved with it as example inputs.
+    The ``rows`` with the lowest ``key`` are saved with it as example inputs, and so is ``source``.
     """
     spark = rows.sparkSession
     examples = conform(preview(rows, key, EXAMPLE_ROWS), forest.signature, "the example rows")
@@ -53,7 +55,7 @@ def save_model(forest: Forest, folder: str, rows: DataFrame, key: str) -> str:
     )
     schema = schema_of(**MODEL_COLUMNS, examples=ArrayType(forest.signature))
     versions = NumberedFolders(spark, folder, "version")
-    return versions.path(versions.write(local_frame(spark, [model], schema)))
+    return versions.path(versions.write(local_frame(spark, [model], schema), source))
 
 
 def latest_model(spark: SparkSession, folder: str) -> str | None:

@@ -43,7 +43,7 @@ class Run(NamedTuple):
 
 
 def run_log_table(lake: Lake) -> LogTable:
-    return lake.log_table("experiments", "run_log", RUN_LOG)
+    return lake.log_table("experiments", "run_log", RUN_LOG, key="trial_run_id")
 
 
 class Tracker:

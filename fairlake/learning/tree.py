@@ -171,7 +171,7 @@ def _shortlist(histogram: DataFrame, by: str, trees: dict) -> Iterator[tuple]:
         .transform(join_groups, nodes, [by, "node"])
         .where(shifts_the_labels)
         .withColumn("cost", impurity(low, high) + impurity(all_low - low, all_high - high))
-        .transform(with_group_totals, [by, "node"], best=F.min("cost"))
+        .transform(with_group_totals, [by, "node"], few_groups=True, best=F.min("cost"))
         .where(F.col("cost") <= F.col("best") * (1 + TOLERANCE))
     )
     for row in splits.toLocalIterator():

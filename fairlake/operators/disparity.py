@@ -87,7 +87,8 @@ def association(levels: DataFrame, by: Sequence[str]) -> DataFrame:
     them. With two target values, a level's two cells add up to one term, empty cells included.
     Both measures are null where the feature or the target is constant.
     """
-    rated = with_group_totals(checkpoint(levels), by, rate=F.sum("ones") / F.sum("rows"))
+    rate = F.sum("ones") / F.sum("rows")
+    rated = with_group_totals(checkpoint(levels), by, few_groups=True, rate=rate)
     expected = F.col("rows") * F.col("rate")
     term = F.try_divide((F.col("ones") - expected) ** 2, expected * (1 - F.col("rate")))
     chi_square = F.when(F.count("*") > 1, F.sum(term))

@@ -68,7 +68,12 @@ def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFr
     return df.join(groups.withColumnsRenamed(renamed), same_group, "left").drop(*renamed.values())
 
 
-def with_group_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Give each row aggregates over its group. A window would put the whole group in one task."""
+def with_group_totals(
+    df: DataFrame, keys: Sequence[str], few_groups: bool = False, **totals: Column
+) -> DataFrame:
+    """Give each row aggregates over its group. A window would put the whole group in one task.
+
+    With ``few_groups``, whose number must not grow with the data, the totals are broadcast.
+    """
     groups = df.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return join_groups(df, groups, keys)
+    return join_groups(df, F.broadcast(groups) if few_groups else groups, keys)

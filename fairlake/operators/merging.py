@@ -1,6 +1,7 @@
 """Upserts, late halves and change sets for tables with one row per key."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,34 +19,48 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     return latest.select(*keys, "_row.*").select(*df.columns)
 
 
-def upsert(rows: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Replace ``rows`` by newer ``changes`` and add those with a new key.
+class MergeRule(NamedTuple):
+    """How the rows of one ``key`` become one: by an ``aggregate`` in SQL, with ``{}`` for a column.
 
-    A null version is older than any other. Since a change must be newer than the stored row, the
-    order and number of times in which changes are applied don't matter.
+    It is SQL so that a view in the catalog can apply it too.
     """
-    winners = latest_per_key(changes, [key], version)
 
-    def versions_of(df: DataFrame) -> DataFrame:
-        versioned = df.dropna(how="all", subset=version)
-        return versioned.select(F.col(key).alias("_key"), F.struct(*version).alias("_other"))
+    key: str
+    aggregate: str
 
-    same_key, own, other = F.col(key) == F.col("_key"), F.struct(*version), F.col("_other")
-    kept = rows.join(versions_of(winners), same_key & (other > own), "left_anti")
-    newer = winners.join(versions_of(rows), same_key & (other >= own), "left_anti")
-    return kept.unionByName(newer)
+    def reduction(self, columns: Sequence[str], table: str) -> str:
+        """A query for one row per key of ``table``."""
 
+        def value(name: str) -> str:
+            quoted = f"`{name}`"
+            return quoted if name == self.key else f"{self.aggregate.format(quoted)} AS {quoted}"
 
-def combine_parts(rows: DataFrame, parts: DataFrame, key: str, is_whole: Column) -> DataFrame:
-    """Complete ``rows`` with ``parts``, each of which fills some columns and is null in the rest.
+        return f"SELECT {', '.join(map(value, columns))} FROM {table} GROUP BY `{self.key}`"
 
-    A part that comes again changes nothing. Of the rows that are whole already, only the keys
-    take part in a shuffle.
-    """
-    whole = rows.where(is_whole)
-    waiting = rows.where(~is_whole).unionByName(parts.join(whole.select(key), key, "left_anti"))
-    values = (F.max(name).alias(name) for name in rows.columns if name != key)
-    return whole.unionByName(waiting.groupBy(key).agg(*values))
+    def query(self, columns: Sequence[str], rows: str, changes: str) -> str:
+        """The queries ``rows`` and ``changes`` merged. Only changed keys are aggregated."""
+
+        def stored(join: str) -> str:
+            same_key = f"r.`{self.key}` = c.`{self.key}`"
+            return f"SELECT * FROM ({rows}) r {join} JOIN ({changes}) c ON {same_key}"
+
+        changed = self.reduction(columns, f"({stored('SEMI')} UNION ALL {changes})")
+        return f"{stored('ANTI')} UNION ALL {changed}"
+
+    def apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """``rows`` after ``changes``, in whatever order and however often those came."""
+        query = self.query(rows.columns, "SELECT * FROM {rows}", "SELECT * FROM {changes}")
+        return rows.sparkSession.sql(query, rows=rows, changes=changes.select(*rows.columns))
+
+
+def newest_wins(key: str, version: Sequence[str]) -> MergeRule:
+    """The whole row that is highest in the ``version`` columns. Null is lower than any other."""
+    return MergeRule(key, f"max_by({{}}, struct({', '.join(version)}))")
+
+
+def parts_combine(key: str) -> MergeRule:
+    """For rows that each fill some columns and are null in the rest."""
+    return MergeRule(key, "max({})")
 
 
 def net_changes(stored: DataFrame, revised: DataFrame, key: str, belongs: Column) -> DataFrame:

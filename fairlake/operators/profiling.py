@@ -127,7 +127,7 @@ def distribution_shift(df: DataFrame, columns: Sequence[str], kept: Column) -> D
         }
     )
     distance = F.sum(F.abs(F.col("full_share") - F.col("kept_share"))) / 2
-    return with_group_totals(shares, ["column_name"], column_distance=distance)
+    return with_group_totals(shares, ["column_name"], few_groups=True, column_distance=distance)
 
 
 def approx_domain_sizes(df: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that judge logged predictions against the census, overall and group by group."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairlake.census import rules, views
@@ -25,10 +25,13 @@ def _usable_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_records(log: DataFrame, records: DataFrame, *extra: str, how: str = "inner") -> DataFrame:
     """Each prediction once, with any ``extra`` columns of the log, beside its census record.
 
-    Rows with the same prediction id are copies, which each task drops before the shuffle.
+    Rows with the same prediction id are copies. If no record is hot, one shuffle by record serves
+    both to drop them and to join. Otherwise each task drops its own before the salted join.
     """
-    once = log.select("prediction_id", "model_name", KEY, "prediction", *extra).distinct()
-    return salted_join(once, records, KEY, hot_keys(log, KEY), "prediction_id", how)
+    hot = hot_keys(log, KEY)
+    log = log.select("prediction_id", "model_name", KEY, "prediction", *extra)
+    once = (log if hot else log.repartition(KEY)).distinct()
+    return salted_join(once, records, KEY, hot, "prediction_id", how)
 
 
 def _scored(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -100,9 +103,9 @@ def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     # From here on a record has one row per model, however often it was scored.
     latest = latest_per_key(log, [KEY, "model_name"], ["scored_at", "prediction_id"])
     is_baseline, prediction = F.col("model_name") == BASELINE_MODEL, F.col("prediction")
-    baseline = latest.where(is_baseline).select(KEY, prediction.alias("baseline"))
-    others = latest.where(~is_baseline).select(KEY, "model_name", prediction.alias("model"))
-    pairs = others.join(baseline, KEY).join(views.people(spark, data_dir), KEY)
+    baseline = F.max(F.when(is_baseline, prediction)).over(Window.partitionBy(KEY))
+    pairs = latest.withColumn("baseline", baseline).where(~is_baseline).dropna(subset="baseline")
+    pairs = pairs.join(views.people(spark, data_dir), KEY).withColumnRenamed("prediction", "model")
     return metrics.agreement(pairs, ["model_name", "sex", "label"], "model", "baseline")
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairlake.census import layers, revisions, views
-from fairlake.census.schemas import INPUTS, KEY, LABEL, read_input
+from fairlake.census.rules import FULL
+from fairlake.census.schemas import INPUTS, KEY, LABEL, input_signature, read_input
 from fairlake.functions.text import is_dirty_label
 from fairlake.operators.joins import attach_labels
-from fairlake.session import concurrently
 from fairlake.sources.lake import Lake
 
 
@@ -23,12 +23,11 @@ def bronze_layer(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     The label counts before and after the repair go to ``reports.label_repair``.
     """
     lake = lake or Lake.scratch(spark)
-    raw = paired_delivery(spark, data_dir)
-    concurrently(
-        spark,
-        lambda: layers.store_bronze(lake, raw),
-        lambda: lake.table("reports", "label_repair").replace(layers.label_repair_counts(raw)),
-    )
+    layers.store_bronze(lake, paired_delivery(spark, data_dir))
+    # Records without a target have a null label, so the report needs no second join.
+    targets = read_input(spark, data_dir, "census_targets")
+    unlabelled = layers.layer_table(lake, "bronze", FULL).read().count() - targets.count()
+    lake.table("reports", "label_repair").replace(layers.label_repair_counts(targets, unlabelled))
     return layers.read_layer(lake, "bronze")
 
 
@@ -67,19 +66,19 @@ def repair_labels_in_place(
 
 def merge_revisions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Upsert corrected and late records into the stored raw table. Safe to repeat."""
-    census = read_input(spark, data_dir, "census")
-    table = revisions.revisable_table(lake or Lake.scratch(spark), census)
+    lake = lake or Lake.scratch(spark)
+    lake.require_source("revised_census", input_signature(spark, data_dir, "census"))
+    table = revisions.revisable_table(lake, read_input(spark, data_dir, "census"))
     table.merge(revisions.winning_revisions(read_input(spark, data_dir, "census_revisions")))
-    table.compact()
     return table.read().select(*INPUTS["census"].names, "revision_id")
 
 
 def refresh_gold_changes(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Carry revisions through to both gold tables and list the rows inserted, updated or deleted.
 
-    A lake without gold tables first gets them from the census.
+    A lake whose gold tables were not stored for this census first gets them from it.
     """
     lake = lake or Lake.scratch(spark)
     codebook = views.codebook(spark, data_dir)
-    layers.ensure_gold(lake, read_input(spark, data_dir, "census"), codebook)
+    layers.ensure_gold(lake, data_dir)
     return revisions.refresh_gold(lake, read_input(spark, data_dir, "census_revisions"), codebook)

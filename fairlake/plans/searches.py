@@ -1,4 +1,7 @@
-"""Jobs that make sense of the tracking records of earlier parameter searches."""
+"""Jobs that make sense of the tracking records of earlier parameter searches.
+
+Given a lake, the reports read its run log, which also has the searches that were run on it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,29 +12,38 @@ from fairlake.operators import trials
 from fairlake.sources.lake import Lake
 
 
+def _log(spark: SparkSession, data_dir: str, lake: Lake | None) -> DataFrame:
+    return run_log_table(lake).read() if lake else views.run_log(spark, data_dir)
+
+
 def run_log(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Add one typed row per recorded trial to the stored run log. A rerun adds no trial twice."""
+    """Add one typed row per recorded trial to the stored run log. A rerun adds no trial twice.
+
+    A trial whose status, settings or score came in since the last run supersedes its earlier row.
+    """
     table = run_log_table(lake or Lake.scratch(spark))
-    table.append_new(views.run_log(spark, data_dir), "trial_run_id")
+    table.append_new(views.run_log(spark, data_dir))
     return table.read()
 
 
-def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_trial(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Find the best trial of every recorded search, with its settings and score."""
-    return trials.best_trials(views.run_log(spark, data_dir))
+    return trials.best_trials(_log(spark, data_dir, lake))
 
 
-def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_progress(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Trace the best score so far through every search, to show when trials stopped paying."""
+    if lake:
+        return trials.search_progress(run_log_table(lake).read())
     runs = read_input(spark, data_dir, "experiment_runs")
     known = trials.with_search(trials.numbered_trials(runs), runs)
     measured = trials.with_score(known, read_input(spark, data_dir, "run_metrics"))
     return trials.search_progress(measured)
 
 
-def parameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def parameter_effects(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Summarise over all searches which values of each forest setting score well and win."""
-    return trials.parameter_effects(views.run_log(spark, data_dir))
+    return trials.parameter_effects(_log(spark, data_dir, lake))
 
 
 def unfinished_searches(spark: SparkSession, data_dir: str) -> DataFrame:

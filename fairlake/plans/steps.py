@@ -73,9 +73,9 @@ def overwrite_table(spark: SparkSession, data_dir: str, lake: Lake | None = None
 
 
 def scan_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Read the full gold table by its catalog name, after storing it if the lake has none."""
+    """Read the census's full gold table by its catalog name, storing it first if need be."""
     lake = lake or Lake.scratch(spark)
-    layers.ensure_gold(lake, read_input(spark, data_dir, "census"), views.codebook(spark, data_dir))
+    layers.ensure_gold(lake, data_dir)
     table = layers.layer_table(lake, "gold", rules.FULL)
     table.register()
     return spark.table(table.name)

@@ -1,31 +1,37 @@
 """Jobs that stream the input tables into the lake, in several batches, until they have caught up.
 
-Run again on the same lake, each one resumes from its checkpoint and takes in any new files. To keep
-one running instead, start its feed from ``fairlake.streaming`` with a trigger of your own.
+Run again on the same lake, each one resumes from its checkpoint and takes in any new files. It
+raises ``SourceChanged`` if an input that it has used was replaced. To keep one running instead,
+start its feed from ``fairlake.streaming`` with a trigger of your own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairlake.census import model, views
-from fairlake.census.schemas import INPUTS, input_path, read_input
+from fairlake.census import views
+from fairlake.census.model import chosen_model
+from fairlake.census.rules import VARIANTS
+from fairlake.census.schemas import INPUTS, input_path, input_signature, read_input
+from fairlake.learning.store import load_model
 from fairlake.operators.joins import stacked
+from fairlake.sources.folders import signature
 from fairlake.sources.lake import Lake
 from fairlake.streaming import monitors, records
 from fairlake.streaming.arrivals import catch_up, replay
 
 
 def _replayed(lake: Lake, data_dir: str, name: str) -> DataFrame:
-    path = input_path(data_dir, name)
-    return replay(lake.spark, path, INPUTS[name], lake.folder("replays", name))
+    return replay(lake, name, input_path(data_dir, name), INPUTS[name])
 
 
 def stream_gold_records(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Repair, clean and encode records as they arrive, keeping both gold tables current."""
     lake = lake or Lake.scratch(spark)
     raw = _replayed(lake, data_dir, "census")
-    feeds = records.gold_feeds(raw, views.codebook(spark, data_dir), lake)
-    catch_up(*feeds.values())
-    return stacked("variant", {variant: feed.table.read() for variant, feed in feeds.items()})
+    lake.require_source("live_records", input_signature(spark, data_dir, "category_codes"))
+    feed = records.gold_feed(raw, views.codebook(spark, data_dir), lake)
+    catch_up(feed)
+    tables = {variant: spark.table(records.live_gold_name(lake, variant)) for variant in VARIANTS}
+    return stacked("variant", tables)
 
 
 def stream_attach_labels(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -34,7 +40,6 @@ def stream_attach_labels(spark: SparkSession, data_dir: str, lake: Lake | None =
     features = _replayed(lake, data_dir, "census_features")
     feed = records.pairing_feed(features, _replayed(lake, data_dir, "census_targets"), lake)
     catch_up(feed)
-    feed.table.compact()
     return feed.table.read()
 
 
@@ -43,17 +48,22 @@ def stream_merge_revisions(
 ) -> DataFrame:
     """Apply a stream of late, repeated and out-of-order revisions to the stored raw table."""
     lake = lake or Lake.scratch(spark)
+    lake.require_source("revised_census", input_signature(spark, data_dir, "census"))
     arriving = _replayed(lake, data_dir, "census_revisions")
     feed = records.revision_feed(arriving, read_input(spark, data_dir, "census"), lake)
     catch_up(feed)
-    feed.table.compact()
     return feed.table.read().select(*INPUTS["census"].names, "revision_id")
 
 
-def stream_score_records(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Score unlabelled records with the saved baseline as they arrive, storing each once."""
+def stream_score_records(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, model: str | None = None
+) -> DataFrame:
+    """Score unlabelled records with a saved model, by default the baseline, storing each once."""
     lake = lake or Lake.scratch(spark)
-    forest = model.saved_baseline(lake, data_dir)
+    path = chosen_model(lake, data_dir, model)
+    codes = input_signature(spark, data_dir, "category_codes")
+    lake.require_source("live_predictions", signature(path, codes))
+    forest = load_model(spark, path)
     answers = _replayed(lake, data_dir, "census_features")
     feed = records.scoring_feed(answers, views.codebook(spark, data_dir), forest, lake)
     catch_up(feed)
@@ -74,7 +84,9 @@ def stream_fairness_monitor(
     """Keep daily accuracy, selection rate and recall per model and sex as predictions arrive."""
     lake = lake or Lake.scratch(spark)
     predictions = _replayed(lake, data_dir, "prediction_log")
-    feed = monitors.fairness_feed(predictions, views.people(spark, data_dir), lake)
+    lake.require_source("people", input_signature(spark, data_dir, "census"))
+    people = monitors.stored_people(lake, views.people(spark, data_dir))
+    feed = monitors.fairness_feed(predictions, people, lake)
     catch_up(feed)
     figures = "scored", "accuracy", "selection_rate", "tpr"
     return feed.table.read().select("scored_day", "model_name", "sex", *figures)

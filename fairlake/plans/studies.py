@@ -16,16 +16,23 @@ from fairlake.functions.numbers import sum_where
 from fairlake.learning.forest import Forest, decide, outcomes_of, probabilities
 from fairlake.learning.search import Search, tune
 from fairlake.learning.store import load_model
+from fairlake.learning.tracking import run_log_table
 from fairlake.learning.training import TrainingSet, fit_forest, fit_forests
-from fairlake.operators import metrics, sampling
+from fairlake.operators import metrics, sampling, trials
 from fairlake.operators.bounded import local_frame
 from fairlake.operators.features import is_complete
 from fairlake.operators.profiling import value_counts
 from fairlake.operators.strata import per_stratum
 from fairlake.schema import INTEGER, NUMBER, TEXT, schema_of
 from fairlake.session import checkpoint, concurrently
+from fairlake.sources.folders import signature
 from fairlake.sources.lake import Lake
 
+EXPERIMENT_REPORTS = ("cohort_classification", "cohort_confusion", "bias_runs")
+BIAS_RUNS = schema_of(
+    run_name=TEXT, run_id=TEXT, model_path=TEXT, train_rows=INTEGER, cv_accuracy=NUMBER
+)
+
 KEEP_PERCENTS = (0, 10, 25, 50, 100)
 
 # What the sex-blind models may not see. "Husband" and "Wife" make relationship the closest proxy.
@@ -64,6 +71,19 @@ def _forest_per_variant(rows: DataFrame) -> dict[str, Forest]:
     return fit_forests(rows, INCOME, {FULL: TrainingSet(), BIASED: TrainingSet(F.col("in_biased"))})
 
 
+def _experiment_source(spark: SparkSession, data_dir: str, search: Search) -> str:
+    return signature(views.gold_source(spark, data_dir), search)
+
+
+def _finished_experiment(lake: Lake, data_dir: str, search: Search) -> list[DataFrame]:
+    """The ``EXPERIMENT_REPORTS`` on this input. The experiment is run unless they are stored."""
+    source = _experiment_source(lake.spark, data_dir, search)
+    tables = [lake.table("reports", name) for name in EXPERIMENT_REPORTS]
+    if not all(table.is_from(source) for table in tables):
+        bias_experiment(lake.spark, data_dir, lake, search)
+    return [table.read() for table in tables]
+
+
 def bias_experiment(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, search: Search = Search()
 ) -> DataFrame:
@@ -71,9 +91,10 @@ def bias_experiment(
 
     The cohort is taken from the whole table, so the unbiased model has seen four fifths of it;
     :func:`holdout_bias_comparison` compares on unseen rows alone. Each model's detailed results go
-    to ``reports.cohort_classification`` and ``reports.cohort_confusion``.
+    to ``reports.cohort_classification`` and ``reports.cohort_confusion``, and its run id and path
+    to ``reports.bias_runs``.
     """
-    lake = lake or Lake.scratch(spark)
+    lake, source = lake or Lake.scratch(spark), _experiment_source(spark, data_dir, search)
     layers.store_all(lake, read_input(spark, data_dir, "census"), views.codebook(spark, data_dir))
     full, biased = (
         layers.layer_table(lake, "gold", variant).read().where(is_complete(FEATURES))
@@ -90,18 +111,21 @@ def bias_experiment(
     forests = {name: load_model(spark, run.model_path) for name, run in runs.items()}
     cohort = full.where(rules.evaluation_cohort())
     counts = checkpoint(outcomes_of(forests, "run_name", cohort, LABEL))
-    reports = {
-        "cohort_classification": metrics.classification_report(counts, ["run_name"]),
-        "cohort_confusion": metrics.confusion_matrix(counts, ["run_name"]),
-    }
-    for name, report in reports.items():
-        lake.table("reports", name).replace(report)
-
     trained = local_frame(
         spark,
-        [(name, forests[name].train_rows, run.cv_accuracy) for name, run in runs.items()],
-        schema_of(run_name=TEXT, train_rows=INTEGER, cv_accuracy=NUMBER),
+        [
+            (name, own.run.run_id, own.model_path, forests[name].train_rows, own.cv_accuracy)
+            for name, own in runs.items()
+        ],
+        BIAS_RUNS,
     )
+    reports = (
+        metrics.classification_report(counts, ["run_name"]),
+        metrics.confusion_matrix(counts, ["run_name"]),
+        trained,
+    )
+    for name, report in zip(EXPERIMENT_REPORTS, reports):
+        lake.table("reports", name).replace(report, source=source)
     return (
         trained.join(counts, "run_name", "left")
         .fillna(0)
@@ -117,6 +141,33 @@ def bias_experiment(
     )
 
 
+def cohort_reports(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, search: Search = Search()
+) -> DataFrame:
+    """Give both experiment models' classification reports and confusion matrices on the cohort."""
+    report, matrix, _ = _finished_experiment(lake or Lake.scratch(spark), data_dir, search)
+    by_class = matrix.groupBy("run_name", F.col("label").cast("string").alias("entry")).agg(
+        sum_where(F.col("prediction") == 0, F.col("total")).alias("predicted_low"),
+        sum_where(F.col("prediction") == 1, F.col("total")).alias("predicted_high"),
+    )
+    return report.join(by_class, ["run_name", "entry"], "left")
+
+
+def experiment_winners(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, search: Search = Search()
+) -> DataFrame:
+    """Show the winning trial of both searches of the bias experiment, from its own log."""
+    lake = lake or Lake.scratch(spark)
+    *_, runs = _finished_experiment(lake, data_dir, search)
+    both = F.broadcast(runs.select("run_id", "train_rows"))
+    own = run_log_table(lake).read().join(both, "run_id")
+    in_order = F.sort_array(F.collect_list(F.struct("trial", "cv_accuracy")))
+    scores = own.groupBy("run_id", "train_rows").agg(in_order.cv_accuracy.alias("trial_scores"))
+    winners = trials.best_trials(own).join(scores, "run_id")
+    run = "run_name", "train_rows", "scored_trials"
+    return winners.select(*run, "trial", *trials.SETTINGS, "cv_accuracy", "trial_scores")
+
+
 def holdout_bias_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the biased and the unbiased model record by record, on rows that neither saw."""
     train, test = model.train_and_test(model.examples(spark, data_dir))

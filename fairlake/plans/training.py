@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairlake.census import model, views
-from fairlake.census.model import INCOME
+from fairlake.census import layers, revisions, views
+from fairlake.census.model import (
+    INCOME,
+    chosen_model,
+    examples,
+    saved_baseline,
+    score_answers,
+    train_and_test,
+)
+from fairlake.census.rules import FULL
 from fairlake.census.schemas import FEATURES, KEY, LABEL, read_input
 from fairlake.functions.numbers import sum_where
+from fairlake.learning.forest import decide, probabilities
 from fairlake.learning.search import Search, tune
 from fairlake.learning.settings import BASELINE, ForestSettings, SearchSpace
 from fairlake.learning.store import load_model, save_model
@@ -14,10 +23,14 @@ from fairlake.learning.training import fit_forest
 from fairlake.learning.validation import CrossValidation
 from fairlake.operators import metrics, trials
 from fairlake.operators.bounded import local_frame
+from fairlake.operators.features import is_complete
+from fairlake.operators.joins import stacked
 from fairlake.operators.profiling import value_counts
 from fairlake.schema import INTEGER, NUMBER, TEXT, schema_of
+from fairlake.session import stash
 from fairlake.sources.lake import Lake
 
+BEST_ON_RECORD = "best_on_record"
 REFIT_REPORT = schema_of(
     trial_run_id=TEXT,
     **trials.SETTINGS,
@@ -30,14 +43,14 @@ REFIT_REPORT = schema_of(
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the baseline, a class-weighted random forest, and predict the held-out records."""
-    train, test = model.train_and_test(model.examples(spark, data_dir))
+    train, test = train_and_test(examples(spark, data_dir))
     scored = fit_forest(train, INCOME).predict(test)
     return scored.select(KEY, "sex", F.col(LABEL).alias("label"), "probability", "prediction")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the baseline's accuracy by five-fold stratified cross-validation."""
-    validation = CrossValidation(model.examples(spark, data_dir), INCOME)
+    validation = CrossValidation(examples(spark, data_dir), INCOME)
     return validation.outcomes([BASELINE]).select(
         F.col("fold").cast("long"),
         (validation.train_rows() - metrics.total()).alias("train_rows"),
@@ -57,7 +70,7 @@ def tune_forest(
 
     After a stop, a run on the same lake goes on from the trials that were logged.
     """
-    rows = model.examples(spark, data_dir)
+    rows = examples(spark, data_dir)
     result = tune(lake or Lake.scratch(spark), rows, INCOME, "income", search=search)
     is_best = (F.col("trial") == result.best_trial).alias("is_best")
     return result.trials.select("trial", *trials.SETTINGS, "cv_accuracy", is_best)
@@ -70,10 +83,10 @@ def refit_and_save(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     if best is None:
         return local_frame(spark, [], REFIT_REPORT)
 
-    rows = model.examples(spark, data_dir)
+    rows = examples(spark, data_dir)
     settings = ForestSettings(**{name: best[name] for name in trials.SETTINGS})
     fitted = fit_forest(rows, INCOME, settings)
-    folder = (lake or Lake.scratch(spark)).folder("models", "best_on_record")
+    folder = (lake or Lake.scratch(spark)).folder("models", BEST_ON_RECORD)
     loaded = load_model(spark, save_model(fitted, folder, rows, KEY))
 
     distinct = value_counts(rows.withColumnRenamed(LABEL, "label"), [*FEATURES, "label"])
@@ -85,8 +98,86 @@ def refit_and_save(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return local_frame(spark, [(*best, *figures.first())], REFIT_REPORT)
 
 
-def score_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Load the saved baseline and predict the income class of a new, unlabelled delivery."""
-    forest = model.saved_baseline(lake or Lake.scratch(spark), data_dir)
+def score_table(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, model: str | None = None
+) -> DataFrame:
+    """Load a saved model and predict the income class of a new, unlabelled delivery.
+
+    ``model`` is a path, or a run id or name in the lake. By default it is this census's baseline.
+    """
+    forest = load_model(spark, chosen_model(lake or Lake.scratch(spark), data_dir, model))
+    answers = read_input(spark, data_dir, "census_features")
+    return score_answers(answers, views.codebook(spark, data_dir), forest)
+
+
+def score_with_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    model: str | None = None,
+    search: Search = Search(),
+) -> DataFrame:
+    """Score a delivery with a chosen saved model, and show that model's size beside each record.
+
+    Without a choice, a ``tuned`` and a ``refit`` model are first saved, and both are applied.
+    """
+    lake, choices = lake or Lake.scratch(spark), {model: model}
+    if model is None:
+        tuned = tune(lake, examples(spark, data_dir), INCOME, "income", search=search)
+        choices = {"tuned": tuned.run.run_id}
+        if not refit_and_save(spark, data_dir, lake).isEmpty():
+            choices["refit"] = BEST_ON_RECORD
     answers = read_input(spark, data_dir, "census_features")
-    return model.score_answers(answers, views.codebook(spark, data_dir), forest)
+    codebook = views.codebook(spark, data_dir)
+
+    def scored_by(choice: str) -> DataFrame:
+        forest = load_model(spark, chosen_model(lake, data_dir, choice))
+        scored = score_answers(answers, codebook, forest)
+        size = (
+            F.lit(getattr(forest.settings, name)).cast("long").alias(name)
+            for name in ("n_estimators", "max_depth")
+        )
+        return scored.select(KEY, *size, *scored.drop(KEY).columns)
+
+    return stacked("model_name", {name: scored_by(choice) for name, choice in choices.items()})
+
+
+def retrain_on_revisions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Carry revisions into gold, retrain, and compare the old and the new model on a delivery.
+
+    The old model stays in the lake as ``baseline``, and the new one is saved as ``revised``.
+    """
+    lake, codebook = lake or Lake.scratch(spark), views.codebook(spark, data_dir)
+    before = saved_baseline(lake, data_dir)
+    layers.ensure_gold(lake, data_dir)
+    revisions.refresh_gold(lake, read_input(spark, data_dir, "census_revisions"), codebook)
+    rows = layers.layer_table(lake, "gold", FULL).read().where(is_complete(FEATURES))
+    after = save_model(fit_forest(rows, INCOME), lake.folder("models", "revised"), rows, KEY)
+    forests = {"before": load_model(spark, before), "after": load_model(spark, after)}
+
+    answers = read_input(spark, data_dir, "census_features")
+    delivery = answers.join(read_input(spark, data_dir, "census_targets"), KEY)
+    test = stash(layers.flagged_gold(delivery, codebook)).where(is_complete(FEATURES))
+    distinct = value_counts(test.withColumnRenamed(LABEL, "label"), [*FEATURES, "label"])
+    both = distinct.withColumn("chances", probabilities(list(forests.values())))
+    versions = (
+        F.struct(
+            F.lit(name).alias("model_version"),
+            F.lit(forest.train_rows).cast("long").alias("train_rows"),
+            decide(F.col("chances")[place]).alias("prediction"),
+            decide(F.col("chances")[1 - place]).alias("other"),
+        )
+        for place, (name, forest) in enumerate(forests.items())
+    )
+    scored = both.select("sex", "label", "total", F.inline(F.array(*versions)))
+    group, weight = ["model_version", "sex", "train_rows"], F.col("total")
+    only_high = sum_where(F.col("prediction") > F.col("other"), weight).alias("only_high")
+    return metrics.outcomes(scored, group, only_high, weight=weight).select(
+        *group,
+        metrics.total().alias("test_rows"),
+        metrics.labelled(1).alias("test_high"),
+        "true_high",
+        "false_high",
+        "only_high",
+        metrics.accuracy().alias("accuracy"),
+    )

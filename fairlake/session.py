@@ -48,6 +48,17 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``df``, which may be a stream, moved to a :func:`session_with` these ``settings``."""
+    spark, view = df.sparkSession, f"moving_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        namespace = spark.conf.get("spark.sql.globalTempDatabase")
+        return session_with(spark, settings).table(f"{namespace}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -76,15 +87,11 @@ def scratch_folder(spark: SparkSession) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and pin its partitions where the loss of an executor can't touch them."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
-def checkpoint_by_key(df: DataFrame, key: str) -> DataFrame:
-    """A checkpoint that joins on ``key`` can use again and again, with no shuffle and no sort."""
-    spark = df.sparkSession
-    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        return checkpoint(df.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key))
+    pinned = df.checkpoint()
+    files = pinned._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if files.isDefined():
+        remove_at_exit(df.sparkSession, files.get())
+    return pinned
 
 
 def write_scratch(df: DataFrame) -> str:

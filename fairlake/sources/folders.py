@@ -1,9 +1,12 @@
 """Folders on whatever file system Spark is set up for."""
 
+import hashlib
 import re
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 # Some clusters turn the marker off, so every write turns it on for itself.
@@ -37,6 +40,42 @@ def _find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def subfolders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """The folders ``<column>=<value>`` in ``folder``, by value."""
+    return {path.rpartition("=")[2]: path for path in _find(spark, folder, f"{column}=*")}
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def signature(*facts: object) -> str:
+    """A short name that differs whenever ``facts`` do."""
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:24]
+
+
+def files_signature(spark: SparkSession, *locations: str) -> str:
+    """A :func:`signature` of the names, sizes and dates of all files there. None is opened."""
+    files = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    described = F.xxhash64("path", "length", "modificationTime")
+    return signature(*files.agg(F.bit_xor(described)).first())
+
+
+def record_source(spark: SparkSession, folder: str, source: str) -> None:
+    """Note in ``folder`` the signature of what its contents are made from."""
+    make_folder(spark, f"{folder}/_made_from/source={source}")
+
+
+def source_of(spark: SparkSession, folder: str) -> str | None:
+    return next(iter(subfolders(spark, f"{folder}/_made_from", "source")), None)
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has marked ``folder`` as complete."""
+    return bool(_find(spark, folder, SUCCESS_MARKER))
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.getFileStatus(path).isDirectory()
@@ -75,11 +114,35 @@ class NumberedFolders:
         """The numbers of the complete folders, rising."""
         return self._numbers(f"/{SUCCESS_MARKER}")
 
-    def write(self, df: DataFrame, **options: object) -> int:
-        """Write the next folder and return its number."""
+    def folders(self) -> dict[int, str]:
+        """The complete folders by their rising numbers."""
+        return {number: self.path(number) for number in self.complete()}
+
+    def write(
+        self,
+        df: DataFrame,
+        source: str | None = None,
+        partitions: tuple[str, Sequence[int]] | None = None,
+        **options: object,
+    ) -> int:
+        """Write the next folder, noting its ``source``, and return its number.
+
+        ``partitions`` is a column and all its values. Each gets a subfolder, even without rows.
+        """
         with self._writing:
             number = max(self._numbers(), default=0) + 1
-            df.write.option(MARKER_OPTION, True).options(**options).parquet(self.path(number))
+            folder, writer = self.path(number), df.write.mode("append").options(**options)
+            if source:
+                record_source(self._spark, folder, source)
+            if partitions:
+                column, values = partitions
+                # Spark writes no file for no rows, so one without rows is there to hold the schema.
+                empty = df.drop(column).limit(0).write.option(MARKER_OPTION, False)
+                empty.parquet(f"{folder}/{column}={values[0]}")
+                for value in values[1:]:
+                    make_folder(self._spark, f"{folder}/{column}={value}")
+                writer = writer.partitionBy(column)
+            writer.option(MARKER_OPTION, True).parquet(folder)
             self._written_here.append(number)
         return number
 

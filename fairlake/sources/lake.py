@@ -3,18 +3,28 @@
 import re
 import threading
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fairlake.operators.merging import MergeRule
 from fairlake.session import scratch_folder
-from fairlake.sources.folders import qualified
-from fairlake.sources.tables import LogTable, MergeTable, StreamTable, Table
+from fairlake.sources.folders import (
+    make_folder,
+    qualified,
+    record_source,
+    remove_at_exit,
+    source_of,
+)
+from fairlake.sources.tables import LogTable, MergeTable, Storage, StreamTable, Table
 
 LAYERS = ("bronze", "silver", "gold")
 
 
+class SourceChanged(RuntimeError):
+    """The lake holds the results of other input, which can't be told apart or made anew."""
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a plain name of letters, digits and underscores")
@@ -27,18 +37,32 @@ class Lake:
     Lakes that share a catalog need different prefixes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", storage: Storage = Storage()
+    ):
         self.spark = spark
         self.root = qualified(spark, root)
-        self._prefix = prefix
+        self._prefix, self._storage = prefix, storage
         self._namespaces: set[str] = set()
         self._tables: dict[tuple[type, str, str], object] = {}
         self._lock = threading.RLock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the shared folder, under names that collide with no other."""
-        return cls(spark, scratch_folder(spark), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+        """A new lake in the shared folder, under names of its own, that lasts for this run."""
+        root = scratch_folder(spark)
+        make_folder(spark, root)
+        remove_at_exit(spark, root)
+        return cls(spark, root, prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+
+    def require_source(self, name: str, source: str) -> None:
+        """Tie what the lake builds up under ``name`` to one ``source``, and fail on any other."""
+        folder = self.folder("sources", _identifier(name))
+        known = source_of(self.spark, folder)
+        if known is None:
+            record_source(self.spark, folder, source)
+        elif known != source:
+            raise SourceChanged(f"{name} in {self.root} began with other input; use a new lake")
 
     def namespace(self, namespace: str) -> str:
         """Create a namespace if it is absent, and return its name in the catalog."""
@@ -65,15 +89,15 @@ class Lake:
         return self.folder("checkpoints", table_name.removeprefix(self._prefix))
 
     def table(self, namespace: str, name: str) -> Table:
-        return self._open(Table, namespace, name)
+        return self._open(Table, namespace, name, self._storage)
 
-    def merge_table(
-        self, namespace: str, name: str, apply: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> MergeTable:
-        return self._open(MergeTable, namespace, name, apply)
+    def merge_table(self, namespace: str, name: str, rule: MergeRule) -> MergeTable:
+        return self._open(MergeTable, namespace, name, self._storage, rule)
 
-    def log_table(self, namespace: str, name: str, schema: StructType) -> LogTable:
-        return self._open(LogTable, namespace, name, schema)
+    def log_table(
+        self, namespace: str, name: str, schema: StructType, key: str | None = None
+    ) -> LogTable:
+        return self._open(LogTable, namespace, name, schema, key)
 
     def stream_table(self, namespace: str, name: str) -> StreamTable:
         return self._open(StreamTable, namespace, name)

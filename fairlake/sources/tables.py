@@ -5,62 +5,72 @@ no file is ever changed: each write goes to a new folder, and the catalog learns
 it is complete. A table is found again from its folder alone, also under a fresh catalog.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from fairlake.functions.ranges import range_start
 from fairlake.operators.bounded import local_frame
 from fairlake.operators.cleaning import recode_where
-from fairlake.schema import conform
-from fairlake.sources.folders import NumberedFolders, size_in_bytes
-
-# How many of its own versions of a table a run keeps, so that running readers can finish.
-VERSIONS_KEPT = 5
+from fairlake.operators.merging import MergeRule, newest_wins
+from fairlake.schema import INTEGER, conform, schema_of
+from fairlake.sources.catalog import Partitions, publish_folder, publish_query
+from fairlake.sources.folders import NumberedFolders, size_in_bytes, source_of, subfolders
 
 # Pending changes are folded into a table once they exceed both this share of it and this size,
-# or once they lie in this many folders.
+# or once they lie in this many folders. Readers see the same rows before and after.
 COMPACT_AT_SHARE = 0.25
 COMPACT_AT_BYTES = 128 * 2**20
 COMPACT_AT_WRITES = 500
 
+RANGE, WRITE = "range_start", "write_no"
+LOWEST_KEY = -(2**63)
+
+
+class Storage(NamedTuple):
+    """How tables are kept.
+
+    A run removes a version that it wrote once it has written ``versions_kept`` newer ones; with
+    None it removes none. A table that is stored by key has about ``rows_per_range`` in a partition.
+    """
 
-def _point_catalog_at(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
-    """Make ``name`` an external table over ``folder``."""
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"the name {name} is taken by a view or a managed table")
-        if spark.table(name).schema.simpleString() == schema.simpleString():
-            spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
-            return
-        spark.sql(f"DROP TABLE {name}")
-    definition = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION :folder"
-    spark.sql(definition, {"folder": folder})
+    versions_kept: int | None = None
+    rows_per_range: int = 20_000_000
 
 
 class Version(NamedTuple):
-    """One complete write of a table."""
+    """A state of a table. If it is stored by key, ``ranges`` has each range's start and folder."""
 
     folder: str
     schema: StructType
+    ranges: Mapping[int, str]
 
 
 class Table:
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole or, if it is stored by key, some key ranges at a time."""
 
-    def __init__(self, spark: SparkSession, name: str, folder: str):
+    def __init__(self, spark: SparkSession, name: str, folder: str, storage: Storage = Storage()):
+        if storage.versions_kept is not None and storage.versions_kept < 1:
+            raise ValueError("at least one version has to be kept")
         self.name = name
-        self._spark = spark
+        self._spark, self._storage = spark, storage
         self._versions = NumberedFolders(spark, folder, "version")
+        self._ranges = Partitions(spark, f"{name}_ranges", RANGE)
         self._published: Version | None = None
 
     def exists(self) -> bool:
         return bool(self._versions.complete())
 
+    def is_from(self, source: str) -> bool:
+        """Whether the table exists and was last replaced with that ``source``."""
+        return self.exists() and source_of(self._spark, self.location()) == source
+
     def location(self) -> str:
-        """The folder of the current version."""
+        """The folder that the table was last replaced in."""
         versions = self._versions.complete()
         if not versions:
             raise FileNotFoundError(f"{self.name} has not been written to {self._versions.parent}")
@@ -68,20 +78,31 @@ class Table:
 
     def register(self) -> Version:
         """The current version, entered in the catalog in case this session doesn't know it yet."""
-        folder = self.location()
-        if self._published is None or self._published.folder != folder:
-            self._publish(folder, self._spark.read.parquet(folder).schema)
-        return self._published
+        return self._register(None)
 
     def read(self) -> DataFrame:
-        """The current rows. The frame stays on this version when the table is replaced."""
+        """The current rows. The frame stays on this version for as long as that is kept."""
         version = self.register()
-        return self._spark.read.schema(version.schema).parquet(version.folder)
+        return self._scan(version.schema, list(version.ranges.values()) or [version.folder])
 
-    def replace(self, df: DataFrame) -> None:
-        """Store ``df``, which may itself read this table, in place of any earlier rows."""
-        self._publish(self._versions.path(self._versions.write(df)), df.schema)
-        self._versions.prune(VERSIONS_KEPT)
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """Of a table stored by key, only the ranges that the one column of ``keys`` falls into."""
+        version = self.register()
+        return self._scan(version.schema, [version.ranges[s] for s in _touched(version, keys)])
+
+    def replace(self, df: DataFrame, key: str | None = None, source: str | None = None) -> None:
+        """Store ``df``, which may itself read this table, in place of any earlier rows.
+
+        With an integer ``key`` it is partitioned into ranges of that. ``source`` names its input.
+        """
+        if key is None:
+            self._versions.write(df, source)
+        else:
+            starts = {LOWEST_KEY, *self._cuts(df, key, df.count())}
+            _write_ranges(self._versions, df, key, sorted(starts), source)
+        self._register(df.schema)
+        if self._storage.versions_kept:
+            self._versions.prune(self._storage.versions_kept)
 
     def replace_as(self, query: str) -> None:
         """``CREATE OR REPLACE TABLE ... AS query``."""
@@ -93,97 +114,171 @@ class Table:
         if not rows.where(where).isEmpty():
             self.replace(recode_where(rows, where, values))
 
-    def _publish(self, folder: str, schema: StructType) -> None:
-        _point_catalog_at(self._spark, self.name, folder, schema)
-        self._published = Version(folder, schema)
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of :meth:`read_around` by ``change`` of them. No other file changes."""
+        version, (key,) = self.register(), keys.columns
+        if starts := _touched(version, keys):
+            rows = self._scan(version.schema, [version.ranges[start] for start in starts])
+            if (count := rows.count()) > 2 * len(starts) * self._storage.rows_per_range:
+                starts = sorted({*starts, *self._cuts(rows, key, count)})
+            _write_ranges(self._rewrites(), change(rows), key, starts)
+            self._register(version.schema)
+
+    def _register(self, schema: StructType | None) -> Version:
+        writes = [self.location(), *self._rewrites().folders().values()]
+        if self._published is None or self._published.folder != writes[-1]:
+            found = (pair for own in writes for pair in subfolders(self._spark, own, RANGE).items())
+            ranges = {int(start): folder for start, folder in found}
+            reader = self._spark.read.option("recursiveFileLookup", True)
+            version = Version(writes[-1], schema or reader.parquet(writes[0]).schema, ranges)
+            self._publish(version)
+            self._published = version
+        return self._published
+
+    def _publish(self, version: Version) -> None:
+        if version.ranges:
+            self._ranges.publish(self.location(), version.schema, version.ranges)
+            publish_query(self._spark, self.name, self._current_rows(version))
+        else:
+            publish_folder(self._spark, self.name, version.folder, version.schema)
+
+    def _current_rows(self, version: Version) -> str:
+        return self._ranges.rows
+
+    def _rewrites(self) -> NumberedFolders:
+        return NumberedFolders(self._spark, f"{self.location()}/_rewrites", WRITE)
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*folders)
+
+    def _cuts(self, rows: DataFrame, key: str, count: int) -> list[int]:
+        """Keys of ``rows``, about one for each full range, picked by a hash."""
+        if count <= self._storage.rows_per_range:
+            return []
+        picked = rows.where(F.pmod(F.xxhash64(key), F.lit(self._storage.rows_per_range)) == 0)
+        return [row[key] for row in picked.select(key).dropna().distinct().collect()]
+
+
+def _touched(version: Version, keys: DataFrame) -> list[int]:
+    if not version.ranges:
+        raise ValueError(f"{version.folder} is not stored by key")
+    starts = keys.select(range_start(keys[0], sorted(version.ranges))).distinct()
+    return sorted(start for (start,) in starts.collect())
+
+
+def _write_ranges(
+    series: NumberedFolders, df: DataFrame, key: str, starts: list[int], source: str | None = None
+) -> None:
+    placed = df.withColumn(RANGE, range_start(F.col(key), starts)).hint("rebalance", RANGE)
+    series.write(placed, source, partitions=(RANGE, starts))
 
 
 class MergeTable(Table):
-    """A table that takes frequent changes at the cost of the changes alone.
+    """A table stored by key that takes frequent changes at the cost of the changes alone.
 
-    Changes are kept beside the current version and applied by :meth:`read` through
-    ``apply(rows, changes)``, which must give the same result however often and in whatever order
-    a change comes. The table is rewritten only once they have piled up. Its name in the catalog
-    shows the rows as of the last rewrite.
+    Changes are kept beside the rows, and both :meth:`read` and the table's name in the catalog show
+    them merged in. Once they have piled up, the key ranges that they touch are rewritten.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        folder: str,
-        apply: Callable[[DataFrame, DataFrame], DataFrame],
+        self, spark: SparkSession, name: str, folder: str, storage: Storage, rule: MergeRule
     ):
-        super().__init__(spark, name, folder)
-        self._apply = apply
+        super().__init__(spark, name, folder, storage)
+        self._rule = rule
+        self._changes = Partitions(spark, f"{name}_pending", WRITE)
         self._version_bytes: dict[str, int] = {}
 
+    def replace(self, df: DataFrame, key: str | None = None, source: str | None = None) -> None:
+        super().replace(df, self._rule.key, source)
+
     def read(self) -> DataFrame:
-        rows, pending = super().read(), self._pending()
-        folders = [pending.path(number) for number in pending.complete()]
-        if not folders:
-            return rows
-        return self._apply(rows, self._spark.read.schema(rows.schema).parquet(*folders))
+        rows = super().read()
+        return self._rule.apply(rows, self._pending_rows()) if self._pending().complete() else rows
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        self.compact()
+        return super().read_around(keys)
 
     def merge(self, changes: DataFrame) -> None:
         """Take ``changes``, which have the table's columns, all at once or not at all."""
         version, pending = self.register(), self._pending()
         writes = pending.write(conform(changes, version.schema, "the changes"))
+        self._publish(version)
         pending_bytes = size_in_bytes(self._spark, pending.parent)
-        if writes >= COMPACT_AT_WRITES or self._outgrow(version.folder, pending_bytes):
+        if writes >= COMPACT_AT_WRITES or self._outgrow(version, pending_bytes):
             self.compact()
 
     def compact(self) -> None:
-        """Fold any pending changes into a new version."""
-        if self._pending().complete():
-            self.replace(self.read())
+        """Fold any pending changes into the ranges that they belong to."""
+        changes = self._pending_rows()
+        self.rewrite(changes.select(self._rule.key), lambda rows: self._rule.apply(rows, changes))
 
-    def _outgrow(self, folder: str, pending_bytes: int) -> bool:
+    def _current_rows(self, version: Version) -> str:
+        pending = self._pending(version)
+        self._changes.publish(pending.parent, version.schema, pending.folders())
+        return self._rule.query(version.schema.names, self._ranges.rows, self._changes.rows)
+
+    def _outgrow(self, version: Version, pending_bytes: int) -> bool:
         """Whether the changes are large beside their version, whose files are listed only once."""
         if pending_bytes <= COMPACT_AT_BYTES:
             return False
-        if folder not in self._version_bytes:
-            self._version_bytes = {folder: size_in_bytes(self._spark, folder) - pending_bytes}
-        return pending_bytes > COMPACT_AT_SHARE * self._version_bytes[folder]
+        if version.folder not in self._version_bytes:
+            sizes = (size_in_bytes(self._spark, folder) for folder in version.ranges.values())
+            self._version_bytes = {version.folder: sum(sizes)}
+        return pending_bytes > COMPACT_AT_SHARE * self._version_bytes[version.folder]
 
-    def _pending(self) -> NumberedFolders:
+    def _pending(self, version: Version | None = None) -> NumberedFolders:
         # Spark passes over names that start with an underscore when it reads the version itself.
-        return NumberedFolders(self._spark, f"{self.location()}/_changes", "write_no")
+        folder = (version or self.register()).folder
+        return NumberedFolders(self._spark, f"{folder}/_changes", WRITE)
+
+    def _pending_rows(self) -> DataFrame:
+        return self._scan(self.register().schema, list(self._pending().folders().values()))
 
 
 class LogTable:
-    """A table that only grows. Each append becomes one partition, all at once or not at all."""
+    """A table that only grows. Each append becomes one partition, all at once or not at all.
+
+    With a ``key``, a row supersedes those of earlier appends that have the same.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, name: str, folder: str, schema: StructType, key: str | None
+    ):
         self.name = name
         self.schema = schema
-        self._spark = spark
-        self._writes = NumberedFolders(spark, folder, "write_no")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}, write_no INT) "
-            "USING parquet PARTITIONED BY (write_no) LOCATION :folder",
-            {"folder": folder},
-        )
-        self._add_partitions(self._writes.complete())
+        self._spark, self._key = spark, key
+        self._writes = NumberedFolders(spark, folder, WRITE)
+        self._partitions = Partitions(spark, f"{name}_history" if key else name, WRITE)
+        self._publish()
+        if key:
+            publish_query(spark, name, self._latest(self._partitions.name))
 
     def read(self) -> DataFrame:
         """All rows so far. The frame does not see later appends."""
-        folders = [self._writes.path(number) for number in self._writes.complete()]
+        folders = self._writes.folders().values()
         if not folders:
             return local_frame(self._spark, [], self.schema)
-        return self._spark.read.schema(self.schema).parquet(*folders)
+        numbered = StructType([*self.schema, *schema_of(write_no=INTEGER)])
+        rows = self._spark.read.schema(numbered).option("basePath", self._writes.parent)
+        rows = rows.parquet(*folders)
+        return self._spark.sql(self._latest("{rows}"), rows=rows) if self._key else rows.drop(WRITE)
 
     def append(self, df: DataFrame) -> None:
-        self._add_partitions([self._writes.write(conform(df, self.schema, "the new rows"))])
+        self._writes.write(conform(df, self.schema, "the new rows"))
+        self._publish()
+
+    def append_new(self, df: DataFrame) -> None:
+        """Append the rows that the table lacks or holds with other values."""
+        self.append(conform(df, self.schema, "the new rows").subtract(self.read()))
 
-    def append_new(self, df: DataFrame, key: str) -> None:
-        """Append the rows whose ``key`` is not in the table yet."""
-        self.append(df.join(self.read().select(key), key, "left_anti"))
+    def _latest(self, history: str) -> str:
+        return newest_wins(self._key, [WRITE]).reduction(self.schema.names, history)
 
-    def _add_partitions(self, numbers: list[int]) -> None:
-        if numbers:
-            partitions = " ".join(f"PARTITION (write_no = {number})" for number in numbers)
-            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+    def _publish(self) -> None:
+        self._partitions.publish(self._writes.parent, self.schema, self._writes.folders())
 
 
 class StreamTable:
@@ -196,7 +291,7 @@ class StreamTable:
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends ``stream`` to the table when it is started."""
-        _point_catalog_at(self._spark, self.name, self._folder, stream.schema)
+        publish_folder(self._spark, self.name, self._folder, stream.schema)
         return stream.writeStream.format("parquet").option("path", self._folder)
 
     def read(self) -> DataFrame:

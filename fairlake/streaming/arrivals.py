@@ -2,15 +2,21 @@
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fairlake.schema import conform
-from fairlake.session import temporary_settings
-from fairlake.sources.folders import NumberedFolders, is_folder
+from fairlake.session import with_settings
+from fairlake.sources.folders import (
+    NumberedFolders,
+    files_signature,
+    is_folder,
+    qualified,
+    signature,
+)
 from fairlake.sources.lake import Lake
 from fairlake.sources.tables import StreamTable, Table
 
@@ -38,15 +44,20 @@ def read_arrivals(
     return reader.schema(schema).parquet(folder)
 
 
-def replay(spark: SparkSession, table: str, schema: StructType, spare_folder: str) -> DataFrame:
+def replay(lake: Lake, name: str, table: str, schema: StructType) -> DataFrame:
     """The Parquet table at the path ``table`` as a stream of several batches.
 
     A folder is read where it lies, so a later run takes in the files added since. A single file is
-    first cut into several, once, in ``spare_folder``, where a restart finds them again.
+    first cut into several, once, in the lake, where a restart finds them again. Another folder or
+    another file under the same ``name`` is refused, since streams can't take back what they read.
     """
+    spark = lake.spark
     rows, inbox = conform(spark.read.parquet(table), schema, table), table
-    if not is_folder(spark, table):
-        copies = NumberedFolders(spark, spare_folder, "copy")
+    if is_folder(spark, table):
+        lake.require_source(name, signature(qualified(spark, table)))
+    else:
+        lake.require_source(name, files_signature(spark, table))
+        copies = NumberedFolders(spark, lake.folder("replays", name), "copy")
         if not copies.complete():
             copies.write(rows, maxRecordsPerFile=math.ceil(rows.count() / REPLAY_BATCHES))
         inbox = copies.path(copies.complete()[0])
@@ -57,24 +68,21 @@ def replay(spark: SparkSession, table: str, schema: StructType, spare_folder: st
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream that is ready to start, the table that it keeps current, and its own settings."""
+    """A stream that is ready to start, and the table that it keeps current."""
 
-    spark: SparkSession
     writer: DataStreamWriter
     table: Table | StreamTable
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start from the checkpoint, with a trigger such as ``processingTime="1 minute"``."""
-        with temporary_settings(self.spark, self.settings):
-            return self.writer.trigger(**trigger).start()
+        return self.writer.trigger(**trigger).start()
 
 
 def appending_feed(stream: DataFrame, lake: Lake, namespace: str, name: str) -> Feed:
     """A feed that appends every row of ``stream`` to a table exactly once."""
     table = lake.stream_table(namespace, name)
     writer = table.writer(stream).option("checkpointLocation", lake.stream_checkpoint(table.name))
-    return Feed(lake.spark, writer, table)
+    return Feed(writer, table)
 
 
 def batch_feed(
@@ -86,9 +94,10 @@ def batch_feed(
     settings: Mapping[str, str] | None = None,
 ) -> Feed:
     """A feed that hands each batch and its number to ``take_batch``; after a stop, maybe twice."""
+    stream = with_settings(stream, settings) if settings else stream
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(take_batch)
     writer = writer.option("checkpointLocation", lake.stream_checkpoint(table.name))
-    return Feed(lake.spark, writer, table, settings or {})
+    return Feed(writer, table)
 
 
 def catch_up(*feeds: Feed) -> None:

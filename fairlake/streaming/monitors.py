@@ -1,13 +1,14 @@
 """Streams that keep running figures: who is in the data, and how the models treat them."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairlake.census import rules
 from fairlake.census.schemas import KEY
 from fairlake.operators import metrics
-from fairlake.session import checkpoint_by_key
 from fairlake.sources.lake import Lake
+from fairlake.sources.tables import Table
 from fairlake.streaming.arrivals import STATE_ON_DISK, Feed, batch_feed
 
 SECONDS_PER_DAY = 86_400
@@ -42,20 +43,33 @@ def positive_rate_feed(raw: DataFrame, lake: Lake, state_partitions: int = 8) ->
     return batch_feed(counts, lake, table, publish, "complete", settings)
 
 
-def fairness_feed(predictions: DataFrame, people: DataFrame, lake: Lake) -> Feed:
+def stored_people(lake: Lake, people: DataFrame) -> Table:
+    """Each record's ``sex`` code and ``label``, stored by key once and found again on a restart."""
+    table = lake.table("gold", "people")
+    if not table.exists():
+        table.replace(people.select(KEY, "sex", "label"), KEY)
+    return table
+
+
+def fairness_feed(predictions: DataFrame, people: Table, lake: Lake) -> Feed:
     """Keep outcome counts and rates per UTC day, model and sex as predictions arrive.
 
-    ``people`` gives each record's ``sex`` code and ``label``. No prediction is too late and no
-    repeat too far apart, so there is no watermark and the predictions seen are kept on disk.
+    A batch reads only its own key ranges of :func:`stored_people`. No prediction is too late and no
+    repeat too far apart, so there is no watermark and the ids seen are kept on disk.
     """
     table = lake.table("reports", "daily_fairness")
     group = ["scored_day", "model_name", "sex"]
-    people = checkpoint_by_key(people.select(KEY, "sex", "label"), KEY)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # Counting per record first means that one scored over and over is no hot key in the join.
-        per_record = batch.groupBy(KEY, "scored_day", "model_name", "prediction").count()
-        counts = metrics.outcomes(per_record.join(people, KEY), group, weight=F.col("count"))
+        per_record = batch.groupBy(KEY, "scored_day", "model_name", "prediction").count().persist()
+        try:
+            scored = per_record.join(people.read_around(per_record.select(KEY)), KEY)
+            add_counts(metrics.outcomes(scored, group, weight=F.col("count")), batch_id)
+        finally:
+            per_record.unpersist()
+
+    def add_counts(counts: DataFrame, batch_id: int) -> None:
         if table.exists():
             earlier = table.read()
             # After a stop, a batch may come again that the table has taken already.
@@ -67,15 +81,19 @@ def fairness_feed(predictions: DataFrame, people: DataFrame, lake: Lake) -> Feed
     day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / SECONDS_PER_DAY).cast("int"))
     usable = predictions.where(F.col("prediction").isin(0, 1)).withColumn("scored_day", day)
     usable = usable.select("prediction_id", KEY, "model_name", "prediction", "scored_day")
-    return batch_feed(_first_arrivals(usable), lake, table, add_batch, "update", STATE_ON_DISK)
+    return batch_feed(_first_arrivals(usable), lake, table, add_batch, "append", STATE_ON_DISK)
 
 
 def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once, in the batch that it first arrives in.
+    """Each prediction once, in the batch that it first arrives in.
 
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them
-    before the shuffle. A stream's current time is that of its batch, also when a batch is repeated.
+    ``dropDuplicates`` alone would send all copies of one to a single task, so each task thins out
+    its own first. A stream allows no aggregate before it, which leaves that step to Arrow.
     """
-    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return arrivals.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+
+    def thinned(batches):
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(["prediction_id"])

@@ -4,8 +4,6 @@ None of them keeps state in memory. Those that only append go through Spark's fi
 change rows hand each batch to a table on which a repeated batch has no effect.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +13,28 @@ from fairlake.learning.forest import Forest
 from fairlake.operators.bounded import local_frame
 from fairlake.operators.encoding import Codebook
 from fairlake.operators.joins import stacked
-from fairlake.operators.merging import combine_parts
+from fairlake.operators.merging import parts_combine
+from fairlake.sources.catalog import publish_query
 from fairlake.sources.lake import Lake
 from fairlake.streaming.arrivals import Feed, appending_feed, batch_feed
 
 
-def gold_feeds(raw: DataFrame, codebook: Codebook, lake: Lake) -> dict[str, Feed]:
-    """Repair, clean and encode arriving records into one gold table per variant."""
-    return {
-        variant: appending_feed(rows, lake, "gold", f"live_{layers.TABLE_NAMES[variant]}")
-        for variant, rows in layers.gold_copies(raw, codebook).items()
-    }
+def gold_feed(raw: DataFrame, codebook: Codebook, lake: Lake) -> Feed:
+    """Repair, clean and encode each arriving record once, for the gold tables of both variants.
+
+    The two tables share their files, so a batch reaches both or neither.
+    """
+    feed = appending_feed(layers.flagged_gold(raw, codebook), lake, "gold", "live_records")
+    for variant, members in layers.MEMBERS.items():
+        query = f"SELECT * EXCEPT (in_biased) FROM {feed.table.name} WHERE {members}"
+        publish_query(lake.spark, live_gold_name(lake, variant), query)
+    # Defining the views has cached the list of files as it is before the stream starts.
+    lake.spark.catalog.refreshTable(feed.table.name)
+    return feed
+
+
+def live_gold_name(lake: Lake, variant: str) -> str:
+    return f"{lake.namespace('gold')}.live_{layers.TABLE_NAMES[variant]}"
 
 
 def pairing_feed(features: DataFrame, targets: DataFrame, lake: Lake) -> Feed:
@@ -37,8 +46,7 @@ def pairing_feed(features: DataFrame, targets: DataFrame, lake: Lake) -> Feed:
     columns = dict.fromkeys([*features.columns, *targets.columns])
     halves = stacked("has_features", {True: features, False: rules.repair(targets)})
     halves = halves.select(*columns, "has_features", (~F.col("has_features")).alias("has_target"))
-    combine = partial(combine_parts, key=KEY, is_whole=F.col("has_features") & F.col("has_target"))
-    table = lake.merge_table("bronze", "paired_census", combine)
+    table = lake.merge_table("bronze", "paired_census", parts_combine(KEY))
     if not table.exists():
         table.replace(local_frame(lake.spark, [], halves.schema))
     return batch_feed(halves, lake, table, lambda batch, _: table.merge(batch))

@@ -3,7 +3,7 @@ import uuid
 import pytest
 from pyspark.sql import SparkSession
 
-from fairlake import Lake
+from fairlake import Lake, Storage
 from tests import awkward_tables
 
 
@@ -28,7 +28,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def open_lake(spark, tmp_path):
     """Opens the same lake anew, as a restarted application with an empty catalog would."""
-    return lambda: Lake(spark, str(tmp_path / "lake"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
+
+    def opened(**storage):
+        prefix = f"test_{uuid.uuid4().hex[:8]}_"
+        # Even the smallest tables get several key ranges.
+        storage = Storage(**{"rows_per_range": 300} | storage)
+        return Lake(spark, str(tmp_path / "lake"), prefix, storage)
+
+    return opened
 
 
 @pytest.fixture

@@ -42,7 +42,8 @@ def read_records(data_dir: str, name: str) -> list[dict]:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(table)).create_view(table.stem)
+            files = table / "*.parquet" if table.is_dir() else table
+            database.read_parquet(str(files)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -75,14 +75,27 @@ def test_refreshed_gold_equals_gold_built_from_the_revised_records(spark, open_l
     assert_same_rows(layers.read_layer(lake, "gold"), run_sql(awkward_dir, REVISED_GOLD))
 
 
-def test_a_stopped_refresh_finishes_when_run_again(spark, open_lake, awkward_dir):
-    with stopping(Table, "replace", call=7):
+@pytest.mark.parametrize("write, call", [("rewrite", 2), ("replace", 5)])
+def test_a_stopped_refresh_finishes_when_run_again(spark, open_lake, awkward_dir, write, call):
+    with stopping(Table, write, call):
         jobs.refresh_gold_changes(spark, awkward_dir, open_lake())
     lake = open_lake()
     jobs.refresh_gold_changes(spark, awkward_dir, lake)
     assert_same_rows(layers.read_layer(lake, "gold"), run_sql(awkward_dir, REVISED_GOLD))
 
 
+def test_one_more_revision_rewrites_one_range_of_gold(spark, lake):
+    jobs.refresh_gold_changes(spark, TINY, lake)
+    gold = layers.layer_table(lake, "gold", "full")
+    before, arrived = gold.register().ranges, read_input(spark, TINY, "census_revisions")
+    newer = {"revised_at": F.lit("2030-01-01").cast("timestamp"), "age": F.lit(111).cast("long")}
+    again = arrived.union(arrived.orderBy("revision_id").limit(1).withColumns(newer))
+    changes = revisions.refresh_gold(lake, again, views.codebook(spark, TINY))
+    assert [row.age for row in changes.where("variant = 'full'").collect()] == [111]
+    assert len(before) > 1 and len(before.items() - gold.register().ranges.items()) == 1
+    assert spark.table(gold.name).where("age = 111").count() == 1
+
+
 def test_a_new_session_finds_stored_gold_by_name(spark, open_lake):
     stored = jobs.gold_layer(spark, TINY, open_lake()).where("variant = 'full'").drop("variant")
     assert_same_rows(steps.scan_table(spark, TINY, open_lake()), stored)

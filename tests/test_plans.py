@@ -3,11 +3,10 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from fairlake.census import views
-from fairlake.plans import evaluation, preparation, profiles
-from fairlake.session import checkpoint_by_key, temporary_settings
+from fairlake.plans import disparities, evaluation, preparation, profiles
+from fairlake.session import temporary_settings
 from tests.support import AS_IF_LARGE, TINY, physical_plan
 
 
@@ -58,8 +57,15 @@ def test_each_task_keeps_only_its_worst_slices(spark):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_a_keyed_checkpoint_is_joined_without_being_shuffled_or_sorted(spark):
-    keyed = checkpoint_by_key(spark.range(100).select((F.col("id") % 50).alias("key")), "key")
-    other = spark.range(9).select((F.col("id") % 3).alias("key"))
-    plan = physical_plan(other.join(keyed, "key"))
-    assert plan.count("Exchange") == plan.count("Sort ") == 1
+def test_a_log_without_hot_records_is_shuffled_once(spark):
+    plan = physical_plan(evaluation.accuracy(spark, TINY))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["model_name", *["row_id"] * 2]
+
+
+def test_models_are_compared_in_one_scan_of_the_log(spark):
+    assert len(columns_read(evaluation.model_disagreement(spark, TINY))) == 2
+
+
+def test_the_totals_of_a_few_large_groups_are_broadcast(spark):
+    plan = physical_plan(disparities.copy_distribution_shift(spark, TINY))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -41,21 +41,24 @@ def test_gold_tables_grow_across_restarts(spark, open_lake, inbox, awkward_dir,
     census = inbox("census")
     codebook = Codebook(read_input(spark, awkward_dir, "category_codes"), inline_limit)
     for part in (2, 0, 1):
-        feeds = records.gold_feeds(census.deliver(part), codebook, open_lake())
-        catch_up(*feeds.values())
-    found = stacked("variant", {name: spark.table(feed.table.name) for name, feed in feeds.items()})
+        lake = open_lake()
+        catch_up(records.gold_feed(census.deliver(part), codebook, lake))
+    names = {variant: records.live_gold_name(lake, variant) for variant in ("full", "biased")}
+    found = stacked("variant", {variant: spark.table(name) for variant, name in names.items()})
     assert_same_rows(found, run_sql(awkward_dir, streams_sql.STREAM_GOLD_RECORDS))
 
 
 @pytest.mark.parametrize("compact_at", [1, 100], ids=["compacting", "not compacting"])
 def test_halves_find_each_other_in_either_order(
-    open_lake, inbox, awkward_dir, monkeypatch, compact_at
+    spark, open_lake, inbox, awkward_dir, tmp_path, monkeypatch, compact_at
 ):
     monkeypatch.setattr(tables, "COMPACT_AT_WRITES", compact_at)
     features, targets = inbox("census_features"), inbox("census_targets")
     for part in range(3):
         feed = records.pairing_feed(features.deliver(part), targets.deliver(part), open_lake())
         catch_up(feed)
+        so_far = run_sql(tmp_path, streams_sql.STREAM_ATTACH_LABELS)
+        assert_same_rows(spark.table(feed.table.name), so_far)
     assert_same_rows(feed.table.read(), run_sql(awkward_dir, streams_sql.STREAM_ATTACH_LABELS))
 
 
@@ -86,18 +89,18 @@ def test_a_running_stream_publishes_its_totals_after_each_batch(lake, inbox, awk
 
 @pytest.mark.parametrize("after", [False, True], ids=["before the write", "after the write"])
 @pytest.mark.parametrize(
-    "job, owner, write",
+    "job, owner, write, call",
     [
-        (streams.stream_attach_labels, MergeTable, "merge"),
-        (streams.stream_merge_revisions, MergeTable, "merge"),
-        (streams.stream_positive_rate, Table, "replace"),
-        (streams.stream_fairness_monitor, Table, "replace"),
+        (streams.stream_attach_labels, MergeTable, "merge", 2),
+        (streams.stream_merge_revisions, MergeTable, "merge", 2),
+        (streams.stream_positive_rate, Table, "replace", 2),
+        (streams.stream_fairness_monitor, Table, "replace", 3),
     ],
 )
 def test_a_stop_inside_a_batch_loses_and_repeats_nothing(
-    spark, open_lake, awkward_dir, job, owner, write, after
+    spark, open_lake, awkward_dir, job, owner, write, call, after
 ):
-    with stopping(owner, write, call=2, after=after):
+    with stopping(owner, write, call, after):
         job(spark, awkward_dir, open_lake())
     expected = run_sql(awkward_dir, getattr(streams_sql, job.__name__.upper()))
     assert_same_rows(job(spark, awkward_dir, open_lake()), expected)
@@ -138,3 +141,26 @@ def test_a_file_with_an_old_date_is_still_taken_in(open_lake, inbox, awkward_dir
             os.utime(tmp_path / "census.parquet" / f"part-{part}.parquet", (1e9, 1e9))
         catch_up(feed)
     assert_same_rows(feed.table.read(), run_sql(awkward_dir, streams_sql.STREAM_POSITIVE_RATE))
+
+
+def test_the_revised_table_is_current_by_name_after_each_batch(
+    spark, lake, inbox, awkward_dir, tmp_path
+):
+    write_input(tmp_path, "census", read_records(awkward_dir, "census"))
+    revisions, census = inbox("census_revisions"), read_input(spark, awkward_dir, "census")
+    for part in range(3):
+        feed = records.revision_feed(revisions.deliver(part), census, lake)
+        catch_up(feed)
+        so_far = run_sql(tmp_path, streams_sql.STREAM_MERGE_REVISIONS)
+        assert_same_rows(spark.table(feed.table.name).drop("revised_at"), so_far)
+
+
+def test_the_monitor_stores_its_lookup_once_and_reads_only_a_batchs_ranges(spark, open_lake):
+    everyone = views.people(spark, TINY)
+    location = monitors.stored_people(open_lake(), everyone).location()
+    people = monitors.stored_people(open_lake(), everyone)
+    assert people.location() == location and len(people.register().ranges) > 1
+    one = everyone.select("row_id").orderBy("row_id").limit(1)
+    pruned = people.read_around(one)
+    assert len({file.rpartition("/")[0] for file in pruned.inputFiles()}) == 1
+    assert pruned.join(one, "row_id").count() == 1

@@ -1,18 +1,17 @@
-from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from fairlake import Lake
-from fairlake.operators.merging import upsert
+from fairlake.operators.merging import newest_wins
 from fairlake.schema import INTEGER, SchemaError, schema_of
 from fairlake.sources import tables
 from fairlake.sources.folders import MARKER_OPTION
 from tests.support import frame
 
 VERSIONED = "id long, version long, note string"
-newest_wins = partial(upsert, key="id", version=["version"])
+NEWEST = newest_wins("id", ["version"])
 
 
 def ids(df):
@@ -73,10 +72,9 @@ def test_files_without_a_marker_are_not_seen(spark, lake):
     assert ids(table.read()) == [0, 1, 2]
 
 
-def test_a_run_removes_only_its_own_old_versions(spark, open_lake, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "VERSIONS_KEPT", 2)
+def test_a_run_removes_only_its_own_old_versions(spark, open_lake, tmp_path):
     open_lake().table("bronze", "numbers").replace(spark.range(1))
-    table = open_lake().table("bronze", "numbers")
+    table = open_lake(versions_kept=2).table("bronze", "numbers")
     for _ in range(3):
         table.replace(spark.range(1))
     left = sorted(path.name for path in Path(tmp_path, "lake/bronze/numbers").iterdir())
@@ -109,19 +107,19 @@ def test_names_must_be_plain(lake):
 def test_a_log_takes_each_key_once_and_nothing_of_a_failed_append(spark, open_lake):
     log = open_lake().log_table("reports", "log", schema_of(id=INTEGER))
     assert ids(log.read()) == []
-    log.append_new(spark.range(3), "id")
+    log.append_new(spark.range(3))
     with pytest.raises(Exception, match="no space left"):
         log.append(failing_rows(spark))
     with pytest.raises(SchemaError):
         log.append(spark.range(3).select(F.col("id").cast("string")))
 
     reopened = open_lake().log_table("reports", "log", schema_of(id=INTEGER))
-    reopened.append_new(spark.range(1, 5), "id")
+    reopened.append_new(spark.range(1, 5))
     assert ids(reopened.read()) == ids(spark.table(reopened.name)) == [0, 1, 2, 3, 4]
 
 
 def test_merged_changes_show_at_once_without_a_rewrite(spark, open_lake):
-    table = open_lake().merge_table("bronze", "notes", newest_wins)
+    table = open_lake().merge_table("bronze", "notes", NEWEST)
     table.replace(frame(spark, [(1, None, "first"), (2, None, "first")], VERSIONED))
     location = table.location()
     late = frame(spark, [(1, 3, "late")], VERSIONED)
@@ -129,8 +127,10 @@ def test_merged_changes_show_at_once_without_a_rewrite(spark, open_lake):
     table.merge(late)
     expected = [(1, 5, None), (2, None, "first"), (3, 1, "added")]
     assert table.location() == location
-    reopened = open_lake().merge_table("bronze", "notes", newest_wins)
+    reopened = open_lake().merge_table("bronze", "notes", NEWEST)
     assert sorted(reopened.read().collect()) == expected
+    assert sorted(spark.table(table.name).collect()) == expected
+    assert sorted(spark.table(reopened.name).collect()) == expected
 
     table.compact()
     assert sorted(spark.table(table.name).collect()) == expected
@@ -141,7 +141,41 @@ def test_merged_changes_show_at_once_without_a_rewrite(spark, open_lake):
 @pytest.mark.parametrize("limit", ["COMPACT_AT_WRITES", "COMPACT_AT_BYTES"])
 def test_changes_that_pile_up_are_folded_in(spark, lake, monkeypatch, limit):
     monkeypatch.setattr(tables, limit, 1)
-    table = lake.merge_table("bronze", "notes", newest_wins)
+    table = lake.merge_table("bronze", "notes", NEWEST)
     table.replace(frame(spark, [(1, None, "first")], VERSIONED))
     table.merge(frame(spark, [(1, 1, "second")], VERSIONED))
     assert spark.table(table.name).collect() == [(1, 1, "second")]
+    assert not any("/_changes/" in file for file in table.read().inputFiles())
+
+
+def test_by_default_a_slow_reader_keeps_its_version(spark, lake):
+    table = lake.table("bronze", "numbers")
+    table.replace(spark.range(3))
+    earlier = table.read()
+    for _ in range(6):
+        table.replace(spark.range(1))
+    assert ids(earlier) == [0, 1, 2]
+
+
+def test_folding_in_one_change_rewrites_one_range(spark, lake):
+    table = lake.merge_table("bronze", "notes", NEWEST)
+    table.replace(frame(spark, [(n, None, "first") for n in range(3000)], VERSIONED))
+    before = table.register().ranges
+    table.merge(frame(spark, [(1500, 1, "second")], VERSIONED))
+    table.compact()
+    assert len(before) > 3 and len(before.items() - table.register().ranges.items()) == 1
+    notes = dict(spark.table(table.name).groupBy("note").count().collect())
+    assert notes == {"first": 2999, "second": 1}
+
+
+def test_a_range_may_grow_split_and_become_empty(spark, open_lake):
+    table, everything = open_lake().table("bronze", "numbers"), spark.range(-1000, 2000)
+    table.replace(spark.range(0), "id")
+    assert ids(open_lake().table("bronze", "numbers").read()) == []
+    table.rewrite(everything, lambda _: everything)
+    table.rewrite(spark.range(1), lambda rows: rows)
+    assert len(table.register().ranges) > 3 and ids(spark.table(table.name)) == ids(everything)
+    table.rewrite(everything, lambda rows: rows.where("id = 7"))
+    assert ids(spark.table(table.name)) == ids(open_lake().table("bronze", "numbers").read()) == [7]
+    table.replace(spark.range(2))
+    assert ids(spark.table(table.name)) == [0, 1]
