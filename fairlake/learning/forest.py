@@ -21,7 +21,7 @@ DECISION_THRESHOLD = 0.5
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """Scaling and trees as one model. Its size depends on its settings, never on the data.
+    """Scaling and trees as one model. Its size depends on its settings and its features' values.
 
     ``signature`` lists the input columns. A value is standardised by ``means`` and ``deviations``
     and binned by ``thresholds``. ``cuts`` holds the trees as laid out in ``kernels``, and

@@ -9,8 +9,8 @@ A *histogram* has a column for each pair of node and bin that holds rows. Its fi
 pair, as position times bins plus bin, and the others count the rows of each stratum.
 """
 
-import math
 from collections.abc import Iterable, Sequence
+from statistics import NormalDist
 
 import numpy as np
 
@@ -19,11 +19,25 @@ from fairlake.learning.settings import ForestSettings
 LEAF = -1
 _TINY = 1e-300
 
-# The Poisson distribution of mean 1, as the outcome of each 16-bit random number.
-_POISSON_ONE = np.searchsorted(
-    np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)]),
-    (np.arange(2**16) + 0.5) / 2**16,
-).astype(np.uint8)
+# These two choose between ways that give the same result. Up to so many bins, rows are routed as
+# bit sets, and up to so many cells, a histogram is counted in an array that has them all.
+MAX_BIT_SETS = 2048
+MAX_DENSE_CELLS = 2**21
+
+# Up to this mean Poisson draws come from the distribution itself, beyond it from the normal one.
+_EXACT_MEANS, _MOST_DRAWS = 32, 80
+_NORMAL = np.array([NormalDist().inv_cdf((step + 0.5) / 1024) for step in range(1024)])
+
+
+def _poisson_cdf(mean: int) -> np.ndarray:
+    ratios = np.append(np.exp(-mean), mean / np.arange(1, _MOST_DRAWS))
+    return np.minimum(np.cumsum(np.cumprod(ratios)), 1)
+
+
+# The distribution of each mean, raised by that mean, so that one search serves rows of any.
+_POISSON = np.concatenate([mean + _poisson_cdf(mean) for mean in range(_EXACT_MEANS + 1)])
+# That of mean 1, as the outcome of each 16-bit random number.
+_POISSON_ONE = _poisson_cdf(1).searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
 def level_slice(level: int) -> slice:
@@ -33,22 +47,40 @@ def level_slice(level: int) -> slice:
 
 def to_bins(columns: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.ndarray:
     """Per feature and row, the first of the feature's rising ``edges`` that is not below it."""
-    return np.array([own.searchsorted(column) for column, own in zip(columns, edges)], np.uint8)
+    code = np.min_scalar_type(max(map(len, edges)))
+    return np.array([own.searchsorted(column) for column, own in zip(columns, edges)], code)
 
 
 class Router:
-    """Sends a batch of binned rows down trees, as bit sets with one bit per row."""
+    """Sends a batch of binned rows down trees."""
 
     def __init__(self, bins: np.ndarray, bin_counts: Sequence[int]):
-        self._rows = bins.shape[1]
-        above = [
-            np.packbits(column > np.arange(count, dtype=np.uint8)[:, None], axis=1)
-            for column, count in zip(bins, bin_counts)
-        ]
-        self._goes_right = np.concatenate([*above, np.zeros_like(above[0][:1])])
+        self._rows, self._goes_right = bins.shape[1], None
+        if sum(bin_counts) <= MAX_BIT_SETS:
+            above = [
+                np.packbits(column > np.arange(count, dtype=bins.dtype)[:, None], axis=1)
+                for column, count in zip(bins, bin_counts)
+            ]
+            self._goes_right = np.concatenate([*above, np.zeros_like(above[0][:1])])
+        else:
+            self._ends = np.cumsum(bin_counts)
+            self._numbered = bins + (self._ends - bin_counts)[:, None]
 
     def positions(self, cuts: np.ndarray) -> np.ndarray:
         """Each row's position in the level below ``cuts``."""
+        return self._compare(cuts) if self._goes_right is None else self._intersect(cuts)
+
+    def _compare(self, cuts: np.ndarray) -> np.ndarray:
+        positions, rows = np.zeros(self._rows, int), np.arange(self._rows)
+        features = self._ends.searchsorted(cuts, side="right")
+        for level in range(len(cuts).bit_length()):
+            nodes = positions + level_slice(level).start
+            own, cut = self._numbered[features.take(nodes), rows], cuts.take(nodes)
+            positions += ((own > cut) & (cut != LEAF)) * 2**level
+        return positions
+
+    def _intersect(self, cuts: np.ndarray) -> np.ndarray:
+        """The same as :meth:`_compare`, several times faster, with one bit per row and bin."""
         positions = np.zeros(self._rows, np.uint16)
         members = self._goes_right[np.append(LEAF, cuts)]
         members[0] = 0xFF
@@ -81,7 +113,8 @@ class Counter:
         self._width = sum(bin_counts)
         self._shape = strata, 2**level * self._width
         first_bins = np.cumsum([0, *bin_counts[:-1]])[:, None]
-        self._cells = (bins + first_bins + stratum.astype(int) * self._shape[1]).astype(np.int32)
+        cells = bins + first_bins + stratum.astype(int) * self._shape[1]
+        self._cells = cells.astype(np.int32 if strata * self._shape[1] < 2**31 else np.int64)
 
     def histogram(
         self,
@@ -94,43 +127,61 @@ class Counter:
         rows, draws = sample
         positions = self._router.positions(cuts).take(rows).astype(int)
         starts = positions * self._width
-        counts = np.zeros(self._shape, np.int64)
-        for feature_starts in candidates.T * self._cells.shape[1]:
+
+        def cells_in(feature_starts: np.ndarray) -> np.ndarray:
             places = feature_starts.take(positions)
             places += rows
-            cells = np.add(self._cells.take(places), starts, out=places)
-            np.add.at(counts.ravel(), cells, draws)
-        return _occupied(counts, growing.repeat(self._width))
+            return np.add(self._cells.take(places), starts, out=places)
+
+        found = ((cells_in(own), draws) for own in candidates.T * self._cells.shape[1])
+        histogram = _tally(found, *self._shape)
+        return histogram.compress(growing.take(histogram[0] // self._width), axis=1)
 
 
 def bootstrap(
-    rows: np.ndarray, copies: np.ndarray, chance: np.random.Generator
+    rows: np.ndarray, copies: np.ndarray, hashes: np.ndarray, chance: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows that a bootstrap sample draws, and how often: once per copy on average.
 
     Poisson draws need no agreement between tasks (Oza and Russell, "Online Bagging and Boosting",
-    2001). Most rows have one copy, and for those a table lookup is several times faster.
+    2001). ``chance`` only picks a function of the rows' ``hashes``, so a row's draws don't depend
+    on the rows beside it. Most have one copy, and for those a table lookup is several times faster.
     """
-    draws = _POISSON_ONE.take(chance.integers(2**16, size=len(rows), dtype=np.uint16)).astype(int)
+    mixed = hashes * (chance.integers(2**64, dtype=np.uint64) | np.uint64(1))
+    luck = (mixed >> np.uint64(48)).view(np.int64)
+    draws = _POISSON_ONE.take(luck).astype(int)
     repeated = np.flatnonzero(copies > 1)
-    draws[repeated] = chance.poisson(copies[repeated])
+    means, luck = copies.take(repeated), luck.take(repeated)
+    exact = _POISSON.searchsorted(means + (luck + 0.5) / 2**16) - means * _MOST_DRAWS
+    normal = np.rint(means + np.sqrt(means) * _NORMAL.take(luck >> 6))
+    draws[repeated] = np.where(means <= _EXACT_MEANS, exact, normal)
     drawn = np.flatnonzero(draws > 0)
     return rows.take(drawn), draws.take(drawn)
 
 
 def add_histograms(parts: Iterable[np.ndarray], strata: int, cells: int) -> np.ndarray:
-    """The sum of histograms, taking in one at a time."""
-    counts = np.zeros((strata, cells), np.int64)
-    for part in parts:
-        places, *added = part.astype(int)
-        for total, own in zip(counts, added):
-            np.add.at(total, places, own)
-    return _occupied(counts)
-
-
-def _occupied(counts: np.ndarray, wanted: np.ndarray | bool = True) -> np.ndarray:
-    occupied = np.flatnonzero((counts > 0).any(axis=0) & wanted)
-    return np.vstack([occupied, counts.take(occupied, axis=1)])
+    """The sum of histograms."""
+    counted = (
+        (part[0].astype(int) + stratum * cells, part[1 + stratum].astype(int))
+        for part in parts
+        for stratum in range(strata)
+    )
+    return _tally(counted, strata, cells)
+
+
+def _tally(counted: Iterable[tuple[np.ndarray, np.ndarray]], strata: int, cells: int) -> np.ndarray:
+    """The histogram of amounts at places, which are numbered as stratum times cells plus cell."""
+    if strata * cells <= MAX_DENSE_CELLS:
+        counts = np.zeros((strata, cells), np.int64)
+        for places, amounts in counted:
+            np.add.at(counts.ravel(), places, amounts)
+        occupied = np.flatnonzero((counts > 0).any(axis=0))
+        return np.vstack([occupied, counts.take(occupied, axis=1)])
+    places, amounts = map(np.concatenate, zip(*counted))
+    occupied, columns = np.unique(places % cells, return_inverse=True)
+    counts = np.zeros((strata, len(occupied)), np.int64)
+    np.add.at(counts.ravel(), places // cells * len(occupied) + columns, amounts)
+    return np.vstack([occupied, counts])
 
 
 def impurity(low: np.ndarray, high: np.ndarray, criterion: str) -> np.ndarray:

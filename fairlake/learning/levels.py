@@ -1,21 +1,23 @@
 """The Spark job that grows one level of many forests.
 
-Distinct training rows lie in blocks of bounded size. Each task counts a block's rows per node and
-bin, a shuffle brings each tree's counts together, and the task that adds them up picks the tree's
+Distinct training rows lie in blocks of bounded size. Each task counts the rows of many blocks per
+node and bin for some of the trees, so what is shuffled follows the number of tasks and not of rows.
+A shuffle brings each tree's counts together, and the task that adds them up picks the tree's
 splits (Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles with MapReduce", 2009).
 Counts are integers, so the order in which they meet makes no difference.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,18 @@ from fairlake.learning.kernels import Counter, add_histograms, best_cuts, bootst
 from fairlake.learning.settings import ForestSettings
 from fairlake.session import checkpoint
 
-# No task adds up more than this many parts of a tree's counts. More blocks take further shuffles.
+# A task works on about this many distinct rows at a time.
+BLOCK_ROWS = 2**18
+# The rows are dealt into shares and the trees into lanes, with a task for each pair. The fewer the
+# shares, the less is shuffled. There are enough lanes for a lane's histograms to fit LANE_BYTES.
+MIN_SHARES = 2
+CORES_PER_SHARE = 4
+LANE_BYTES = 2**29
+# No task adds up more than this many parts of a tree's counts. More shares take further shuffles.
 FAN_IN = 128
 TREES_PER_BATCH = 32
 
-BLOCK_SCHEMA = "number long, bins binary, stratum binary, copies binary"
+BLOCK_SCHEMA = "bins binary, stratum binary, copies binary, hashes binary"
 # One part of the histogram of a tree that is the same, so far, in all of the forests listed.
 PART_SCHEMA = "tree long, forests array<long>, part long, histogram binary"
 PART_KEY = ("tree", "forests", "part")
@@ -67,11 +76,26 @@ class Level(NamedTuple):
     strata: int
     saplings: Mapping[int, Sapling]
 
+    @property
+    def cells(self) -> int:
+        return 2**self.depth * sum(self.bin_counts)
+
+    def most_bytes(self, rows: int) -> int:
+        """The size that all histograms of so many distinct rows can reach, at 4 bytes a number."""
+        widest = sorted(self.bin_counts, reverse=True)
+
+        def columns(sapling: Sapling) -> int:
+            candidates = sapling.recipe.candidates
+            by_nodes = int(sapling.growing.sum()) * sum(widest[:candidates])
+            return min(by_nodes, len(sapling.cuts) * rows * candidates)
+
+        return 4 * (1 + self.strata) * sum(map(columns, self.saplings.values()))
+
 
 class Blocks:
-    """Distinct rows, binned and packed into ``count`` blocks by a hash of their ``identity``.
+    """So many ``rows`` that differ in their ``identity``, binned and packed into blocks.
 
-    No row occurs twice, so no block is hot. ``copies`` names a column per training set.
+    No row occurs twice, so no share is hot. ``copies`` names a column per training set.
     """
 
     def __init__(
@@ -81,36 +105,48 @@ class Blocks:
         edges: Mapping[str, np.ndarray],
         stratum: Column,
         copies: Sequence[str],
-        count: int,
+        rows: int,
     ):
+        self._rows, self._tasks = rows, distinct.sparkSession.sparkContext.defaultParallelism
+        worthwhile = math.ceil(rows * CORES_PER_SHARE / BLOCK_ROWS)
+        self._shares = max(MIN_SHARES, min(worthwhile, self._tasks // CORES_PER_SHARE))
         hashed = distinct.withColumns({"_stratum": stratum, "_hash": F.xxhash64(*identity)})
-        packed = (
-            hashed.withColumn("_block", F.pmod("_hash", F.lit(count)).cast("int"))
-            .repartitionById(count, "_block")
-            .mapInArrow(partial(_pack, edges, copies), BLOCK_SCHEMA)
-        )
-        self._count = count
-        self._lanes = _lanes(count, distinct.sparkSession.sparkContext.defaultParallelism)
-        self._tasks = count * self._lanes
-        laned = packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
-        if self._lanes > 1:
-            task = (F.col("number") * self._lanes + F.col("lane")).cast("int")
-            laned = laned.repartitionById(self._tasks, task)
-        self._frame = checkpoint(laned)
+        # Many partitions make even shares as they lie. Only a few have to be dealt anew.
+        if distinct.rdd.getNumPartitions() >= CORES_PER_SHARE * self._shares:
+            dealt = hashed.coalesce(self._shares)
+        else:
+            dealt = hashed.repartition(self._shares, "_hash")
+        packed = dealt.mapInArrow(partial(_pack, edges, copies, BLOCK_ROWS), BLOCK_SCHEMA)
+        self._frame = checkpoint(packed.withColumn("share", F.spark_partition_id()))
 
     def best_splits(self, level: Level) -> np.ndarray:
         """A column per split: its forest and tree, then what ``kernels.best_cuts`` gives."""
-        parts = self._frame.mapInArrow(partial(_count, level, self._lanes), PART_SCHEMA)
-        per_tree = self._count
+        shared = self._frame.sparkSession.sparkContext.broadcast(cloudpickle.dumps(level))
+        try:
+            return self._splits(self.histogram_parts(level, shared), level.strata, shared)
+        finally:
+            shared.destroy()
+
+    def histogram_parts(self, level: Level, shared: Broadcast) -> DataFrame:
+        """What is shuffled: one row per share and distinct tree."""
+        at_once = math.ceil(self._tasks / self._shares)
+        size = level.most_bytes(math.ceil(self._rows / self._shares))
+        most_trees = max(len(sapling.cuts) for sapling in level.saplings.values())
+        lanes = min(most_trees, at_once * max(1, math.ceil(size / LANE_BYTES / at_once)))
+        counts = (partial(_count, shared, lane, lanes) for lane in range(lanes))
+        return reduce(DataFrame.union, (self._frame.mapInArrow(c, PART_SCHEMA) for c in counts))
+
+    def _splits(self, parts: DataFrame, strata: int, shared: Broadcast) -> np.ndarray:
+        per_tree = self._shares
         while per_tree > FAN_IN:
             per_tree = math.ceil(per_tree / FAN_IN)
-            parts = self._gather(parts, per_tree).mapInArrow(partial(_add, level), PART_SCHEMA)
+            parts = self._gather(parts, per_tree).mapInArrow(partial(_add, shared), PART_SCHEMA)
 
         names = ["forest", "tree", "position", "cut"]
-        names += [f"{side}_{n}" for side in ("left", "right") for n in range(level.strata)]
+        names += [f"{side}_{n}" for side in ("left", "right") for n in range(strata)]
         schema = ", ".join(f"{name} long" for name in names)
-        splits = self._gather(parts, 1).mapInArrow(partial(_choose, level, names), schema).toArrow()
-        return np.array([column.to_numpy() for column in splits.columns])
+        splits = self._gather(parts, 1).mapInArrow(partial(_choose, shared, names), schema)
+        return np.array([column.to_numpy() for column in splits.toArrow().columns])
 
     def _gather(self, parts: DataFrame, groups: int) -> DataFrame:
         """Shuffle each tree's parts into so many ``groups``, each a run of rows in one task."""
@@ -119,38 +155,53 @@ class Blocks:
         return regrouped.repartition(self._tasks, *PART_KEY).sortWithinPartitions(*PART_KEY)
 
 
-def _lanes(blocks: int, cores: int) -> int:
-    """How many tasks should share a block's trees so that a few blocks still use all cores."""
-    choices = range(1, math.ceil(2 * cores / blocks) + 1)
-    return min(choices, key=lambda lanes: math.ceil(blocks * lanes / cores) / lanes)
-
-
-def _pack(edges: Mapping[str, np.ndarray], copies: Sequence[str], batches: Batches) -> Batches:
-    """In a task: a block's rows to one row of arrays, which later passes read at no cost."""
-    if block := list(batches):
-        rows = pa.Table.from_batches(block).sort_by("_hash")
+def _pack(
+    edges: Mapping[str, np.ndarray], copies: Sequence[str], size: int, batches: Batches
+) -> Batches:
+    """In a task: each ``size`` rows to one row of arrays, which later passes read at no cost."""
+    for rows in _regrouped(batches, size):
         arrays = {
             "bins": to_bins([rows[name].to_numpy() for name in edges], list(edges.values())),
             "stratum": rows["_stratum"].to_numpy(),
             "copies": np.array([rows[name].to_numpy() for name in copies]),
+            "hashes": rows["_hash"].to_numpy().view(np.uint64),
         }
-        packed = {name: _to_bytes(array) for name, array in arrays.items()}
-        yield pa.RecordBatch.from_pylist([{"number": rows["_block"][0].as_py(), **packed}])
+        yield pa.RecordBatch.from_pylist([{name: _to_bytes(own) for name, own in arrays.items()}])
+
+
+def _regrouped(batches: Batches, size: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= size:
+            yield rows[:size]
+            rows = rows[size:]
+        waiting = list(filter(len, rows.to_batches()))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
-def _count(level: Level, lanes: int, blocks: Batches) -> Batches:
-    """In a task: blocks to their part of the histogram of each tree in their lane."""
+def _count(shared: Broadcast, lane: int, lanes: int, blocks: Batches) -> Batches:
+    """In a task: all blocks of a share to one histogram for each tree of a lane."""
+    level, totals = cloudpickle.loads(shared.value), {}
     for block in _rows(blocks):
-        yield from _part_batches(_count_block(level, lanes, block))
+        for key, histogram in _count_block(level, lane, lanes, block):
+            if key in totals:
+                so_far = _from_bytes(totals[key], 1 + level.strata, -1)
+                histogram = add_histograms([so_far, histogram], level.strata, level.cells)
+            totals[key] = _to_bytes(histogram)
+    return _part_batches(totals.items())
 
 
-def _add(level: Level, parts: Batches) -> Batches:
+def _add(shared: Broadcast, parts: Batches) -> Batches:
     """In a task: each run of parts to their sum."""
-    return _part_batches(_sums(level, parts))
+    sums = _sums(cloudpickle.loads(shared.value), parts)
+    return _part_batches((key, _to_bytes(histogram)) for key, histogram in sums)
 
 
-def _choose(level: Level, names: list[str], parts: Batches) -> Batches:
+def _choose(shared: Broadcast, names: list[str], parts: Batches) -> Batches:
     """In a task: all parts of a tree to its splits in each of its forests."""
+    level = cloudpickle.loads(shared.value)
     feature_of = np.repeat(np.arange(len(level.bin_counts)), level.bin_counts)
 
     def splits(forest: int, tree: int, histogram: np.ndarray) -> np.ndarray:
@@ -167,23 +218,25 @@ def _choose(level: Level, names: list[str], parts: Batches) -> Batches:
         yield pa.record_batch(list(np.hstack(some)), names=names)
 
 
-def _count_block(level: Level, lanes: int, block: dict) -> Iterator[tuple[tuple, np.ndarray]]:
-    stratum = _from_bytes(block["stratum"], -1)
+def _count_block(level: Level, lane: int, lanes: int, block: dict) -> Iterator[tuple]:
+    stratum, hashes = (_from_bytes(block[name], -1) for name in ("stratum", "hashes"))
     bins, copies = (_from_bytes(block[name], -1, len(stratum)) for name in ("bins", "copies"))
-    training_sets = [(np.flatnonzero(own), own[own > 0].astype(int)) for own in copies]
+    training_sets = [
+        (np.flatnonzero(own), own[own > 0].astype(int), hashes[own > 0].astype(np.uint64))
+        for own in copies
+    ]
     counter = Counter(bins, level.bin_counts, stratum, level.strata, level.depth)
-    for (recipe, tree), shapes in _alike_trees(level, block["lane"], lanes).items():
-        sample = training_sets[recipe.training_set]
+    for (recipe, tree), shapes in _alike_trees(level, lane, lanes).items():
+        *sample, own_hashes = training_sets[recipe.training_set]
         if recipe.bootstrap:
-            chance = np.random.default_rng([level.seed, 0, tree, block["number"]])
-            sample = bootstrap(*sample, chance)
+            sample = bootstrap(*sample, own_hashes, np.random.default_rng([level.seed, 0, tree]))
         chance = np.random.default_rng([level.seed, 1, tree, level.depth])
         shuffled = chance.permuted(np.tile(recipe.features, (2**level.depth, 1)), axis=1)
         candidates = shuffled[:, : recipe.candidates]
         for forests in shapes.values():
             first = level.saplings[forests[0]]
             histogram = counter.histogram(first.cuts[tree], first.growing[tree], candidates, sample)
-            yield (tree, forests, block["number"]), histogram
+            yield (tree, tuple(forests), block["share"]), histogram
 
 
 def _alike_trees(level: Level, lane: int, lanes: int) -> dict[tuple, dict[bytes, list[int]]]:
@@ -199,18 +252,17 @@ def _alike_trees(level: Level, lane: int, lanes: int) -> dict[tuple, dict[bytes,
 
 
 def _sums(level: Level, parts: Batches) -> Iterator[tuple[tuple, np.ndarray]]:
-    cells = 2**level.depth * sum(level.bin_counts)
     for key, run in groupby(_rows(parts), itemgetter(*PART_KEY)):
         histograms = (_from_bytes(part["histogram"], 1 + level.strata, -1) for part in run)
-        yield key, add_histograms(histograms, level.strata, cells)
+        yield key, add_histograms(histograms, level.strata, level.cells)
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _part_batches(parts: Iterator[tuple[tuple, np.ndarray]]) -> Batches:
-    rows = (dict(zip(PART_KEY, key), histogram=_to_bytes(histogram)) for key, histogram in parts)
+def _part_batches(parts: Iterable[tuple[tuple, bytes]]) -> Batches:
+    rows = (dict(zip(PART_KEY, key), histogram=packed) for key, packed in parts)
     return (pa.RecordBatch.from_pylist(list(some)) for some in batched(rows, TREES_PER_BATCH))
 
 

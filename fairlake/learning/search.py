@@ -4,7 +4,6 @@ Random trials don't wait for each other's results (Bergstra and Bengio, "Random
 Hyper-Parameter Optimization", 2012), so many of them can grow in the same passes over the data.
 """
 
-import hashlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +17,7 @@ from fairlake.learning.tracking import Run, Tracker
 from fairlake.learning.validation import CrossValidation
 from fairlake.operators.sampling import FOLDS, SEED
 from fairlake.operators.trials import TRIALS_PER_SEARCH
+from fairlake.sources.folders import signature
 from fairlake.sources.lake import Lake
 
 
@@ -29,7 +29,7 @@ class Search:
     folds: int = FOLDS
     space: SearchSpace = SearchSpace()
     seed: int = SEED
-    trials_per_wave: int = 16
+    trials_per_wave: int = 5
 
 
 class SearchResult(NamedTuple):
@@ -75,13 +75,17 @@ def tune(
 def _fingerprint(rows: DataFrame, roles: Roles, search: Search) -> str:
     """Differs whenever logged scores would not be comparable with new ones."""
     content = F.bit_xor(F.xxhash64(roles.key, *roles.features, roles.label))
-    facts = (*rows.agg(F.count("*"), content).first(), search.folds, search.space, search.seed)
-    return hashlib.sha256(repr(facts).encode()).hexdigest()
+    facts = rows.agg(F.count("*"), content).first()
+    return signature(*facts, roles.precision_bits, search.folds, search.space, search.seed)
 
 
 def _waves(trials: Mapping[int, ForestSettings], size: int) -> Iterator[list[int]]:
-    """Trials that draw the same samples go together, because they share most of their counting."""
+    """Trials that draw the same samples go together, because they share most of their counting.
+
+    So do those of like depth, because a wave takes as many passes as its deepest trial.
+    """
+    by_depth = sorted(trials, key=lambda trial: -trials[trial].max_depth)
     for bootstrap in (True, False):
-        alike = [trial for trial, settings in trials.items() if settings.bootstrap == bootstrap]
+        alike = [trial for trial in by_depth if trials[trial].bootstrap == bootstrap]
         for start in range(0, len(alike), size):
             yield alike[start : start + size]

@@ -19,11 +19,16 @@ CRITERIA = ("gini", "entropy")
 
 
 class Roles(NamedTuple):
-    """Which columns identify a row, hold its numeric features, and give its 0/1 label."""
+    """Which columns identify a row, hold its numeric features, and give its 0/1 label.
+
+    Forests can split between any two values of a feature. With ``precision_bits``, they split only
+    at numbers with so many significant bits, which is faster for features with very many values.
+    """
 
     key: str
     features: Sequence[str]
     label: str
+    precision_bits: int | None = None
 
 
 @dataclass(frozen=True)

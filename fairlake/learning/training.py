@@ -6,10 +6,9 @@ number of copies that each training set holds, and one job per level then serves
 forest. Only the chosen splits come back to the application.
 
 A forest depends on the rows and the seed, not on their order, their files or the cluster's size.
-The one exception is a feature with thousands of values, whose bin edges are estimated.
+Rows outside its training set have no say in it.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,21 +18,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairlake.functions.literals import constant
 from fairlake.learning.forest import Forest
 from fairlake.learning.kernels import LEAF
 from fairlake.learning.levels import Blocks, Level, Recipe, Sapling
 from fairlake.learning.settings import BASELINE, ForestSettings, Roles
+from fairlake.operators.bounded import collect_up_to
 from fairlake.operators.features import is_complete
 from fairlake.operators.sampling import SEED, equalizing_weights
 from fairlake.operators.strata import Stratum, in_order, per_stratum, stratum_totals
 from fairlake.session import checkpoint, concurrently
 
-# A feature with up to this many values is split exactly; beyond, neighbouring values share a bin.
-MAX_BINS = 255
-# The most distinct rows that one task counts. Even a small table is split into several blocks.
-BLOCK_ROWS = 2**18
-MIN_BLOCKS = 4
+# Every value of a feature is a bin, and the bins' edges go to all tasks. More than this many in all
+# are an error.
+MAX_VALUES = 2**20
 # The forests that grow together may have this many leaves, which bounds what is sent to the tasks
 # and what comes back. More forests than that grow in turns.
 MAX_LEAVES = 2**23
@@ -96,6 +93,8 @@ class ForestTrainer:
         stratum_columns = list(dict.fromkeys([roles.label, *balanced]))
         identity = list(dict.fromkeys([*roles.features, *stratum_columns]))
 
+        if roles.precision_bits is not None:
+            rows = rows.withColumns({f: _round_up(f, roles.precision_bits) for f in roles.features})
         distinct = _distinct_rows(rows, identity, list(sets.values()))
         copies = distinct.columns[len(identity) :]
         self._strata, self._features = concurrently(
@@ -110,7 +109,7 @@ class ForestTrainer:
             edges=dict(zip(roles.features, self._features.edges)),
             stratum=per_stratum(stratum_columns, numbers),
             copies=copies,
-            count=max(MIN_BLOCKS, math.ceil(self._strata.distinct_rows / BLOCK_ROWS)),
+            rows=self._strata.distinct_rows,
         )
 
     def rows_in(self, name: Hashable) -> int:
@@ -166,6 +165,15 @@ class ForestTrainer:
         )
 
 
+def _round_up(feature: str, bits: int) -> Column:
+    """The least number with ``bits`` significant bits that is not below the feature."""
+    if not 1 <= bits <= 52:
+        raise ValueError("precision_bits must lie from 1 to 52")
+    value = F.col(feature).cast("double")
+    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) + 1 - bits)
+    return F.coalesce(F.ceil(value / unit) * unit, value)
+
+
 def _distinct_rows(rows: DataFrame, identity: list[str], sets: list[TrainingSet]) -> DataFrame:
     """The ``identity`` columns of each distinct row, followed by its copies in each set."""
     copies = {
@@ -195,35 +203,21 @@ def _measure_strata(
 def _measure_features(distinct: DataFrame, features: Sequence[str], copies: list[str]) -> _Features:
     numbers = F.array(*features).cast("array<double>")
     values = distinct.select(*copies, F.posexplode(numbers).alias("feature", "value"))
-    values = values.groupBy("feature", "value").agg(*(F.sum(name).alias(name) for name in copies))
-    value = F.col("value")
-
-    def means(of: Column) -> Column:
-        return F.array(*(F.try_divide(F.sum(F.col(name) * of), F.sum(name)) for name in copies))
-
-    measures = values.groupBy("feature").agg(
-        F.count("*").alias("values"),
-        _quantiles(value).alias("edges"),
-        means(value).alias("mean"),
-        means(value**2).alias("mean_square"),
-    )
-    found = dict(zip(features, sorted(measures.collect())))
-    edges = {name: own.edges for name, own in found.items()}
-    # Where values have to share bins, the bins are made even in rows and not in values.
-    if crowded := [name for name, own in found.items() if own["values"] > MAX_BINS]:
-        edges |= zip(crowded, distinct.agg(*(_quantiles(F.col(name)) for name in crowded)).first())
-
-    mean = np.array([own.mean for own in found.values()], float).T
-    variance = np.array([own.mean_square for own in found.values()], float).T - mean**2
-    # The last bin takes everything above the others.
-    open_ended = [np.array([*(own or [])[:-1], np.inf]) for own in edges.values()]
-    return _Features(open_ended, mean, np.sqrt(np.where(variance > 0, variance, 1)))
-
-
-def _quantiles(value: Column) -> Column:
-    """Aggregate: evenly spaced quantiles, one per bin. Of few enough rows, those are all values."""
-    shares = constant([(n + 0.5) / MAX_BINS for n in range(MAX_BINS)], "array<double>")
-    return F.array_distinct(F.percentile_approx(value.cast("double"), shares))
+    values = values.dropna().groupBy("feature", "value").agg(*map(F.sum, copies))
+    found = collect_up_to(values, MAX_VALUES)
+    if found is None:
+        raise ValueError(f"the features have over {MAX_VALUES} values; set Roles.precision_bits")
+    table = np.array(sorted(found), float).reshape(-1, 2 + len(copies))
+    edges, means, variances = [], [], []
+    for feature in range(len(features)):
+        own = table[table[:, 0] == feature]
+        value, shares = own[:, 1], own[:, 2:] / np.maximum(own[:, 2:].sum(axis=0), 1)
+        # The last bin takes everything above the others.
+        edges.append(np.append(value[:-1], np.inf))
+        means.append(value @ shares)
+        variances.append(((value[:, None] - means[-1]) ** 2 * shares).sum(axis=0))
+    is_constant = np.isclose(np.sqrt(variances), 0, atol=1e-12 * np.abs(means))
+    return _Features(edges, np.transpose(means), np.sqrt(np.where(is_constant, 1, variances)).T)
 
 
 def _add_level(

@@ -109,8 +109,13 @@ def test_trees_equal_those_of_an_exhaustive_search(rows, table):
 def test_many_blocks_and_several_shuffles_give_the_same_forest(rows, monkeypatch):
     settings = replace(SMALL_FOREST, bootstrap=False)
     requests = [("all", settings), ("all", replace(settings, min_samples_leaf=200))]
+    requests.append(("all", SMALL_FOREST))
     in_few = ForestTrainer(rows, ROLES, {"all": TrainingSet()}).fit(requests)
-    monkeypatch.setattr(training, "BLOCK_ROWS", 250)
+    monkeypatch.setattr(levels, "BLOCK_ROWS", 250)
+    monkeypatch.setattr(levels, "MIN_SHARES", 4)
+    monkeypatch.setattr(levels, "LANE_BYTES", 20_000)
+    monkeypatch.setattr(kernels, "MAX_BIT_SETS", 0)
+    monkeypatch.setattr(kernels, "MAX_DENSE_CELLS", 0)
     monkeypatch.setattr(levels, "FAN_IN", 3)
     in_many = ForestTrainer(rows, ROLES, {"all": TrainingSet()}).fit(requests)
     for pair in zip(in_few, in_many):
@@ -159,11 +164,48 @@ def test_withheld_features_are_never_used(rows):
     assert np.array_equal(predicted(forest, rows), predicted(forest, altered))
 
 
-def test_a_feature_with_many_values_is_binned(spark):
+def test_more_blocks_shuffle_no_more_histograms(rows, monkeypatch):
+    shuffled, real = [], levels.Blocks.histogram_parts
+
+    def measured(*arguments):
+        shuffled.append(real(*arguments).agg(F.sum(F.length("histogram"))).first()[0])
+        return real(*arguments)
+
+    monkeypatch.setattr(levels.Blocks, "histogram_parts", measured)
+    monkeypatch.setattr(levels, "CORES_PER_SHARE", 1000)
+    for block_rows in (5000, 50):
+        monkeypatch.setattr(levels, "BLOCK_ROWS", block_rows)
+        fit_forest(rows, ROLES, replace(SMALL_FOREST, max_depth=1))
+    assert shuffled[0] == shuffled[1]
+
+
+@pytest.mark.parametrize("values", [255, 256, 5000])
+def test_a_rare_tail_is_found_however_many_values_it_has(spark, values):
+    rows = spark.range(200_000).selectExpr("id", f"if(id < {values}, id, 0) AS x")
+    rows = rows.selectExpr("*", "id % 997 AS noise", "bigint(x > 0) AS label")
+    forest = fit_forest(rows, Roles("id", ["x", "noise"], "label"), replace(PLAIN, max_depth=1))
+    assert len(forest.thresholds[0]) == values and forest.importances()["x"] == 1
+    assert forest.predict(rows).where("prediction <> label").isEmpty()
+
+
+def test_values_are_coarsened_only_on_request(spark, monkeypatch):
     rows = spark.range(20_000).selectExpr("id", "sqrt(id) AS x", "bigint(id > 15000) AS label")
-    forest = fit_forest(rows, Roles("id", ["x"], "label"), PLAIN)
-    assert len(forest.thresholds[0]) == training.MAX_BINS
-    assert forest.predict(rows).where("prediction <> label").count() <= 20_000 / training.MAX_BINS
+    exact = fit_forest(rows, Roles("id", ["x"], "label"), PLAIN)
+    assert exact.predict(rows).where("prediction <> label").isEmpty()
+    monkeypatch.setattr(training, "MAX_VALUES", 1000)
+    with pytest.raises(ValueError, match="precision_bits"):
+        fit_forest(rows, Roles("id", ["x"], "label"), PLAIN)
+    coarse = fit_forest(rows, Roles("id", ["x"], "label", precision_bits=8), PLAIN)
+    assert coarse.predict(rows).where("prediction <> label").count() <= 20_000 / 255
+
+
+def test_held_out_rows_have_no_say_in_a_forest(rows):
+    rows = rows.withColumn("a", F.col("a") + F.col("id") / 3000)
+    trains = F.col("id") % 5 > 0
+    sets = {"fold": TrainingSet(trains), "all": TrainingSet()}
+    beside = fit_forests(rows, ROLES, sets, SMALL_FOREST)["fold"]
+    alone = fit_forest(rows.where(trains).repartition(3), ROLES, SMALL_FOREST)
+    assert predicted(beside, rows) == pytest.approx(predicted(alone, rows))
 
 
 def test_many_rare_values_do_not_crowd_out_the_common_ones(spark):
@@ -173,10 +215,11 @@ def test_many_rare_values_do_not_crowd_out_the_common_ones(spark):
     assert forest.predict(rows).where("prediction <> label").isEmpty()
 
 
-@pytest.mark.parametrize("copies", [1, 6])
+@pytest.mark.parametrize("copies", [1, 6, 32, 500])
 def test_bootstrap_draws_are_poisson(copies):
     size, chance = 200_000, np.random.default_rng(0)
-    rows, draws = kernels.bootstrap(np.arange(size), np.full(size, copies), chance)
+    hashes = chance.integers(2**64, size=size, dtype=np.uint64)
+    rows, draws = kernels.bootstrap(np.arange(size), np.full(size, copies), hashes, chance)
     per_row = np.bincount(rows, draws, size)
     assert (per_row.mean(), per_row.var()) == pytest.approx((copies, copies), rel=0.02)
     assert (per_row == 0).mean() == pytest.approx(np.exp(-copies), abs=0.005)
