@@ -7,6 +7,7 @@ step is one aggregation over the distinct rows.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,10 @@ class _Surface(NamedTuple):
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LogisticFit:
-    """Maximum likelihood for the 0/1 ``label``, on the rows that have all ``features``."""
+    """Maximum likelihood for the 0/1 ``label``, on the rows that have all ``features``.
+
+    Raises if the steps run out before they have found a maximum or shown that there is none.
+    """
     is_high = F.col(label) == 1
     distinct = rows.dropna(subset=list(features)).groupBy(*features)
     distinct = distinct.agg(F.count_if(~is_high).alias("_low"), F.count_if(is_high).alias("_high"))
@@ -48,7 +52,20 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> Logist
     ).first()
     if not (low and high and all(spans)):
         return LogisticFit(None, (low or 0) + (high or 0))
-    return LogisticFit(_climb(_surface_of(distinct, features), means, spans), low + high)
+    separates = partial(_separates, distinct, features)
+    return LogisticFit(_climb(_surface_of(distinct, features), separates, means, spans), low + high)
+
+
+def _separates(
+    distinct: DataFrame, features: Sequence[str], direction: np.ndarray, centre: np.ndarray
+) -> bool:
+    """Whether some rows become likelier along ``direction`` and none less so, without end."""
+    intercept, *slopes = direction.tolist()
+    terms = zip(features, centre.tolist(), slopes)
+    margin = sum(((F.col(name) - mid) * slope for name, mid, slope in terms), F.lit(intercept))
+    gains = F.when(F.col("_high") > 0, margin), F.when(F.col("_low") > 0, -margin)
+    worst, best = distinct.agg(F.min(F.least(*gains)), F.max(F.greatest(*gains))).first()
+    return best > 0 and worst >= -STEP_TOLERANCE * best
 
 
 def _surface_of(
@@ -87,6 +104,7 @@ def _surface_of(
 
 def _climb(
     surface: Callable[[np.ndarray, np.ndarray], _Surface],
+    separates: Callable[[np.ndarray, np.ndarray], bool],
     means: Sequence[float],
     spans: Sequence[float],
 ) -> list[float] | None:
@@ -110,7 +128,9 @@ def _climb(
         centre = centre + shift
         point[0] += point[1:] @ shift
         step[0] += step[1:] @ shift
-    return None
+    if separates(step, centre):
+        return None
+    raise ArithmeticError(f"the fit did not settle in {MAX_STEPS} steps")
 
 
 def _newton_step(at: _Surface) -> np.ndarray | None:

@@ -123,3 +123,11 @@ MIXED = [(x, y, label) for x in (0, 1) for y in (1, 2, 4) for label in (0, 1)]
 )
 def test_there_are_no_coefficients_without_a_single_finite_maximum(spark, rows):
     assert fit(spark, rows) == (None, len(rows))
+
+
+def test_running_out_of_steps_is_an_error_and_not_a_finding(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("id AS x", "bigint(id % 7 * 30 < id) AS label")
+    assert fit_logistic(rows, ["x"], "label").coefficients is not None
+    monkeypatch.setattr("fairlake.learning.logistic.MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="2 steps"):
+        fit_logistic(rows, ["x"], "label")
