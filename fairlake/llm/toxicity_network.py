@@ -2,7 +2,7 @@
 
 A word's input is its own embedding plus the maximum over those of its character n-grams, which lets
 unseen forms of a known insult count. Attention pools the states of a window into one score, and a
-text is judged by its few worst windows and the mean of all.
+text is judged by its few worst windows, however many clean ones lie around them.
 """
 
 from dataclasses import dataclass
@@ -25,7 +25,7 @@ from fairlake.llm.recurrent import (
     softmax,
 )
 
-WINDOW_WORDS, STRIDE_WORDS = 32, 24
+WINDOW_WORDS, STRIDE_WORDS = 64, 56
 WORST_WINDOWS = 4
 VOCABULARY_WORDS = 4096
 VOCABULARY_GRAMS = 8192
@@ -185,13 +185,16 @@ def _ranks(windows: Windows, badness: np.ndarray) -> np.ndarray:
 
 
 def _profiles(windows: Windows, logits: np.ndarray, n_texts: int) -> np.ndarray:
-    """Per text: the probabilities of its worst windows, the mean of all, and a constant."""
+    """Per text: the probabilities of its worst windows, and a constant.
+
+    A text with too few windows is filled up with the mean of those that it has.
+    """
     probabilities, ranks = _sigmoid(logits), _ranks(windows, logits)
-    worst, counted = np.zeros((n_texts, WORST_WINDOWS)), ranks < WORST_WINDOWS
-    worst[windows.owners[counted], ranks[counted]] = probabilities[counted]
     sums = np.bincount(windows.owners, probabilities, n_texts)
-    counts = np.bincount(windows.owners, minlength=n_texts)
-    return np.column_stack([worst, sums / np.maximum(counts, 1), np.ones(n_texts)])
+    means = sums / np.maximum(np.bincount(windows.owners, minlength=n_texts), 1)
+    worst, counted = np.tile(means[:, None], WORST_WINDOWS), ranks < WORST_WINDOWS
+    worst[windows.owners[counted], ranks[counted]] = probabilities[counted]
+    return np.column_stack([worst, np.ones(n_texts)])
 
 
 def _fit_verdict(profiles: np.ndarray, toxic: np.ndarray) -> np.ndarray:
