@@ -42,7 +42,7 @@ class MinHash:
 
     @cached_property
     def _ratio(self) -> tuple[int, int]:
-        return Fraction(str(self.threshold)).as_integer_ratio()
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -50,9 +50,11 @@ class MinHash:
 
     def are_linked(self, left: set, right: set) -> bool:
         """The exact test, in whole numbers."""
-        shared = len(left & right)
+        return self.suffices(len(left & right), len(left) + len(right))
+
+    def suffices(self, shared: int | np.ndarray, summed_sizes: int | np.ndarray):
         numerator, denominator = self._ratio
-        return shared > 0 and denominator * shared >= numerator * (len(left) + len(right) - shared)
+        return (shared > 0) & (denominator * shared >= numerator * (summed_sizes - shared))
 
     def may_be_linked(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The quick test: agreement no more than five standard deviations under the threshold."""
@@ -65,7 +67,7 @@ class MinHash:
 
         The signature keeps one byte per minimum. Chance agreement can only let more pairs through.
         """
-        sets = [self._hashed_shingles(text) for text in texts]
+        sets = [self.hashed_shingles(text) for text in texts]
         sizes = np.array([len(hashed) for hashed in sets])
         owners = np.repeat(np.arange(len(sets)), sizes)
         minima = self._minima(np.concatenate(sets), owners, len(sets))
@@ -76,7 +78,7 @@ class MinHash:
         signatures = [row.tobytes() for row in minima.astype(np.uint8)]
         return sizes, digests, signatures, list(keys.view(np.int64))
 
-    def _hashed_shingles(self, text: bytes) -> np.ndarray:
+    def hashed_shingles(self, text: bytes) -> np.ndarray:
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
         width = min(self.shingle_words, len(words))
         count = len(words) - width + 1

@@ -6,7 +6,8 @@ linear time. The second compares whatever is still apart with the rest of its bu
 bounded size. So no candidate is dropped, and no pass turns a bucket into all its pairs.
 """
 
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,10 @@ from fairlake.llm.lookups import look_up, settle
 from fairlake.llm.minhash import MinHash
 
 _SIGNED = "n_shingles long, set_digest binary, signature binary, buckets array<long>"
-# A task keeps so many full shingle sets at hand.
-_CACHED_SETS = 64
 
 
 def near_duplicate_groups(
-    docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 256
+    docs: DataFrame, minhash: MinHash = MinHash(), tile_rows: int = 512
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and the document's key.
 
@@ -75,15 +74,28 @@ def _hub_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
-    """Tiles in which the nodes outside a bucket's largest component meet all others but the hub."""
+    """Tiles in which the nodes outside a pool's largest component meet all the others in it."""
     spokes = _with_root(members.where(F.col("node") != F.col("hub")), roots, "bucket")
-    parts = spokes.groupBy("bucket", "root").count()
-    largest = F.max(F.struct("count", "root")).root.alias("largest")
-    divided = parts.groupBy("bucket").agg(largest, F.count("*").alias("parts"))
-    divided = settle(divided.where(F.col("parts") > 1).drop("parts"))
+    divided = spokes.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("divided"))
+    apart = settle(look_up(spokes, settle(divided.where("divided")), "bucket", "node"))
+    groups = settle(_pool_buckets(apart).select("group", "node", "root").distinct())
+    parts = groups.groupBy("group", "root").count()
+    largest = parts.groupBy("group").agg(F.max_by("root", "count").alias("largest"))
     asks = (F.col("root") != F.col("largest")).alias("asks")
-    apart = look_up(spokes, divided, "bucket", "node")
-    return _tiles(apart.select(F.col("bucket").alias("group"), "node", "root", asks), tile_rows)
+    known = look_up(groups, settle(largest), "group", "node")
+    return _tiles(known.select("group", "node", "root", asks), tile_rows)
+
+
+def _pool_buckets(members: DataFrame) -> DataFrame:
+    """Give buckets that hold mostly the same nodes one ``group``.
+
+    Texts that are alike but not linked meet in band after band, and so are compared only once. Any
+    pooling gives the same links.
+    """
+    homes = settle(members.groupBy("node").agg(F.min("hub").alias("home")))
+    usual_home = F.percentile_approx("home", 0.5, 100).alias("group")
+    groups = look_up(members, homes, "node", "bucket").groupBy("bucket").agg(usual_home)
+    return look_up(members, settle(groups), "bucket", "node")
 
 
 def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
@@ -146,27 +158,39 @@ def _screen(minhash: MinHash, table: pa.Table) -> list:
 
 
 def _confirm(minhash: MinHash, table: pa.Table) -> list:
-    """Test partners on their full sets, unless links found so far already connect them."""
-    nodes = table["node"].to_pylist()
-    text_of = dict(zip(nodes, table["text"]))
-    root_of = dict(zip(nodes, table["root"].to_pylist()))
-    shingles = lru_cache(_CACHED_SETS)(lambda node: minhash.shingles(text_of[node].as_py()))
-    merged_into: dict[int, int] = {}
-
-    def component(node: int) -> int:
-        while root_of[node] in merged_into:
-            root_of[node] = merged_into[root_of[node]]
-        return root_of[node]
-
-    lefts, rights = [], []
-    for left, partners in zip(nodes, table["partners"]):
-        for right in partners.as_py():
-            apart = component(left) != component(right)
-            if apart and minhash.are_linked(shingles(left), shingles(right)):
-                merged_into[component(right)] = component(left)
-                lefts.append(left)
-                rights.append(right)
-    return [lefts, rights]
+    """The left and the right ends of the links in some tiles."""
+    columns = [table[name].to_numpy() for name in ("node", "root", "partners", "text")]
+    tiles = ([column[tile] for column in columns] for tile in runs(table["tile"].to_numpy()))
+    links = [link for tile in tiles for link in _tile_links(minhash, *tile)]
+    return [[left for left, _ in links], [right for _, right in links]]
+
+
+def _tile_links(minhash: MinHash, nodes, roots, partners, texts) -> Iterator[tuple[int, int]]:
+    """Test partners on their full sets, unless links found so far already connect them.
+
+    A node meets all its partners at once by their shingles' hashes. The words have the last say.
+    """
+    hashed = [minhash.hashed_shingles(text) for text in texts]
+    sizes = np.array([len(own) for own in hashed])
+    numbered = pa.array(np.concatenate(hashed)).dictionary_encode()
+    sets = np.split(numbered.indices.to_numpy(), np.cumsum(sizes)[:-1])
+    last_seen_in = np.full(len(numbered.dictionary), -1, np.int32)
+    by_node, components = np.argsort(nodes), roots.copy()
+    for left, own in enumerate(partners):
+        rights = by_node[np.searchsorted(nodes, own, sorter=by_node)]
+        rights = rights[components[rights] != components[left]]
+        if not len(rights):
+            continue
+        last_seen_in[sets[left]] = left
+        is_shared = last_seen_in.take(np.concatenate([sets[i] for i in rights.tolist()])) == left
+        shared = np.add.reduceat(is_shared, np.cumsum(sizes[rights]) - sizes[rights])
+        close = rights[minhash.suffices(shared, sizes[left] + sizes[rights])]
+        words = minhash.shingles(texts[left]) if len(close) else None
+        for right in close:
+            apart = components[right] != components[left]
+            if apart and minhash.are_linked(words, minhash.shingles(texts[right])):
+                components[components == components[right]] = components[left]
+                yield nodes[left], nodes[right]
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:
