@@ -1,5 +1,6 @@
 """Handing texts to Python tasks in pieces of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
@@ -30,11 +31,14 @@ def runs(values: np.ndarray) -> Iterator[slice]:
 
 def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Short slices of ``batches``, each with its ``text`` column as UTF-8 bytes."""
+    # Workers outlive jobs, and Python may not collect an earlier job's caches for a long time.
+    gc.collect()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for rows in runs(np.cumsum(sizes) // PIECE_BYTES):
             piece = batch[rows]
             yield piece, piece["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -91,6 +95,7 @@ def map_groups(
     def apply(batches):
         for table in whole_groups(batches):
             yield pa.record_batch(list(compute(table)), schema=layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, columns)
 

@@ -5,6 +5,7 @@ unseen forms of a known insult count. Attention pools the states of a window int
 text is judged by its few worst windows, however many clean ones lie around them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -64,7 +65,11 @@ class Words:
         numbered = lists.values.filter(is_word).dictionary_encode()
         sizes = np.bincount(owners, minlength=len(texts))
         distinct = numbered.dictionary
-        return cls(distinct, numbered.indices.to_numpy(), sizes, *_character_grams(distinct))
+        edges = np.concatenate([[0], np.cumsum(2 * pc.binary_length(distinct).to_numpy())])
+        grams = np.empty(edges[-1], np.uint64)
+        for some, places in _blocks(edges):
+            grams[places] = _character_grams(distinct[some])
+        return cls(distinct, numbered.indices.to_numpy(), sizes, grams, edges)
 
     def windows(self) -> Windows:
         return Windows.over(self.sizes, WINDOW_WORDS, STRIDE_WORDS)
@@ -75,11 +80,18 @@ class Words:
         return np.repeat(starts, counts) + _counting_up(counts), counts
 
 
+def _blocks(gram_edges: np.ndarray, size: int = 8192) -> Iterator[tuple[slice, slice]]:
+    """A few distinct words at a time and the places of their n-grams, which keeps memory low."""
+    for start in range(0, len(gram_edges) - 1, size):
+        end = min(start + size, len(gram_edges) - 1)
+        yield slice(start, end), slice(gram_edges[start], gram_edges[end])
+
+
 def _counting_up(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _character_grams(words: pa.Array) -> np.ndarray:
     """Two hashes per byte of each word: of the 4 bytes from there, and of the beginning so far."""
     sizes = pc.binary_length(words).to_numpy()
     spaced = b"   ".join(words.cast(pa.large_binary()).to_pylist()) + b" " * 16
@@ -88,8 +100,7 @@ def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     low = windows[starts] & FIRST_BYTES[np.minimum(offsets + 2, 8)]
     high = windows[starts + 8] & FIRST_BYTES[np.clip(offsets - 6, 0, 8)]
     beginnings = ~(low + high * np.uint64(0x9E3779B97F4A7C15))
-    grams = np.column_stack([windows[starts + offsets] & FIRST_BYTES[4], beginnings])
-    return grams.ravel(), np.concatenate([[0], np.cumsum(2 * sizes)])
+    return np.column_stack([windows[starts + offsets] & FIRST_BYTES[4], beginnings]).ravel()
 
 
 @dataclass(frozen=True)
@@ -121,19 +132,34 @@ class ToxicityModel:
         return np.column_stack([np.maximum.reduceat(c.take(grams), starts) for c in columns])
 
     def inputs(self, words: Words) -> np.ndarray:
-        entries, grams = self.entries(words)
-        return self.weights["words"][entries] + self.spellings(grams, np.diff(words.gram_edges))
+        inputs = self.weights["words"][_rows(words.distinct, self.known_words)]
+        counts = np.diff(words.gram_edges)
+        for some, places in _blocks(words.gram_edges):
+            grams = _rows(words.grams[places], self.known_grams).astype(np.intp)
+            inputs[some] += self.spellings(grams, counts[some])
+        return inputs
 
     def window_logits(self, words: Words, windows: Windows) -> np.ndarray:
-        network = Network(self.inputs(words) @ self.weights["inputs"], self.weights)
-        cuts = (windows.cut(words.numbers, group) for group in windows.groups())
-        pooled = [_attend(network.outputs(symbols), symbols)[0] for symbols in cuts]
+        inputs, pooled = self.inputs(words), []
+        for group in windows.groups():
+            present, symbols = _renumbered(windows.cut(words.numbers, group), len(inputs))
+            network = Network(inputs[present] @ self.weights["inputs"], self.weights)
+            pooled.append(_attend(network.outputs(symbols), symbols)[0])
         return np.concatenate(pooled) + self.weights["bias"]
 
 
 def _rows(values, known: pa.Array) -> np.ndarray:
     """The place of each value in ``known``. All unknown ones share a row after the last."""
-    return pc.index_in(values, known).fill_null(len(known)).to_numpy().astype(np.intp)
+    return pc.index_in(values, known).fill_null(len(known)).to_numpy()
+
+
+def _renumbered(numbers: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words in some windows, and those windows with each word's place among them."""
+    occurs = np.zeros(n_words + 1, bool)
+    occurs[numbers] = True
+    present, places = np.flatnonzero(occurs[:PADDING]), np.empty(n_words + 1, np.intp)
+    places[present], places[PADDING] = np.arange(len(present)), PADDING
+    return present, places[numbers]
 
 
 def _attend(outputs: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,6 +182,7 @@ def train(
     worst windows and random ones alike.
     """
     words = Words.of(texts)
+    pa.default_memory_pool().release_unused()
     windows = words.windows()
     labels = toxic[windows.owners]
     if labels.all() or not labels.any():
@@ -216,8 +243,7 @@ class _Trainer:
     def step(self, numbers: np.ndarray, labels: np.ndarray) -> None:
         """Lower the cross entropy of some windows, given as word numbers by position and window."""
         weights = self._model.weights
-        present = np.unique(numbers[numbers != PADDING])
-        symbols = np.where(numbers == PADDING, PADDING, np.searchsorted(present, numbers))
+        present, symbols = _renumbered(numbers, len(self._entries))
         # Hiding half the words from the vocabulary makes the network rely on characters too.
         is_hidden = self._random.random(len(present)) < 0.5
         entries = np.where(is_hidden, len(self._model.known_words), self._entries[present])
@@ -247,8 +273,8 @@ def _initial_model(words: Words, toxic: np.ndarray, hidden: int, random) -> Toxi
     The model knows the most frequent words, and the most telling and then most common n-grams.
     """
     frequent = np.argsort(-np.bincount(words.numbers), kind="stable")[:VOCABULARY_WORDS]
-    grams = pa.array(words.grams).dictionary_encode()
-    evidence, in_clean = _gram_evidence(words, grams.indices.to_numpy(), toxic)
+    distinct_grams, grams = _numbered_grams(words)
+    evidence, in_clean = _gram_evidence(words, grams, toxic)
     telling = np.lexsort([-in_clean, -evidence])[:VOCABULARY_GRAMS]
     weights = initial_weights(random, hidden, 2) | {
         "words": random_weights(random, 0.01, len(frequent) + 1, EMBEDDING_SIZE),
@@ -257,7 +283,16 @@ def _initial_model(words: Words, toxic: np.ndarray, hidden: int, random) -> Toxi
         "bias": np.zeros(1, np.float32),
     }
     weights["grams"][:-1, 0] = EVIDENCE_WEIGHT * evidence[telling]
-    return ToxicityModel(words.distinct.take(frequent), grams.dictionary.take(telling), weights)
+    return ToxicityModel(words.distinct.take(frequent), pa.array(distinct_grams[telling]), weights)
+
+
+def _numbered_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    distinct = np.sort(words.grams)
+    distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])]
+    numbers = np.empty(len(words.grams), np.int32)
+    for _, places in _blocks(words.gram_edges):
+        numbers[places] = distinct.searchsorted(words.grams[places])
+    return distinct, numbers
 
 
 def _gram_evidence(words: Words, grams: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -270,7 +305,9 @@ def _gram_evidence(words: Words, grams: np.ndarray, toxic: np.ndarray) -> tuple[
 
     def count(some: list[np.ndarray]) -> np.ndarray:
         per_word = np.bincount(np.concatenate(some), minlength=len(words.distinct))
-        return np.bincount(grams, np.repeat(per_word, np.diff(words.gram_edges)))
+        counts = np.zeros(grams.max() + 1, np.float32)
+        np.add.at(counts, grams, np.repeat(per_word.astype(np.float32), np.diff(words.gram_edges)))
+        return counts
 
     in_clean = count(list(compress(texts, ~toxic)))
     blamed = suspects = [own for own in compress(texts, toxic) if len(own)]
