@@ -97,7 +97,7 @@ def train(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: ``doc_id``, the likeliest language as ``lang_pred`` and its probability as ``score``.
+    """Per row: ``doc_id``, the likeliest language (``lang_pred``) and its chance (``score``).
 
     A text that is null or has no letter is ``und`` with the score 0, as is every text if the model
     learned no language. Of tied languages the first by name wins. Nothing is shuffled.

@@ -84,7 +84,7 @@ def plan_mix(
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, **settings: float) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as :func:`plan_mix` says, in all its columns."""
+    """The mix itself: each row as often as :func:`plan_mix` says, in all its columns."""
     plan = plan_mix(docs, weights, **settings)
     return take_copies(docs, plan.groupBy(*KEY).agg(F.sum("copies").alias("copies")), "source")
 

@@ -63,7 +63,8 @@ class Parsing:
         lead_sizes = np.array([len(lead) for lead in leads])
         sequel_sizes = np.array([len(sequel) for sequel in sequels])
         trigger_bytes = triggers.astype(">i8").view(np.uint8).reshape(-1, 8)
-        parse_order, shared = _parse_suffix_array(trigger_bytes, self._matrix(sequels), sequel_sizes)
+        forwards = self._matrix(sequels)
+        parse_order, shared = _parse_suffix_array(trigger_bytes, forwards, sequel_sizes)
 
         backwards = np.hstack([trigger_bytes, self._matrix([lead[::-1] for lead in leads])])
         _, firsts, phrase_of = np.unique(
@@ -75,7 +76,8 @@ class Parsing:
         for distance, phrase_ranks in enumerate(dictionary):
             needed = self.slack - distance
             same_sequel = np.cumsum(shared < needed)
-            fits = np.flatnonzero(((lead_sizes >= distance) & (sequel_sizes >= needed))[parse_order])
+            is_long_enough = (lead_sizes >= distance) & (sequel_sizes >= needed)
+            fits = np.flatnonzero(is_long_enough[parse_order])
             ranks = phrase_ranks[phrase_of[parse_order[fits]]]
             by_rank = np.argsort(ranks, kind="stable")
             corpus_order = parse_order[fits[by_rank]]
@@ -101,7 +103,7 @@ def _as_keys(padded: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _parse_suffix_array(
     trigger_bytes: np.ndarray, sequels: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the parse suffixes, and how many sequel bytes each shares with the one before."""
+    """The order of the parse suffixes, and the sequel bytes that each shares with the one before."""
     order = np.argsort(_as_keys(np.hstack([trigger_bytes, sequels]), sizes))
     differs = sequels[order[1:]] != sequels[order[:-1]]
     shared = np.where(differs.any(axis=1), differs.argmax(axis=1), sequels.shape[1])

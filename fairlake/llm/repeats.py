@@ -31,8 +31,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_sorted: int = 8192
 
     A byte of a text in UTF-8 goes if it lies in a string of ``min_bytes`` that also starts anywhere
     else, in its own document or another. Every occurrence goes, so a repeated row loses as much as
-    any other copy. Spans are maximal, from ``start`` (counted from 0) to before ``end``, and may cut
-    through a character. A null or empty text keeps nothing and has no spans.
+    any other copy. Spans are maximal, from ``start`` (counted from 0) to before ``end``, and may
+    cut through a character. A null or empty text keeps nothing and has no spans.
 
     One task sorts the phrases of a trigger if there are at most ``max_sorted`` distinct ones. The
     suffixes of a more crowded trigger are spread over all tasks and counted, with the same result.
@@ -79,7 +79,7 @@ def _recurring_triggers(docs: DataFrame, parsing: Parsing) -> DataFrame:
 
 
 def _phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """One row per place: where its trigger is, the bytes since the trigger before, and the sequel."""
+    """One row per place: where its trigger is, the bytes since the one before, and the sequel."""
 
     def rows(batches):
         for piece, piece_texts in text_pieces(batches):

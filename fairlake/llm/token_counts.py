@@ -118,7 +118,7 @@ def _frequent_pretokens(docs: DataFrame) -> list[bytes]:
 
 
 def _build_table(pretokens: Iterable[bytes], encoder: _Encoder) -> tuple[np.ndarray, np.ndarray]:
-    """Of pre-tokens that want the same slot, the first gets it. The others are left to the cache."""
+    """Of pre-tokens that want the same slot, the first gets it. The rest are left to the cache."""
     short = [pretoken for pretoken in pretokens if len(pretoken) <= KEY_BYTES]
     own_keys, own_slots = _keys_and_slots(b"".join(short), np.cumsum([0, *map(len, short)]))
     slots, winners = np.unique(own_slots, return_index=True)

@@ -58,7 +58,8 @@ def test_a_sample_is_bounded_and_keeps_rare_classes(spark):
 
 
 def test_held_out_languages_are_identified(spark):
-    found = queries.languages(spark, SMALL).where("held_out").join(read_table(spark, SMALL), "doc_id")
+    held_out = queries.languages(spark, SMALL).where("held_out")
+    found = held_out.join(read_table(spark, SMALL), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 

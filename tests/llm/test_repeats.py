@@ -16,7 +16,7 @@ from tests.support import TINY, read_records
 
 def brute_force(rows, length):
     rows = [(row[0], (row[1] or "").encode()) for row in rows]
-    counts = Counter(text[i : i + length] for _, text in rows for i in range(len(text) - length + 1))
+    counts = Counter(t[i : i + length] for _, t in rows for i in range(len(t) - length + 1))
     for key, text in rows:
         gone = bytearray(len(text))
         for i in range(len(text) - length + 1):

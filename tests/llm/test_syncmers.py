@@ -12,7 +12,8 @@ from tests.support import frame, physical_plan
 def test_anchors_are_the_kmers_with_their_minimum_at_an_edge(spark, k, s):
     text = f"{prose(0, 150)} {'same ' * 12}"
     padded = [""] * (k - 1) + text.split() + [""] * (k - 1)
-    smers = frame(spark, [(padded[i : i + s],) for i in range(len(padded) - s + 1)], "s array<string>")
+    rows = [(padded[i : i + s],) for i in range(len(padded) - s + 1)]
+    smers = frame(spark, rows, "s array<string>")
     hashes = [row[0] for row in smers.select(F.xxhash64("s")).collect()]
     inner = [hashes[i : i + k - s + 1] for i in range(len(padded) - k + 1)]
     expected = [i for i, own in enumerate(inner, 1) if min(own) in (own[0], own[-1])]

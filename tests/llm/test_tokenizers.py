@@ -12,7 +12,8 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, no_documents, odd_docume
 from tests.support import TINY, frame, physical_plan, read_records
 
 PIECES, WORDS = queries.COUNTING_TOKENIZER, queries.ENCODING_TOKENIZER
-FRAGMENTS = [*" \n\t\x0b\x1c\x85 ▁'sSΣİ́éà漢😀1.", "  ", "the", "'ll", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x85 ▁'sSΣİ́éà漢😀1."]
+FRAGMENTS += ["  ", "the", "'ll", "<|endoftext|>", "<s>"]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,8 @@ def test_counts_equal_the_librarys(awkward, pieces):
 
 def test_the_count_report_shuffles_nothing(spark, pieces):
     report = queries.token_counts(spark, TINY)
-    counts = {doc["doc_id"]: len(pieces.encode(doc["text"])) for doc in read_records(TINY, "documents")}
+    docs = read_records(TINY, "documents")
+    counts = {doc["doc_id"]: len(pieces.encode(doc["text"])) for doc in docs}
     found = {row.doc_id: (row.n_tokens, row.over_limit) for row in report.collect()}
     assert found == {key: (count, count > 4096) for key, count in counts.items()}
     assert "Exchange" not in physical_plan(report)
@@ -77,7 +79,8 @@ def test_a_passage_has_the_same_chunks_wherever_it_stands():
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
-    ids = frame(spark, [(1, None), (2, [None, 320, 10**6, -1])], "doc_id long, token_ids array<int>")
+    rows = [(1, None), (2, [None, 320, 10**6, -1])]
+    ids = frame(spark, rows, "doc_id long, token_ids array<int>")
     assert dict(bpe.decode_documents(ids, WORDS).collect()) == {1: "", 2: "a</w>"}
 
 
