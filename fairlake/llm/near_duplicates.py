@@ -6,7 +6,6 @@ linear time. The second compares whatever is still apart with the rest of its bu
 bounded size. So no candidate is dropped, and no pass turns a bucket into all its pairs.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -68,44 +67,44 @@ def _shared_buckets(banded: DataFrame) -> DataFrame:
 
 def _hub_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     """Tiles in which each hub meets all nodes of its buckets once."""
-    stars = members.select(F.col("hub").alias("group"), "node").distinct()
-    is_hub = F.col("node") == F.col("group")
-    return _tiles(stars.withColumns({"root": F.col("node"), "asks": is_hub}), tile_rows)
+    stars = settle(members.select(F.col("hub").alias("group"), "node").distinct())
+    shapes = stars.groupBy("group").agg(*_shape(F.lit(1), F.count("*"), tile_rows))
+    shaped = look_up(stars, settle(shapes), "group", "node").withColumn("root", F.col("node"))
+    return _tiles(shaped.withColumn("asks", F.col("node") == F.col("group")))
 
 
 def _remaining_tiles(members: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
     """Tiles in which the nodes outside a pool's largest component meet all the others in it."""
-    spokes = _with_root(members.where(F.col("node") != F.col("hub")), roots, "bucket")
-    divided = spokes.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("divided"))
-    apart = settle(look_up(spokes, settle(divided.where("divided")), "bucket", "node"))
-    groups = settle(_pool_buckets(apart).select("group", "node", "root").distinct())
-    parts = groups.groupBy("group", "root").count()
-    largest = parts.groupBy("group").agg(F.max_by("root", "count").alias("largest"))
-    asks = (F.col("root") != F.col("largest")).alias("asks")
-    known = look_up(groups, settle(largest), "group", "node")
-    return _tiles(known.select("group", "node", "root", asks), tile_rows)
+    pools = _pool_divided_buckets(members.where(F.col("node") != F.col("hub")), roots)
+    parts = pools.groupBy("group", "root").count()
+    shape = _shape(F.sum("count") - F.max("count"), F.sum("count"), tile_rows)
+    shapes = parts.groupBy("group").agg(F.max_by("root", "count").alias("largest"), *shape)
+    shaped = look_up(pools, settle(shapes), "group", "node")
+    return _tiles(shaped.withColumn("asks", F.col("root") != F.col("largest")))
 
 
-def _pool_buckets(members: DataFrame) -> DataFrame:
-    """Give buckets that hold mostly the same nodes one ``group``.
+def _pool_divided_buckets(spokes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes of buckets with several components, in one ``group`` for buckets that overlap much.
 
     Texts that are alike but not linked meet in band after band, and so are compared only once. Any
     pooling gives the same links.
     """
-    homes = settle(members.groupBy("node").agg(F.min("hub").alias("home")))
-    usual_home = F.percentile_approx("home", 0.5, 100).alias("group")
-    groups = look_up(members, homes, "node", "bucket").groupBy("bucket").agg(usual_home)
-    return look_up(members, settle(groups), "bucket", "node")
+    homes = spokes.groupBy("node").agg(F.min("hub").alias("home"))
+    known = look_up(spokes, settle(_with_root(homes, roots, "home")), "node", "bucket")
+    buckets = known.groupBy("bucket").agg(
+        F.percentile_approx("home", 0.5, 100).alias("group"),
+        (F.min("root") < F.max("root")).alias("divided"),
+    )
+    pooled = look_up(known, settle(buckets.where("divided")), "bucket", "node")
+    return settle(pooled.select("group", "node", "root").distinct())
+
 
+def _shape(asking: Column, nodes: Column, tile_rows: int) -> list[Column]:
+    return [F.ceil(asking / tile_rows).alias("height"), F.ceil(nodes / tile_rows).alias("width")]
 
-def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+
+def _tiles(shaped: DataFrame) -> DataFrame:
     """Cut each ``group`` into tiles with nodes that ask on the left and all nodes on the right."""
-    members = settle(members)
-    shapes = members.groupBy("group").agg(
-        F.ceil(F.count_if("asks") / tile_rows).alias("height"),
-        F.ceil(F.count("*") / tile_rows).alias("width"),
-    )
-    shaped = look_up(members, settle(shapes), "group", "node")
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(count))
@@ -165,10 +164,11 @@ def _confirm(minhash: MinHash, table: pa.Table) -> list:
     return [[left for left, _ in links], [right for _, right in links]]
 
 
-def _tile_links(minhash: MinHash, nodes, roots, partners, texts) -> Iterator[tuple[int, int]]:
+def _tile_links(minhash: MinHash, nodes, roots, partners, texts) -> set[tuple[int, int]]:
     """Test partners on their full sets, unless links found so far already connect them.
 
     A node meets all its partners at once by their shingles' hashes. The words have the last say.
+    Returns each root with the least one that it is now connected to, which keeps paths short.
     """
     hashed = [minhash.hashed_shingles(text) for text in texts]
     sizes = np.array([len(own) for own in hashed])
@@ -189,8 +189,9 @@ def _tile_links(minhash: MinHash, nodes, roots, partners, texts) -> Iterator[tup
         for right in close:
             apart = components[right] != components[left]
             if apart and minhash.are_linked(words, minhash.shingles(texts[right])):
-                components[components == components[right]] = components[left]
-                yield nodes[left], nodes[right]
+                low, high = sorted(components[[left, right]])
+                components[components == high] = low
+    return {(root, least) for root, least in zip(roots, components) if root != least}
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:

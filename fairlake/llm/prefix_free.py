@@ -103,7 +103,7 @@ def _as_keys(padded: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _parse_suffix_array(
     trigger_bytes: np.ndarray, sequels: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the parse suffixes, and the sequel bytes that each shares with the one before."""
+    """The order of the parse suffixes, and how much of its sequel each shares with the last."""
     order = np.argsort(_as_keys(np.hstack([trigger_bytes, sequels]), sizes))
     differs = sequels[order[1:]] != sequels[order[:-1]]
     shared = np.where(differs.any(axis=1), differs.argmax(axis=1), sequels.shape[1])
