@@ -35,15 +35,26 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
+def one_per_key(rows: DataFrame, keys: DataFrame, order: Column) -> DataFrame:
+    """The first by ``order`` of all ``rows`` with the same document key.
+
+    ``keys`` has the key of every row but no text. If none repeats there, no text is shuffled.
+    Otherwise each task passes on one row per key, so a row may be repeated any number of times.
+    """
+    if keys.groupBy(*KEY).count().where(F.col("count") > 1).isEmpty():
+        return rows
+    place = F.row_number().over(Window.partitionBy(*KEY).orderBy(order))
+    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
 def take_copies(docs: DataFrame, plan: DataFrame, *key_columns: str) -> DataFrame:
-    """Each document as often as the ``copies`` of its one row in ``plan`` say, in all its columns.
+    """Each document as often as the ``copies`` in ``plan`` say, in all its columns.
 
-    ``plan`` is keyed by ``document_key(*key_columns)``. Of rows with the same key, the one whose
-    other columns sort first as text stands for all.
+    ``plan`` has a row for each row of ``docs``, keyed by ``document_key(*key_columns)``. Of rows
+    with the same key, the one whose other columns sort first as text stands for all.
     """
     packed = docs.select(*document_key(*key_columns), F.struct("*").alias("document"))
-    wanted = packed.join(plan.select(*KEY, "copies").where(F.col("copies") > 0), KEY)
-    twins = Window.partitionBy(*KEY).orderBy(F.col("document").dropFields("text").cast("string"))
-    single = wanted.withColumn("place", F.row_number().over(twins)).where(F.col("place") == 1)
-    repeated = single.select("document", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("document.*")
+    single = one_per_key(packed, plan, F.col("document").dropFields("text").cast("string"))
+    totals = plan.where(F.col("copies") > 0).groupBy(*KEY).agg(F.sum("copies").alias("copies"))
+    copy = F.explode(F.sequence(F.lit(1), "copies"))
+    return single.join(totals, KEY).select("document", copy).select("document.*")

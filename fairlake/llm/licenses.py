@@ -20,7 +20,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The templates' k-grams are broadcast, so their texts may not be longer than this in all.
 MAX_TEMPLATE_CHARS = 5_000_000
 
-_DOCUMENT = ["doc_id", "text_hash", "n_words"]
+# A row's input partition is part of its key, so the votes of a much repeated row don't all meet.
+_DOCUMENT = ["doc_id", "text_hash", "origin", "n_words"]
 
 
 def scan_licenses(
@@ -35,7 +36,8 @@ def scan_licenses(
 
     A null or empty text has no words and no spans. Repeated rows each get the same result.
     """
-    grams = _grams(docs.select(doc_id(), F.xxhash64("text").alias("text_hash"), whole_text()), k)
+    key = doc_id(), F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("origin")
+    grams = _grams(docs.select(*key, whole_text()), k)
     template_grams = _template_grams(docs.sparkSession, templates, k)
     votes = grams.join(F.broadcast(template_grams), "hash", "left")
     # One row per document stays whether it votes or not, so the texts are read only once.

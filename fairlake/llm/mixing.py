@@ -54,17 +54,18 @@ def plan_mix(
     if block_rows < 2 * LANDING_UNITS:
         raise ValueError(f"blocks need at least {2 * LANDING_UNITS} rows")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    units = settle(docs.select(doc_id(), *document_key("source"), "source", size))
+    units = docs.select(doc_id(), *document_key("source"), "source", size)
+    units = settle(_number_repeats(units, block_rows))
     sources = _targets(units, weights, budget, max_repeats)
     sources = sources.select(
         _stratum(), "source_size", "target", F.ceil(F.col("rows") / block_rows).alias("blocks")
     )
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
-    flying = look_up(units.select("*", _stratum()), sources, "stratum", "key_hash").withColumns(
+    flying = look_up(units.select("*", _stratum()), sources, "stratum", "unit").withColumns(
         {
             "certain": F.floor(rate),
             "chance": rate - F.floor(rate),
-            "block": F.pmod(F.xxhash64("key_hash", F.lit(seed)), F.col("blocks")),
+            "block": F.pmod(F.xxhash64("unit", F.lit(seed)), F.col("blocks")),
         }
     )
 
@@ -85,8 +86,21 @@ def plan_mix(
 
 def mix_documents(docs: DataFrame, weights: DataFrame, **settings: float) -> DataFrame:
     """The mix itself: each row as often as :func:`plan_mix` says, in all its columns."""
-    plan = plan_mix(docs, weights, **settings)
-    return take_copies(docs, plan.groupBy(*KEY).agg(F.sum("copies").alias("copies")), "source")
+    return take_copies(docs, plan_mix(docs, weights, **settings), "source")
+
+
+def _number_repeats(rows: DataFrame, run_rows: int) -> DataFrame:
+    """Give each row a ``unit`` number of its own, so that repeated rows spread over the blocks.
+
+    Equal rows are counted before the shuffle, and unfolded again in runs of at most ``run_rows``.
+    """
+    first, last = F.col("first"), F.col("count") - 1
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(run_rows)))
+    runs = rows.groupBy(*rows.columns).count().withColumn("first", firsts)
+    repeats = F.explode(F.sequence(first, F.least(first + run_rows - 1, last)))
+    unfolded = runs.repartition("key_hash", "first").withColumn("repeat", repeats)
+    unit = F.col("key_hash").bitwiseXOR(F.col("repeat"))
+    return unfolded.select(*rows.columns, unit.alias("unit"))
 
 
 def _stratum() -> Column:
