@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from fairlake.functions.literals import constant
 from fairlake.operators.bounded import collect_up_to
-from fairlake.operators.joins import hot_keys, salted_join
+from fairlake.operators.joins import hot_keys, salted_join, spread_join
 from fairlake.schema import require_columns
 
 # Up to this many entries the dictionaries become part of the query; beyond it they are joined.
 INLINE_LIMIT = 500
+# A stream's frequent categories can't be known in advance, so a join splits each in this many ways.
+STREAM_SALTS = 16
 
 
 class Codebook:
@@ -36,8 +38,10 @@ class Codebook:
         for column in columns:
             codes = self._codes.where(F.col("column_name") == column)
             codes = codes.select("category", "category_code").toDF(column, "_code")
-            hot = [] if df.isStreaming else hot_keys(df, column)
-            encoded = salted_join(encoded, codes, column, hot, spread_by=key, how="left")
+            if df.isStreaming:
+                encoded = spread_join(encoded, codes, column, F.lit(STREAM_SALTS), key, "left")
+            else:
+                encoded = salted_join(encoded, codes, column, hot_keys(df, column), key, "left")
             encoded = encoded.drop(column).withColumnRenamed("_code", column)
         return encoded.select(*df.columns)
 

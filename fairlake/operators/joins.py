@@ -55,9 +55,16 @@ def salted_join(
     if not hot:
         return facts.join(lookup, key, how)
     salts = shuffle_partitions(facts.sparkSession) * 4
-    salts_of_key = F.when(F.col(key).isin(*hot), salts).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts_of_key).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
+    ways = F.when(F.col(key).isin(*hot), salts).otherwise(1)
+    return spread_join(facts, lookup, key, ways, spread_by, how)
+
+
+def spread_join(
+    facts: DataFrame, lookup: DataFrame, key: str, ways: Column, spread_by: str, how: str
+) -> DataFrame:
+    """Inner or left join that splits each key's facts in ``ways``, a function of the key."""
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways).cast("int"))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fairlake.operators.encoding import Codebook
 from fairlake.operators.joins import hot_keys, salted_join
 from fairlake.operators.running import OrderedGroups
 from fairlake.session import temporary_settings
-from tests.support import AS_IF_LARGE, assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, frame
 
 ROWS = 60_000
 
@@ -34,6 +35,26 @@ def test_a_salted_join_equals_a_plain_one_but_is_balanced(spark, skewed, how):
     assert largest_task_share(salted) < 0.2 < 1 / 3 < largest_task_share(plain)
 
 
+def test_a_joined_dictionary_splits_the_frequent_category_of_a_stream(spark, skewed, tmp_path):
+    rows = skewed.select("id", F.col("key").cast("string"))
+    rows.write.parquet(f"{tmp_path}/arriving")
+    layout = "column_name string, category string, category_code long"
+    codes = frame(spark, [("key", "7", 70), ("key", "8", 80)], layout)
+    arriving = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/arriving")
+    encoded = Codebook(codes, inline_limit=1).encode(arriving, ["key"], "id")
+    shares = []
+
+    def store(batch, _):
+        shares.append(largest_task_share(batch))
+        batch.write.parquet(f"{tmp_path}/encoded")
+
+    writer = encoded.writeStream.foreachBatch(store).trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{tmp_path}/progress").start().awaitTermination()
+    expected = Codebook(codes).encode(rows, ["key"], "id")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/encoded"), expected)
+    assert max(shares) < 0.25
+
+
 def test_even_keys_are_not_hot(skewed):
     assert hot_keys(skewed, "id") == hot_keys(skewed, "value") == []
 
