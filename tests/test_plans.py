@@ -5,9 +5,12 @@ import re
 import pytest
 
 from fairlake.census import views
-from fairlake.plans import disparities, evaluation, preparation, profiles
+from fairlake.census.schemas import INPUTS
+from fairlake.plans import disparities, evaluation, layers, preparation, profiles
 from fairlake.session import temporary_settings
-from tests.support import AS_IF_LARGE, TINY, physical_plan
+from fairlake.streaming.arrivals import read_arrivals
+from fairlake.streaming.records import gold_feed
+from tests.support import AS_IF_LARGE, TINY, physical_plan, read_records, write_input
 
 
 @pytest.fixture(autouse=True)
@@ -69,3 +72,26 @@ def test_models_are_compared_in_one_scan_of_the_log(spark):
 def test_the_totals_of_a_few_large_groups_are_broadcast(spark):
     plan = physical_plan(disparities.copy_distribution_shift(spark, TINY))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_delivery_is_joined_once_for_all_bronze_tables(spark, lake, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+
+    def noted_writer(df):
+        plans.append(physical_plan(df))
+        return writer_of(df)
+
+    monkeypatch.setattr(frame_type, "write", property(noted_writer))
+    plans.append(physical_plan(layers.bronze_layer(spark, TINY, lake)))
+    assert len(plans) > 3
+    assert "".join(plans).count("FullOuter") == 1
+
+
+def test_an_arriving_record_is_read_once_for_both_gold_tables(spark, lake, tmp_path):
+    records = read_records(TINY, "census")
+    write_input(tmp_path / "inbox", "census", records)
+    arriving = read_arrivals(spark, str(tmp_path / "inbox"), INPUTS["census"])
+    query = gold_feed(arriving, views.codebook(spark, TINY), lake).start(availableNow=True)
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(records)
