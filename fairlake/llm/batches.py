@@ -1,6 +1,7 @@
 """Handing texts to Python tasks in pieces of bounded size."""
 
 import gc
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
@@ -20,6 +21,9 @@ T = TypeVar("T")
 PIECE_BYTES = 1 << 21
 # Masks that keep the first 0 to 8 bytes of a window.
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# The longest key and result that a packed memo keeps.
+SLOT_KEY_BYTES = 18
+SLOT_VALUE_BYTES = 28
 
 
 def runs(values: np.ndarray) -> Iterator[slice]:
@@ -130,6 +134,26 @@ class Memo(dict):
         return value
 
 
+def packed_memo(compute: Callable[[bytes], bytes], max_bytes: int) -> Callable[[bytes], bytes]:
+    """``compute`` behind a flat table of ``max_bytes``, a quarter of a dictionary's size per entry.
+
+    Each key has one slot, which the latest result takes over. What is too long for it is not kept.
+    """
+    slot = struct.Struct(f"{SLOT_KEY_BYTES + 1}p{SLOT_VALUE_BYTES + 1}p")
+    table, size, slots = bytearray(max_bytes), slot.size, max_bytes // slot.size
+
+    def remembered(key: bytes) -> bytes:
+        start = hash(key) % slots * size
+        known, value = slot.unpack_from(table, start)
+        if known != key or not key:
+            value = compute(key)
+            if len(key) <= SLOT_KEY_BYTES and len(value) <= SLOT_VALUE_BYTES:
+                slot.pack_into(table, start, key, value)
+        return value
+
+    return remembered
+
+
 def eight_byte_windows(data: bytes) -> np.ndarray:
     """The 8 bytes from each offset of ``data`` as one number, without a copy."""
     return np.ndarray((max(0, len(data) - 7),), "<u8", data, strides=(1,))

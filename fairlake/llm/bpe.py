@@ -19,13 +19,23 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest as digest_of
 
-from fairlake.llm.batches import PIECE_BYTES, Memo, map_texts, per_worker, rolling_hashes, runs
+from fairlake.llm.batches import (
+    PIECE_BYTES,
+    Memo,
+    map_texts,
+    packed_memo,
+    per_worker,
+    rolling_hashes,
+    runs,
+)
 from fairlake.llm.documents import doc_id
 from fairlake.llm.vocabularies import read_tokenizer
 
 MEAN_CHUNK_BYTES = 1024
 MIN_CHUNK_BYTES = 64
-WORD_CACHE_BYTES = 120 << 20
+# Recent words are kept in a quick dictionary, and many more in a packed table behind it.
+RECENT_WORD_BYTES = 16 << 20
+PACKED_WORD_BYTES = 36 << 20
 CHUNK_CACHE_BYTES = 16 << 20
 
 _ID_BYTES = 4
@@ -161,13 +171,13 @@ class _Words:
 
     def __init__(self, tokenizer: Tokenizer):
         self._encode, self._model = _plain_encoder(tokenizer), tokenizer.model
-        self.ids = Memo(self._with_shortcut, WORD_CACHE_BYTES)
+        self.ids = _word_cache(self._with_shortcut)
         self._spelling = {ord(letter): _prepared(tokenizer, letter) for letter in _LATIN_LETTERS}
         probes = [f"{''.join(_LATIN_LETTERS)}{mark}".encode() for mark in _MARKS]
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         agrees = all(self.ids[probe] == self._encode(probe) for probe in probes)
         if not agrees or any(map(_PLAIN_WORD.fullmatch, added)):
-            self.ids = Memo(self._encode, WORD_CACHE_BYTES)
+            self.ids = _word_cache(self._encode)
 
     def _with_shortcut(self, word: bytes) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
@@ -179,6 +189,10 @@ class _Words:
         return array("i", [token.id for token in tokens]).tobytes()
 
 
+def _word_cache(encode: Callable[[bytes], bytes]) -> Memo:
+    return Memo(packed_memo(encode, PACKED_WORD_BYTES), RECENT_WORD_BYTES)
+
+
 def _prepared(tokenizer: Tokenizer, text: str) -> str:
     """``text`` as it reaches the tokenizer's model."""
     if tokenizer.normalizer is not None:

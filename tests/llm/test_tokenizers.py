@@ -5,7 +5,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from fairlake.llm import bpe, queries
-from fairlake.llm.batches import Memo
+from fairlake.llm.batches import Memo, packed_memo
 from fairlake.llm.token_counts import count_tokens
 from fairlake.llm.vocabularies import read_tokenizer
 from tests.llm.corpora import ODD_ROWS, bag, documents, no_documents, odd_documents, prose, sha256
@@ -98,3 +98,16 @@ def test_a_cache_stays_within_its_bound():
     cache = Memo(len, 10_000)
     assert all(cache[b"%d" % i] == len(str(i)) for i in range(5000))
     assert 0 < len(cache) < 100
+
+
+def test_a_packed_memo_is_exact_despite_shared_slots_and_long_entries():
+    computed = []
+
+    def doubled(key):
+        computed.append(key)
+        return key + b"\0" + key
+
+    remembered = packed_memo(doubled, 200)
+    for key in [unit * size for size in range(40) for unit in (b"a", b"\0")] * 2:
+        assert remembered(key) == remembered(key) == key + b"\0" + key
+    assert remembered(b"word") == remembered(b"word") and computed.count(b"word") == 1
