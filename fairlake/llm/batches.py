@@ -16,9 +16,13 @@ from pyspark.sql.types import StructType
 from fairlake.llm.documents import doc_id, whole_text
 
 T = TypeVar("T")
+Batches = Iterator[pa.RecordBatch]
 
 # Tasks work on about this much text at a time. A longer document is never cut.
 PIECE_BYTES = 1 << 21
+# A task holds several copies of an Arrow batch outside the JVM's heap. Two pieces are plenty.
+BATCH_BYTES = 4_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Masks that keep the first 0 to 8 bytes of a window.
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # The longest key and result that a packed memo keeps.
@@ -45,6 +49,19 @@ def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         pa.default_memory_pool().release_unused()
 
 
+def map_batches(
+    rows: DataFrame, apply: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for wide rows: a session without a batch size of its own gets a small one.
+
+    The setting stays, because Spark reads it only when the result is computed. It changes no rows.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(apply, schema)
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[list[bytes]], Sequence],
@@ -63,7 +80,7 @@ def map_texts(
         for piece, texts in text_pieces(batches):
             yield pa.record_batch([*piece.columns[:-1], *compute(texts)], schema=layout)
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def filter_texts(docs: DataFrame, keeps: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
@@ -73,7 +90,7 @@ def filter_texts(docs: DataFrame, keeps: Callable[[list[bytes]], np.ndarray]) ->
         for piece, texts in text_pieces(batches):
             yield piece.filter(keeps(texts))
 
-    return docs.mapInArrow(apply, docs.schema)
+    return map_batches(docs, apply, docs.schema)
 
 
 def map_groups(
@@ -101,7 +118,7 @@ def map_groups(
             yield pa.record_batch(list(compute(table)), schema=layout)
         pa.default_memory_pool().release_unused()
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, columns)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), apply, columns)
 
 
 def per_worker(spark: SparkSession, build: Callable[..., T], *parts: object) -> Callable[[], T]:

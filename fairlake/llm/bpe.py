@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest as digest_of
 from fairlake.llm.batches import (
     PIECE_BYTES,
     Memo,
+    map_batches,
     map_texts,
     packed_memo,
     per_worker,
@@ -82,7 +83,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "decoded": decoded})
 
     ids = F.coalesce(F.array_compact("token_ids"), F.array()).cast("array<int>").alias("token_ids")
-    return encoded.select(doc_id(), ids).mapInArrow(decode, "doc_id long, decoded string")
+    return map_batches(encoded.select(doc_id(), ids), decode, "doc_id long, decoded string")
 
 
 def chunks(text: bytes) -> Iterator[bytes]:
@@ -158,7 +159,7 @@ def _encode_shared_chunks(docs: DataFrame, definition: str, digests: set[bytes])
 
     picked = map_texts(docs, pick, "chunks array<binary>")
     distinct = picked.select(F.explode("chunks").alias("chunk")).distinct()
-    encoded = distinct.mapInArrow(encode, "digest binary, ids binary")
+    encoded = map_batches(distinct, encode, "digest binary, ids binary")
     return {bytes(digest): bytes(ids) for digest, ids in encoded.collect()}
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fairlake.llm.batches import map_groups, map_texts, text_pieces
+from fairlake.llm.batches import map_batches, map_groups, map_texts, text_pieces
 from fairlake.llm.documents import KEY, doc_id, document_key, whole_text
 from fairlake.llm.lookups import look_up, settle
 from fairlake.llm.prefix_free import Parsing
@@ -99,7 +99,7 @@ def _phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
         for some in batched(rows(batches), _ROWS_PER_BATCH):
             yield pa.record_batch(list(map(list, zip(*some))), schema=layout)
 
-    return texts.select(*KEY, "text", "places").mapInArrow(extract, _PHRASES)
+    return map_batches(texts.select(*KEY, "text", "places"), extract, _PHRASES)
 
 
 def _reaches(phrases: DataFrame, parsing: Parsing, max_sorted: int) -> DataFrame:
