@@ -35,16 +35,16 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
-def one_per_key(rows: DataFrame, keys: DataFrame, order: Column) -> DataFrame:
-    """The first by ``order`` of all ``rows`` with the same document key.
+def first_per_key(rows: DataFrame, keys: DataFrame, order: Column, n: int = 1) -> DataFrame:
+    """The first ``n`` by ``order`` of all ``rows`` with the same document key.
 
-    ``keys`` has the key of every row but no text. If none repeats there, no text is shuffled.
-    Otherwise each task passes on one row per key, so a row may be repeated any number of times.
+    ``keys`` has the key of every row but no text. If none is more frequent, no text is shuffled.
+    Otherwise each task passes on ``n`` rows per key, so a row may be repeated any number of times.
     """
-    if keys.groupBy(*KEY).count().where(F.col("count") > 1).isEmpty():
+    if keys.groupBy(*KEY).count().where(F.col("count") > n).isEmpty():
         return rows
     place = F.row_number().over(Window.partitionBy(*KEY).orderBy(order))
-    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
 
 
 def take_copies(docs: DataFrame, plan: DataFrame, *key_columns: str) -> DataFrame:
@@ -54,7 +54,7 @@ def take_copies(docs: DataFrame, plan: DataFrame, *key_columns: str) -> DataFram
     with the same key, the one whose other columns sort first as text stands for all.
     """
     packed = docs.select(*document_key(*key_columns), F.struct("*").alias("document"))
-    single = one_per_key(packed, plan, F.col("document").dropFields("text").cast("string"))
+    single = first_per_key(packed, plan, F.col("document").dropFields("text").cast("string"))
     totals = plan.where(F.col("copies") > 0).groupBy(*KEY).agg(F.sum("copies").alias("copies"))
     copy = F.explode(F.sequence(F.lit(1), "copies"))
     return single.join(totals, KEY).select("document", copy).select("document.*")

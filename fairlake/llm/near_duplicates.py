@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fairlake.llm.batches import map_groups, map_texts, runs
 from fairlake.llm.components import connected_components
-from fairlake.llm.documents import KEY, document_key, one_per_key, take_copies, whole_text
+from fairlake.llm.documents import KEY, document_key, first_per_key, take_copies, whole_text
 from fairlake.llm.lookups import look_up, settle
 from fairlake.llm.minhash import MinHash
 
@@ -42,7 +42,7 @@ def near_duplicate_groups(
     nodes = rows.where((F.col("node") == F.col("row")) & (F.col("n_shingles") > 0))
     members = _shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
     involved = signed.withColumnRenamed("row", "node").join(members, "node", "semi")
-    texts = one_per_key(docs.select(*document_key(), whole_text()), signed, F.col("key_id"))
+    texts = first_per_key(docs.select(*document_key(), whole_text()), signed, F.col("key_id"))
     contents = texts.join(involved, KEY)
     contents = settle(contents.select("node", "signature", F.col("text").cast("binary")))
 

@@ -17,9 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fairlake.llm.batches import map_batches, map_groups, map_texts, text_pieces
-from fairlake.llm.documents import KEY, doc_id, document_key, whole_text
+from fairlake.llm.documents import KEY, doc_id, document_key, first_per_key, whole_text
 from fairlake.llm.lookups import look_up, settle
 from fairlake.llm.prefix_free import Parsing
+from fairlake.operators.joins import hot_keys, salted_join
 
 _PHRASES = "key_id long, key_hash long, at int, trigger long, lead binary, sequel binary"
 _SPANS = "array<struct<start long, end long>>"
@@ -39,7 +40,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_sorted: int = 8192
     """
     parsing = Parsing(min_bytes)
     texts = docs.select(doc_id(), *document_key(), whole_text())
-    phrases = settle(_phrases(texts.join(_recurring_triggers(docs, parsing), KEY), parsing))
+    parsed = _parse(docs, parsing)
+    # Two of a repeated row show that all its strings recur, so further ones need only the result.
+    at_most_twice = partial(first_per_key, keys=parsed, order=F.col("key_id"), n=2)
+    places = _recurring_triggers(at_most_twice(parsed))
+    phrases = settle(_phrases(at_most_twice(texts).join(places, KEY), parsing))
     phrases = phrases.withColumn("entry", F.xxhash64("trigger", "lead", "sequel"))
     reaches = _reaches(phrases, parsing, max_sorted)
 
@@ -53,8 +58,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_sorted: int = 8192
     spans = settle(spans.withColumn("spans", _merged(F.col("spans"))))
 
     data = F.col("text").cast("binary")
-    cut = texts.join(spans.hint("shuffle_hash"), KEY, "left")
-    cut = cut.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    cut = _with_spans(texts, spans, parsed)
     n_bytes = F.length(data).cast("long").alias("n_bytes")
     return cut.select("doc_id", n_bytes, "spans", _outside(data, F.col("spans")).alias("kept"))
 
@@ -64,13 +68,17 @@ def _trigger_numbers(text: bytes, starts: list[int], width: int) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
 
 
-def _recurring_triggers(docs: DataFrame, parsing: Parsing) -> DataFrame:
-    """Per document, the ``places`` in its parse whose triggers occur more than once in all."""
+def _parse(docs: DataFrame, parsing: Parsing) -> DataFrame:
+    """Per row: its key and its ``triggers`` in order."""
 
     def parse(texts: list[bytes]) -> list:
         return [[_trigger_numbers(t, parsing.triggers(t).tolist(), parsing.width) for t in texts]]
 
-    parsed = settle(map_texts(docs, parse, "triggers array<long>", document_key()))
+    return settle(map_texts(docs, parse, "triggers array<long>", document_key()))
+
+
+def _recurring_triggers(parsed: DataFrame) -> DataFrame:
+    """Per document, the ``places`` in its parse whose triggers occur more than once in all."""
     triggers = parsed.select(*KEY, F.posexplode("triggers").alias("place", "trigger"))
     recurring = settle(triggers.groupBy("trigger").count().where(F.col("count") > 1).drop("count"))
     found = look_up(triggers, recurring, "trigger", "key_hash")
@@ -144,6 +152,16 @@ def _count_suffixes(entries: DataFrame, parsing: Parsing) -> DataFrame:
     return repeated.groupBy("entry", "trigger").agg(F.min(distance), F.max(distance))
 
 
+def _with_spans(texts: DataFrame, spans: DataFrame, keys: DataFrame) -> DataFrame:
+    """Give every row its ``spans``. A row that is frequent in ``keys`` is joined in many tasks."""
+    name = F.concat_ws(":", *KEY).alias("name")
+    rows = texts.select("doc_id", "text", name, F.spark_partition_id().alias("origin"))
+    lookup = spans.select(name, "spans").hint("shuffle_hash")
+    hot = hot_keys(keys.select(name), "name")
+    joined = salted_join(rows, lookup, "name", hot, "origin", "left")
+    return joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+
+
 def _merged(spans: Column) -> Column:
     """Join the ``spans`` that touch. Both their starts and their ends must be in order."""
     opening = F.filter(spans, lambda s, i: F.ifnull(s.start > F.get(spans, i - 1).end, F.lit(True)))

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fairlake.llm import mixing, near_duplicates
+from fairlake.llm import mixing, near_duplicates, repeats
 from fairlake.llm.licenses import scan_licenses
 from tests.llm.corpora import COLUMNS, bag, prose
+from tests.llm.test_repeats import brute_force, found
 from tests.support import frame, physical_plan
 
 REPEATS = 300
@@ -54,6 +55,22 @@ def test_the_mix_spreads_a_repeated_row_over_its_blocks(docs, monkeypatch):
     assert bag(mixing.plan_mix(docs.repartition(3), weights, block_rows=64).collect()) == bag(plan)
 
 
+def test_passages_of_a_repeated_row_are_found_once_and_cut_in_several_tasks(
+    docs, as_if_large, monkeypatch
+):
+    merged = repeats._merged
+
+    def merge_bounded_spans(spans):
+        is_bounded = F.size(spans) < REPEATS
+        return merged(F.when(is_bounded, spans).otherwise(F.raise_error("a row holds the repeats")))
+
+    monkeypatch.setattr(repeats, "_merged", merge_bounded_spans)
+    removed = repeats.remove_repeats(docs)
+    assert found(removed) == bag(brute_force(docs.collect(), 200))
+    placed = removed.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.doc_id == 1}) > 1
+
+
 def test_the_license_votes_of_a_repeated_row_go_to_several_tasks(docs, as_if_large):
     scanned = scan_licenses(docs).withColumn("task", F.spark_partition_id()).collect()
     labels = Counter((row.doc_id, span.label) for row in scanned for span in row.spans)
