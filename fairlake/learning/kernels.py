@@ -6,10 +6,12 @@ The node at position ``p`` of level ``l`` has its children at ``p`` and ``p + 2*
 a leaf, which sends every row left, keeps its position all the way down.
 
 A *histogram* has a column for each pair of node and bin that holds rows. Its first row numbers the
-pair, as position times bins plus bin, and the others count the rows of each stratum.
+pair, as node times bins plus bin, in rising order, and the others count the rows of each stratum.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -20,9 +22,14 @@ LEAF = -1
 _TINY = 1e-300
 
 # These two choose between ways that give the same result. Up to so many bins, rows are routed as
-# bit sets, and up to so many cells, a histogram is counted in an array that has them all.
+# bit sets, and up to so many cells, several nodes are counted in one array.
 MAX_BIT_SETS = 2048
 MAX_DENSE_CELLS = 2**21
+# So do these. Running totals are kept if they take up to so many numbers per word of a bit set, and
+# used where they stand in for so many words.
+MAX_RUNNING_CELLS = 2048
+MIN_RUNNING_WORDS = 96
+_WORD = 64
 
 # Up to this mean Poisson draws come from the distribution itself, beyond it from the normal one.
 _EXACT_MEANS, _MOST_DRAWS = 32, 80
@@ -40,6 +47,14 @@ _POISSON = np.concatenate([mean + _poisson_cdf(mean) for mean in range(_EXACT_ME
 _POISSON_ONE = _poisson_cdf(1).searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
+@cache
+def _poisson_outcomes() -> np.ndarray:
+    """For each exact mean in turn, the outcome of each 16-bit random number."""
+    luck, means = (np.arange(2**16) + 0.5) / 2**16, range(_EXACT_MEANS + 1)
+    outcomes = (_POISSON.searchsorted(mean + luck) - mean * _MOST_DRAWS for mean in means)
+    return np.concatenate([own.astype(np.uint8) for own in outcomes])
+
+
 def level_slice(level: int) -> slice:
     """Where a level lies among a tree's cuts."""
     return slice(2**level - 1, 2 ** (level + 1) - 1)
@@ -51,6 +66,31 @@ def to_bins(columns: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.nd
     return np.array([own.searchsorted(column) for column, own in zip(columns, edges)], code)
 
 
+def telling_cuts(labels: Sequence[np.ndarray], count: int) -> list[tuple[int, int]]:
+    """So many pairs of feature and bin that trees are likely to cut at, the likeliest first.
+
+    ``labels`` has each feature's rows by label and bin. A feature is judged on its own.
+    """
+    totals = np.maximum(labels[0].sum(axis=1, keepdims=True), 1)
+
+    def best(feature: int, start: int, end: int) -> list[tuple]:
+        if end - start < 2:
+            return []
+        running = (labels[feature][:, start:end] / totals).cumsum(axis=1)
+        left, whole = running[:, :-1], running[:, -1:]
+        gain = impurity(*whole, "gini") - impurity(*left, "gini") - impurity(*whole - left, "gini")
+        return [(gain.max(), feature, start, start + int(gain.argmax()), end)]
+
+    waiting = [cut for feature, own in enumerate(labels) for cut in best(feature, 0, own.shape[1])]
+    chosen = []
+    while waiting and len(chosen) < count:
+        waiting.sort()
+        _, feature, start, cut, end = waiting.pop()
+        chosen.append((feature, cut))
+        waiting += best(feature, start, cut + 1) + best(feature, cut + 1, end)
+    return chosen
+
+
 class Router:
     """Sends a batch of binned rows down trees."""
 
@@ -98,44 +138,256 @@ class Router:
         return sum(reached) / len(cuts)
 
 
+class Nodes:
+    """The distinct growing nodes among the versions that several forests have of one tree.
+
+    Folds and trials mostly agree on a tree's cuts, and a node that is reached by the same cuts
+    holds the same rows. ``numbers`` names the node by version and position, -1 where none grows.
+    """
+
+    def __init__(self, cuts: np.ndarray, growing: np.ndarray):
+        self.numbers, self.positions = np.zeros((len(cuts), 1), int), np.zeros(1, int)
+        # Per level: where each position's nodes start, and each node's parent and cut.
+        self.steps: list[tuple[list[int], np.ndarray, np.ndarray]] = []
+        bounds, width = np.zeros(1, int), int(cuts.max(initial=0)) + 1
+        for level in range(cuts.shape[1].bit_length()):
+            needed = growing.reshape(len(cuts), -1, 2 ** (level + 1)).any(axis=1)
+            version, position = needed.nonzero()
+            above = position % 2**level
+            parent, cut = self.numbers[version, above], cuts[:, level_slice(level)][version, above]
+            paths = (position * len(self.positions) + parent) * width + cut
+            _, first, numbers = np.unique(paths, return_index=True, return_inverse=True)
+            self.numbers, self.positions = np.full(needed.shape, -1), position[first]
+            self.numbers[needed] = numbers
+            parents = (parent - bounds[above])[first]
+            bounds = self.positions.searchsorted(np.arange(needed.shape[1] + 1))
+            self.steps.append((bounds.tolist(), parents, cut[first].astype(int)))
+
+    def __len__(self) -> int:
+        return len(self.positions)
+
+    def of(self, versions: int | np.ndarray) -> np.ndarray:
+        """The growing nodes of one version, in rising order, or of several."""
+        own = self.numbers[versions]
+        return own[own >= 0]
+
+
+class Sample:
+    """How often each of several training sets draws ``rows``, out of a batch of ``size``.
+
+    The sets' draws lie side by side in 64-bit numbers, so that one addition counts a row for
+    several sets. Each has room for its whole sum, so none can spill into the next.
+    """
+
+    def __init__(self, rows: np.ndarray, draws: np.ndarray, size: int):
+        self._bits = max(1, int(draws.sum(axis=1).max()).bit_length())
+        self._abreast = _WORD // self._bits
+        self.packed = np.zeros((-(-len(draws) // self._abreast), size), np.uint64)
+        for packed, start in zip(self.packed, range(0, len(draws), self._abreast)):
+            *others, last = draws[start : start + self._abreast]
+            together = last.astype(np.uint64)
+            for own in reversed(others):
+                together <<= self._bits
+                together |= own.astype(np.uint64)
+            packed[rows] = together
+        drawn = np.zeros(size + -size % _WORD, bool)
+        drawn[rows] = True
+        self.members = np.packbits(drawn).view(np.uint64)
+        self.running: list[np.ndarray] | None = None
+
+    def unpack(self, sums: np.ndarray, training_set: int) -> np.ndarray:
+        """One set's part in sums over ``packed``."""
+        number, place = divmod(training_set, self._abreast)
+        return ((sums[number] >> place * self._bits) & (2**self._bits - 1)).view(np.int64)
+
+
 class Counter:
-    """Makes the histograms of a batch of binned rows for one level of any tree."""
+    """Makes the histograms of a batch of binned rows for one level of any tree.
+
+    A node's rows are a bit set without its empty words, which is short if like rows lie together.
+    """
 
     def __init__(
-        self,
-        bins: np.ndarray,
-        bin_counts: Sequence[int],
-        stratum: np.ndarray,
-        strata: int,
-        level: int,
+        self, bins: np.ndarray, bin_counts: Sequence[int], stratum: np.ndarray, strata: int
     ):
-        self._router = Router(bins, bin_counts)
-        self._width = sum(bin_counts)
-        self._shape = strata, 2**level * self._width
-        first_bins = np.cumsum([0, *bin_counts[:-1]])[:, None]
-        cells = bins + first_bins + stratum.astype(int) * self._shape[1]
-        self._cells = cells.astype(np.int32 if strata * self._shape[1] < 2**31 else np.int64)
+        self._bin_counts, self._strata, self._width = bin_counts, strata, sum(bin_counts)
+        self._numbered = np.split(np.arange(self._width), np.cumsum(bin_counts)[:-1])
+        code = np.min_scalar_type(max(bin_counts) * strata)
+        self._cells = bins.astype(code) * strata + stratum.astype(code)
+        padded = np.pad(bins, [(0, 0), (0, -len(stratum) % _WORD)])
+        self._bins, self._goes_right = padded.reshape(len(bins), -1, _WORD), None
+        self._feature_of = np.repeat(np.arange(len(bin_counts)), bin_counts)
+        if self._width <= MAX_BIT_SETS:
+            self._goes_right = self._right_of(np.arange(self._width), slice(None))
+
+    def add_running_totals(self, sample: Sample) -> None:
+        """Give a sample that many trees use each feature's sums up to every word."""
+        if len(sample.packed) * self._width * self._strata > MAX_RUNNING_CELLS:
+            return
+        after, sample.running = np.arange(self._cells.shape[1]) // _WORD + 1, []
+        for cells, count in zip(self._cells, self._bin_counts):
+            shape = len(sample.packed), len(sample.members) + 1, count * self._strata
+            sums, places = np.zeros(shape, np.uint64), after * shape[2] + cells
+            for own, packed in zip(sums, sample.packed):
+                np.add.at(own.ravel(), places, packed)
+            sample.running.append(sums.cumsum(axis=1, out=sums))
 
     def histogram(
-        self,
-        cuts: np.ndarray,
-        growing: np.ndarray,
-        candidates: np.ndarray,
-        sample: tuple[np.ndarray, np.ndarray],
+        self, nodes: Nodes, training_sets: np.ndarray, candidates: np.ndarray, sample: Sample
     ) -> np.ndarray:
-        """Count a sample of rows and their draws in the ``growing`` nodes' candidate features."""
-        rows, draws = sample
-        positions = self._router.positions(cuts).take(rows).astype(int)
-        starts = positions * self._width
-
-        def cells_in(feature_starts: np.ndarray) -> np.ndarray:
-            places = feature_starts.take(positions)
-            places += rows
-            return np.add(self._cells.take(places), starts, out=places)
-
-        found = ((cells_in(own), draws) for own in candidates.T * self._cells.shape[1])
-        histogram = _tally(found, *self._shape)
-        return histogram.compress(growing.take(histogram[0] // self._width), axis=1)
+        """Count a sample in the nodes' ``candidates``, which are features by position.
+
+        ``training_sets`` gives each version's set in the sample. A set has columns for the nodes of
+        its own versions, which it numbers on from those of the set before.
+        """
+        words, candidates = np.arange(len(sample.members)), np.sort(candidates).tolist()
+        found = {}
+        for position, first, own_words, members in self._descend(
+            nodes, 0, 0, 0, words, sample.members[None]
+        ):
+            features = candidates[position]
+            cells = sum(min(self._bin_counts[f], _WORD * len(own_words)) for f in features)
+            at_once = max(1, MAX_DENSE_CELLS // (2 * cells * self._strata))
+            for start in range(0, len(members), at_once):
+                some = members[start : start + at_once]
+                found[first + start] = self._count(first + start, own_words, some, features, sample)
+        if not found:
+            return np.zeros((1 + self._strata, 0), np.int64)
+        in_order = map(found.get, sorted(found))
+        pairs, sums = (np.concatenate(own, axis=axis) for axis, own in enumerate(zip(*in_order)))
+        node, parts = pairs // self._width, []
+        for number in np.unique(training_sets).tolist():
+            wanted = np.zeros(len(nodes), bool)
+            wanted[nodes.of(training_sets == number)] = True
+            own = np.flatnonzero(wanted.take(node))
+            counts = sample.unpack(sums.take(own, axis=1), number).T
+            part = np.vstack([pairs.take(own) + number * len(nodes) * self._width, *counts])
+            parts.append(part.compress(part[1:].any(axis=0), axis=1))
+        return np.hstack(parts)
+
+    def _right_of(self, cuts: np.ndarray, words: np.ndarray | slice) -> np.ndarray:
+        """For each cut, these words of the bit set of rows that go right."""
+        if self._goes_right is not None:
+            return self._goes_right.take(cuts[:, None] * self._goes_right.shape[1] + words)
+        above = (
+            self._bins[feature, words] > cut - int(self._numbered[feature][0])
+            for feature, cut in zip(self._feature_of[cuts], cuts.tolist())
+        )
+        return np.array(list(map(np.packbits, above))).view(np.uint64)
+
+    def _descend(
+        self,
+        nodes: Nodes,
+        level: int,
+        position: int,
+        first: int,
+        words: np.ndarray,
+        members: np.ndarray,
+    ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Each last position that holds rows, its first node, its words and its nodes' bit sets."""
+        if level == len(nodes.steps):
+            yield position, first, words, members
+            return
+        bounds, parents, cuts = nodes.steps[level]
+        for child in (position, position + 2**level):
+            start, end = bounds[child : child + 2]
+            if start == end:
+                continue
+            right = self._right_of(cuts[start:end], words)
+            own = members.take(parents[start:end], axis=0)
+            own &= ~right if child == position else right
+            (kept,) = (np.bitwise_or.reduce(own) != 0).nonzero()
+            if len(kept):
+                below = words.take(kept), own.take(kept, axis=1)
+                yield from self._descend(nodes, level + 1, child, start, *below)
+
+    def _count(
+        self, first: int, words: np.ndarray, members: np.ndarray, features: list, sample: Sample
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of node and bin of some nodes at one position, and their packed sums.
+
+        Such nodes tend to differ in a thin slice of rows. Where that is less work, a node starts
+        from the sums of the one before, and only the rows that come or go are counted.
+        """
+        count = len(members)
+        if count == 1:
+            bins, sums = self._tally(words, members, features, sample)
+        else:
+            common = members[1:] & members[:-1]
+            coming, going = members.copy(), members[:-1] ^ common
+            follows = np.bitwise_count(going).sum(axis=1) < np.bitwise_count(common).sum(axis=1)
+            (before,) = follows.nonzero()
+            coming[before + 1] ^= common[before]
+            changes = np.concatenate([coming, going[before]])
+            bins, sums = self._tally(words, changes, features, sample)
+            for gone, node in enumerate(before.tolist(), start=count):
+                sums[:, node + 1] += sums[:, node] - sums[:, gone]
+        pairs = np.arange(first, first + count)[:, None] * self._width + bins
+        return pairs.ravel(), sums[:, :count].reshape(len(sums), -1, self._strata)
+
+    def _tally(
+        self, words: np.ndarray, members: np.ndarray, features: list, sample: Sample
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Bins of the ``features``, and the packed sums by bit set, bin and stratum."""
+        owner, place = np.divmod((members != 0).ravel().nonzero()[0], len(words))
+        count, words, bits = len(members), words.take(place), members[owner, place]
+        (full,) = (np.bitwise_count(bits) > _WORD // 2).nonzero()
+        if sample.running is None or len(full) < MIN_RUNNING_WORDS:
+            return self._add_rows(count, owner, words, bits, features, sample)
+
+        # Runs of words that are mostly set come from the running totals, less the rows they lack.
+        apart = owner[full] * (len(sample.members) + 1) + words[full]
+        starts, lengths = _runs(apart - np.arange(len(full)))
+        first, by = words[full[starts]], owner[full[starts]]
+        bounds = by.searchsorted(np.arange(count + 1)).tolist()
+        bits[full] ^= sample.members.take(words[full])
+        owner[full] += count
+        bins, sums = self._add_rows(2 * count, owner, words, bits, features, sample)
+        totals = (sample.running[feature] for feature in features)
+        runs = np.dstack([own.take(first + lengths, 1) - own.take(first, 1) for own in totals])
+        whole = np.stack([runs[:, start:end].sum(axis=1) for start, end in pairwise(bounds)], 1)
+        sums = sums[:, :count] - sums[:, count:]
+        return bins, sums + whole.reshape(sums.shape)
+
+    def _add_rows(
+        self,
+        count: int,
+        owner: np.ndarray,
+        words: np.ndarray,
+        bits: np.ndarray,
+        features: list,
+        sample: Sample,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`_tally`, row by row, of words that each belong to one of ``count`` bit sets."""
+        if not bits.all():
+            owner, words, bits = (own[bits != 0] for own in (owner, words, bits))
+        (rows,) = np.unpackbits(bits.view(np.uint8)).view(bool).nonzero()
+        word = rows >> 6
+        rows += ((words - np.arange(len(words))) * _WORD).take(word)
+        dense = sample.running is not None
+        bins, cells = zip(*[self._cells_of(feature, rows, dense) for feature in features])
+        size = sum(map(len, bins)) * self._strata
+        starts = (owner * size).take(word) if count > 1 else None
+        sums = np.zeros((len(sample.packed), count * size), np.uint64)
+        draws, offset = [packed.take(rows) for packed in sample.packed], 0
+        for own_bins, own_cells in zip(bins, cells):
+            places = own_cells.astype(int)
+            if starts is not None:
+                places += starts
+            for number, own_draws in enumerate(draws):
+                np.add.at(sums[number, offset:], places, own_draws)
+            offset += len(own_bins) * self._strata
+        return np.concatenate(bins), sums.reshape(len(sums), count, -1, self._strata)
+
+    def _cells_of(
+        self, feature: int, rows: np.ndarray, dense: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A feature's bins, or of very many those that occur, and each row's bin and stratum."""
+        bins, cells = self._numbered[feature], self._cells[feature].take(rows)
+        if dense or len(bins) <= max(MAX_BIT_SETS, len(rows)):
+            return bins, cells
+        occurring, places = np.unique(cells // self._strata, return_inverse=True)
+        return bins.take(occurring), places * self._strata + cells % self._strata
 
 
 def bootstrap(
@@ -145,43 +397,45 @@ def bootstrap(
 
     Poisson draws need no agreement between tasks (Oza and Russell, "Online Bagging and Boosting",
     2001). ``chance`` only picks a function of the rows' ``hashes``, so a row's draws don't depend
-    on the rows beside it. Most have one copy, and for those a table lookup is several times faster.
+    on the rows beside it. ``copies`` may have a line per training set, and then so do the draws.
     """
     mixed = hashes * (chance.integers(2**64, dtype=np.uint64) | np.uint64(1))
     luck = (mixed >> np.uint64(48)).view(np.int64)
-    draws = _POISSON_ONE.take(luck).astype(int)
-    repeated = np.flatnonzero(copies > 1)
-    means, luck = copies.take(repeated), luck.take(repeated)
-    exact = _POISSON.searchsorted(means + (luck + 0.5) / 2**16) - means * _MOST_DRAWS
-    normal = np.rint(means + np.sqrt(means) * _NORMAL.take(luck >> 6))
-    draws[repeated] = np.where(means <= _EXACT_MEANS, exact, normal)
-    drawn = np.flatnonzero(draws > 0)
-    return rows.take(drawn), draws.take(drawn)
-
-
-def add_histograms(parts: Iterable[np.ndarray], strata: int, cells: int) -> np.ndarray:
-    """The sum of histograms."""
-    counted = (
-        (part[0].astype(int) + stratum * cells, part[1 + stratum].astype(int))
-        for part in parts
-        for stratum in range(strata)
-    )
-    return _tally(counted, strata, cells)
-
-
-def _tally(counted: Iterable[tuple[np.ndarray, np.ndarray]], strata: int, cells: int) -> np.ndarray:
-    """The histogram of amounts at places, which are numbered as stratum times cells plus cell."""
-    if strata * cells <= MAX_DENSE_CELLS:
-        counts = np.zeros((strata, cells), np.int64)
-        for places, amounts in counted:
-            np.add.at(counts.ravel(), places, amounts)
-        occupied = np.flatnonzero((counts > 0).any(axis=0))
-        return np.vstack([occupied, counts.take(occupied, axis=1)])
-    places, amounts = map(np.concatenate, zip(*counted))
-    occupied, columns = np.unique(places % cells, return_inverse=True)
-    counts = np.zeros((strata, len(occupied)), np.int64)
-    np.add.at(counts.ravel(), places // cells * len(occupied) + columns, amounts)
-    return np.vstack([occupied, counts])
+    sets = np.atleast_2d(copies)
+    most = sets.max(axis=0)
+    code = np.min_scalar_type(2 * int(most.max(initial=0)) + _MOST_DRAWS)
+    draws = (sets > 0) * _POISSON_ONE.take(luck).astype(code)
+    repeated = np.flatnonzero(most > 1)
+    luck = luck.take(repeated)
+    for own, own_copies in zip(draws, sets):
+        means = own_copies.take(repeated).astype(int)
+        own[repeated] = _poisson_outcomes().take((means << 16) + luck, mode="clip")
+        large = np.flatnonzero(means > _EXACT_MEANS)
+        means, normal = means.take(large), _NORMAL.take(luck.take(large) >> 6)
+        own[repeated.take(large)] = np.rint(means + np.sqrt(means) * normal)
+    drawn = np.flatnonzero(draws.max(axis=0) > 0)
+    return rows.take(drawn), draws.reshape(copies.shape).take(drawn, axis=-1)
+
+
+def add_histograms(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """The sum of histograms, of which only one is held at a time."""
+    parts = iter(parts)
+    total = next(parts).astype(np.int64)
+    for part in parts:
+        both = np.hstack([total, part.astype(np.int64)])
+        both = both.take(both[0].argsort(kind="stable"), axis=1)
+        is_first = np.diff(both[0], prepend=-1) > 0
+        both[1:, :-1] += both[1:, 1:] * ~is_first[1:]
+        total = both.compress(is_first, axis=1)
+    return total
+
+
+def columns_of(histogram: np.ndarray, nodes: np.ndarray, width: int) -> np.ndarray:
+    """The part of a histogram over ``width`` bins that belongs to these ``nodes``."""
+    starts, ends = histogram[0].searchsorted([nodes * width, (nodes + 1) * width])
+    lengths = ends - starts
+    shifts = (ends - lengths.cumsum()).repeat(lengths)
+    return histogram.take(np.arange(len(shifts)) + shifts, axis=1)
 
 
 def impurity(low: np.ndarray, high: np.ndarray, criterion: str) -> np.ndarray:
@@ -198,7 +452,7 @@ def best_cuts(
     """Each node's allowed cut of lowest impurity, ties to the lowest cut.
 
     ``weights`` says what a row of each stratum adds to each label. The result has a column per node
-    that can split: its position, the cut, and the rows of each stratum that go left, then right.
+    that can split: its number, the cut, and the rows of each stratum that go left, then right.
     """
     position, cut = np.divmod(histogram[0], len(feature_of))
     counts = histogram[1:]

@@ -4,13 +4,14 @@ Distinct training rows lie in blocks of bounded size. Each task counts the rows
 node and bin for some of the trees, so what is shuffled follows the number of tasks and not of rows.
 A shuffle brings each tree's counts together, and the task that adds them up picks the tree's
 splits (Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles with MapReduce", 2009).
-Counts are integers, so the order in which they meet makes no difference.
+Counts are integers, so the order in which they meet makes no difference. The forests of all folds
+and trials are counted together, tree by tree, so that a node which several have is counted once.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -21,12 +22,23 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairlake.learning.kernels import Counter, add_histograms, best_cuts, bootstrap, to_bins
+from fairlake.learning.kernels import (
+    Counter,
+    Nodes,
+    Sample,
+    add_histograms,
+    best_cuts,
+    bootstrap,
+    columns_of,
+    to_bins,
+)
 from fairlake.learning.settings import ForestSettings
 from fairlake.session import checkpoint
 
-# A task works on about this many distinct rows at a time.
-BLOCK_ROWS = 2**18
+# A task works on up to this many distinct rows at a time. Blocks are cut by a sample, so they are
+# planned to be only so full.
+BLOCK_ROWS = 2**19
+BLOCK_FILL = 0.8
 # The rows are dealt into shares and the trees into lanes, with a task for each pair. The fewer the
 # shares, the less is shuffled. There are enough lanes for a lane's histograms to fit LANE_BYTES.
 MIN_SHARES = 2
@@ -36,8 +48,8 @@ LANE_BYTES = 2**29
 FAN_IN = 128
 TREES_PER_BATCH = 32
 
-BLOCK_SCHEMA = "bins binary, stratum binary, copies binary, hashes binary"
-# One part of the histogram of a tree that is the same, so far, in all of the forests listed.
+BLOCK_SCHEMA = "bins binary, stratum binary, copies binary, hashes binary, share int"
+# One part of the histogram of the distinct nodes that a tree has in the forests listed.
 PART_SCHEMA = "tree long, forests array<long>, part long, histogram binary"
 PART_KEY = ("tree", "forests", "part")
 
@@ -76,9 +88,13 @@ class Level(NamedTuple):
     strata: int
     saplings: Mapping[int, Sapling]
 
-    @property
-    def cells(self) -> int:
-        return 2**self.depth * sum(self.bin_counts)
+    def versions(self, tree: int, forests: Sequence[int]) -> tuple[Nodes, np.ndarray, np.ndarray]:
+        """A tree's nodes in some forests, their training sets, and each forest's place in those."""
+        saplings = [self.saplings[forest] for forest in forests]
+        cuts = np.array([sapling.cuts[tree] for sapling in saplings])
+        growing = np.array([sapling.growing[tree] for sapling in saplings])
+        training_sets = [sapling.recipe.training_set for sapling in saplings]
+        return Nodes(cuts, growing), *np.unique(training_sets, return_inverse=True)
 
     def most_bytes(self, rows: int) -> int:
         """The size that all histograms of so many distinct rows can reach, at 4 bytes a number."""
@@ -95,7 +111,8 @@ class Level(NamedTuple):
 class Blocks:
     """So many ``rows`` that differ in their ``identity``, binned and packed into blocks.
 
-    No row occurs twice, so no share is hot. ``copies`` names a column per training set.
+    No row occurs twice, so no share is hot. ``copies`` names a column per training set. A share's
+    rows are arranged by ``order``, which changes no count, only how long counting takes.
     """
 
     def __init__(
@@ -104,6 +121,7 @@ class Blocks:
         identity: Sequence[str],
         edges: Mapping[str, np.ndarray],
         stratum: Column,
+        order: Column,
         copies: Sequence[str],
         rows: int,
     ):
@@ -111,13 +129,11 @@ class Blocks:
         worthwhile = math.ceil(rows * CORES_PER_SHARE / BLOCK_ROWS)
         self._shares = max(MIN_SHARES, min(worthwhile, self._tasks // CORES_PER_SHARE))
         hashed = distinct.withColumns({"_stratum": stratum, "_hash": F.xxhash64(*identity)})
-        # Many partitions make even shares as they lie. Only a few have to be dealt anew.
-        if distinct.rdd.getNumPartitions() >= CORES_PER_SHARE * self._shares:
-            dealt = hashed.coalesce(self._shares)
-        else:
-            dealt = hashed.repartition(self._shares, "_hash")
+        placed = hashed.withColumns({"_share": F.pmod("_hash", self._shares), "_order": order})
+        blocks = self._shares * math.ceil(rows / self._shares / (BLOCK_ROWS * BLOCK_FILL))
+        dealt = placed.repartitionByRange(blocks, "_share", "_order", "_hash")
         packed = dealt.mapInArrow(partial(_pack, edges, copies, BLOCK_ROWS), BLOCK_SCHEMA)
-        self._frame = checkpoint(packed.withColumn("share", F.spark_partition_id()))
+        self._frame = checkpoint(packed.repartitionById(self._shares, "share"))
 
     def best_splits(self, level: Level) -> np.ndarray:
         """A column per split: its forest and tree, then what ``kernels.best_cuts`` gives."""
@@ -128,7 +144,7 @@ class Blocks:
             shared.destroy()
 
     def histogram_parts(self, level: Level, shared: Broadcast) -> DataFrame:
-        """What is shuffled: one row per share and distinct tree."""
+        """What is shuffled: one row per share, tree and kind of random draws."""
         at_once = math.ceil(self._tasks / self._shares)
         size = level.most_bytes(math.ceil(self._rows / self._shares))
         most_trees = max(len(sapling.cuts) for sapling in level.saplings.values())
@@ -158,27 +174,38 @@ class Blocks:
 def _pack(
     edges: Mapping[str, np.ndarray], copies: Sequence[str], size: int, batches: Batches
 ) -> Batches:
-    """In a task: each ``size`` rows to one row of arrays, which later passes read at no cost."""
-    for rows in _regrouped(batches, size):
-        arrays = {
+    """In a task: up to ``size`` rows of a share to one row of arrays, which is cheap to read."""
+
+    def binned(rows: pa.Table) -> dict[str, np.ndarray]:
+        return {
             "bins": to_bins([rows[name].to_numpy() for name in edges], list(edges.values())),
-            "stratum": rows["_stratum"].to_numpy(),
-            "copies": np.array([rows[name].to_numpy() for name in copies]),
-            "hashes": rows["_hash"].to_numpy().view(np.uint64),
+            "stratum": _narrow(rows["_stratum"].to_numpy()),
+            "copies": _narrow(np.array([rows[name].to_numpy() for name in copies])),
+            "hashes": rows["_hash"].to_numpy().astype(np.uint64),
+            "share": _narrow(rows["_share"].to_numpy()),
+            "order": rows["_order"].to_numpy().copy(),
         }
-        yield pa.RecordBatch.from_pylist([{name: _to_bytes(own) for name, own in arrays.items()}])
 
+    for arrays in _regrouped(map(binned, map(pa.table, batches)), size):
+        shares, order = arrays.pop("share"), arrays.pop("order").argsort()
+        for share in np.unique(shares).tolist():
+            rows = order[shares[order] == share]
+            for start in range(0, len(rows), size):
+                some = rows[start : start + size]
+                block = {name: [_to_bytes(own.take(some, -1))] for name, own in arrays.items()}
+                yield pa.record_batch({**block, "share": pa.array([share], pa.int32())})
 
-def _regrouped(batches: Batches, size: int) -> Iterator[pa.Table]:
-    waiting = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*waiting, batch])
-        while len(rows) >= size:
-            yield rows[:size]
-            rows = rows[size:]
-        waiting = list(filter(len, rows.to_batches()))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
+
+def _regrouped(parts: Iterator[dict], size: int) -> Iterator[dict[str, np.ndarray]]:
+    """Named arrays joined end to end, each time that they have reached ``size`` rows."""
+    while True:
+        waiting, rows = [], 0
+        while rows < size and (part := next(parts, None)):
+            waiting.append(part)
+            rows += len(part["share"])
+        if not rows:
+            return
+        yield {name: np.hstack([own.pop(name) for own in waiting]) for name in list(waiting[0])}
 
 
 def _count(shared: Broadcast, lane: int, lanes: int, blocks: Batches) -> Batches:
@@ -188,7 +215,7 @@ def _count(shared: Broadcast, lane: int, lanes: int, blocks: Batches) -> Batches
         for key, histogram in _count_block(level, lane, lanes, block):
             if key in totals:
                 so_far = _from_bytes(totals[key], 1 + level.strata, -1)
-                histogram = add_histograms([so_far, histogram], level.strata, level.cells)
+                histogram = add_histograms([so_far, histogram])
             totals[key] = _to_bytes(histogram)
     return _part_batches(totals.items())
 
@@ -204,57 +231,61 @@ def _choose(shared: Broadcast, names: list[str], parts: Batches) -> Batches:
     level = cloudpickle.loads(shared.value)
     feature_of = np.repeat(np.arange(len(level.bin_counts)), level.bin_counts)
 
-    def splits(forest: int, tree: int, histogram: np.ndarray) -> np.ndarray:
-        sapling = level.saplings[forest]
-        chosen = best_cuts(histogram, feature_of, sapling.weights, sapling.settings)
-        return np.vstack([np.full((2, chosen.shape[1]), [[forest], [tree]]), chosen])
-
-    tables = (
-        splits(forest, tree, histogram)
-        for (tree, forests, _), histogram in _sums(level, parts)
-        for forest in forests
-    )
-    for some in batched(tables, TREES_PER_BATCH):
+    def splits() -> Iterator[np.ndarray]:
+        for (tree, forests, _), histogram in _sums(level, parts):
+            nodes, _, places = level.versions(tree, forests)
+            for version, forest in enumerate(forests):
+                sapling, first = level.saplings[forest], places[version] * len(nodes)
+                own = columns_of(histogram, first + nodes.of(version), len(feature_of))
+                chosen = best_cuts(own, feature_of, sapling.weights, sapling.settings)
+                chosen[0] = nodes.positions[chosen[0] - first]
+                yield np.vstack([np.full((2, chosen.shape[1]), [[forest], [tree]]), chosen])
+
+    for some in batched(splits(), TREES_PER_BATCH):
         yield pa.record_batch(list(np.hstack(some)), names=names)
 
 
 def _count_block(level: Level, lane: int, lanes: int, block: dict) -> Iterator[tuple]:
     stratum, hashes = (_from_bytes(block[name], -1) for name in ("stratum", "hashes"))
     bins, copies = (_from_bytes(block[name], -1, len(stratum)) for name in ("bins", "copies"))
-    training_sets = [
-        (np.flatnonzero(own), own[own > 0].astype(int), hashes[own > 0].astype(np.uint64))
-        for own in copies
-    ]
-    counter = Counter(bins, level.bin_counts, stratum, level.strata, level.depth)
-    for (recipe, tree), shapes in _alike_trees(level, lane, lanes).items():
-        *sample, own_hashes = training_sets[recipe.training_set]
+    rows, hashes = np.arange(len(stratum)), hashes.astype(np.uint64)
+    counter = Counter(bins, level.bin_counts, stratum, level.strata)
+
+    @lru_cache(maxsize=1)
+    def whole(*training_sets: int) -> Sample:
+        own = copies[list(training_sets)]
+        held = np.flatnonzero(own.any(axis=0))
+        sample = Sample(held, own.take(held, axis=1), len(rows))
+        counter.add_running_totals(sample)
+        return sample
+
+    for (recipe, tree), forests in _alike_trees(level, lane, lanes).items():
+        nodes, training_sets, places = level.versions(tree, forests)
         if recipe.bootstrap:
-            sample = bootstrap(*sample, own_hashes, np.random.default_rng([level.seed, 0, tree]))
+            chance = np.random.default_rng([level.seed, 0, tree])
+            sample = Sample(*bootstrap(rows, copies[training_sets], hashes, chance), len(rows))
+        else:
+            sample = whole(*training_sets)
         chance = np.random.default_rng([level.seed, 1, tree, level.depth])
         shuffled = chance.permuted(np.tile(recipe.features, (2**level.depth, 1)), axis=1)
-        candidates = shuffled[:, : recipe.candidates]
-        for forests in shapes.values():
-            first = level.saplings[forests[0]]
-            histogram = counter.histogram(first.cuts[tree], first.growing[tree], candidates, sample)
-            yield (tree, tuple(forests), block["share"]), histogram
+        histogram = counter.histogram(nodes, places, shuffled[:, : recipe.candidates], sample)
+        yield (tree, tuple(forests), block["share"]), histogram
 
 
-def _alike_trees(level: Level, lane: int, lanes: int) -> dict[tuple, dict[bytes, list[int]]]:
-    """For each recipe and tree of a lane, the forests by that tree's cuts.
-
-    Trees with the same draws are alike until their settings part them, and are counted only once.
-    """
-    alike = defaultdict(lambda: defaultdict(list))
+def _alike_trees(level: Level, lane: int, lanes: int) -> dict[tuple[Recipe, int], list[int]]:
+    """For each tree of a lane, the forests whose recipes differ at most in the training set."""
+    alike = defaultdict(list)
     for forest, sapling in level.saplings.items():
+        recipe = sapling.recipe._replace(training_set=0)
         for tree in range(lane, len(sapling.cuts), lanes):
-            alike[sapling.recipe, tree][sapling.cuts[tree].tobytes()].append(forest)
+            alike[recipe, tree].append(forest)
     return alike
 
 
 def _sums(level: Level, parts: Batches) -> Iterator[tuple[tuple, np.ndarray]]:
     for key, run in groupby(_rows(parts), itemgetter(*PART_KEY)):
         histograms = (_from_bytes(part["histogram"], 1 + level.strata, -1) for part in run)
-        yield key, add_histograms(histograms, level.strata, level.cells)
+        yield key, add_histograms(histograms)
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
@@ -263,12 +294,16 @@ def _rows(batches: Batches) -> Iterator[dict]:
 
 def _part_batches(parts: Iterable[tuple[tuple, bytes]]) -> Batches:
     rows = (dict(zip(PART_KEY, key), histogram=packed) for key, packed in parts)
-    return (pa.RecordBatch.from_pylist(list(some)) for some in batched(rows, TREES_PER_BATCH))
+    return (pa.RecordBatch.from_pylist([row]) for row in rows)
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def _to_bytes(counts: np.ndarray) -> bytes:
     """Non-negative integers in the narrowest type that holds them, followed by that type's code."""
-    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    narrow = _narrow(counts)
     return narrow.tobytes() + narrow.dtype.char.encode()
 
 

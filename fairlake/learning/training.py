@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairlake.learning.forest import Forest
-from fairlake.learning.kernels import LEAF
+from fairlake.learning.kernels import LEAF, telling_cuts
 from fairlake.learning.levels import Blocks, Level, Recipe, Sapling
 from fairlake.learning.settings import BASELINE, ForestSettings, Roles
 from fairlake.operators.bounded import collect_up_to
@@ -34,6 +34,8 @@ MAX_VALUES = 2**20
 # The forests that grow together may have this many leaves, which bounds what is sent to the tasks
 # and what comes back. More forests than that grow in turns.
 MAX_LEAVES = 2**23
+# Rows are ordered by so many cuts, with a bit for each in one number.
+ORDER_CUTS = 62
 
 Request = tuple[Hashable, ForestSettings]
 
@@ -73,11 +75,24 @@ class _Strata(NamedTuple):
 
 
 class _Features(NamedTuple):
-    """Each feature's bin edges, and the features' means and deviations by training set."""
+    """Each feature's bin edges, and the features' means and deviations by training set.
+
+    ``labels`` has each feature's distinct rows by label and bin.
+    """
 
     edges: list[np.ndarray]
     means: np.ndarray
     deviations: np.ndarray
+    labels: list[np.ndarray]
+
+    def order(self, names: Sequence[str]) -> Column:
+        """A number that is close for rows which most trees keep together."""
+        quoted = [name.replace("`", "``") for name in names]
+        bits = (
+            f"if(double(`{quoted[feature]}`) > double('{self.edges[feature][cut]}'), {2**bit}L, 0L)"
+            for bit, (feature, cut) in enumerate(reversed(telling_cuts(self.labels, ORDER_CUTS)))
+        )
+        return F.expr(" | ".join(bits) or "0L")
 
 
 class ForestTrainer:
@@ -100,7 +115,7 @@ class ForestTrainer:
         self._strata, self._features = concurrently(
             rows.sparkSession,
             lambda: _measure_strata(distinct, roles, stratum_columns, copies),
-            lambda: _measure_features(distinct, roles.features, copies),
+            lambda: _measure_features(distinct, roles, copies),
         )
         numbers = {stratum: number for number, stratum in enumerate(self._strata.values)}
         self._blocks = Blocks(
@@ -108,6 +123,7 @@ class ForestTrainer:
             identity,
             edges=dict(zip(roles.features, self._features.edges)),
             stratum=per_stratum(stratum_columns, numbers),
+            order=self._features.order(roles.features),
             copies=copies,
             rows=self._strata.distinct_rows,
         )
@@ -151,7 +167,7 @@ class ForestTrainer:
         return Sapling(recipe, settings, weights, cuts, growing), roots
 
     def _finish(self, name: Hashable, sapling: Sapling, leaves: np.ndarray) -> Forest:
-        edges, means, deviations = self._features
+        edges, means, deviations, _ = self._features
         means, deviations = means[self._numbers[name]], deviations[self._numbers[name]]
         return Forest(
             sapling.settings,
@@ -200,24 +216,28 @@ def _measure_strata(
     return _Strata(columns, strata, counts[2:], distinct_rows)
 
 
-def _measure_features(distinct: DataFrame, features: Sequence[str], copies: list[str]) -> _Features:
-    numbers = F.array(*features).cast("array<double>")
-    values = distinct.select(*copies, F.posexplode(numbers).alias("feature", "value"))
-    values = values.dropna().groupBy("feature", "value").agg(*map(F.sum, copies))
+def _measure_features(distinct: DataFrame, roles: Roles, copies: list[str]) -> _Features:
+    numbers = F.array(*roles.features).cast("array<double>")
+    is_high = (F.col(roles.label) == 1).alias("is_high")
+    values = distinct.select(*copies, is_high, F.posexplode(numbers).alias("feature", "value"))
+    counts = F.count_if(~F.col("is_high")), F.count_if("is_high"), *map(F.sum, copies)
+    values = values.dropna().groupBy("feature", "value").agg(*counts)
     found = collect_up_to(values, MAX_VALUES)
     if found is None:
         raise ValueError(f"the features have over {MAX_VALUES} values; set Roles.precision_bits")
-    table = np.array(sorted(found), float).reshape(-1, 2 + len(copies))
-    edges, means, variances = [], [], []
-    for feature in range(len(features)):
+    table = np.array(sorted(found), float).reshape(-1, 4 + len(copies))
+    edges, means, variances, labels = [], [], [], []
+    for feature in range(len(roles.features)):
         own = table[table[:, 0] == feature]
-        value, shares = own[:, 1], own[:, 2:] / np.maximum(own[:, 2:].sum(axis=0), 1)
+        value, shares = own[:, 1], own[:, 4:] / np.maximum(own[:, 4:].sum(axis=0), 1)
+        labels.append(own[:, 2:4].T)
         # The last bin takes everything above the others.
         edges.append(np.append(value[:-1], np.inf))
         means.append(value @ shares)
         variances.append(((value[:, None] - means[-1]) ** 2 * shares).sum(axis=0))
     is_constant = np.isclose(np.sqrt(variances), 0, atol=1e-12 * np.abs(means))
-    return _Features(edges, np.transpose(means), np.sqrt(np.where(is_constant, 1, variances)).T)
+    deviations = np.sqrt(np.where(is_constant, 1, variances)).T
+    return _Features(edges, np.transpose(means), deviations, labels)
 
 
 def _add_level(
