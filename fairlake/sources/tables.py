@@ -18,6 +18,7 @@ from fairlake.operators.bounded import local_frame
 from fairlake.operators.cleaning import recode_where
 from fairlake.operators.merging import MergeRule, newest_wins
 from fairlake.schema import INTEGER, conform, schema_of
+from fairlake.session import with_settings
 from fairlake.sources.catalog import Partitions, publish_folder, publish_query
 from fairlake.sources.folders import NumberedFolders, size_in_bytes, source_of, subfolders
 
@@ -30,6 +31,10 @@ COMPACT_AT_WRITES = 500
 RANGE, WRITE = "range_start", "write_no"
 LOWEST_KEY = -(2**63)
 
+# A task writes to few ranges, so it keeps a file open for each. Otherwise it would first sort all
+# of its rows by range, and a task of narrow rows has many millions.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class Storage(NamedTuple):
     """How tables are kept.
@@ -172,7 +177,7 @@ def _write_ranges(
     series: NumberedFolders, df: DataFrame, key: str, starts: list[int], source: str | None = None
 ) -> None:
     placed = df.withColumn(RANGE, range_start(F.col(key), starts)).hint("rebalance", RANGE)
-    series.write(placed, source, partitions=(RANGE, starts))
+    series.write(with_settings(placed, UNSORTED_WRITES), source, partitions=(RANGE, starts))
 
 
 class MergeTable(Table):

@@ -179,3 +179,24 @@ def test_a_range_may_grow_split_and_become_empty(spark, open_lake):
     assert ids(spark.table(table.name)) == ids(open_lake().table("bronze", "numbers").read()) == [7]
     table.replace(spark.range(2))
     assert ids(spark.table(table.name)) == [0, 1]
+
+
+def test_a_table_is_stored_by_key_without_sorting_its_rows(spark, lake, monkeypatch):
+    plans, real = [], tables.NumberedFolders.write
+
+    def explained(self, df, *arguments, **options):
+        session, view = df.sparkSession, "rows_by_range"
+        df.createOrReplaceTempView(view)
+        target = lake.table("bronze", "planned").name
+        session.sql(
+            f"CREATE TABLE {target} (id long, {tables.RANGE} long) USING parquet "
+            f"PARTITIONED BY ({tables.RANGE})"
+        )
+        plans.append(session.sql(f"EXPLAIN INSERT INTO {target} TABLE {view}").first()[0])
+        return real(self, df, *arguments, **options)
+
+    monkeypatch.setattr(tables.NumberedFolders, "write", explained)
+    table = lake.table("bronze", "numbers")
+    table.replace(spark.range(10_000), "id")
+    assert len(table.register().ranges) > 16 and ids(table.read()) == list(range(10_000))
+    assert "WriteFiles" in plans[0] and "Sort [" not in plans[0]
