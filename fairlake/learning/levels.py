@@ -33,7 +33,7 @@ from fairlake.learning.kernels import (
     to_bins,
 )
 from fairlake.learning.settings import ForestSettings
-from fairlake.session import checkpoint
+from fairlake.session import checkpoint, with_settings
 
 # A task works on up to this many distinct rows at a time. Blocks are cut by a sample, so they are
 # planned to be only so full.
@@ -47,6 +47,8 @@ LANE_BYTES = 2**29
 # No task adds up more than this many parts of a tree's counts. More shares take further shuffles.
 FAN_IN = 128
 TREES_PER_BATCH = 32
+# Blocks and histograms are rows of megabytes. With this, Python gets the large ones one by one.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
 
 BLOCK_SCHEMA = "bins binary, stratum binary, copies binary, hashes binary, share int"
 # One part of the histogram of the distinct nodes that a tree has in the forests listed.
@@ -133,7 +135,8 @@ class Blocks:
         blocks = self._shares * math.ceil(rows / self._shares / (BLOCK_ROWS * BLOCK_FILL))
         dealt = placed.repartitionByRange(blocks, "_share", "_order", "_hash")
         packed = dealt.mapInArrow(partial(_pack, edges, copies, BLOCK_ROWS), BLOCK_SCHEMA)
-        self._frame = checkpoint(packed.repartitionById(self._shares, "share"))
+        pinned = checkpoint(packed.repartitionById(self._shares, "share"))
+        self._frame = with_settings(pinned, SMALL_BATCHES)
 
     def best_splits(self, level: Level) -> np.ndarray:
         """A column per split: its forest and tree, then what ``kernels.best_cuts`` gives."""

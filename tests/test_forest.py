@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -179,6 +180,20 @@ def test_more_blocks_shuffle_no_more_histograms(rows, monkeypatch):
     assert shuffled[0] == shuffled[1]
 
 
+def test_a_task_is_handed_its_blocks_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(levels, "BLOCK_ROWS", 200_000)
+    monkeypatch.setattr(levels, "CORES_PER_SHARE", 1000)
+    rows = spark.range(900_000).selectExpr("id", "id % 1000 x", "id div 1000 y", "id % 2 label")
+    trainer = ForestTrainer(rows, Roles("id", ["x", "y"], "label"), {"all": TrainingSet()})
+
+    def bytes_held(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    sizes = trainer._blocks._frame.mapInArrow(bytes_held, "size long").toPandas()["size"]
+    assert sizes.max() < sizes.sum() / 3
+
+
 @pytest.mark.parametrize("values", [255, 256, 5000])
 def test_a_rare_tail_is_found_however_many_values_it_has(spark, values):
     rows = spark.range(200_000).selectExpr("id", f"if(id < {values}, id, 0) AS x")
