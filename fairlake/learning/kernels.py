@@ -9,12 +9,14 @@ A *histogram* has a column for each pair of node and bin that holds rows. Its fi
 pair, as node times bins plus bin, in rising order, and the others count the rows of each stratum.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from fairlake.learning.settings import ForestSettings
 
@@ -26,9 +28,15 @@ _TINY = 1e-300
 MAX_BIT_SETS = 2048
 MAX_DENSE_CELLS = 2**21
 # So do these. Running totals are kept if they take up to so many numbers per word of a bit set, and
-# used where they stand in for so many words.
+# used for a run of words where they spare the rows of so many.
 MAX_RUNNING_CELLS = 2048
-MIN_RUNNING_WORDS = 96
+MIN_RUNNING_WORDS = 2
+# Nodes are compared in up to so many words, and so many rows, which fit a processor's cache, are
+# added at a time.
+COMPARED_WORDS = 32
+ROWS_AT_ONCE = 2**15
+# Bootstrap draws are tabled for so many kinds of rows, with up to so many copies in a training set.
+TABLED_KINDS, TABLED_COPIES = 2048, 8
 _WORD = 64
 
 # Up to this mean Poisson draws come from the distribution itself, beyond it from the normal one.
@@ -41,18 +49,15 @@ def _poisson_cdf(mean: int) -> np.ndarray:
     return np.minimum(np.cumsum(np.cumprod(ratios)), 1)
 
 
-# The distribution of each mean, raised by that mean, so that one search serves rows of any.
-_POISSON = np.concatenate([mean + _poisson_cdf(mean) for mean in range(_EXACT_MEANS + 1)])
-# That of mean 1, as the outcome of each 16-bit random number.
-_POISSON_ONE = _poisson_cdf(1).searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+def _poisson_steps() -> tuple[np.ndarray, np.ndarray]:
+    """The 16-bit random numbers at which any exact mean's outcome rises, and all outcomes there."""
+    luck, means = (np.arange(2**16) + 0.5) / 2**16, range(_EXACT_MEANS + 1)
+    outcomes = np.array([_poisson_cdf(mean).searchsorted(luck).astype(np.uint8) for mean in means])
+    steps = np.append(0, np.flatnonzero(np.diff(outcomes).any(axis=0)) + 1)
+    return steps, outcomes.take(steps, axis=1)
 
 
-@cache
-def _poisson_outcomes() -> np.ndarray:
-    """For each exact mean in turn, the outcome of each 16-bit random number."""
-    luck, means = (np.arange(2**16) + 0.5) / 2**16, range(_EXACT_MEANS + 1)
-    outcomes = (_POISSON.searchsorted(mean + luck) - mean * _MOST_DRAWS for mean in means)
-    return np.concatenate([own.astype(np.uint8) for own in outcomes])
+_STEPS, _OUTCOMES = _poisson_steps()
 
 
 def level_slice(level: int) -> slice:
@@ -180,16 +185,10 @@ class Sample:
     """
 
     def __init__(self, rows: np.ndarray, draws: np.ndarray, size: int):
-        self._bits = max(1, int(draws.sum(axis=1).max()).bit_length())
-        self._abreast = _WORD // self._bits
-        self.packed = np.zeros((-(-len(draws) // self._abreast), size), np.uint64)
-        for packed, start in zip(self.packed, range(0, len(draws), self._abreast)):
-            *others, last = draws[start : start + self._abreast]
-            together = last.astype(np.uint64)
-            for own in reversed(others):
-                together <<= self._bits
-                together |= own.astype(np.uint64)
-            packed[rows] = together
+        self._make_room(int(draws.sum(axis=1).max()))
+        packed = self._pack(draws)
+        self.packed = np.zeros((len(packed), size), np.uint64)
+        self.packed[:, rows] = packed
         drawn = np.zeros(size + -size % _WORD, bool)
         drawn[rows] = True
         self.members = np.packbits(drawn).view(np.uint64)
@@ -200,6 +199,99 @@ class Sample:
         number, place = divmod(training_set, self._abreast)
         return ((sums[number] >> place * self._bits) & (2**self._bits - 1)).view(np.int64)
 
+    def _make_room(self, total: int) -> None:
+        self._abreast = _WORD // max(1, total.bit_length())
+        self._bits = _WORD // self._abreast
+
+    def _pack(self, draws: np.ndarray) -> np.ndarray:
+        packed = np.zeros((-(-len(draws) // self._abreast), draws.shape[1]), np.uint64)
+        for training_set, own in enumerate(draws):
+            number, place = divmod(training_set, self._abreast)
+            packed[number] |= own.astype(np.uint64) << place * self._bits
+        return packed
+
+
+class BootstrapSample(Sample):
+    """What :func:`bootstrap` draws from a batch of rows, for one tree after another.
+
+    Rows with the same ``copies`` in every training set are of one kind. Most are of a few kinds,
+    whose packed draws are worked out once for all random numbers and then only looked up.
+    """
+
+    def __init__(self, copies: np.ndarray, hashes: np.ndarray):
+        super().__init__(np.arange(0), copies[:, :0], len(hashes))
+        few = np.flatnonzero(copies.max(axis=0) <= TABLED_COPIES)
+        kinds = np.zeros(len(few), int)
+        for own in copies:
+            kinds, _ = pd.factorize(kinds * (TABLED_COPIES + 1) + own.take(few).astype(int))
+        kinds = np.argsort(-np.bincount(kinds)).argsort().take(kinds) + 1
+        tabled, kinds = few[kinds < TABLED_KINDS], kinds[kinds < TABLED_KINDS]
+
+        # Kind 0 is never drawn, and holds the place of the rows that are not tabled.
+        means = np.zeros((len(copies), kinds.max(initial=0) + 1), np.uint8)
+        means[:, kinds] = copies.take(tabled, axis=1)
+        steps, _ = _runs(_OUTCOMES[: TABLED_COPIES + 1].sum(axis=0))
+        self._table = _OUTCOMES.take(steps, axis=1)[means].reshape(len(copies), -1)
+        self._most, self._packed_tables = self._table.max(axis=0), {}
+        self._step_of, self._starts = _step_of(_STEPS[steps]), np.zeros(len(hashes), np.int32)
+        self._starts[tabled] = kinds * len(steps)
+        others = np.flatnonzero(self._starts == 0)
+        self._hashes, self._others = hashes, (others, copies.take(others, 1), hashes.take(others))
+
+    def draw(self, seed: Sequence[int]) -> None:
+        """Become the sample that a generator with this ``seed`` gives."""
+        rows, draws = bootstrap(*self._others, np.random.default_rng(seed))
+        luck = _luck(self._hashes, np.random.default_rng(seed))
+        entries = np.add(self._starts, self._step_of.take(luck, mode="clip"), out=luck)
+        most = self._most.take(entries, mode="clip")
+        self._make_room(int(most.sum()) + int(draws.sum(axis=1).max()))
+        if self._bits not in self._packed_tables:
+            self._packed_tables[self._bits] = self._pack(self._table)
+        table = self._packed_tables[self._bits]
+        if len(self.packed) != len(table):
+            self.packed = np.empty((len(table), len(entries)), np.uint64)
+        for packed, tabled, others in zip(self.packed, table, self._pack(draws)):
+            tabled.take(entries, out=packed, mode="clip")
+            packed[rows] = others
+        most[rows] = 1
+        drawn = np.packbits(most)
+        self.members.view(np.uint8)[: len(drawn)] = drawn
+
+
+class _Changes(NamedTuple):
+    """Some ``nodes``, each as its difference from the one so many places ``back``, or 0 for none.
+
+    The other arrays have an entry for each word that differs: its ``owner``'s place among the
+    nodes, the word's number, the bits that ``differ``, and the owner's ``members`` there.
+    """
+
+    nodes: np.ndarray
+    back: np.ndarray
+    owner: np.ndarray
+    words: np.ndarray
+    differ: np.ndarray
+    members: np.ndarray
+
+
+def _changes(first: int, words: np.ndarray, members: np.ndarray) -> _Changes:
+    """Nodes of one position, each set against the earlier one that seems most like it.
+
+    Such nodes tend to differ in a thin slice of rows, and only those that come or go are counted.
+    """
+    places = like = np.arange(len(members))
+    differ = members
+    if len(members) > 1:
+        some = members[:, :: len(words) // COMPARED_WORDS + 1].copy()
+        earlier = some * (places[:, None] > places).astype(np.uint64)[..., None]
+        like = np.bitwise_count(some[:, None] ^ earlier).sum(axis=2).argmin(axis=1)
+        differ = members.take(like, axis=0)
+        differ[like == places] = 0
+        differ ^= members
+    (found,) = (differ != 0).ravel().nonzero()
+    owner = found // len(words)
+    entries = words.take(found - owner * len(words)), differ.take(found), members.take(found)
+    return _Changes(places + first, places - like, owner, *entries)
+
 
 class Counter:
     """Makes the histograms of a batch of binned rows for one level of any tree.
@@ -240,35 +332,37 @@ class Counter:
         ``training_sets`` gives each version's set in the sample. A set has columns for the nodes of
         its own versions, which it numbers on from those of the set before.
         """
-        words, candidates = np.arange(len(sample.members)), np.sort(candidates).tolist()
-        found = {}
-        for position, first, own_words, members in self._descend(
-            nodes, 0, 0, 0, words, sample.members[None]
-        ):
-            features = candidates[position]
-            cells = sum(min(self._bin_counts[f], _WORD * len(own_words)) for f in features)
+        candidates, alike = np.sort(candidates).tolist(), defaultdict(list)
+        for position, first, words, members in self._descend(nodes, sample):
+            features = tuple(candidates[position])
+            cells = sum(min(self._bin_counts[f], _WORD * len(words)) for f in features)
             at_once = max(1, MAX_DENSE_CELLS // (2 * cells * self._strata))
             for start in range(0, len(members), at_once):
-                some = members[start : start + at_once]
-                found[first + start] = self._count(first + start, own_words, some, features, sample)
-        if not found:
+                # Nodes with the same candidates are counted in one go, as far as their cells fit.
+                cells_before = (first + start) * self._width * self._strata
+                changes = _changes(first + start, words, members[start : start + at_once])
+                alike[features, cells_before // (MAX_DENSE_CELLS + 1)].append(changes)
+        if not alike:
             return np.zeros((1 + self._strata, 0), np.int64)
-        in_order = map(found.get, sorted(found))
-        pairs, sums = (np.concatenate(own, axis=axis) for axis, own in enumerate(zip(*in_order)))
+        found = [self._count(changes, features, sample) for (features, _), changes in alike.items()]
+        pairs, sums = (np.concatenate(own, axis=-1) for own in zip(*found))
+        in_order = pairs.argsort(kind="stable")
+        pairs, sums = pairs.take(in_order), sums.take(in_order, axis=-1)
         node, parts = pairs // self._width, []
         for number in np.unique(training_sets).tolist():
             wanted = np.zeros(len(nodes), bool)
             wanted[nodes.of(training_sets == number)] = True
-            own = np.flatnonzero(wanted.take(node))
-            counts = sample.unpack(sums.take(own, axis=1), number).T
-            part = np.vstack([pairs.take(own) + number * len(nodes) * self._width, *counts])
-            parts.append(part.compress(part[1:].any(axis=0), axis=1))
+            counts = sample.unpack(sums, number)
+            own = np.flatnonzero(wanted.take(node) & (np.bitwise_or.reduce(counts) != 0))
+            numbered = pairs.take(own) + number * len(nodes) * self._width
+            parts.append(np.vstack([numbered, counts.take(own, axis=1)]))
         return np.hstack(parts)
 
     def _right_of(self, cuts: np.ndarray, words: np.ndarray | slice) -> np.ndarray:
         """For each cut, these words of the bit set of rows that go right."""
         if self._goes_right is not None:
-            return self._goes_right.take(cuts[:, None] * self._goes_right.shape[1] + words)
+            places = cuts[:, None] * self._goes_right.shape[1] + words
+            return self._goes_right.take(places, mode="clip")
         above = (
             self._bins[feature, words] > cut - int(self._numbered[feature][0])
             for feature, cut in zip(self._feature_of[cuts], cuts.tolist())
@@ -276,78 +370,82 @@ class Counter:
         return np.array(list(map(np.packbits, above))).view(np.uint64)
 
     def _descend(
-        self,
-        nodes: Nodes,
-        level: int,
-        position: int,
-        first: int,
-        words: np.ndarray,
-        members: np.ndarray,
+        self, nodes: Nodes, sample: Sample
     ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Each last position that holds rows, its first node, its words and its nodes' bit sets."""
-        if level == len(nodes.steps):
-            yield position, first, words, members
-            return
-        bounds, parents, cuts = nodes.steps[level]
-        for child in (position, position + 2**level):
-            start, end = bounds[child : child + 2]
-            if start == end:
+        waiting = [(0, 0, 0, np.arange(len(sample.members)), sample.members[None])]
+        while waiting:
+            level, position, first, words, members = waiting.pop()
+            if level == len(nodes.steps):
+                yield position, first, words, members
                 continue
-            right = self._right_of(cuts[start:end], words)
-            own = members.take(parents[start:end], axis=0)
-            own &= ~right if child == position else right
-            (kept,) = (np.bitwise_or.reduce(own) != 0).nonzero()
-            if len(kept):
-                below = words.take(kept), own.take(kept, axis=1)
-                yield from self._descend(nodes, level + 1, child, start, *below)
+            bounds, parents, cuts = nodes.steps[level]
+            for child in (position, position + 2**level):
+                start, end = bounds[child : child + 2]
+                if start == end:
+                    continue
+                own = self._right_of(cuts[start:end], words)
+                if child == position:
+                    np.invert(own, out=own)
+                own &= members if len(members) == 1 else members.take(parents[start:end], axis=0)
+                (kept,) = (np.bitwise_or.reduce(own) != 0).nonzero()
+                if len(kept):
+                    below = words.take(kept), own.take(kept, axis=1, mode="clip")
+                    waiting.append((level + 1, child, start, *below))
 
     def _count(
-        self, first: int, words: np.ndarray, members: np.ndarray, features: list, sample: Sample
+        self, changes: Sequence[_Changes], features: Sequence[int], sample: Sample
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of node and bin of some nodes at one position, and their packed sums.
-
-        Such nodes tend to differ in a thin slice of rows. Where that is less work, a node starts
-        from the sums of the one before, and only the rows that come or go are counted.
-        """
-        count = len(members)
-        if count == 1:
-            bins, sums = self._tally(words, members, features, sample)
-        else:
-            common = members[1:] & members[:-1]
-            coming, going = members.copy(), members[:-1] ^ common
-            follows = np.bitwise_count(going).sum(axis=1) < np.bitwise_count(common).sum(axis=1)
-            (before,) = follows.nonzero()
-            coming[before + 1] ^= common[before]
-            changes = np.concatenate([coming, going[before]])
-            bins, sums = self._tally(words, changes, features, sample)
-            for gone, node in enumerate(before.tolist(), start=count):
-                sums[:, node + 1] += sums[:, node] - sums[:, gone]
-        pairs = np.arange(first, first + count)[:, None] * self._width + bins
-        return pairs.ravel(), sums[:, :count].reshape(len(sums), -1, self._strata)
-
-    def _tally(
-        self, words: np.ndarray, members: np.ndarray, features: list, sample: Sample
+        """Some nodes' pairs of node and bin that hold rows, and packed sums by stratum and pair."""
+        nodes, back, owner, words, differ, members = map(np.concatenate, zip(*changes))
+        *firsts, count = accumulate((len(own.nodes) for own in changes), initial=0)
+        owner += np.array(firsts).repeat([len(own.owner) for own in changes])
+        # The rows that come are the first ``count`` bit sets, and those that go are as many more.
+        bits = np.concatenate([differ & members, differ & ~members])
+        (kept,) = (bits != 0).nonzero()
+        owner, words = np.append(owner, owner + count).take(kept), words.take(kept, mode="wrap")
+        add = self._add_rows if sample.running is None else self._add_runs
+        bins, sums = add(2 * count, owner, words, bits.take(kept), features, sample)
+        sums = sums[:, :count] - sums[:, count:]
+        for place, steps in enumerate(back.tolist()):
+            if steps:
+                sums[:, place] += sums[:, place - steps]
+        sums = np.ascontiguousarray(sums.reshape(len(sums), -1, self._strata).swapaxes(1, 2))
+        (filled,) = (np.bitwise_or.reduce(sums, axis=(0, 1)) != 0).nonzero()
+        return (nodes[:, None] * self._width + bins).take(filled), sums.take(filled, axis=-1)
+
+    def _add_runs(
+        self,
+        count: int,
+        owner: np.ndarray,
+        words: np.ndarray,
+        bits: np.ndarray,
+        features: Sequence[int],
+        sample: Sample,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Bins of the ``features``, and the packed sums by bit set, bin and stratum."""
-        owner, place = np.divmod((members != 0).ravel().nonzero()[0], len(words))
-        count, words, bits = len(members), words.take(place), members[owner, place]
-        (full,) = (np.bitwise_count(bits) > _WORD // 2).nonzero()
-        if sample.running is None or len(full) < MIN_RUNNING_WORDS:
-            return self._add_rows(count, owner, words, bits, features, sample)
+        """:meth:`_add_rows`, with runs of words that are mostly set taken from running totals.
 
-        # Runs of words that are mostly set come from the running totals, less the rows they lack.
+        The rows that such a run lacks go to the bit set half of ``count`` away, which offsets it.
+        """
+        spared = 2 * np.bitwise_count(bits).astype(int) - _WORD
+        (full,) = (spared > 0).nonzero()
         apart = owner[full] * (len(sample.members) + 1) + words[full]
         starts, lengths = _runs(apart - np.arange(len(full)))
-        first, by = words[full[starts]], owner[full[starts]]
-        bounds = by.searchsorted(np.arange(count + 1)).tolist()
+        pays = np.add.reduceat(spared[full], starts) >= MIN_RUNNING_WORDS * _WORD
+        if not pays.any():
+            return self._add_rows(count, owner, words, bits, features, sample)
+        starts, full, lengths = full[starts[pays]], full[pays.repeat(lengths)], lengths[pays]
+        first, by = words[starts], owner[starts]
         bits[full] ^= sample.members.take(words[full])
-        owner[full] += count
-        bins, sums = self._add_rows(2 * count, owner, words, bits, features, sample)
+        owner[full] = ((by + count // 2) % count).repeat(lengths)
+        (kept,) = (bits != 0).nonzero()
+        bins, sums = self._add_rows(count, owner[kept], words[kept], bits[kept], features, sample)
         totals = (sample.running[feature] for feature in features)
         runs = np.dstack([own.take(first + lengths, 1) - own.take(first, 1) for own in totals])
-        whole = np.stack([runs[:, start:end].sum(axis=1) for start, end in pairwise(bounds)], 1)
-        sums = sums[:, :count] - sums[:, count:]
-        return bins, sums + whole.reshape(sums.shape)
+        runs = runs.reshape(len(runs), len(first), -1, self._strata)
+        for start, length in zip(*(own.tolist() for own in _runs(by))):
+            sums[:, by[start]] += runs[:, start : start + length].sum(axis=1)
+        return bins, sums
 
     def _add_rows(
         self,
@@ -355,39 +453,43 @@ class Counter:
         owner: np.ndarray,
         words: np.ndarray,
         bits: np.ndarray,
-        features: list,
+        features: Sequence[int],
         sample: Sample,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """:meth:`_tally`, row by row, of words that each belong to one of ``count`` bit sets."""
-        if not bits.all():
-            owner, words, bits = (own[bits != 0] for own in (owner, words, bits))
-        (rows,) = np.unpackbits(bits.view(np.uint8)).view(bool).nonzero()
-        word = rows >> 6
-        rows += ((words - np.arange(len(words))) * _WORD).take(word)
-        dense = sample.running is not None
-        bins, cells = zip(*[self._cells_of(feature, rows, dense) for feature in features])
-        size = sum(map(len, bins)) * self._strata
-        starts = (owner * size).take(word) if count > 1 else None
+        """Bins of the ``features``, and the packed sums by bit set, bin and stratum.
+
+        Each word belongs to one of ``count`` bit sets, and its rows are added one by one.
+        """
+        sizes = np.bitwise_count(bits).astype(int)
+        total, occurring = int(sizes.sum()), {}
+        for feature in features:
+            if sample.running is None and self._bin_counts[feature] > max(MAX_BIT_SETS, total):
+                rows = _rows_of(words, bits, sizes)
+                occurring[feature] = np.unique(self._bins[feature].take(rows))
+        bins = [self._numbered[f][occurring.get(f, slice(None))] for f in features]
+        *offsets, size = accumulate((len(own) * self._strata for own in bins), initial=0)
         sums = np.zeros((len(sample.packed), count * size), np.uint64)
-        draws, offset = [packed.take(rows) for packed in sample.packed], 0
-        for own_bins, own_cells in zip(bins, cells):
-            places = own_cells.astype(int)
-            if starts is not None:
-                places += starts
-            for number, own_draws in enumerate(draws):
-                np.add.at(sums[number, offset:], places, own_draws)
-            offset += len(own_bins) * self._strata
+        bounds = sizes.cumsum().searchsorted(np.arange(0, total, ROWS_AT_ONCE)).tolist()
+        for start, end in pairwise([*bounds, len(words)]):
+            rows = _rows_of(words[start:end], bits[start:end], sizes[start:end])
+            starts = (owner[start:end] * size).repeat(sizes[start:end])
+            draws = sample.packed.take(rows, axis=1, mode="clip")
+            for feature, offset in zip(features, offsets):
+                cells = self._cells[feature].take(rows, mode="clip")
+                if feature in occurring:
+                    places = occurring[feature].searchsorted(cells // self._strata)
+                    cells = places * self._strata + cells % self._strata
+                places = starts + cells
+                for own_sums, own_draws in zip(sums[:, offset:], draws):
+                    np.add.at(own_sums, places, own_draws)
         return np.concatenate(bins), sums.reshape(len(sums), count, -1, self._strata)
 
-    def _cells_of(
-        self, feature: int, rows: np.ndarray, dense: bool
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """A feature's bins, or of very many those that occur, and each row's bin and stratum."""
-        bins, cells = self._numbered[feature], self._cells[feature].take(rows)
-        if dense or len(bins) <= max(MAX_BIT_SETS, len(rows)):
-            return bins, cells
-        occurring, places = np.unique(cells // self._strata, return_inverse=True)
-        return bins.take(occurring), places * self._strata + cells % self._strata
+
+def _rows_of(words: np.ndarray, bits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The rows that are set in some words of bit sets, which hold so many each."""
+    (rows,) = np.unpackbits(bits.view(np.uint8)).view(bool).nonzero()
+    rows += ((words - np.arange(len(words))) * _WORD).repeat(sizes)
+    return rows
 
 
 def bootstrap(
@@ -399,24 +501,30 @@ def bootstrap(
     2001). ``chance`` only picks a function of the rows' ``hashes``, so a row's draws don't depend
     on the rows beside it. ``copies`` may have a line per training set, and then so do the draws.
     """
-    mixed = hashes * (chance.integers(2**64, dtype=np.uint64) | np.uint64(1))
-    luck = (mixed >> np.uint64(48)).view(np.int64)
-    sets = np.atleast_2d(copies)
-    most = sets.max(axis=0)
-    code = np.min_scalar_type(2 * int(most.max(initial=0)) + _MOST_DRAWS)
-    draws = (sets > 0) * _POISSON_ONE.take(luck).astype(code)
-    repeated = np.flatnonzero(most > 1)
-    luck = luck.take(repeated)
-    for own, own_copies in zip(draws, sets):
-        means = own_copies.take(repeated).astype(int)
-        own[repeated] = _poisson_outcomes().take((means << 16) + luck, mode="clip")
-        large = np.flatnonzero(means > _EXACT_MEANS)
-        means, normal = means.take(large), _NORMAL.take(luck.take(large) >> 6)
-        own[repeated.take(large)] = np.rint(means + np.sqrt(means) * normal)
+    luck, means = _luck(hashes, chance), np.atleast_2d(copies).astype(int)
+    code = np.min_scalar_type(2 * int(means.max(initial=0)) + _MOST_DRAWS)
+    entries = means * len(_STEPS) + _step_of(_STEPS).take(luck)
+    draws = _OUTCOMES.take(entries, mode="clip").astype(code)
+    for own, own_means in zip(draws, means):
+        large = np.flatnonzero(own_means > _EXACT_MEANS)
+        mean, normal = own_means.take(large), _NORMAL.take(luck.take(large) >> 6)
+        own[large] = np.rint(mean + np.sqrt(mean) * normal)
     drawn = np.flatnonzero(draws.max(axis=0) > 0)
     return rows.take(drawn), draws.reshape(copies.shape).take(drawn, axis=-1)
 
 
+def _luck(hashes: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+    """A 16-bit random number for each hash."""
+    mixed = hashes * (chance.integers(2**64, dtype=np.uint64) | np.uint64(1))
+    mixed >>= np.uint64(48)
+    return mixed.view(np.int64)
+
+
+def _step_of(steps: np.ndarray) -> np.ndarray:
+    """For each 16-bit number, the place of the last of the rising ``steps`` that it has reached."""
+    return np.arange(len(steps), dtype=np.uint16).repeat(np.diff(steps, append=2**16))
+
+
 def add_histograms(parts: Iterable[np.ndarray]) -> np.ndarray:
     """The sum of histograms, of which only one is held at a time."""
     parts = iter(parts)

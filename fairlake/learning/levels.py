@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairlake.learning.kernels import (
+    BootstrapSample,
     Counter,
     Nodes,
     Sample,
     add_histograms,
     best_cuts,
-    bootstrap,
     columns_of,
     to_bins,
 )
@@ -37,7 +37,7 @@ from fairlake.session import checkpoint, with_settings
 
 # A task works on up to this many distinct rows at a time. Blocks are cut by a sample, so they are
 # planned to be only so full.
-BLOCK_ROWS = 2**19
+BLOCK_ROWS = 2**20
 BLOCK_FILL = 0.8
 # The rows are dealt into shares and the trees into lanes, with a task for each pair. The fewer the
 # shares, the less is shuffled. There are enough lanes for a lane's histograms to fit LANE_BYTES.
@@ -251,22 +251,25 @@ def _choose(shared: Broadcast, names: list[str], parts: Batches) -> Batches:
 def _count_block(level: Level, lane: int, lanes: int, block: dict) -> Iterator[tuple]:
     stratum, hashes = (_from_bytes(block[name], -1) for name in ("stratum", "hashes"))
     bins, copies = (_from_bytes(block[name], -1, len(stratum)) for name in ("bins", "copies"))
-    rows, hashes = np.arange(len(stratum)), hashes.astype(np.uint64)
     counter = Counter(bins, level.bin_counts, stratum, level.strata)
 
     @lru_cache(maxsize=1)
     def whole(*training_sets: int) -> Sample:
         own = copies[list(training_sets)]
         held = np.flatnonzero(own.any(axis=0))
-        sample = Sample(held, own.take(held, axis=1), len(rows))
+        sample = Sample(held, own.take(held, axis=1), len(stratum))
         counter.add_running_totals(sample)
         return sample
 
+    @lru_cache(maxsize=1)
+    def resampled(*training_sets: int) -> BootstrapSample:
+        return BootstrapSample(copies[list(training_sets)], hashes.astype(np.uint64, copy=False))
+
     for (recipe, tree), forests in _alike_trees(level, lane, lanes).items():
         nodes, training_sets, places = level.versions(tree, forests)
         if recipe.bootstrap:
-            chance = np.random.default_rng([level.seed, 0, tree])
-            sample = Sample(*bootstrap(rows, copies[training_sets], hashes, chance), len(rows))
+            sample = resampled(*training_sets)
+            sample.draw([level.seed, 0, tree])
         else:
             sample = whole(*training_sets)
         chance = np.random.default_rng([level.seed, 1, tree, level.depth])

@@ -1,11 +1,14 @@
 """Histograms that share their work between forests, against counting every row on its own."""
 
 import collections
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
-from fairlake.learning import kernels
+from fairlake.learning import kernels, levels
 from fairlake.learning.kernels import Counter, Nodes, Router, Sample
 
 BIN_COUNTS = [7, 40, 3]
@@ -95,6 +98,47 @@ def test_training_sets_draw_together_as_they_would_alone():
         assert not draws[own[drawn] == 0].any()
 
 
+@pytest.mark.parametrize("kinds", [1, 20, 2048])
+@pytest.mark.parametrize("sets, most", [(1, 1), (3, 255), (5, 9), (5, 2**40)])
+def test_tabled_draws_equal_those_made_row_by_row(monkeypatch, kinds, sets, most):
+    monkeypatch.setattr(kernels, "TABLED_KINDS", kinds)
+    chance, rows = np.random.default_rng(8), np.arange(ROWS)
+    hashes = chance.integers(2**64, size=ROWS, dtype=np.uint64)
+    copies = chance.choice([0, 1, 1, 1, 2, 8, most], size=(sets, ROWS))
+    sample = kernels.BootstrapSample(copies.astype(np.min_scalar_type(copies.max())), hashes)
+    for tree in range(3):
+        sample.draw([1, tree])
+        drawn, draws = kernels.bootstrap(rows, copies, hashes, np.random.default_rng([1, tree]))
+        assert np.array_equal(np.flatnonzero(np.unpackbits(sample.members.view(np.uint8))), drawn)
+        for number, own in enumerate(draws):
+            assert np.array_equal(sample.unpack(sample.packed, number)[drawn], own)
+            assert sample.unpack(sample.packed.sum(axis=1, keepdims=True), number) == own.sum()
+
+
+def test_a_node_starts_from_the_most_alike_one_and_not_from_its_neighbour(binned, visits):
+    bins, stratum = binned
+    growing = np.tile([True, False, False, False], (3, 1))
+    nodes = Nodes(np.array([[3, 26], [3, 47], [4, 26]]), growing)
+    sample = Sample(np.arange(ROWS), np.ones((1, ROWS), int), ROWS)
+    Counter(bins, BIN_COUNTS, stratum, 2).histogram(nodes, np.zeros(3, int), CANDIDATES, sample)
+    wider, unlike = (bins[0] <= 4) & (bins[1] < 20), (bins[0] <= 3) & (bins[2] == 0)
+    assert sum(visits) == wider.sum() + unlike.sum()
+
+
+def test_nodes_with_the_same_candidates_are_counted_in_one_go(binned, visits, monkeypatch):
+    monkeypatch.setattr(kernels, "ROWS_AT_ONCE", 100)
+    counter = Counter(binned[0], BIN_COUNTS, binned[1], 2)
+    nodes = Nodes(np.array([[3, 20, 47]]), np.ones((1, 4), bool))
+    sample = Sample(np.arange(ROWS), np.ones((1, ROWS), int), ROWS)
+    found = counter.histogram(nodes, np.zeros(1, int), np.tile([0, 2], (4, 1)), sample)
+    assert visits == [ROWS] and found[1:].sum() == 2 * ROWS
+
+
+def test_counting_travels_to_executors_without_the_package():
+    load = "import pickle, sys; sys.modules['fairlake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(levels._count), check=True)
+
+
 def test_the_cut_that_parts_the_labels_comes_first():
     noise, telling = np.full((2, 4), 5), np.array([[10, 10, 0], [0, 0, 20]])
     assert kernels.telling_cuts([noise, telling], 1) == [(1, 1)]
