@@ -562,11 +562,11 @@ def best_cuts(
     ``weights`` says what a row of each stratum adds to each label. The result has a column per node
     that can split: its number, the cut, and the rows of each stratum that go left, then right.
     """
-    position, cut = np.divmod(histogram[0], len(feature_of))
-    counts = histogram[1:]
+    position, counts = histogram[0] // len(feature_of), histogram[1:]
+    cut = histogram[0] - position * len(feature_of)
     starts, lengths = _runs(position * len(feature_of) + feature_of[cut])
     running = counts.cumsum(axis=1)
-    left = running - (running - counts)[:, starts].repeat(lengths, axis=1)
+    left = running - (running[:, starts] - counts[:, starts]).repeat(lengths, axis=1)
     right = running[:, starts + lengths - 1].repeat(lengths, axis=1) - running
 
     sides = [np.einsum("ls,sn->ln", weights, side.astype(float)) for side in (left, right)]

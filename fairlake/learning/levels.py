@@ -46,7 +46,9 @@ CORES_PER_SHARE = 4
 LANE_BYTES = 2**29
 # No task adds up more than this many parts of a tree's counts. More shares take further shuffles.
 FAN_IN = 128
-TREES_PER_BATCH = 32
+# A forest's trees have their cuts compared together, once their histograms have so many columns.
+COLUMNS_AT_ONCE = 2**14
+CHOICES_PER_BATCH = 32
 # Blocks and histograms are rows of megabytes. With this, Python gets the large ones one by one.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
 
@@ -235,19 +237,34 @@ def _choose(shared: Broadcast, names: list[str], parts: Batches) -> Batches:
     feature_of = np.repeat(np.arange(len(level.bin_counts)), level.bin_counts)
 
     def splits() -> Iterator[np.ndarray]:
-        for (tree, forests, _), histogram in _sums(level, parts):
-            nodes, _, places = level.versions(tree, forests)
-            for version, forest in enumerate(forests):
-                sapling, first = level.saplings[forest], places[version] * len(nodes)
-                own = columns_of(histogram, first + nodes.of(version), len(feature_of))
-                chosen = best_cuts(own, feature_of, sapling.weights, sapling.settings)
-                chosen[0] = nodes.positions[chosen[0] - first]
-                yield np.vstack([np.full((2, chosen.shape[1]), [[forest], [tree]]), chosen])
-
-    for some in batched(splits(), TREES_PER_BATCH):
+        for forest, histogram in _by_forest(level, parts):
+            sapling = level.saplings[forest]
+            node, *others = best_cuts(histogram, feature_of, sapling.weights, sapling.settings)
+            yield np.vstack([np.full_like(node, forest), *np.divmod(node, 2**level.depth), *others])
+
+    for some in batched(splits(), CHOICES_PER_BATCH):
         yield pa.record_batch(list(np.hstack(some)), names=names)
 
 
+def _by_forest(level: Level, parts: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    """Forests, each with one histogram of some of its trees, its nodes by tree and position."""
+    width, waiting, columns = sum(level.bin_counts), defaultdict(list), defaultdict(int)
+    for (tree, forests, _), histogram in _sums(level, parts):
+        nodes, _, places = level.versions(tree, forests)
+        node = histogram[0] // width
+        moves = tree * 2**level.depth + nodes.positions.take(node, mode="wrap") - node
+        renumbered = np.vstack([histogram[0], histogram[0] + moves * width, histogram[1:]])
+        for version, forest in enumerate(forests):
+            own = columns_of(renumbered, places[version] * len(nodes) + nodes.of(version), width)
+            waiting[forest].append(own[1:])
+            columns[forest] += own.shape[1]
+            if columns[forest] >= COLUMNS_AT_ONCE:
+                del columns[forest]
+                yield forest, np.hstack(waiting.pop(forest))
+    for forest, rest in waiting.items():
+        yield forest, np.hstack(rest)
+
+
 def _count_block(level: Level, lane: int, lanes: int, block: dict) -> Iterator[tuple]:
     stratum, hashes = (_from_bytes(block[name], -1) for name in ("stratum", "hashes"))
     bins, copies = (_from_bytes(block[name], -1, len(stratum)) for name in ("bins", "copies"))

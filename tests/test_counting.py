@@ -3,6 +3,8 @@
 import collections
 import subprocess
 import sys
+from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from pyspark import cloudpickle
 
 from fairlake.learning import kernels, levels
 from fairlake.learning.kernels import Counter, Nodes, Router, Sample
+from fairlake.learning.settings import BASELINE
 
 BIN_COUNTS = [7, 40, 3]
 WIDTH, ROWS, FOLDS = sum(BIN_COUNTS), 5003, 5
@@ -134,6 +137,31 @@ def test_nodes_with_the_same_candidates_are_counted_in_one_go(binned, visits, mo
     assert visits == [ROWS] and found[1:].sum() == 2 * ROWS
 
 
+@pytest.mark.parametrize("columns, comparisons", [(1, 3), (2**14, 1)])
+def test_trees_get_together_the_splits_they_get_alone(binned, monkeypatch, columns, comparisons):
+    counter, first = Counter(binned[0], BIN_COUNTS, binned[1], 2), np.zeros(1, int)
+    sample = Sample(np.arange(ROWS), np.ones((1, ROWS), int), ROWS)
+    cuts = np.array([[3, 20, 47], [3, 22, 5], [30, 1, 47], [2, 20, 48]])
+    growing = np.array([[1, 1, 1, 1], [0, 0, 0, 0], [0, 1, 0, 1], [1, 0, 1, 1]], bool)
+    recipe = levels.Recipe(0, False, (0, 1, 2), 2)
+    sapling = levels.Sapling(recipe, BASELINE, np.eye(2), cuts, growing)
+    level = levels.Level(2, 0, BIN_COUNTS, 2, {7: sapling})
+    feature_of, parts, expected = np.repeat(np.arange(3), BIN_COUNTS), [], []
+    for tree in range(len(cuts)):
+        nodes = Nodes(cuts[[tree]], growing[[tree]])
+        histogram = counter.histogram(nodes, first, CANDIDATES, sample)
+        parts.append(((tree, (7,), 0), levels._to_bytes(histogram)))
+        alone = kernels.best_cuts(histogram, feature_of, sapling.weights, BASELINE).T.tolist()
+        expected += [[7, tree, nodes.positions[node], *others] for node, *others in alone]
+
+    monkeypatch.setattr(levels, "COLUMNS_AT_ONCE", columns)
+    shared = SimpleNamespace(value=cloudpickle.dumps(level))
+    with mock.patch.object(levels, "best_cuts", side_effect=kernels.best_cuts) as spy:
+        batches = list(levels._choose(shared, list("abcdefgh"), levels._part_batches(parts)))
+    assert [list(row.values()) for row in levels._rows(batches)] == expected
+    assert spy.call_count == comparisons
+
+
 def test_counting_travels_to_executors_without_the_package():
     load = "import pickle, sys; sys.modules['fairlake'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(levels._count), check=True)
