@@ -47,6 +47,10 @@ class Forest:
         scored = df.withColumn(f"{prefix}probability", probability)
         return scored.withColumn(f"{prefix}prediction", decide(F.col(f"{prefix}probability")))
 
+    def leaf_probabilities(self) -> np.ndarray:
+        """The probability of label 1, by tree and position in the last level."""
+        return _shares(self.leaves)[..., 1].copy()
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's fall in impurity, averaged over the trees that split."""
         gains = np.zeros((len(self.cuts), len(self.signature) + 1))
@@ -99,7 +103,7 @@ def decide(probability: Column) -> Column:
 
 def probabilities(forests: Sequence[Forest]) -> Column:
     """For a complete row, a list of the probabilities that forests with one signature give it."""
-    return _leaf_means(forests, [_shares(forest.leaves)[..., 1:] for forest in forests])
+    return _leaf_means(forests, [forest.leaf_probabilities()[..., None] for forest in forests])
 
 
 def outcomes_of(

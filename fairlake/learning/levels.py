@@ -10,7 +10,7 @@ and trials are counted together, tree by tree, so that a node which several have
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
@@ -49,6 +49,8 @@ FAN_IN = 128
 # A forest's trees have their cuts compared together, once their histograms have so many columns.
 COLUMNS_AT_ONCE = 2**14
 CHOICES_PER_BATCH = 32
+# Rows are scored in slices of up to this many, whose bit sets stay near the processor.
+SLICE_ROWS = 2**17
 # Blocks and histograms are rows of megabytes. With this, Python gets the large ones one by one.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
 
@@ -58,6 +60,8 @@ PART_SCHEMA = "tree long, forests array<long>, part long, histogram binary"
 PART_KEY = ("tree", "forests", "part")
 
 Batches = Iterator[pa.RecordBatch]
+# Turns the bins, strata and copies of some rows into counts, always as many.
+Tally = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 class Recipe(NamedTuple):
@@ -157,6 +161,18 @@ class Blocks:
         counts = (partial(_count, shared, lane, lanes) for lane in range(lanes))
         return reduce(DataFrame.union, (self._frame.mapInArrow(c, PART_SCHEMA) for c in counts))
 
+    def totals(self, tally: Tally) -> np.ndarray:
+        """The counts that ``tally`` makes, end to end, added up over all rows."""
+        shared = self._frame.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tally))
+        lanes = math.ceil(self._tasks / self._shares)
+        tallies = (partial(_tally, shared, lane, lanes) for lane in range(lanes))
+        parts = (self._frame.mapInArrow(own, "place long, total long") for own in tallies)
+        try:
+            sums = reduce(DataFrame.union, parts).groupBy("place").sum("total").collect()
+        finally:
+            shared.destroy()
+        return np.array([total for _, total in sorted(sums)])
+
     def _splits(self, parts: DataFrame, strata: int, shared: Broadcast) -> np.ndarray:
         per_tree = self._shares
         while per_tree > FAN_IN:
@@ -225,6 +241,17 @@ def _count(shared: Broadcast, lane: int, lanes: int, blocks: Batches) -> Batches
     return _part_batches(totals.items())
 
 
+def _tally(shared: Broadcast, lane: int, lanes: int, blocks: Batches) -> Batches:
+    """In a task: a lane's slices of each block of a share to their counts."""
+    tally = cloudpickle.loads(shared.value)
+    for block in _rows(blocks):
+        bins, stratum, copies, _ = _arrays(block)
+        count = lanes * math.ceil(len(stratum) / SLICE_ROWS / lanes)
+        slices = (np.array_split(own, count, -1)[lane::lanes] for own in (bins, stratum, copies))
+        totals = sum(map(tally, *slices)).ravel()
+        yield pa.record_batch({"place": np.arange(len(totals)), "total": totals})
+
+
 def _add(shared: Broadcast, parts: Batches) -> Batches:
     """In a task: each run of parts to their sum."""
     sums = _sums(cloudpickle.loads(shared.value), parts)
@@ -265,9 +292,14 @@ def _by_forest(level: Level, parts: Batches) -> Iterator[tuple[int, np.ndarray]]
         yield forest, np.hstack(rest)
 
 
-def _count_block(level: Level, lane: int, lanes: int, block: dict) -> Iterator[tuple]:
+def _arrays(block: dict) -> tuple[np.ndarray, ...]:
     stratum, hashes = (_from_bytes(block[name], -1) for name in ("stratum", "hashes"))
     bins, copies = (_from_bytes(block[name], -1, len(stratum)) for name in ("bins", "copies"))
+    return bins, stratum, copies, hashes
+
+
+def _count_block(level: Level, lane: int, lanes: int, block: dict) -> Iterator[tuple]:
+    bins, stratum, copies, hashes = _arrays(block)
     counter = Counter(bins, level.bin_counts, stratum, level.strata)
 
     @lru_cache(maxsize=1)

@@ -12,14 +12,15 @@ Rows outside its training set have no say in it.
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairlake.learning.forest import Forest
-from fairlake.learning.kernels import LEAF, telling_cuts
+from fairlake.learning.forest import DECISION_THRESHOLD, Forest
+from fairlake.learning.kernels import LEAF, Router, telling_cuts, to_bins
 from fairlake.learning.levels import Blocks, Level, Recipe, Sapling
 from fairlake.learning.settings import BASELINE, ForestSettings, Roles
 from fairlake.operators.bounded import collect_up_to
@@ -141,6 +142,22 @@ class ForestTrainer:
         half = len(requests) // 2
         return self.fit(requests[:half]) + self.fit(requests[half:])
 
+    def held_out_counts(
+        self, fitted: Sequence[tuple[Hashable, Forest]], whole: Hashable
+    ) -> np.ndarray:
+        """Count the rows that forests have not seen, by forest, label and prediction.
+
+        Each forest comes after the name of its training set, which is a part of the set ``whole``,
+        and predicts the rest of that. The rows are already distinct and binned, so none is moved.
+        """
+        models = [
+            (self._numbers[name], forest.thresholds, forest.cuts, forest.leaf_probabilities())
+            for name, forest in fitted
+        ]
+        labels = np.array([stratum[0] for stratum in self._strata.values], int)
+        tally = partial(_count_held_out, models, self._numbers[whole], labels)
+        return self._blocks.totals(tally).reshape(len(fitted), 2, 2)
+
     def _grow(self, requests: Sequence[Request]) -> list[Forest]:
         saplings, leaves = map(list, zip(*(self._plant(*request) for request in requests)))
         bin_counts, strata = list(map(len, self._features.edges)), len(self._strata.values)
@@ -256,6 +273,30 @@ def _add_level(
     return sapling._replace(cuts=np.hstack([sapling.cuts, cuts]), growing=growing), leaves
 
 
+def _count_held_out(
+    models: Sequence[tuple],
+    whole: int,
+    labels: np.ndarray,
+    bins: np.ndarray,
+    stratum: np.ndarray,
+    copies: np.ndarray,
+) -> np.ndarray:
+    """In a task: :meth:`ForestTrainer.held_out_counts` of some rows, given each stratum's label."""
+    counts, routed_set = np.zeros((len(models), 2, 2), np.int64), None
+    for own, (training_set, thresholds, cuts, leaves) in zip(counts, models):
+        if training_set != routed_set:
+            routed_set, unseen = training_set, copies[whole] - copies[training_set]
+            rows = np.flatnonzero(unseen)
+            label, weight = labels.take(stratum.take(rows)), unseen.take(rows).astype(np.int64)
+            # Scaling can round two values to one, which the forest then can't tell apart.
+            scaled = [edges.take(column.take(rows)) for edges, column in zip(thresholds, bins)]
+            router = Router(to_bins(scaled, thresholds), list(map(len, thresholds)))
+        if len(rows):
+            is_high = router.mean_over_trees(cuts, leaves) > DECISION_THRESHOLD
+            np.add.at(own.ravel(), 2 * label + is_high, weight)
+    return counts
+
+
 def fit_forests(
     rows: DataFrame,
     roles: Roles,

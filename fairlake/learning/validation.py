@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairlake.learning.forest import Forest, outcomes_of
+from fairlake.learning.forest import Forest
 from fairlake.learning.settings import ForestSettings, Roles
 from fairlake.learning.training import ForestTrainer, TrainingSet
 from fairlake.operators import metrics
-from fairlake.operators.joins import stacked
+from fairlake.operators.bounded import local_frame
 from fairlake.operators.sampling import FOLDS, SEED, fold_number
+from fairlake.schema import INTEGER, schema_of
 
 ALL_ROWS = "all"
+HELD_OUT = schema_of(**dict.fromkeys(["fold", "candidate", "label", "prediction", "rows"], INTEGER))
 
 
 class CrossValidation:
@@ -22,11 +25,11 @@ class CrossValidation:
     """
 
     def __init__(self, rows: DataFrame, roles: Roles, folds: int = FOLDS, seed: int = SEED):
-        self._rows = rows.withColumn("_fold", fold_number(rows, roles.key, [roles.label], folds))
-        self._label = roles.label
+        rows = rows.withColumn("_fold", fold_number(rows, roles.key, [roles.label], folds))
+        self._spark = rows.sparkSession
         self.folds = range(folds)
         sets = {fold: TrainingSet(F.col("_fold") != fold) for fold in self.folds}
-        self._trainer = ForestTrainer(self._rows, roles, {**sets, ALL_ROWS: TrainingSet()}, seed)
+        self._trainer = ForestTrainer(rows, roles, {**sets, ALL_ROWS: TrainingSet()}, seed)
         if self.train_rows(self.folds[-1]) == self.train_rows():
             raise ValueError(f"no label has enough rows to fill {folds} folds")
 
@@ -38,13 +41,11 @@ class CrossValidation:
         """Held-out outcome counts per ``fold`` and ``candidate``, which is a place in the list."""
         requests = [(fold, settings) for fold in self.folds for settings in candidates]
         forests = self._trainer.fit(requests)
-
-        def held_out(fold: int) -> DataFrame:
-            own = forests[fold * len(candidates) : (fold + 1) * len(candidates)]
-            rows = self._rows.where(F.col("_fold") == fold)
-            return outcomes_of(dict(enumerate(own)), "candidate", rows, self._label)
-
-        return stacked("fold", {fold: held_out(fold) for fold in self.folds})
+        fitted = [(fold, forest) for (fold, _), forest in zip(requests, forests)]
+        counts = self._trainer.held_out_counts(fitted, ALL_ROWS).reshape(len(self.folds), -1, 2, 2)
+        cells = [(*cell, int(rows)) for cell, rows in np.ndenumerate(counts)]
+        scored = local_frame(self._spark, cells, HELD_OUT)
+        return metrics.outcomes(scored, ["fold", "candidate"], weight=F.col("rows"))
 
     def accuracies(self, candidates: Sequence[ForestSettings]) -> list[float]:
         """Each candidate's plain mean of its held-out accuracies."""

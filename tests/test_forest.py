@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fairlake.census import model
 from fairlake.census.schemas import FEATURES
 from fairlake.learning import kernels, levels, training
+from fairlake.learning.forest import outcomes_of
 from fairlake.learning.settings import ForestSettings, Roles
 from fairlake.learning.store import example_rows, latest_model, load_model, save_model
 from fairlake.learning.training import ForestTrainer, TrainingSet, fit_forest, fit_forests
@@ -324,6 +325,30 @@ def test_cross_validation_equals_fitting_each_fold_by_hand(rows):
         CrossValidation(rows.where("id < 4"), ROLES)
 
 
+def test_folds_are_scored_without_reading_the_table_again(spark, rows, monkeypatch):
+    monkeypatch.setattr(levels, "BLOCK_ROWS", 400)
+    monkeypatch.setattr(levels, "SLICE_ROWS", 30)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    validation = CrossValidation(rows.mapInArrow(counted, rows.schema), ROLES, folds=3)
+    candidates, read_to_prepare = [SMALL_FOREST, PLAIN], rows_read.value
+    found = validation.outcomes(candidates).collect()
+    assert rows_read.value == read_to_prepare > 0
+
+    fold = fold_number(rows, "id", ["label"], 3)
+    trainer = ForestTrainer(rows, ROLES, {n: TrainingSet(fold != n) for n in range(3)})
+    forests = trainer.fit([(number, settings) for number in range(3) for settings in candidates])
+    for number in range(3):
+        own = dict(enumerate(forests[2 * number : 2 * number + 2]))
+        expected = outcomes_of(own, "candidate", rows.where(fold == number), "label").collect()
+        assert sorted(row[1:] for row in found if row.fold == number) == sorted(expected)
+
+
 def test_the_baseline_is_as_good_as_the_forest_of_mllib(spark):
     train, test = model.train_and_test(model.examples(spark, SMALL))
     vector = array_to_vector(feature_array(FEATURES))
