@@ -27,7 +27,7 @@ from fairlake.operators.features import is_complete
 from fairlake.operators.joins import stacked
 from fairlake.operators.profiling import value_counts
 from fairlake.schema import INTEGER, NUMBER, TEXT, schema_of
-from fairlake.session import stash
+from fairlake.session import concurrently, stash
 from fairlake.sources.lake import Lake
 
 BEST_ON_RECORD = "best_on_record"
@@ -123,9 +123,13 @@ def score_with_saved_model(
     """
     lake, choices = lake or Lake.scratch(spark), {model: model}
     if model is None:
-        tuned = tune(lake, examples(spark, data_dir), INCOME, "income", search=search)
+        tuned, refitted = concurrently(
+            spark,
+            lambda: tune(lake, examples(spark, data_dir), INCOME, "income", search=search),
+            lambda: refit_and_save(spark, data_dir, lake),
+        )
         choices = {"tuned": tuned.run.run_id}
-        if not refit_and_save(spark, data_dir, lake).isEmpty():
+        if not refitted.isEmpty():
             choices["refit"] = BEST_ON_RECORD
     answers = read_input(spark, data_dir, "census_features")
     codebook = views.codebook(spark, data_dir)

@@ -1,5 +1,6 @@
 """The jobs that reuse what an experiment, a search or a refit left in the lake."""
 
+import threading
 from unittest import mock
 
 import pytest
@@ -73,6 +74,22 @@ def test_a_tuned_and_a_refitted_model_score_side_by_side(spark, lake):
     assert sizes["tuned"][0] in QUICK.space.max_depth and sizes["tuned"][1] == records
 
 
+def test_the_refit_does_not_wait_for_the_search(spark, lake, monkeypatch):
+    both_started = threading.Barrier(2, timeout=120)
+
+    def meeting(job):
+        def run(*arguments, **options):
+            both_started.wait()
+            return job(*arguments, **options)
+
+        return run
+
+    monkeypatch.setattr(training, "tune", meeting(training.tune))
+    monkeypatch.setattr(training, "refit_and_save", meeting(training.refit_and_save))
+    scored = training.score_with_saved_model(spark, TINY, lake, search=QUICK)
+    assert {row.model_name for row in scored.collect()} == {"tuned", "refit"}
+
+
 def test_retraining_on_revisions_changes_few_predictions(spark, lake):
     found = training.retrain_on_revisions(spark, SMALL, lake).toPandas()
     found = found.set_index(["model_version", "sex"]).sort_index()
