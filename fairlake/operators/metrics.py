@@ -4,7 +4,7 @@ A *scored* frame has the columns ``label`` and ``prediction``. :func:`outcomes`
 counts per group, and every measure here is arithmetic on those.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -180,11 +180,15 @@ def worst_slices(
     attributes: Sequence[str],
     places: int = 10,
     min_rows: int = 30,
+    decode: Callable[[Column, Column], Column] = lambda name, value: value,
 ) -> DataFrame:
     """Per group, the least accurate slices of at least ``min_rows`` that fix two ``attributes``.
 
     Rows are counted by all attributes before they are dealt out to the pairs of attributes, and
     each task keeps only its own worst slices before the last shuffle.
+
+    For coded attributes, ``decode`` turns an attribute's name and code into the value to report.
+    It is applied after counting and before ranking, so ties are broken by the decoded values.
     """
     slices = [
         F.struct(
@@ -206,6 +210,8 @@ def worst_slices(
         .groupBy(*by, *names)
         .agg(F.sum("rows").alias("scored"), (F.sum("hits") / F.sum("rows")).alias("accuracy"))
         .where(F.col("scored") >= min_rows)
+        .withColumn("value_a", decode(F.col("column_a"), F.col("value_a")))
+        .withColumn("value_b", decode(F.col("column_b"), F.col("value_b")))
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= places)
         .select(*by, F.col("place").cast("long"), *names, "scored", "accuracy")

@@ -13,6 +13,8 @@ from fairlake.operators.disparity import group_counts
 from fairlake.operators.joins import hot_keys, salted_join
 from fairlake.operators.merging import latest_per_key
 from fairlake.operators.sampling import SEED
+from fairlake.operators.shorthand import Shorthand
+from fairlake.session import shuffle_partitions
 
 BASELINE_MODEL = "Unbiased"
 GROUPINGS = (["sex"], ["race"], ["sex", "race"])
@@ -22,16 +24,24 @@ def _usable_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "prediction_log").where(F.col("prediction").isin(0, 1))
 
 
-def _with_records(log: DataFrame, records: DataFrame, *extra: str, how: str = "inner") -> DataFrame:
+def _with_records(
+    log: DataFrame,
+    records: DataFrame,
+    *extra: str,
+    how: str = "inner",
+    partitions: int | None = None,
+) -> DataFrame:
     """Each prediction once, with any ``extra`` columns of the log, beside its census record.
 
     Rows with the same prediction id are copies. If no record is hot, one shuffle by record serves
     both to drop them and to join. Otherwise each task drops its own before the salted join.
+    Given a number of ``partitions``, the join keeps to it and Spark does not merge small ones.
     """
     hot = hot_keys(log, KEY)
     log = log.select("prediction_id", "model_name", KEY, "prediction", *extra)
-    once = (log if hot else log.repartition(KEY)).distinct()
-    return salted_join(once, records, KEY, hot, "prediction_id", how)
+    by_record = log.repartition(partitions, KEY) if partitions else log.repartition(KEY)
+    once = (log if hot else by_record).distinct()
+    return salted_join(once, records, KEY, hot, "prediction_id", how, partitions)
 
 
 def _scored(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -111,8 +121,13 @@ def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten two-attribute subgroups on which each logged model is least accurate."""
-    scored = _with_records(_usable_log(spark, data_dir), views.labelled_records(spark, data_dir))
-    return metrics.worst_slices(scored, ["model_name"], sorted(TEXT_ANSWERS))
+    log, records = _usable_log(spark, data_dir), views.labelled_records(spark, data_dir)
+    models, answers = Shorthand(log, ["model_name"]), Shorthand(records, TEXT_ANSWERS)
+    # Spark merges partitions by their bytes, so it would put more of the shorter rows in one task.
+    partitions = shuffle_partitions(spark)
+    scored = _with_records(models.shorten(log), answers.shorten(records), partitions=partitions)
+    worst = metrics.worst_slices(scored, ["model_name"], sorted(TEXT_ANSWERS), decode=answers.swap)
+    return models.restore(worst)
 
 
 def auc_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
